@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Constant = bool | int | float | str | date | None
@@ -61,3 +61,8 @@ def evaluated_once(**expressions: str) -> Column:
     doesn't do that to a generator, so a one-row generator keeps a document from being parsed twice.
     """
     return F.expr(f"inline(array({record(**expressions)}))")
+
+
+def where_afterwards(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter the result of a join. A plain ``where`` would move into the join and run for every candidate."""
+    return rows.select("*", evaluated_once(passes=condition)).where("passes").drop("passes")

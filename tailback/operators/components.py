@@ -1,4 +1,4 @@
-"""Connected components by repeated local contraction."""
+"""Connected components by repeated local merging."""
 
 import math
 from functools import partial
@@ -15,16 +15,16 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Map every ``node`` of the edges ``a``-``b`` to a ``component``, named by one of its nodes.
 
-    Each task contracts the edges it holds, at most about ``edges_per_task`` at a time. Nodes that several
+    Each task merges the edges it holds, at most about ``edges_per_task`` at a time. Nodes that several
     tasks saw tie their roots together, and these ties are the much smaller graph of the next pass. The
     column ``near`` keeps edges that probably connect in one task; the result never depends on it.
     """
     node_type = edges.schema["a"].dataType.simpleString()
-    contract = partial(local_roots, max_edges=edges_per_task)
+    merge_locally = partial(local_roots, max_edges=edges_per_task)
     edges = edges.hint("rebalance", "near").select("a", "b")
     levels = []
     while True:
-        roots = checkpointed(edges.mapInArrow(contract, f"node {node_type}, root {node_type}"))
+        roots = checkpointed(edges.mapInArrow(merge_locally, f"node {node_type}, root {node_type}"))
         levels.append(roots.groupBy("node").agg(*named(component="min(root)", sightings="count(*)")))
         ties = roots.join(levels[-1].where("sightings > 1"), "node").where("root <> component")
         edges = checkpointed(ties.selectExpr("root AS a", "component AS b").distinct())

@@ -2,7 +2,8 @@
 
 Each row is copied into the cells that its box touches. Two boxes may share several cells, so a pair is
 kept only in the one holding the south-west corner of their intersection (Dittrich and Seeger, ICDE 2000).
-That needs neither row ids nor a ``distinct``, and repeated rows pair again as they should.
+That needs neither row ids nor a ``distinct``, and repeated rows pair again as they should. Within a cell, two
+bit masks per row dismiss most candidates before any of their other columns is read.
 
 A *wide* box, one that would touch very many cells, meets its partners on a coarser grid instead. That
 bounds the copies of any row, and costs the other side a second copy only if such boxes exist.
@@ -15,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tailback.functions.numbers import clamp
-from tailback.functions.sql import literal
+from tailback.functions.sql import literal, named, where_afterwards
 
 FINE_DEGREES = 0.125
 COARSE_DEGREES = 8.0
@@ -23,6 +24,8 @@ MAX_FINE_CELLS = 512
 MAX_BROADCAST_BYTES = 10 * 2**20
 
 _AREA_BYTES = 128
+_STRIP_BITS = 5
+_STRIPS = 2**_STRIP_BITS
 
 
 class Box(NamedTuple):
@@ -73,12 +76,12 @@ def join_overlapping(left: Side, right: Side, keys: Sequence[str] = (), conditio
     small = right.copied_bytes is not None and layers * right.copied_bytes <= MAX_BROADCAST_BYTES
 
     a, b = left.box, right.box
-    in_corner = "(left_west_rim OR right_west_rim) AND (left_south_rim OR right_south_rim)"
     overlap = f"{a.west} <= {b.east} AND {b.west} <= {a.east} AND {a.south} <= {b.north} AND {b.south} <= {a.north}"
     return (
         left_cells.join(right_cells.hint("broadcast" if small else "merge"), ["grid_cell", *keys])
-        .where(f"{in_corner} AND {overlap} AND ({condition})")
-        .drop("grid_cell", "left_west_rim", "left_south_rim", "right_west_rim", "right_south_rim")
+        .where("(left_strips_x & right_strips_x) > 0 AND (left_strips_y & right_strips_y) > 0")
+        .drop("grid_cell", "left_strips_x", "left_strips_y", "right_strips_x", "right_strips_y")
+        .transform(where_afterwards, f"({condition}) AND {overlap}")
     )
 
 
@@ -94,24 +97,30 @@ def join_containing(points: DataFrame, areas: DataFrame, lon: str = "longitude",
 
 
 def _in_cells(side: Side, name: str, own_layer: int, other_layer: int) -> DataFrame:
-    """Copy rows into their cells, marking the copies on the box's west and south rims.
-
-    A pair's layer says which of its two boxes are wide, so only layer 0 uses the fine grid.
-    """
+    """Copy rows into their cells. A pair's layer says which of its boxes are wide, so only layer 0 is fine."""
     layer = f"IF({side.box.is_wide()}, {own_layer}, 0)" if side.any_wide else "0"
     if other_layer:
         layer = f"explode(array({layer}, {layer} + {other_layer}))"
-    size = f"IF(layer = 0, {literal(FINE_DEGREES)}, {literal(COARSE_DEGREES)})"
+    per_degree = f"IF(layer = 0, {literal(_STRIPS / FINE_DEGREES)}, {literal(_STRIPS / COARSE_DEGREES)})"
     # Everything beyond the globe falls into the cells at its edge, so a cell number fits in 12 bits.
-    west, south, east, north = (f"int(floor({clamp(edge, -180, 180)} / {size}))" for edge in side.box)
-    return (
-        side.rows.selectExpr("*", f"{layer} AS layer")
-        .selectExpr("*", f"posexplode(sequence({west}, {east})) AS (column_no, grid_x)")
-        .selectExpr("*", f"posexplode(sequence({south}, {north})) AS (row_no, grid_y)")
-        .selectExpr(
-            "* EXCEPT (layer, column_no, grid_x, row_no, grid_y)",
-            "(layer * 4096 + grid_x) * 4096 + grid_y AS grid_cell",
-            f"column_no = 0 AS {name}_west_rim",
-            f"row_no = 0 AS {name}_south_rim",
-        )
+    strips = (f"floor({clamp(edge, -180, 180)} * {per_degree})" for edge in side.box)
+    edges = dict(zip(("first_x", "first_y", "last_x", "last_y"), strips, strict=True))
+    rows = side.rows.selectExpr("*", f"{layer} AS layer").select("*", *named(**edges))
+    for axis in "xy":
+        cells = f"sequence(shiftright(first_{axis}, {_STRIP_BITS}), shiftright(last_{axis}, {_STRIP_BITS}))"
+        rows = rows.selectExpr("*", f"explode({cells}) AS grid_{axis}")
+    return rows.selectExpr(
+        f"* EXCEPT (layer, grid_x, grid_y, {', '.join(edges)})",
+        "(layer * 4096 + grid_x) * 4096 + grid_y AS grid_cell",
+        *(f"{_covered_strips(axis)} AS {name}_strips_{axis}" for axis in "xy"),
     )
+
+
+def _covered_strips(axis: str) -> str:
+    """A bit for each strip of its cell that a copy covers, and the sign bit if its box began in an earlier cell.
+
+    Two copies' bits are positive when ANDed only if the boxes share a strip and one of them begins here.
+    """
+    start = f"shiftleft(grid_{axis}, {_STRIP_BITS})"
+    first, last = f"int(greatest(first_{axis} - {start}, 0))", f"int(least(last_{axis} - {start}, {_STRIPS - 1}))"
+    return f"(shiftleft(2L, {last}) - shiftleft(1L, {first})) | IF(first_{axis} < {start}, shiftleft(1L, 63), 0L)"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tailback.functions.geodesy import SPHERE_RADIUS_M, central_meridian, covering_zone
 from tailback.functions.incidents import ON_MAP
 from tailback.functions.paths import distance_from_origin, utm_distance
-from tailback.functions.sql import evaluated_once, literal, named, record
+from tailback.functions.sql import evaluated_once, literal, named, record, where_afterwards
 from tailback.operators.grid_join import Box, Side, join_overlapping
 
 # No degree of latitude is shorter than the first in any UTM zone; the second is within 0.5% of every one.
@@ -40,7 +40,7 @@ _PATH_BOX = Box("path_west", "path_south", "path_east", "path_north")
 
 def as_circles(observations: DataFrame, zone: str = covering_zone("longitude")) -> DataFrame:
     """Prepare observations for ``join_reaching``. Those off the map or without a ``zone`` reach nothing."""
-    circles = observations.selectExpr("*", f"{zone} AS centre_zone", f"{HALF_WIDTH} AS half_width")
+    circles = observations.select("*", *named(centre_zone=zone, half_width=HALF_WIDTH))
     return circles.where(f"{ON_MAP} AND delay_length_m > 0 AND centre_zone IS NOT NULL")
 
 
@@ -76,23 +76,24 @@ def join_reaching(
     """
     if far_reaching is None:
         far_reaching = bool(circles.selectExpr(f"bool_or({REACH_BOX.is_wide()})").first()[0])
-    candidates = join_overlapping(
-        Side(circles, REACH_BOX, far_reaching), Side.measured(lines, _PATH_BOX, _STEP_BYTES), keys, condition
-    )
-    flat_vertex = record(x="(v.lon - longitude) * lon_metres", y=f"(v.lat - latitude) * {_METRES_PER_DEGREE}")
+    sides = Side(circles, REACH_BOX, far_reaching), Side.measured(lines, _PATH_BOX, _STEP_BYTES)
+    x, y = "(v.lon - longitude) * lon_metres", f"(v.lat - latitude) * {_METRES_PER_DEGREE}"
+    vertex_inside = f"exists(path, v -> sqrt({x} * {x} + {y} * {y}) + flat_error_m < delay_length_m)"
+    flat = distance_from_origin(f"transform(path, v -> {record(x=x, y=y)})")
     exact = utm_distance("longitude", "latitude", "path", "centre_zone")
+    line_inside = f"exists(array({flat}), m -> IF(abs(m - delay_length_m) > flat_error_m, m, {exact}) < delay_length_m)"
     return (
-        candidates.select("*", *named(**_flat_map()))
-        .select("*", evaluated_once(flat_m=distance_from_origin(f"transform(path, v -> {flat_vertex})")))
-        .where(f"IF(abs(flat_m - delay_length_m) > flat_error_m, flat_m, {exact}) < delay_length_m")
-        .drop("path", *_PATH_BOX, "centre_zone", "half_width", "flat_m", *_flat_map())
+        join_overlapping(*sides, keys, condition)
+        .select("*", *named(**_flat_map()))
+        .transform(where_afterwards, f"{vertex_inside} OR {line_inside}")
+        .drop("path", *_PATH_BOX, "centre_zone", "half_width", *_flat_map())
     )
 
 
 def _flat_map() -> dict[str, str]:
     """The scale of the flat map around an observation, and its largest error; null where it is of no use.
 
-    Besides the error of scale, it ignores that meridians converge, which grows with the extent squared.
+    Besides its error of scale, it ignores that meridians converge, which tells with the extent squared.
     """
     across = "greatest(path_east - longitude, longitude - path_west) * lon_metres"
     along = f"greatest(path_north - latitude, latitude - path_south) * {_METRES_PER_DEGREE}"

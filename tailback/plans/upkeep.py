@@ -1,6 +1,6 @@
 """Recurring jobs that keep stored tables current. Each can be run again, or after a stop, on the same ``output``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
@@ -25,11 +25,13 @@ RATES_MAX_AGE = timedelta(hours=1)
 _ESTIMATES = "route_id bigint, base_duration_s bigint, delay_s bigint, total_duration_s bigint"
 
 
-def refresh_rates(rates: VersionedTable, history: DataFrame, now: datetime, max_age: timedelta = RATES_MAX_AGE) -> DataFrame:
-    """The current rates, rebuilt first if they are missing, empty or too old. Only then is ``history`` read."""
+def refresh_rates(
+    rates: VersionedTable, history: Callable[[], DataFrame], now: datetime, max_age: timedelta = RATES_MAX_AGE
+) -> DataFrame:
+    """The current rates, rebuilt first if they are missing, empty or too old. Only then is ``history`` called."""
     built_at = _instant(rates.read(), "min(last_update)")
     if built_at is None or now - built_at >= max_age:
-        rates.publish(_stamped(delay_rates(history), now))
+        rates.publish(_stamped(delay_rates(history()), now))
     return rates.read()
 
 
@@ -38,13 +40,13 @@ def refresh_delay_rates(
 ) -> DataFrame:
     """The rate cache after each of a series of refreshes, timed from when the stored rates were built."""
     data = Dataset(spark, data_dir)
-    history, stored = data.history(), data.stored_rates()
+    stored = data.stored_rates()
     rates = VersionedTable(spark, f"{output_folder(spark, output)}/rates", schemas.STORED_RATES)
     if not rates.version():
         rates.publish(stored)
-    start = _instant(stored, "min(last_update)") or _instant(history, "max(request_time)") or datetime.now(UTC)
+    start = _instant(stored, "min(last_update)") or _instant(data.history(), "max(request_time)") or datetime.now(UTC)
     runs = [
-        refresh_rates(rates, history, start + timedelta(seconds=seconds)).selectExpr(f"{run_no} AS run_no", "*")
+        refresh_rates(rates, data.history, start + timedelta(seconds=seconds)).selectExpr(f"{run_no} AS run_no", "*")
         for run_no, seconds in enumerate(run_after_s, start=1)
     ]
     return reduce(DataFrame.unionByName, runs)

@@ -21,6 +21,11 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return _read_documents(spark, path, schemas.ROUTE_REQUESTS, "request_id")
 
 
+def stream_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of XML route requests as its Parquet files land in a folder."""
+    return spark.readStream.schema(schemas.ROUTE_REQUESTS).option("recursiveFileLookup", "true").parquet(folder)
+
+
 def read_feed_archive(spark: SparkSession, path: str) -> DataFrame:
     """Feed responses packed into Parquet, one row per landed file."""
     return _read_documents(spark, path, schemas.FEED_FILES, "file_id")

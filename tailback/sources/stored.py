@@ -101,6 +101,12 @@ class VersionedTable(_StoredTable):
         version = self.version()
         return self._read([self.version_path(version)] if version else [])
 
+    def create_view(self, name: str) -> None:
+        """Point a view in the catalog at the current version, for the SQL users of any session."""
+        (files,) = self.folder.matches(_version_name(self.version()))
+        statement = f"CREATE OR REPLACE VIEW IDENTIFIER(:name) AS SELECT * FROM {self.file_format}.`{files}`"
+        self.spark.sql(statement, {"name": name})
+
 
 class KeyedTable(VersionedTable):
     """A table with one row per key that takes frequent, small upserts.
