@@ -68,10 +68,11 @@ def wkt_to_path(text: str) -> str:
 
 def plain_decimal(degrees: str) -> str:
     """A coordinate's shortest text without exponent or trailing zeros: ``12``, ``-0.0001``."""
-    scientific = f"string(abs({degrees}))"
-    zeros = f"repeat('0', int(substring_index({scientific}, '-', -1)) - 1)"
-    digits = f"trim(TRAILING '0' FROM replace(substring_index({scientific}, 'E', 1), '.'))"
+    # A cast writes small numbers with an exponent, so those are given decimals until they read back equal.
+    first_decimal = f"int(-log10(abs({degrees})))"
+    texts = f"""transform(
+        sequence({first_decimal}, {first_decimal} + 18), n -> format_string(concat('%.', n, 'f'), {degrees}))"""
     return f"""CASE
         WHEN {degrees} = rint({degrees}) THEN string(bigint({degrees}))
         WHEN abs({degrees}) >= 1e-3 THEN string({degrees})
-        ELSE concat(IF({degrees} < 0, '-0.', '0.'), {zeros}, {digits}) END"""
+        ELSE filter({texts}, text -> double(text) = {degrees})[0] END"""

@@ -1,13 +1,13 @@
 """Turn the estimate's relative chance into the probability that a route meets a cluster."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tailback import codes
 from tailback.functions.clock import is_weekday, utc_date
 from tailback.functions.incidents import IS_JAM, IS_ROADWORK
+from tailback.functions.sql import literal
 from tailback.models.holdout import Holdout
 from tailback.operators.matching import match_steps
 from tailback.operators.observations import Evidence
@@ -16,40 +16,67 @@ from tailback.operators.steps import route_steps
 from tailback.workspace import checkpointed
 
 FEATURES = (
-    "chance / 100",
-    "ln(n_days)",
-    f"IF({IS_JAM}, ln(n_days), 0)",
-    "ln(delay_length_m)",
-    is_weekday(utc_date("depart_time")),
-    IS_JAM,
     IS_ROADWORK,
+    f"NOT {IS_ROADWORK}",
+    IS_JAM,
+    f"jam_type = {codes.ACCIDENT}",
     f"jam_type = {codes.LONG_TERM_ROADWORK}",
+    f"NOT {is_weekday('depart_date')}",
+    f"IF({IS_ROADWORK}, days_ahead / 3, 0)",
+    "ln(n_days)",
+    "chance / 100",
+    "ln(delay_length_m / 1000)",
 )
+# The precision of the prior that holds each coefficient near 0 until the examples say otherwise.
+PRIOR_PRECISION = 5.0
+
+_CLUSTER = ["route_id", "jam_type", "cell_x", "cell_y"]
 
 
 def calibrate_chances(routes: DataFrame, history: DataFrame) -> DataFrame:
     """Each cluster of the test week's routes with whether it ``occurred`` and a ``probability`` of that.
 
-    The routes of the last two weeks are scored on the history before both. A logistic regression learns from
-    the outcomes of the first week.
+    The first guess is that a jam recurs about as often as it did, and that roadwork fades as time passes. A
+    logistic regression on the outcomes of the week before corrects that guess, the more the larger the week.
     """
     test = Holdout.of(history)
     training = test.a_week_earlier()
-    route = ["route_id", "depart_time"]
-    cluster = ["route_id", "jam_type", "cell_x", "cell_y"]
-    steps = route_steps(routes.where(f"{training.in_test_week('depart_time')} OR {test.in_test_week('depart_time')}"), route)
+    odds = f"""IF(
+        {IS_ROADWORK}, 1 / days_ahead,
+        (n_days - 0.5D) / (greatest({training.training_days_like('depart_date')} - n_days, 0) + 1.5D))"""
+    outcomes = (
+        checkpointed(_outcomes(routes, history, training, test))
+        .selectExpr(
+            "*",
+            f"datediff(depart_date, {literal(training.test_start)}) + 1 AS days_ahead",
+            f"ln({odds}) AS first_guess",
+            f"array({', '.join(f'double({feature})' for feature in FEATURES)}) AS features",
+            "double(occurred) AS label",
+        )
+        .withColumn("features", array_to_vector("features"))
+    )
+    in_test_week = f"depart_date >= {literal(test.test_start)}"
+    examples, tested = outcomes.where(f"NOT {in_test_week}"), outcomes.where(in_test_week)
+    if size := examples.count():
+        regression = GeneralizedLinearRegression(
+            family="binomial", offsetCol="first_guess", fitIntercept=False, regParam=PRIOR_PRECISION / size, tol=1e-3
+        )
+        predicted = regression.fit(examples).transform(tested)
+    else:
+        predicted = tested.selectExpr("*", "1 / (1 + exp(-first_guess)) AS prediction")
+    return predicted.selectExpr(*_CLUSTER, "chance", "occurred", "prediction AS probability")
+
 
-    predicted = score_pairs(match_steps(steps, Evidence.from_history(history.where(training.in_training()))), route)
+def _outcomes(routes: DataFrame, history: DataFrame, training: Holdout, test: Holdout) -> DataFrame:
+    """Score the routes of both weeks on the history before them, and look up what each met on its own day."""
+    route = ["route_id", "depart_date"]
+    departing = routes.where(f"{training.in_test_week('depart_time')} OR {test.in_test_week('depart_time')}")
+    steps = route_steps(departing.selectExpr("*", f"{utc_date('depart_time')} AS depart_date"), route)
+    foresight = Evidence.from_history(history.where(training.in_training()))
     hindsight = Evidence.from_history(history).only(f"NOT {training.in_training()}")
-    own_day = match_steps(steps, hindsight).where(f"observed_date = {utc_date('depart_time')}")
-    met = cell_days(incident_days(own_day)).selectExpr(*cluster, "true AS occurred")
-    features = F.expr(f"array({', '.join(f'double({feature})' for feature in FEATURES)})")
-    outcomes = checkpointed(predicted.join(met, cluster, "left").fillna(False, ["occurred"]))
-    outcomes = outcomes.withColumn("features", array_to_vector(features))
-
-    examples = outcomes.where(test.in_training("depart_time")).selectExpr("features", "double(occurred) AS label")
-    tested = outcomes.where(test.in_test_week("depart_time"))
-    if examples.isEmpty():
-        return tested.selectExpr(*cluster, "chance", "occurred", "chance / 100 AS probability")
-    model = LogisticRegression(family="binomial", regParam=0.02, maxIter=25, tol=1e-4).fit(examples)
-    return model.transform(tested).select(*cluster, "chance", "occurred", vector_to_array("probability")[1].alias("probability"))
+    met = cell_days(incident_days(match_steps(steps, hindsight).where("observed_date = depart_date")))
+    return (
+        score_pairs(match_steps(steps, foresight), route)
+        .join(met.selectExpr(*_CLUSTER, "true AS occurred"), _CLUSTER, "left")
+        .fillna(False, ["occurred"])
+    )

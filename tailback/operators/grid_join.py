@@ -24,6 +24,8 @@ MAX_FINE_CELLS = 512
 MAX_BROADCAST_BYTES = 10 * 2**20
 
 _AREA_BYTES = 128
+# Whatever lies beyond falls into the outermost cells, so that a cell's number fits in 12 bits.
+_RIM_DEGREES = 250
 _STRIP_BITS = 5
 _STRIPS = 2**_STRIP_BITS
 
@@ -102,8 +104,7 @@ def _in_cells(side: Side, name: str, own_layer: int, other_layer: int) -> DataFr
     if other_layer:
         layer = f"explode(array({layer}, {layer} + {other_layer}))"
     per_degree = f"IF(layer = 0, {literal(_STRIPS / FINE_DEGREES)}, {literal(_STRIPS / COARSE_DEGREES)})"
-    # Everything beyond the globe falls into the cells at its edge, so a cell number fits in 12 bits.
-    strips = (f"floor({clamp(edge, -180, 180)} * {per_degree})" for edge in side.box)
+    strips = (f"floor({clamp(edge, -_RIM_DEGREES, _RIM_DEGREES)} * {per_degree})" for edge in side.box)
     edges = dict(zip(("first_x", "first_y", "last_x", "last_y"), strips, strict=True))
     rows = side.rows.selectExpr("*", f"{layer} AS layer").select("*", *named(**edges))
     for axis in "xy":

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tailback.functions.clock import is_weekday, utc_date
 from tailback.functions.incidents import CAN_DELAY, INCIDENT_ID, OBSERVED_DATE, ON_MAP
 from tailback.functions.sql import named
-from tailback.operators.proximity import HALF_WIDTH, REACH_BOX, as_circles
+from tailback.operators.proximity import IS_FAR_REACHING, as_circles
 from tailback.operators.rates import DELAY_PER_METER, RATE_TOTALS, delay_rates, impute_delays
 from tailback.operators.sizing import as_lookup, take_if_small
 
@@ -41,9 +41,9 @@ class Evidence:
         facts = named(
             **RATE_TOTALS,
             latest_date=utc_date("max(request_time)"),
-            far_reaching=f"bool_or({CAN_DELAY} AND {ON_MAP} AND {REACH_BOX.is_wide()})",
+            far_reaching=f"bool_or({CAN_DELAY} AND {ON_MAP} AND {IS_FAR_REACHING})",
         )
-        by_severity = history.selectExpr("*", f"{HALF_WIDTH} AS half_width").groupBy("severity").agg(*facts)
+        by_severity = history.groupBy("severity").agg(*facts)
         small = take_if_small(by_severity)
         if small is None:
             newest, far_reaching = by_severity.selectExpr("max(latest_date)", "bool_or(far_reaching)").first()

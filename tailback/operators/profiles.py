@@ -81,7 +81,12 @@ def approximate_totals(routes: DataFrame, profile: DataFrame) -> DataFrame:
         .agg(*named(n_days="max(n_days)", **{name: f"avg({name})" for name in measures}))
         .groupBy(*cell)
         .agg(*named(n_days="sum(n_days)", **{name: f"sum({name} * n_days) / sum(n_days)" for name in measures}))
-        # A cell that was there for only part of one day's slot is met only that often.
-        .selectExpr("* EXCEPT (delay_length_m, delay_s)", "delay_length_m AS length_m", "delay_s * least(n_days, 1) AS delay_s")
+    )
+    # A cell with less than one whole date is met only that often, and then counts as seen on one date.
+    cells = cells.selectExpr(
+        "* EXCEPT (delay_length_m, delay_s, n_days)",
+        "delay_length_m AS length_m",
+        "delay_s * least(n_days, 1) AS delay_s",
+        "greatest(n_days, 1) AS n_days",
     )
     return with_totals(routes, score_clusters(cells))

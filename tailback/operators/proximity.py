@@ -24,40 +24,45 @@ _FLAT_SCALE_ERROR = 0.01
 _FLAT_MAX_EXTENT_M = 100_000
 # A line that is straight in UTM bows out of its ends' box by less than this times its squared span in degrees.
 _BOW = 0.005
+# A path that crosses the antimeridian counts its longitudes on from 180, if they stay below this.
+_LAST_LONGITUDE = 190
 
-_STEP_BYTES = "160 + 32 * size(path)"
+_STEP_BYTES = "160 + 32 * size(line)"
 
 _HALF_HEIGHT = f"(delay_length_m / {_MIN_METRES_PER_DEGREE})"
-_HALF_WIDTH = f"({_HALF_HEIGHT} / cos(radians(least(abs(latitude) + {_HALF_HEIGHT}, 90))))"
-# A reach that crosses the antimeridian or a pole spans all longitudes.
-HALF_WIDTH = f"IF(abs(longitude) + {_HALF_WIDTH} < 180, {_HALF_WIDTH}, 360)"
-
-REACH_BOX = Box(
-    "longitude - half_width", f"latitude - {_HALF_HEIGHT}", "longitude + half_width", f"latitude + {_HALF_HEIGHT}"
+_HALF_WIDTH = f"least({_HALF_HEIGHT} / cos(radians(least(abs(latitude) + {_HALF_HEIGHT}, 90))), 180)"
+_REACH_BOX = Box(
+    "centre_lon - half_width", f"latitude - {_HALF_HEIGHT}", "centre_lon + half_width", f"latitude + {_HALF_HEIGHT}"
 )
 _PATH_BOX = Box("path_west", "path_south", "path_east", "path_north")
 
+IS_FAR_REACHING = Box(f"-{_HALF_WIDTH}", f"-{_HALF_HEIGHT}", _HALF_WIDTH, _HALF_HEIGHT).is_wide()
+
 
 def as_circles(observations: DataFrame, zone: str = covering_zone("longitude")) -> DataFrame:
     """Prepare observations for ``join_reaching``. Those off the map or without a ``zone`` reach nothing."""
-    circles = observations.select("*", *named(centre_zone=zone, half_width=HALF_WIDTH))
+    circles = observations.selectExpr("*", f"{zone} AS centre_zone", f"{_HALF_WIDTH} AS half_width")
     return circles.where(f"{ON_MAP} AND delay_length_m > 0 AND centre_zone IS NOT NULL")
 
 
 def as_lines(steps: DataFrame) -> DataFrame:
-    """Prepare steps for ``join_reaching``, dropping those without a path."""
+    """Prepare steps, whose paths hold only usable vertices, for ``join_reaching``. Those without any are dropped."""
+    counted_on = f"transform(path, v -> {record(lon='IF(v.lon < 0, v.lon + 360, v.lon)', lat='v.lat')})"
+    crosses = f"""array_max(path.lon) - array_min(path.lon) > 180
+        AND forall(path, v -> v.lon >= 0 OR v.lon + 360 < {_LAST_LONGITUDE - 1})"""
     corners = evaluated_once(
-        west="array_min(path.lon)", south="array_min(path.lat)", east="array_max(path.lon)", north="array_max(path.lat)"
+        west="array_min(line.lon)", south="array_min(line.lat)", east="array_max(line.lon)", north="array_max(line.lat)"
     )
     bow = f"{literal(_BOW)} * (pow(east - west, 2) + pow(north - south, 2))"
     return (
         steps.where("size(path) > 0")
+        .selectExpr("* EXCEPT (path)", f"IF({crosses}, {counted_on}, path) AS line")
         .select("*", corners)
         .selectExpr(
             "* EXCEPT (west, south, east, north)",
-            f"west - {bow} AS path_west",
+            f"greatest(west - {bow}, -180) AS path_west",
             f"south - {bow} AS path_south",
-            f"east + {bow} AS path_east",
+            f"least(east + {bow}, {_LAST_LONGITUDE}) AS path_east",
             f"north + {bow} AS path_north",
         )
     )
@@ -72,30 +77,42 @@ def join_reaching(
 ) -> DataFrame:
     """Each pair of a step and an observation that reaches it, with equal ``keys`` and meeting ``condition``.
 
-    ``far_reaching`` says whether any observation's ``REACH_BOX`` is wide; it costs a scan if not given.
+    ``far_reaching`` says whether any observation ``IS_FAR_REACHING``; it costs a scan if not given.
     """
     if far_reaching is None:
-        far_reaching = bool(circles.selectExpr(f"bool_or({REACH_BOX.is_wide()})").first()[0])
-    sides = Side(circles, REACH_BOX, far_reaching), Side.measured(lines, _PATH_BOX, _STEP_BYTES)
-    x, y = "(v.lon - longitude) * lon_metres", f"(v.lat - latitude) * {_METRES_PER_DEGREE}"
-    vertex_inside = f"exists(path, v -> sqrt({x} * {x} + {y} * {y}) + flat_error_m < delay_length_m)"
-    flat = distance_from_origin(f"transform(path, v -> {record(x=x, y=y)})")
-    exact = utm_distance("longitude", "latitude", "path", "centre_zone")
-    line_inside = f"exists(array({flat}), m -> IF(abs(m - delay_length_m) > flat_error_m, m, {exact}) < delay_length_m)"
+        far_reaching = not circles.where(IS_FAR_REACHING).isEmpty()
+    # Near the antimeridian, an observation also stands a full turn away. A path meets its nearer stand only.
+    stands = f"""CASE
+        WHEN longitude - half_width + 360 <= {_LAST_LONGITUDE} OR longitude + half_width >= 180
+        THEN array(longitude - 360, longitude, longitude + 360) ELSE array(longitude) END"""
+    on_chart = f"centre_lon + half_width >= -180 AND centre_lon - half_width <= {_LAST_LONGITUDE}"
+    nearer_stand = "floor((centre_lon - (path_west + path_east) / 2 + 180) / 360) = 0"
+    circles = circles.selectExpr("*", f"explode({stands}) AS centre_lon").where(on_chart)
+    sides = Side(circles, _REACH_BOX, far_reaching), Side.measured(lines, _PATH_BOX, _STEP_BYTES)
     return (
-        join_overlapping(*sides, keys, condition)
+        join_overlapping(*sides, keys, f"({condition}) AND {nearer_stand}")
         .select("*", *named(**_flat_map()))
-        .transform(where_afterwards, f"{vertex_inside} OR {line_inside}")
-        .drop("path", *_PATH_BOX, "centre_zone", "half_width", *_flat_map())
+        .transform(where_afterwards, _reaches())
+        .drop("line", *_PATH_BOX, "centre_zone", "centre_lon", "half_width", *_flat_map())
     )
 
 
+def _reaches() -> str:
+    """The test itself, from the cheapest way to settle it to the dearest."""
+    x, y = "(v.lon - centre_lon) * lon_metres", f"(v.lat - latitude) * {_METRES_PER_DEGREE}"
+    vertex_inside = f"exists(line, v -> sqrt({x} * {x} + {y} * {y}) + flat_error_m < delay_length_m)"
+    flat = distance_from_origin(f"transform(line, v -> {record(x=x, y=y)})")
+    exact = utm_distance("longitude", "latitude", "line", "centre_zone")
+    settled = f"IF(abs(flat - delay_length_m) > flat_error_m, flat, {exact})"
+    return f"{vertex_inside} OR exists(array({flat}), flat -> {settled} < delay_length_m)"
+
+
 def _flat_map() -> dict[str, str]:
     """The scale of the flat map around an observation, and its largest error; null where it is of no use.
 
     Besides its error of scale, it ignores that meridians converge, which tells with the extent squared.
     """
-    across = "greatest(path_east - longitude, longitude - path_west) * lon_metres"
+    across = "greatest(path_east - centre_lon, centre_lon - path_west) * lon_metres"
     along = f"greatest(path_north - latitude, latitude - path_south) * {_METRES_PER_DEGREE}"
     curvature = f"(1 + abs(tan(radians(latitude)))) / {literal(SPHERE_RADIUS_M)}"
     near_meridian = f"abs(longitude - {central_meridian('centre_zone')}) <= {_FLAT_MAX_DEGREES_OFF}"

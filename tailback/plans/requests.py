@@ -21,7 +21,7 @@ def screen_requests(requests: DataFrame, output: str) -> DataFrame:
 def publish_responses(requests: DataFrame, history: DataFrame, output: str) -> DataFrame:
     """Write a JSON response to ``responses`` in ``output`` for each accepted request; return them as read back."""
     parsed = screen_requests(requests, output)
-    pairs = match_steps(documents.request_steps(parsed), Evidence.from_history(history))
+    pairs = match_steps(documents.drivable_steps(parsed), Evidence.from_history(history))
     responses = documents.response_documents(parsed, score_pairs(pairs, ["request_id"]))
     return publish_documents(responses, "request_id", f"{output}/responses")
 

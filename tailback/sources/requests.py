@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tailback.functions.clock import add_seconds, iso_instant
-from tailback.functions.paths import path_to_wkt, wkt_to_path
+from tailback.functions.paths import path_to_wkt, usable_vertices, wkt_to_path
 from tailback.functions.sql import evaluated_once, literal, named, record
 from tailback.operators.steps import with_offsets
 
@@ -105,6 +105,11 @@ def request_steps(parsed: DataFrame, carry: Sequence[str] = ("request_id",)) ->
     )
 
 
+def drivable_steps(parsed: DataFrame, carry: Sequence[str] = ("request_id",)) -> DataFrame:
+    """``request_steps`` as they are matched: like planned steps, they keep only their usable vertices."""
+    return request_steps(parsed, carry).selectExpr("* EXCEPT (path)", f"{usable_vertices('path')} AS path")
+
+
 def request_documents(routes: DataFrame) -> DataFrame:
     """Each planned route that has a departure time as the ``body`` of a request."""
     step = f"""concat(

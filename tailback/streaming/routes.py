@@ -13,7 +13,7 @@ from tailback.operators.sizing import pruned_to
 from tailback.operators.steps import route_steps
 from tailback.sources import schemas
 from tailback.sources.feed import feed_rows, parse_feed
-from tailback.sources.requests import REJECTED_REQUESTS, parse_requests, rejected_requests, request_steps
+from tailback.sources.requests import REJECTED_REQUESTS, drivable_steps, parse_requests, rejected_requests
 from tailback.sources.stored import AppendTable, KeyedTable, publish_table
 from tailback.streaming.job import StreamJob
 from tailback.workspace import cached, scratch_folder
@@ -33,7 +33,7 @@ class RequestDelays(StreamJob):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         with cached(parse_requests(self.answers.unseen(batch, "request_id"))) as parsed:
             self.quarantine.append(rejected_requests(parsed), label)
-            clusters = likely(score_pairs(match_steps(request_steps(parsed), self.evidence), ["request_id"]))
+            clusters = likely(score_pairs(match_steps(drivable_steps(parsed), self.evidence), ["request_id"]))
             delays = clusters.groupBy("request_id").agg(*named(clusters="count(*)", delay_s="sum(delay_time_s)"))
             figures = (f"IF(status = 'rejected', NULL, coalesce({name}, 0)) AS {name}" for name in ("clusters", "delay_s"))
             self.answers.append(parsed.join(delays, "request_id", "left").selectExpr("request_id", "status", *figures), label)
@@ -98,7 +98,7 @@ class LiveRequestIncidents(StreamJob):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         with cached(batch) as rows:
             requests = rows.where("request_id IS NOT NULL").select("request_id", "received_at", "body")
-            steps = request_steps(parse_requests(requests), ["request_id", "received_at"]).selectExpr(
+            steps = drivable_steps(parse_requests(requests), ["request_id", "received_at"]).selectExpr(
                 "*", f"{period_no('received_at', LIVE_FOR_S)} AS period"
             )
             arrived = steps.unionByName(rows.where("request_id IS NULL").distinct(), allowMissingColumns=True)

@@ -13,7 +13,7 @@ from tailback.plans.planning import detours_around_closures, suggest_delay_aware
 from tailback.plans.planning_sql import CLOSED_STEPS, ROUTE_CLOSURE_WARNINGS
 from tailback.sources import schemas
 from tests.building import at, frame, observation, route, step
-from tests.comparing import assert_same_rows, rows_of, sql_rows, tuples_of
+from tests.comparing import assert_same_rows, rows_of, tuples_of
 
 
 def least_costs(links: list[tuple], start) -> dict:

@@ -69,7 +69,7 @@ def test_jam_probabilities_beat_one_constant(spark, larger_dir, larger_duck):
         FROM (FROM slots, {TEST_DATES}) NATURAL LEFT JOIN jams"""
     assert_same_rows(without(rows, "probability"), sql_rows(larger_duck, wanted))
     share = f"{jams} SELECT avg(days) / ({TEST_START} - (SELECT min({DATE}) FROM incident_history)) FROM slots"
-    (constant,) = larger_duck.sql(share).fetchone()
+    [(constant,)] = larger_duck.sql(share).fetchall()
     probability, jammed = column(rows, "probability"), column(rows, "jammed")
     assert 0 <= probability.min() and probability.max() <= 1
     assert np.mean((probability - jammed) ** 2) < np.mean((constant - jammed) ** 2)

@@ -36,6 +36,8 @@ LINES = (
     " lineSTRING ( 10  50 ,\n10.01 50 ) ",
     "LineString(-.5 1e-3)",
     "LineString(10 50, 10.01 50.01, 400 50)",
+    "LineString(10 49, 10 85)",
+    "LineString(370 50)",
     "LineString EMPTY",
     "LineString()",
     "LineString(10 50,)",
