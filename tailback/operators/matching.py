@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 
 from tailback.functions import clock
 from tailback.functions.incidents import IS_ROADWORK
-from tailback.functions.sql import literal, named
-from tailback.operators.observations import Evidence
+from tailback.functions.sql import decode, literal, named
+from tailback.operators.observations import SLOT_MINUTES, Evidence
 from tailback.operators.proximity import as_lines, join_reaching
 from tailback.operators.rates import impute_delays
 from tailback.operators.steps import STEP_KEY
 from tailback.settings import DEFAULT_SETTINGS, TimeBand
 
-SLOT_MINUTES = 5
-
 
 def band_limits(minute: str, band: TimeBand) -> dict[str, str]:
     """``first_minute`` and ``last_minute`` of the band around ``minute``, all counted from the epoch."""
@@ -50,23 +48,32 @@ def join_time_of_day(
     """Pairs in reach whose observation's time of day comes up from ``first_minute`` to ``last_minute``.
 
     ``met_minute`` is the minute, counted from the epoch like those two, at which it does. Slots of the day
-    are part of the join key, so a step is only ever compared with observations of about its time.
+    are part of the join key, so a step is only ever compared with observations of about its time. A
+    crowded slot's observations are dealt into shares, each of which meets a copy of its steps.
     """
-    slots_per_day = clock.MINUTES_PER_DAY // slot_minutes
-    lines = lines.selectExpr(
-        "*", f"explode(sequence(floor(first_minute / {slot_minutes}), floor(last_minute / {slot_minutes}))) AS slot_no"
-    ).selectExpr("*", f"int(pmod(slot_no, {slots_per_day})) AS slot")
-    circles = evidence.circles.selectExpr(
+    slot_numbers = f"sequence(floor(first_minute / {slot_minutes}), floor(last_minute / {slot_minutes}))"
+    lines = lines.selectExpr("*", f"explode({slot_numbers}) AS slot_no").selectExpr(
+        "*", f"int(pmod(slot_no, {clock.MINUTES_PER_DAY // slot_minutes})) AS slot"
+    )
+    circles = evidence.circles().selectExpr(
         "*",
         f"{clock.part_of_day('request_time', 60 * slot_minutes)} AS slot",
         f"{clock.minute_of_day('request_time')} % {slot_minutes} AS minute_in_slot",
     )
+    keys = ["slot"]
+    if evidence.crowded_slots:
+        by_size = sorted(evidence.crowded_slots.items(), key=lambda crowded: crowded[1])
+        shares = f"coalesce({decode('slot', {minute // slot_minutes: count for minute, count in by_size})}, 1)"
+        row_hash = "hash(request_time, jam_id, longitude, latitude, delay_length_m, delay_time_s)"
+        lines = lines.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS share")
+        circles = circles.selectExpr("*", f"pmod({row_hash}, {shares}) AS share")
+        keys.append("share")
+
     met_minute = f"slot_no * {slot_minutes} + minute_in_slot"
     in_window = f"{met_minute} >= first_minute AND {met_minute} <= last_minute"
-    pairs = join_reaching(lines, circles, ["slot"], f"{in_window} AND {condition}", evidence.far_reaching)
-    return pairs.selectExpr(
-        "* EXCEPT (slot, slot_no, minute_in_slot, first_minute, last_minute)", f"{met_minute} AS met_minute"
-    )
+    pairs = join_reaching(lines, circles, keys, f"{in_window} AND {condition}", evidence.far_reaching)
+    helpers = ", ".join([*keys, "slot_no", "minute_in_slot", "first_minute", "last_minute"])
+    return pairs.selectExpr(f"* EXCEPT ({helpers})", f"{met_minute} AS met_minute")
 
 
 def with_band(lines: DataFrame, band: TimeBand) -> DataFrame:
@@ -84,8 +91,8 @@ def match_lines(lines: DataFrame, evidence: Evidence, band: TimeBand = DEFAULT_S
 def match_steps(steps: DataFrame, evidence: Evidence, band: TimeBand = DEFAULT_SETTINGS.band) -> DataFrame:
     """One row per step and observation that fit in time, day and place, with the columns of both.
 
-    ``steps`` needs ``step_time`` and ``path``. Repeated rows pair again, and an observation may match
-    several steps.
+    ``steps`` needs ``step_time`` and ``path``. A pair counts ``copies`` times, and an observation may
+    match several steps.
     """
     return match_lines(as_lines(steps), evidence, band)
 
@@ -93,8 +100,8 @@ def match_steps(steps: DataFrame, evidence: Evidence, band: TimeBand = DEFAULT_S
 def match_coverage(steps: DataFrame, evidence: Evidence) -> DataFrame:
     """How much history stands behind each step, keeping the steps that match nothing."""
     counts = {
-        "recurring_pairs": f"count_if(NOT {IS_ROADWORK})",
-        "roadwork_pairs": f"count_if({IS_ROADWORK})",
+        "recurring_pairs": f"sum(IF({IS_ROADWORK}, 0, copies))",
+        "roadwork_pairs": f"sum(IF({IS_ROADWORK}, copies, 0))",
         "incidents": "count(DISTINCT incident_id)",
         "n_days": "count(DISTINCT observed_date)",
     }

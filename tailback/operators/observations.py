@@ -1,17 +1,24 @@
 """Incident history prepared as evidence for estimates."""
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tailback.functions.clock import is_weekday, utc_date
+from tailback.functions.clock import MINUTES_PER_DAY, is_weekday, part_of_day, utc_date
+from tailback.functions.geodesy import covering_zone
 from tailback.functions.incidents import CAN_DELAY, INCIDENT_ID, OBSERVED_DATE, ON_MAP
 from tailback.functions.sql import named
 from tailback.operators.proximity import IS_FAR_REACHING, as_circles
 from tailback.operators.rates import DELAY_PER_METER, RATE_TOTALS, delay_rates, impute_delays
-from tailback.operators.sizing import as_lookup, take_if_small
+from tailback.operators.sizing import as_lookup, pinned_if_small
+
+SLOT_MINUTES = 5
+# A slot of the day is crowded if it holds this many times its even share of history, and this many rows.
+CROWDED_FACTOR = 8
+CROWDED_ROWS = 20_000
 
 OBSERVATION_COLUMNS = (
     "request_time",
@@ -28,34 +35,52 @@ OBSERVATION_COLUMNS = (
 
 @dataclass(frozen=True)
 class Evidence:
-    """What an estimate needs from history. Build it once to score any number of route tables."""
+    """What an estimate needs from history. Build it once to score any number of route tables.
+
+    A row of ``observations`` stands for ``copies`` equal ones. ``crowded_slots`` gives, by a slot's first
+    minute of the day, the number of shares into which a join should split it.
+    """
 
-    circles: DataFrame
+    observations: DataFrame
     rates: DataFrame
     latest_date: date | None
     far_reaching: bool
+    crowded_slots: Mapping[int, int]
+    zone: str = covering_zone("longitude")
 
     @classmethod
-    def from_history(cls, history: DataFrame) -> "Evidence":
-        """Take the rates and the latest date from all of ``history``, whatever its types, in one scan."""
-        facts = named(
-            **RATE_TOTALS,
-            latest_date=utc_date("max(request_time)"),
-            far_reaching=f"bool_or({CAN_DELAY} AND {ON_MAP} AND {IS_FAR_REACHING})",
-        )
-        by_severity = history.groupBy("severity").agg(*facts)
-        small = take_if_small(by_severity)
-        if small is None:
-            newest, far_reaching = by_severity.selectExpr("max(latest_date)", "bool_or(far_reaching)").first()
+    def from_history(cls, history: DataFrame, merge_copies: bool = True) -> "Evidence":
+        """Take the rates, the latest date and the shape of all of ``history``, whatever its types, in one scan.
+
+        A flood of copies shows as a crowded slot. Only then is merging them worth a shuffle.
+        """
+        facts = _facts_by_slot_and_by_severity(history)
+        pinned = pinned_if_small(facts)
+        slots = pinned.where("slot IS NOT NULL").collect()
+        rates = pinned.where("slot IS NULL").selectExpr("severity", f"{DELAY_PER_METER} AS delay_per_meter")
+
+        even_share = sum(slot.rows for slot in slots) * SLOT_MINUTES / MINUTES_PER_DAY
+        crowded = [slot for slot in slots if slot.rows > max(CROWDED_FACTOR * even_share, CROWDED_ROWS)]
+        observations = observations_of(history).drop("description", "starting", "ending", "road", "cause")
+        if crowded and merge_copies:
+            observations = observations.groupBy(*observations.columns).agg(*named(copies="count(*)"))
         else:
-            newest, far_reaching = pc.max(small["latest_date"]).as_py(), pc.any(small["far_reaching"]).as_py()
-            by_severity = history.sparkSession.createDataFrame(small, by_severity.schema).hint("broadcast")
-        rates = by_severity.selectExpr("severity", f"{DELAY_PER_METER} AS delay_per_meter")
-        return cls(as_circles(observations_of(history)), rates, newest, bool(far_reaching))
+            observations = observations.selectExpr("*", "1L AS copies")
+        return cls(
+            observations,
+            rates if pinned is facts else rates.hint("broadcast"),
+            latest_date=max((slot.latest_date for slot in slots), default=None),
+            far_reaching=any(slot.far_reaching for slot in slots),
+            crowded_slots={slot.slot * SLOT_MINUTES: math.ceil(slot.rows / even_share / 2) for slot in crowded},
+        )
 
     def only(self, condition: str) -> "Evidence":
         """Fewer observations to match, with the rates and latest date of the whole history."""
-        return replace(self, circles=self.circles.where(condition))
+        return replace(self, observations=self.observations.where(condition))
+
+    def circles(self) -> DataFrame:
+        """The observations, ready for the distance join."""
+        return as_circles(self.observations, self.zone)
 
 
 def observations_of(history: DataFrame) -> DataFrame:
@@ -84,3 +109,20 @@ def days_by_kind(history: DataFrame) -> DataFrame:
     """``days_of_kind``: how many dates history has for each value of ``is_weekday``. Two rows at most."""
     dates = history.selectExpr(f"{OBSERVED_DATE} AS day").distinct()
     return dates.groupBy(*named(is_weekday=is_weekday("day"))).agg(*named(days_of_kind="count(*)")).hint("broadcast")
+
+
+def _facts_by_slot_and_by_severity(history: DataFrame) -> DataFrame:
+    """One row for each slot of the day, with a null severity, and one for each severity, with a null slot."""
+    facts = named(
+        **RATE_TOTALS,
+        rows=f"count_if({CAN_DELAY})",
+        latest_date=utc_date("max(request_time)"),
+        far_reaching=f"bool_or({CAN_DELAY} AND {ON_MAP} AND {IS_FAR_REACHING})",
+    )
+    combined = named(
+        **{name: f"sum({name})" for name in (*RATE_TOTALS, "rows")},
+        latest_date="max(latest_date)",
+        far_reaching="bool_or(far_reaching)",
+    )
+    by_both = history.groupBy("severity", *named(slot=part_of_day("request_time", 60 * SLOT_MINUTES))).agg(*facts)
+    return by_both.groupingSets([["slot"], ["severity"]], "slot", "severity").agg(*combined)

@@ -35,7 +35,7 @@ def delay_profile(evidence: Evidence) -> DataFrame:
     covered = f"least(max({last}), {slot_start} + {SLOT_MINUTES - 1}) - greatest(min({first}), {slot_start}) + 1"
     slot = ["jam_type", "slot"]
     return (
-        impute_delays(evidence.circles, evidence.rates)
+        impute_delays(evidence.observations.where(ON_MAP), evidence.rates)
         .selectExpr("*", f"{clock.part_of_day('request_time', 60 * SLOT_MINUTES)} AS slot")
         .groupBy(*slot, "observed_date", "incident_id")
         .agg(*named(**_MEANS, delay_s="avg(delay_s)", presence=f"({covered}) / {SLOT_MINUTES}"))
@@ -52,7 +52,6 @@ def delay_profile(evidence: Evidence) -> DataFrame:
                 ongoing=f"max(observed_date) = {literal(evidence.latest_date)}",
             )
         )
-        .where(ON_MAP)
     )
 
 

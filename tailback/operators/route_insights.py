@@ -58,7 +58,6 @@ def delay_reliability(routes: DataFrame, history: DataFrame) -> DataFrame:
     pairs = match_steps(route_steps(timed, ["route_id", "is_weekday"]), evidence)
     busy_days = (
         incident_days(pairs.where(f"is_weekday = {clock.is_weekday('observed_date')}"))
-        .repartition("route_id")
         .groupBy("route_id", "observed_date")
         .agg(*named(delay_s="coalesce(sum(delay_s), 0)"))
         .groupBy("route_id")

@@ -38,15 +38,19 @@ def incident_days(
     pairs: DataFrame, keys: Sequence[str] = BY_ROUTE, factors: WeekdayFactors = DEFAULT_SETTINGS.factors
 ) -> DataFrame:
     """Average each incident's pairs of one day, merging its polls, its directions and the steps it met."""
+
+    def mean(value: str) -> str:
+        return f"sum(double({value}) * copies) / sum(IF({value} IS NULL, NULL, copies))"
+
     measures = named(
         min_offset_s="min(offset_s)",
         met_at="min(step_time)",
         weekday_factor=weekday_factor(factors, "min(step_time)"),
-        severity="avg(severity)",
-        longitude="avg(longitude)",
-        latitude="avg(latitude)",
-        length_m="avg(delay_length_m)",
-        delay_s="avg(delay_s)",
+        severity=mean("severity"),
+        longitude=mean("longitude"),
+        latitude=mean("latitude"),
+        length_m=mean("delay_length_m"),
+        delay_s=mean("delay_s"),
     )
     return pairs.groupBy(*keys, "observed_date", "jam_type", "incident_id").agg(*measures)
 
@@ -56,23 +60,19 @@ def cell_days(
     keys: Sequence[str] = BY_ROUTE,
     cells_per_degree: int | str = DEFAULT_SETTINGS.cells_per_degree,
 ) -> DataFrame:
-    """Add up the delays of one day's incidents in each map cell.
-
-    Repeated polls are merged by now, and a route is left with the incidents it would have driven through.
-    One shuffle by route therefore serves this level and everything above it.
-    """
-    return (
-        incidents.repartition(*keys)
-        .groupBy(*keys, "observed_date", "jam_type", *named(**map_cell(cells_per_degree)))
-        .agg(*named(incidents="count(*)", **_MEANS, delay_s="sum(delay_s)"))
-    )
+    """Add up the delays of one day's incidents in each map cell, the one of an incident's mean position."""
+    cells = incidents.groupBy(*keys, "observed_date", "jam_type", *named(**map_cell(cells_per_degree)))
+    return cells.agg(*named(incidents="count(*)", **_MEANS, delay_s="sum(delay_s)"))
 
 
 def cell_means(days: DataFrame, keys: Sequence[str] = BY_ROUTE) -> DataFrame:
-    """Average each map cell over the ``n_days`` on which it had incidents of a type."""
-    return days.groupBy(*keys, "jam_type", "cell_x", "cell_y").agg(
-        *named(n_days="count(*)", **_MEANS, delay_s="avg(delay_s)")
-    )
+    """Average each map cell over the ``n_days`` on which it had incidents of a type.
+
+    A route's rows are by now bounded by its cells and the calendar, however much happened there. One
+    shuffle by route therefore serves this level, the scoring windows and the route's totals.
+    """
+    cells = days.repartition(*keys).groupBy(*keys, "jam_type", "cell_x", "cell_y")
+    return cells.agg(*named(n_days="count(*)", **_MEANS, delay_s="avg(delay_s)"))
 
 
 def score_clusters(cells: DataFrame, keys: Sequence[str] = BY_ROUTE) -> DataFrame:

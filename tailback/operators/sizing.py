@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tailback.functions.sql import one_of
@@ -11,10 +10,10 @@ MAX_LOOKUP_ROWS = 10_000
 MAX_GROUP_ROWS = 500_000
 
 
-def take_if_small(rows: DataFrame) -> pa.Table | None:
-    """All of a narrow aggregate's rows if there are at most ``MAX_LOOKUP_ROWS``, otherwise None."""
+def pinned_if_small(rows: DataFrame) -> DataFrame:
+    """A local copy of a narrow aggregate if it has at most ``MAX_LOOKUP_ROWS`` rows, otherwise the aggregate."""
     head = rows.limit(MAX_LOOKUP_ROWS + 1).toArrow()
-    return head if head.num_rows <= MAX_LOOKUP_ROWS else None
+    return rows if head.num_rows > MAX_LOOKUP_ROWS else rows.sparkSession.createDataFrame(head, rows.schema)
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -22,8 +21,8 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
     If it proves small, it is computed once and broadcast. Otherwise it is left to an ordinary join.
     """
-    small = take_if_small(rows)
-    return rows if small is None else rows.sparkSession.createDataFrame(small, rows.schema).hint("broadcast")
+    pinned = pinned_if_small(rows)
+    return rows if pinned is rows else pinned.hint("broadcast")
 
 
 def pruned_to(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
@@ -32,10 +31,10 @@ def pruned_to(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     A few values become a filter, which lets the scan skip the files of all others.
     """
     wanted = rows.select(column).distinct()
-    small = take_if_small(wanted)
-    if small is None:
+    values = [value for (value,) in wanted.take(MAX_LOOKUP_ROWS + 1)]
+    if len(values) > MAX_LOOKUP_ROWS:
         return stored.join(wanted, column, "left_semi")
-    return stored.where(one_of(column, small[column].to_pylist()) if small.num_rows else "false")
+    return stored.where(one_of(column, values) if values else "false")
 
 
 def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from tailback.functions.geodesy import srid_zone
 from tailback.functions.incidents import map_cell
 from tailback.functions.numbers import clamp
-from tailback.functions.sql import named
+from tailback.functions.sql import evaluated_once, named
 from tailback.operators.observations import Evidence, observations_of
-from tailback.operators.proximity import as_circles
 
 # The systems in which distances can be measured: WGS84-based, planar and in metres.
 USABLE_SYSTEM = """
@@ -37,7 +36,7 @@ def with_catalog_zone(points: DataFrame, catalog: DataFrame) -> DataFrame:
     return (
         points.select("*", *named(sheet_x=_sheet("longitude"), sheet_y=_sheet("latitude")))
         .join(index.hint("broadcast"), _SHEET, "left")
-        .selectExpr(*points.columns, f"filter(coalesce(systems, array()), s -> {covers}).srs_id AS covering")
+        .select("*", evaluated_once(covering=f"filter(coalesce(systems, array()), s -> {covers}).srs_id"))
         .selectExpr(*points.columns, "array_min(covering) AS srid", "size(covering) AS candidates")
     )
 
@@ -62,12 +61,10 @@ def extended_lookup(lookup: DataFrame, history: DataFrame, catalog: DataFrame) -
 
 def cached_evidence(history: DataFrame, rates: DataFrame, lookup: DataFrame, catalog: DataFrame) -> Evidence:
     """Evidence that takes its rates and zones from the stored caches instead of deriving them."""
-    zoned = with_cached_zone(observations_of(history), lookup, catalog).drop(*_CELL, "found_in")
-    return replace(
-        Evidence.from_history(history),
-        circles=as_circles(zoned, srid_zone("srid")),
-        rates=rates.select("severity", "delay_per_meter"),
-    )
+    evidence = Evidence.from_history(history)
+    zoned = with_cached_zone(evidence.observations, lookup, catalog).drop(*_CELL, "found_in")
+    stored = rates.select("severity", "delay_per_meter")
+    return replace(evidence, observations=zoned, zone=srid_zone("srid"), rates=stored)
 
 
 def _sheet(degrees: str) -> str:

@@ -68,7 +68,8 @@ def prepare_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_steps_to_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each step with each observation that fits it in time of day, kind of day and place."""
-    return _matched_pairs(Dataset(spark, data_dir)).selectExpr(*STEP_KEY, "offset_s", *OBSERVATION_COLUMNS)
+    pairs = _matched_pairs(Dataset(spark, data_dir), merge_copies=False)
+    return pairs.selectExpr(*STEP_KEY, "offset_s", *OBSERVATION_COLUMNS)
 
 
 def step_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +88,5 @@ def route_cell_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.cell_days(route_incident_days(spark, data_dir))
 
 
-def _matched_pairs(data: Dataset) -> DataFrame:
-    return matching.match_steps(route_steps(data.routes()), Evidence.from_history(data.history()))
+def _matched_pairs(data: Dataset, merge_copies: bool = True) -> DataFrame:
+    return matching.match_steps(route_steps(data.routes()), Evidence.from_history(data.history(), merge_copies))

@@ -62,7 +62,7 @@ class RouteAlerts(StreamJob):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         merge = named(**{name: f"{pick}({name})" for name, pick in self._FIGURES.items()})
         keys = self.alerts.keys
-        with cached(batch) as observations:
+        with cached(batch.distinct()) as observations:
             lines = as_lines(pruned_to(self.steps, observations, "period"))
             soon = follows_within("request_time", "step_time", ALERT_AHEAD_S)
             hits = join_reaching(lines, as_circles(observations), ["period"], soon).select(

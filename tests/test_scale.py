@@ -5,11 +5,22 @@ from contextlib import contextmanager
 
 import pytest
 
-from tailback.operators import grid_join, neighbours, sharing, sizing
+from tailback.operators import grid_join, neighbours, observations, sharing, sizing
 from tailback.operators.matching import match_steps
 from tailback.operators.observations import Evidence
 from tailback.operators.steps import route_steps
-from tailback.plans import estimates, feed, feed_sql, incidents, incidents_sql, planning, planning_sql, roads, roads_sql
+from tailback.plans import (
+    estimates,
+    estimates_sql,
+    feed,
+    feed_sql,
+    incidents,
+    incidents_sql,
+    planning,
+    planning_sql,
+    roads,
+    roads_sql,
+)
 from tailback.sources.dataset import Dataset
 from tests.building import at, observation, route, step, write_dataset
 from tests.comparing import assert_same_rows, connect, rows_of, sql_rows
@@ -30,6 +41,9 @@ def configured(spark, settings):
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
+        pytest.param(estimates.route_incident_days, estimates_sql.ROUTE_INCIDENT_DAYS, id="means"),
+        pytest.param(estimates.step_match_coverage, estimates_sql.STEP_MATCH_COVERAGE, id="counts"),
+        pytest.param(estimates.match_steps_to_incidents, estimates_sql.MATCH_STEPS_TO_INCIDENTS, id="matches"),
         pytest.param(incidents.incident_state_versions, incidents_sql.INCIDENT_STATE_VERSIONS, id="versions"),
         pytest.param(feed.feed_poll_gaps, feed_sql.FEED_POLL_GAPS, id="gaps"),
         pytest.param(feed.snapshot_changes, feed_sql.SNAPSHOT_CHANGES, id="changes"),
@@ -39,6 +53,7 @@ def configured(spark, settings):
 )
 def test_splitting_crowded_groups_changes_nothing(spark, data_dir, duck, monkeypatch, job, statement):
     monkeypatch.setattr(sizing, "MAX_GROUP_ROWS", 1)
+    monkeypatch.setattr(observations, "CROWDED_ROWS", 1)
     monkeypatch.setattr(sharing, "ROWS_PER_BLOCK", 2)
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(rows_of(job(spark, data_dir)), sql_rows(duck, statement))
@@ -58,7 +73,8 @@ def test_a_dense_black_spot_is_opened_level_by_level(spark, tmp_path, monkeypatc
     assert_same_rows(rows_of(incidents.accident_black_spots(spark, folder)), expected)
 
 
-def test_a_hot_cell_of_the_match_is_split_among_tasks(spark, tmp_path, monkeypatch, capsys):
+def test_adaptive_execution_splits_a_hot_cell_that_no_slot_gives_away(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(observations, "CROWDED_ROWS", 10**9)
     monkeypatch.setattr(grid_join, "MAX_BROADCAST_BYTES", 0)
     now = at("2025-04-01 08:02")
     folder = write_dataset(tmp_path, planned_routes=[route(1, now, step(60, (10.05, 50.05)))])
