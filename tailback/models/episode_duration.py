@@ -38,7 +38,11 @@ def predict_durations(history: DataFrame, model_folder: str) -> DataFrame:
         tested = tested.join(level, list(FEATURES[:depth]), "left")
     finest = ", ".join(f"median_{depth}" for depth in depths)
     return tested.selectExpr(
-        "incident_id", "started_at", "duration_s", f"{baseline} AS baseline_s", f"double(coalesce({finest}, baseline_s)) AS predicted_s"
+        "incident_id",
+        "started_at",
+        "duration_s",
+        f"{baseline} AS baseline_s",
+        f"double(coalesce({finest}, baseline_s)) AS predicted_s",
     )
 
 

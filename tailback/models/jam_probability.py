@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tailback.functions.clock import hour_of_day, is_weekday
 from tailback.functions.incidents import IS_JAM, OBSERVED_DATE, ON_MAP, map_cell
-from tailback.functions.sql import literal, named
+from tailback.functions.sql import literal, named, record
 from tailback.models.holdout import Holdout
 from tailback.workspace import checkpointed
 
@@ -34,11 +34,12 @@ def predict_jams(history: DataFrame) -> DataFrame:
     track_record = named(same_kind=jammed_days("is_weekday"), other_kind=jammed_days("(NOT is_weekday)"))
     key = ["is_weekday", "same_kind", "other_kind"]
     days = f"IF(is_weekday, {holdout.training_days(True)}, {holdout.training_days(False)})"
-    left_out = f"stack(2, same_kind - 1, same_kind, same_kind, same_kind, 0, {days} - same_kind) AS (same_kind, hits, trials)"
+    jam_left_out = record(same_kind="same_kind - 1", hits="same_kind", trials="same_kind")
+    quiet_left_out = record(same_kind="same_kind", hits="0", trials=f"{days} - same_kind")
     outcomes = (
         slots.selectExpr("dates", "explode(array(true, false)) AS is_weekday")
         .select("is_weekday", *track_record)
-        .selectExpr("is_weekday", "other_kind", left_out)
+        .selectExpr("is_weekday", "other_kind", f"inline(array({jam_left_out}, {quiet_left_out}))")
         .groupBy(*key)
         .agg(*named(hits="sum(hits)", trials="sum(trials)"))
     )
@@ -50,6 +51,11 @@ def predict_jams(history: DataFrame) -> DataFrame:
         .select("*", *track_record)
         .join(outcomes, key)
         .selectExpr(
-            "cell_x", "cell_y", "hour_of_day", "test_date", "array_contains(dates, test_date) AS jammed", f"{probability} AS probability"
+            "cell_x",
+            "cell_y",
+            "hour_of_day",
+            "test_date",
+            "array_contains(dates, test_date) AS jammed",
+            f"{probability} AS probability",
         )
     )

@@ -12,6 +12,7 @@ from tailback.operators.lifecycles import identified
 from tailback.workspace import checkpointed
 
 KNOWN_TYPES = (codes.JAM, codes.ROADWORK, codes.ACCIDENT, codes.LONG_TERM_ROADWORK)
+INPUTS = ("description", "cause", "severity", "delay_length_m", "delay_time_s")
 HASHED_FEATURES = 2**13
 
 _WORDS = f"""regexp_extract_all(lower(coalesce(report.description, '')), {literal(r"[\p{L}\p{N}]+")}, 0)"""
@@ -19,7 +20,8 @@ _TRAITS = """array(
     concat('cause=', coalesce(report.cause, '')),
     concat('severity=', report.severity),
     concat('length=', floor(2 * log2(greatest(report.delay_length_m, 1)))),
-    concat('rate=', report.severity, ' ', coalesce(floor(2 * log2(try_divide(report.delay_time_s, report.delay_length_m))), 99)))"""
+    concat_ws(' ', 'rate=', string(report.severity),
+        string(floor(2 * log2(try_divide(report.delay_time_s, report.delay_length_m))))))"""
 
 
 def classify_incidents(history: DataFrame, model_folder: str) -> DataFrame:
@@ -35,7 +37,7 @@ def classify_incidents(history: DataFrame, model_folder: str) -> DataFrame:
         *named(
             first_seen="min(request_time)",
             given_type="min(struct(request_time, jam_type)).jam_type",
-            report="min(struct(request_time, description IS NULL, description, cause, severity, delay_length_m, delay_time_s))",
+            report=f"min(struct(request_time, description IS NULL, {', '.join(INPUTS)}))",
         )
     )
     tokens = f"concat(array_distinct({_WORDS}), {_TRAITS})"
@@ -46,11 +48,15 @@ def classify_incidents(history: DataFrame, model_folder: str) -> DataFrame:
     seen_types = sorted(training.selectExpr("collect_set(given_type)").first()[0])
     shown = ["incident_id", "role", "first_seen", "given_type"]
     if not seen_types:
-        return wanted.selectExpr(*shown, f"{codes.JAM} AS predicted_type", f"{literal(1 / len(KNOWN_TYPES))} AS confidence")
+        return wanted.selectExpr(
+            *shown, f"{codes.JAM} AS predicted_type", f"{literal(1 / len(KNOWN_TYPES))} AS confidence"
+        )
     labelled = training.selectExpr("features", f"array_position({array_of(seen_types)}, given_type) - 1 AS label")
     model = saved_copy(NaiveBayes(smoothing=0.01).fit(labelled), model_folder)
     return (
         model.transform(wanted)
         .withColumn("shares", vector_to_array("probability"))
-        .selectExpr(*shown, f"{array_of(seen_types)}[int(prediction)] AS predicted_type", "array_max(shares) AS confidence")
+        .selectExpr(
+            *shown, f"{array_of(seen_types)}[int(prediction)] AS predicted_type", "array_max(shares) AS confidence"
+        )
     )

@@ -27,7 +27,10 @@ def likely(clusters: DataFrame, min_chance: int = DEFAULT_SETTINGS.min_chance) -
 
 
 def with_totals(
-    routes: DataFrame, clusters: DataFrame, keys: Sequence[str] = BY_ROUTE, min_chance: int = DEFAULT_SETTINGS.min_chance
+    routes: DataFrame,
+    clusters: DataFrame,
+    keys: Sequence[str] = BY_ROUTE,
+    min_chance: int = DEFAULT_SETTINGS.min_chance,
 ) -> DataFrame:
     """Replace each route's ``legs`` by its travel times and the count and delay of its likely clusters."""
     sums = {

@@ -36,5 +36,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     labels = levels.pop().select("node", "component")
     for level in reversed(levels):
         merged = labels.selectExpr("node AS component", "component AS merged_into")
-        labels = level.join(merged, "component", "left").selectExpr("node", "coalesce(merged_into, component) AS component")
+        labels = level.join(merged, "component", "left").selectExpr(
+            "node", "coalesce(merged_into, component) AS component"
+        )
     return labels

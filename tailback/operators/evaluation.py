@@ -157,9 +157,11 @@ def _backtest_pairs(routes: DataFrame, history: DataFrame, band: TimeBand) -> tu
     ).where(f"days_before_end >= 0 AND days_before_end < {TEST_DAYS}")
     carry = ["route_id", "depart_date", "days_before_end"]
     steps = route_steps(tested.join(known_until, "days_before_end", "left"), [*carry, "known_until"])
-    pairs = join_time_of_day(
-        with_band(as_lines(steps), band), evidence, f"observed_date <= depart_date AND {fits_day(f'known_until, {last}')}"
-    ).selectExpr("* EXCEPT (days_before_end)", "IF(observed_date < depart_date, days_before_end, -1) AS days_before_end")
+    # History's last date can only apply to a route's own day, and its ``known_until`` only to an earlier one.
+    condition = f"observed_date <= depart_date AND {fits_day(f'known_until, {last}')}"
+    pairs = join_time_of_day(with_band(as_lines(steps), band), evidence, condition).selectExpr(
+        "* EXCEPT (days_before_end)", "IF(observed_date < depart_date, days_before_end, -1) AS days_before_end"
+    )
     return tested.select(*carry), impute_delays(pairs, rates, rate_key)
 
 

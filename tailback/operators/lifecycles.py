@@ -56,7 +56,13 @@ def episodes(history: DataFrame, gap_s: int = EPISODE_GAP_S) -> DataFrame:
         .groupBy("incident_id", "request_time")
         .agg(*named(rows="count(*)", jam_type="min(jam_type)", **{name: f"max({peaks[name]})" for name in peaks}))
     )
-    measures = {"rows": "sum(rows)", "polls": "count(*)", "jam_type": "min_by(jam_type, request_time)", "severity": "min_by(peak_severity, request_time)", **highest}
+    measures = {
+        "rows": "sum(rows)",
+        "polls": "count(*)",
+        "jam_type": "min_by(jam_type, request_time)",
+        "severity": "min_by(peak_severity, request_time)",
+        **highest,
+    }
     figures = named(
         started_at="min(started_at)",
         ended_at="max(ended_at)",
@@ -83,13 +89,17 @@ def state_versions(history: DataFrame) -> DataFrame:
     numbered = ids.with_preceding(ends, ["request_time"], changes=("sum", "IF(changed_at IS NULL, 0, 1)"))
     version = named(version_no="int(coalesce(changes, 0) + 1)", jam_type="state.jam_type", severity="state.severity")
     return numbered.groupBy("jam_id", *version).agg(
-        *named(valid_from="min(request_time)", valid_to="max(changed_at)", last_seen="max(request_time)", polls="count(*)")
+        *named(
+            valid_from="min(request_time)", valid_to="max(changed_at)", last_seen="max(request_time)", polls="count(*)"
+        )
     )
 
 
 def as_states(history: DataFrame) -> DataFrame:
     """History rows as states that were seen once, ready for ``latest_states``."""
-    return history.where("jam_id IS NOT NULL").selectExpr("*", "request_time AS first_seen", "request_time AS last_seen")
+    return history.where("jam_id IS NOT NULL").selectExpr(
+        "*", "request_time AS first_seen", "request_time AS last_seen"
+    )
 
 
 def latest_states(states: DataFrame, keys: Sequence[str] = ("jam_id",)) -> DataFrame:

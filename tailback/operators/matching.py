@@ -97,6 +97,11 @@ def match_steps(steps: DataFrame, evidence: Evidence, band: TimeBand = DEFAULT_S
     return match_lines(as_lines(steps), evidence, band)
 
 
+def unmatched_steps(steps: DataFrame, evidence: Evidence) -> DataFrame:
+    """The steps that no observation matches: what a left outer join would add to ``match_steps``."""
+    return steps.join(match_steps(steps, evidence).select(*STEP_KEY).distinct(), list(STEP_KEY), "left_anti")
+
+
 def match_coverage(steps: DataFrame, evidence: Evidence) -> DataFrame:
     """How much history stands behind each step, keeping the steps that match nothing."""
     counts = {

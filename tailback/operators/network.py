@@ -64,7 +64,9 @@ def summary_cube(history: DataFrame) -> DataFrame:
     """
     reported = "delay_time_s > 0 AND delay_length_m > 0"
     grain = named(
-        is_weekday=clock.is_weekday(OBSERVED_DATE), hour_of_day=clock.hour_of_day("request_time"), incident_id=INCIDENT_ID
+        is_weekday=clock.is_weekday(OBSERVED_DATE),
+        hour_of_day=clock.hour_of_day("request_time"),
+        incident_id=INCIDENT_ID,
     )
     sums = named(
         rows="count(*)",

@@ -85,7 +85,9 @@ class Evidence:
 
 def observations_of(history: DataFrame) -> DataFrame:
     """The history rows that can delay a route, with their ``incident_id`` and ``observed_date``."""
-    return history.where(CAN_DELAY).selectExpr("*", f"{INCIDENT_ID} AS incident_id", f"{OBSERVED_DATE} AS observed_date")
+    return history.where(CAN_DELAY).selectExpr(
+        "*", f"{INCIDENT_ID} AS incident_id", f"{OBSERVED_DATE} AS observed_date"
+    )
 
 
 def prepared_observations(history: DataFrame) -> DataFrame:

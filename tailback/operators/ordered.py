@@ -59,7 +59,9 @@ class OrderedGroups:
         return counted.selectExpr("* EXCEPT (rows_before)", f"int(coalesce(rows_before, 0) + 1) AS {name}")
 
 
-def _over_preceding(keys: Sequence[str], order: Sequence[str], aggregates: dict[str, tuple[str, str]]) -> dict[str, str]:
+def _over_preceding(
+    keys: Sequence[str], order: Sequence[str], aggregates: dict[str, tuple[str, str]]
+) -> dict[str, str]:
     window = f"""PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     return {name: f"{function}({value}) OVER ({window})" for name, (function, value) in aggregates.items()}

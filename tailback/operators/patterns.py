@@ -48,7 +48,8 @@ def black_spots(history: DataFrame, radius_m: float = 200.0, min_neighbours: int
         .distinct()
     )
     cubes = connected_components(near_cores.where("is_core").selectExpr("cube AS a", "reached_cube AS b", "near"))
-    names = cores.join(cubes.withColumnRenamed("node", "cube"), "cube").groupBy("component").agg(*named(name="min(site_id)"))
+    members = cores.join(cubes.withColumnRenamed("node", "cube"), "cube")
+    names = members.groupBy("component").agg(*named(name="min(site_id)"))
     spots = (
         near_cores.join(cubes.join(names, "component").selectExpr("node AS reached_cube", "name"), "reached_cube")
         .groupBy("site_id")
@@ -96,7 +97,9 @@ def queues(history: DataFrame) -> DataFrame:
     # The road's length keeps names apart, whatever characters they hold.
     node = "concat(unix_micros(request_time), ' ', length(road), ' ', road, {})"
     in_company = stretches.join(stretches.groupBy(*place).count().where("count > 1"), place, "left_semi")
-    edges = in_company.select("*", *named(a=node.format("lower"), b=node.format("upper"), near="hash(request_time, road)"))
+    edges = in_company.select(
+        "*", *named(a=node.format("lower"), b=node.format("upper"), near="hash(request_time, road)")
+    )
     return (
         edges.join(connected_components(edges.select("a", "b", "near")).withColumnRenamed("node", "a"), "a")
         .groupBy(*place, "component")
@@ -121,7 +124,9 @@ def jams_following_accidents(history: DataFrame, within_s: int = 1800, within_m:
         )
 
     period = clock.period_no("request_time", within_s)
-    accidents = onsets(codes.ACCIDENT).selectExpr("struct(*) AS accident", f"explode(array({period}, {period} + 1)) AS period")
+    accidents = onsets(codes.ACCIDENT).selectExpr(
+        "struct(*) AS accident", f"explode(array({period}, {period} + 1)) AS period"
+    )
     jams = onsets(codes.JAM).selectExpr("struct(*) AS jam", f"{period} AS period")
     chord = f"sqrt({' + '.join(f'pow(jam.{axis} - accident.{axis}, 2)' for axis in neighbours.AXES)})"
     return (

@@ -9,11 +9,13 @@ from tailback.functions.sql import named
 # The grid coordinates, in metres, that occur inside a UTM zone.
 _VALID_UTM = f"""coalesce(
     utm_zone BETWEEN 1 AND {UTM_ZONES} AND easting BETWEEN 100000 AND 900000
-    AND CASE south WHEN true THEN northing BETWEEN 1000000 AND 10000000 WHEN false THEN northing BETWEEN 0 AND 9400000 END,
+    AND south IS NOT NULL AND IF(south, northing BETWEEN 1000000 AND 10000000, northing BETWEEN 0 AND 9400000),
     false)"""
 
 
-def with_utm(positions: DataFrame, lon: str = "longitude", lat: str = "latitude", whole_metres: bool = False) -> DataFrame:
+def with_utm(
+    positions: DataFrame, lon: str = "longitude", lat: str = "latitude", whole_metres: bool = False
+) -> DataFrame:
     """Add ``utm_zone``, ``south``, ``easting`` and ``northing``, all null outside the zones' range."""
     zone = f"IF({geodesy.in_utm_range(lon, lat)}, {geodesy.conventional_zone(lon)}, NULL)"
     x, y = geodesy.angles_to_metres("xi", "eta").values()

@@ -39,15 +39,15 @@ def weekly_profile(history: DataFrame) -> DataFrame:
     The percentiles come from a count per distinct delay, so no task ever sorts a busy road's rows.
     """
     slot = ["road", "day_of_week", "hour_of_day"]
+    grain = named(
+        day_of_week=f"dayofweek({OBSERVED_DATE})",
+        hour_of_day=clock.hour_of_day("request_time"),
+        day=OBSERVED_DATE,
+        delay=REPORTED_DELAY,
+    )
     histogram = (
         history.where(f"{IS_JAM} AND {HAS_ROAD}")
-        .groupBy(
-            "road",
-            *named(
-                day_of_week=f"dayofweek({OBSERVED_DATE})", hour_of_day=clock.hour_of_day("request_time"), delay=REPORTED_DELAY
-            ),
-            *named(day=OBSERVED_DATE),
-        )
+        .groupBy("road", *grain)
         .agg(*named(rows="count(*)", reported="count_if(delay_time_s > 0)", severities="sum(severity)"))
     )
     group = f"PARTITION BY {', '.join(slot)}"
@@ -74,7 +74,9 @@ def worst_roads(history: DataFrame, regions: DataFrame, top: int = 5) -> DataFra
         .agg(*named(total_delay_s="sum(delay_time_s)"))
     )
     rank = f"row_number() OVER (PARTITION BY {', '.join(week)} ORDER BY total_delay_s DESC, road)"
-    week_before = totals.selectExpr("region_id", "date_add(week_start, 7) AS week_start", "road", "total_delay_s AS before_s")
+    week_before = totals.selectExpr(
+        "region_id", "date_add(week_start, 7) AS week_start", "road", "total_delay_s AS before_s"
+    )
     return (
         totals.selectExpr("*", f"{rank} AS rank_no")
         .where(f"rank_no <= {top}")

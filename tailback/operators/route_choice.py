@@ -110,14 +110,18 @@ def alternative_overlap(routes: DataFrame, evidence: Evidence) -> DataFrame:
 
     steps = route_steps(routes, route)
     ends = ["head.lon", "head.lat", "tail.lon", "tail.lat"]
-    pieces = steps.selectExpr(*route, f"inline({segments('path')})").where("head.lon <> tail.lon OR head.lat <> tail.lat")
+    pieces = steps.selectExpr(*route, f"inline({segments('path')})").where(
+        "head.lon <> tail.lon OR head.lat <> tail.lat"
+    )
     road = as_features(pieces, "segment", ends, "1").distinct()
     sized = routes.select(*route).join(road.groupBy(*route).count(), route, "left")
     clusters = likely(score_pairs(match_lines(as_lines(steps), evidence), route))
     features = (
         as_features(sized, "trip", ["0"] * 4, "coalesce(count, 0)")
         .unionByName(road)
-        .unionByName(as_features(clusters, "cluster", ["jam_type", "cell_x", "cell_y", "0"], "coalesce(delay_time_s, 0)"))
+        .unionByName(
+            as_features(clusters, "cluster", ["jam_type", "cell_x", "cell_y", "0"], "coalesce(delay_time_s, 0)")
+        )
     )
     figures = named(
         shared_segments="count_if(kind = 'segment')",

@@ -34,7 +34,9 @@ def locate_clusters(routes: DataFrame, clusters: DataFrame) -> DataFrame:
         with_offsets(routes)
         .join(spots, "route_id")
         .selectExpr("*", f"transform(steps, step -> {project_path('step.path', 'zone')}) AS tracks")
-        .selectExpr("*", f"inline(arrays_zip(spots.cluster_no, {project_path('spots', 'zone')})) AS (cluster_no, centre)")
+        .selectExpr(
+            "*", f"inline(arrays_zip(spots.cluster_no, {project_path('spots', 'zone')})) AS (cluster_no, centre)"
+        )
         .selectExpr("*", f"transform(tracks, track -> {distance_from_origin(from_centre)}) AS distances")
         .select("*", evaluated_once(nearest="array_min(distances)"))
         .selectExpr("*", f"int({first_nearest}) AS i")

@@ -35,7 +35,9 @@ def shortest_paths(links: DataFrame, searches: DataFrame, max_links_per_tile: in
     degrees = _tile_degrees(links, max_links_per_tile)
     tiled_links = _in_tiles(links, degrees)
     labels = checkpointed(
-        searches.select(*_SEARCH).distinct().selectExpr("*", "start AS node", "0L AS cost", "array(start) AS via", "true AS open")
+        searches.select(*_SEARCH).distinct().selectExpr(
+            "*", "start AS node", "0L AS cost", "array(start) AS via", "true AS open"
+        )
     )
     while not labels.where("open").isEmpty():
         reached = _cross_tiles(labels.where("open").drop("open"), tiled_links, degrees)
@@ -47,7 +49,9 @@ def shortest_paths(links: DataFrame, searches: DataFrame, max_links_per_tile: in
             .selectExpr(*_SEARCH, "node", "best.*")
         )
         at_goal = f"min(IF(node = goal, cost, NULL)) OVER (PARTITION BY {', '.join(_SEARCH)})"
-        labels = checkpointed(cheapest.selectExpr("* EXCEPT (fresh)", f"fresh AND coalesce(cost < {at_goal}, true) AS open"))
+        labels = checkpointed(
+            cheapest.selectExpr("* EXCEPT (fresh)", f"fresh AND coalesce(cost < {at_goal}, true) AS open")
+        )
     return labels.where("node = goal").select(*_SEARCH, "cost", "via")
 
 

@@ -48,7 +48,9 @@ def delay_percentiles(history: DataFrame) -> DataFrame:
         history.where("delay_time_s > 0")
         .groupBy("jam_type", "severity")
         .agg(*named(observations="count(*)", delays=quantiles))
-        .selectExpr("* EXCEPT (delays)", "delays[0] AS p50_delay_s", "delays[1] AS p90_delay_s", "delays[2] AS p99_delay_s")
+        .selectExpr(
+            "* EXCEPT (delays)", "delays[0] AS p50_delay_s", "delays[1] AS p90_delay_s", "delays[2] AS p99_delay_s"
+        )
     )
 
 

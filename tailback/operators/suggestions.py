@@ -43,17 +43,29 @@ def suggest_routes(routes: DataFrame, history: DataFrame) -> DataFrame:
         .agg(*named(duration_s="percentile_approx(duration_s, 0.5, 100)", path="min(struct(size(path), path)).path"))
     )
     ways = shortest_paths(_with_costs(links, delay_profile(evidence), history), trips)
-    proposals = trips.join(_as_legs(ways, links), _SEARCH).selectExpr("trip_id", "depart_time", "legs", "0L AS route_id", "true AS is_new")
-    planned = with_endpoints(routes).select("trip_id", "route_id", "legs").join(trips.select("trip_id", "depart_time"), "trip_id")
+    proposals = trips.join(_as_legs(ways, links), _SEARCH).selectExpr(
+        "trip_id", "depart_time", "legs", "0L AS route_id", "true AS is_new"
+    )
+    departures = trips.select("trip_id", "depart_time")
+    planned = with_endpoints(routes).select("trip_id", "route_id", "legs").join(departures, "trip_id")
     candidates = checkpointed(planned.selectExpr("*", "false AS is_new").unionByName(proposals))
+    return _quickest(candidates, evidence)
+
 
+def _quickest(candidates: DataFrame, evidence: Evidence) -> DataFrame:
+    """Score the candidates in full and keep each trip's best. A planned route wins a tie."""
     keys = ["trip_id", "route_id", "is_new"]
     clusters = score_pairs(match_steps(route_steps(candidates, keys), evidence), keys)
-    best = "min_by(struct(is_new, route_id, base_duration_s, delay_s, course), struct(total_duration_s, is_new, route_id))"
+    best = """min_by(
+        struct(is_new, route_id, base_duration_s, delay_s, course), struct(total_duration_s, is_new, route_id))"""
     return (
         with_totals(candidates.selectExpr("*", "legs AS course"), clusters, keys)
         .groupBy("trip_id", "depart_time")
-        .agg(*named(best=best, total_duration_s="min(total_duration_s)", planned_s="min(IF(is_new, NULL, total_duration_s))"))
+        .agg(
+            *named(
+                best=best, total_duration_s="min(total_duration_s)", planned_s="min(IF(is_new, NULL, total_duration_s))"
+            )
+        )
         .selectExpr(
             "trip_id",
             "depart_time",

@@ -88,5 +88,7 @@ def repair_report(stored: DataFrame, added: DataFrame) -> DataFrame:
         added_delay_s="sum(delay_s)",
         repaired_snapshots="count_if(stored > 0 AND added > 0)",
     )
-    snapshots = rows.groupBy("request_time").agg(*named(stored="sum(stored)", added="sum(added)", delay_s="sum(delay_s)"))
+    snapshots = rows.groupBy("request_time").agg(
+        *named(stored="sum(stored)", added="sum(added)", delay_s="sum(delay_s)")
+    )
     return snapshots.groupBy(*named(request_date=OBSERVED_DATE)).agg(*figures)

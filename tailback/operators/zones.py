@@ -12,7 +12,8 @@ from tailback.operators.observations import Evidence, observations_of
 
 # The systems in which distances can be measured: WGS84-based, planar and in metres.
 USABLE_SYSTEM = """
-    srs_id BETWEEN 32600 AND 32800 AND srs_type = 'PROJECTED' AND round_earth = 'N' AND startswith(linear_unit, 'met')"""
+    srs_id BETWEEN 32600 AND 32800
+    AND srs_type = 'PROJECTED' AND round_earth = 'N' AND startswith(linear_unit, 'met')"""
 
 _CELL = ["cell_x", "cell_y"]
 _SHEET = ["sheet_x", "sheet_y"]
@@ -54,7 +55,8 @@ def with_cached_zone(points: DataFrame, lookup: DataFrame, catalog: DataFrame) -
 
 def extended_lookup(lookup: DataFrame, history: DataFrame, catalog: DataFrame) -> DataFrame:
     """The lookup with an ``added`` row for each unseen cell that has observations. Known cells never change."""
-    seen = with_catalog_zone(observations_of(history), catalog).groupBy(*named(**map_cell())).agg(*named(srid="min(srid)"))
+    zoned = with_catalog_zone(observations_of(history), catalog)
+    seen = zoned.groupBy(*named(**map_cell())).agg(*named(srid="min(srid)"))
     added = seen.join(lookup, _CELL, "left_anti").selectExpr("*", "true AS added")
     return lookup.selectExpr(*_CELL, "srid", "false AS added").unionByName(added)
 

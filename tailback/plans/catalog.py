@@ -20,7 +20,20 @@ from tailback.plans import (
     upkeep,
 )
 
-_MODULES = (estimates, requests, planning, evaluation, feed, upkeep, streams, geography, incidents, roads, network, learning)
+_MODULES = (
+    estimates,
+    requests,
+    planning,
+    evaluation,
+    feed,
+    upkeep,
+    streams,
+    geography,
+    incidents,
+    roads,
+    network,
+    learning,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailback.operators import advisories, matching, scoring, zones
 from tailback.operators.observations import OBSERVATION_COLUMNS, Evidence, prepared_observations
+from tailback.operators.rates import DELAY_PER_METER, rate_totals
 from tailback.operators.steps import STEP_KEY, route_steps, step_schedule
 from tailback.settings import DEFAULT_SETTINGS, EstimateSettings
 from tailback.sources.dataset import Dataset
@@ -61,6 +62,12 @@ def schedule_route_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return step_schedule(Dataset(spark, data_dir).routes())
 
 
+def delay_rates_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each severity's delay per metre of queue over all history, with the sums behind it."""
+    totals = rate_totals(Dataset(spark, data_dir).history())
+    return totals.selectExpr("*", f"{DELAY_PER_METER} AS delay_per_meter")
+
+
 def prepare_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rows that can delay a route, with directions merged and missing delays filled in."""
     return prepared_observations(Dataset(spark, data_dir).history())
@@ -78,6 +85,14 @@ def step_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_coverage(route_steps(data.routes()), Evidence.from_history(data.history()))
 
 
+def steps_without_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps about which the estimate knows nothing, with the reason, so that silence isn't taken for free flow."""
+    data = Dataset(spark, data_dir)
+    reason = "CASE WHEN step_time IS NULL THEN 'no time' WHEN size(path) = 0 THEN 'no path' ELSE 'no observations' END"
+    steps = matching.unmatched_steps(route_steps(data.routes()), Evidence.from_history(data.history()))
+    return steps.selectExpr(*STEP_KEY, "step_time", f"{reason} AS reason")
+
+
 def route_incident_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents that each route would have met on each past day."""
     return scoring.incident_days(_matched_pairs(Dataset(spark, data_dir))).drop("met_at")

@@ -30,7 +30,8 @@ steps AS (
         [v FOR v IN coalesce(step.path, []) IF {on_map('v.lon', 'v.lat')}] AS path
     FROM (
         SELECT *, generate_subscripts(leg.steps, 1) - 1 AS step_no, unnest(leg.steps) AS step
-        FROM (SELECT route_id, depart_time, generate_subscripts(legs, 1) - 1 AS leg_no, unnest(legs) AS leg FROM routes)))"""
+        FROM (SELECT route_id, depart_time, generate_subscripts(legs, 1) - 1 AS leg_no, unnest(legs) AS leg
+            FROM routes)))"""
 
 RATES = """
 rates AS (
@@ -46,7 +47,8 @@ observations AS MATERIALIZED (
 USABLE_SYSTEMS = """
 usable_systems AS (
     FROM zone_catalog
-    WHERE srs_id BETWEEN 32600 AND 32800 AND srs_type = 'PROJECTED' AND round_earth = 'N' AND linear_unit LIKE 'met%')"""
+    WHERE srs_id BETWEEN 32600 AND 32800
+        AND srs_type = 'PROJECTED' AND round_earth = 'N' AND linear_unit LIKE 'met%')"""
 
 CACHED_ZONES = f"""{USABLE_SYSTEMS},
 cached_zones AS (
@@ -147,6 +149,11 @@ SELECT route_id, leg_no, step_no, duration_s, offset_s, step_time, (dayofweek({_
     len(path)::INTEGER AS vertices
 FROM steps"""
 
+DELAY_RATES_BY_SEVERITY = """
+SELECT severity, count(*) AS observations, sum(delay_time_s)::BIGINT AS total_delay_s,
+    sum(delay_length_m)::BIGINT AS total_length_m, total_delay_s / nullif(total_length_m, 0) AS delay_per_meter
+FROM incident_history WHERE delay_time_s <> 0 AND delay_length_m <> 0 GROUP BY severity"""
+
 _OBSERVATION = "request_time, jam_id, incident_id, jam_type, severity, longitude, latitude, delay_length_m, delay_s"
 
 PREPARE_INCIDENTS = f"""
@@ -162,6 +169,12 @@ SELECT route_id, leg_no, step_no, count(*) FILTER (jam_type NOT IN (7, 9)) AS re
     count(DISTINCT observed_date) AS n_days, max(request_time) AS last_observed
 FROM steps LEFT JOIN pairs USING (route_id, leg_no, step_no) GROUP BY ALL"""
 
+STEPS_WITHOUT_HISTORY = f"""
+WITH {INPUTS}, {ESTIMATE}
+SELECT route_id, leg_no, step_no, step_time,
+    CASE WHEN step_time IS NULL THEN 'no time' WHEN len(path) = 0 THEN 'no path' ELSE 'no observations' END AS reason
+FROM steps ANTI JOIN pairs USING (route_id, leg_no, step_no)"""
+
 ROUTE_INCIDENT_DAYS = f"WITH {INPUTS}, {ESTIMATE} SELECT * FROM incident_days"
 
 ROUTE_CELL_DAYS = f"WITH {INPUTS}, {ESTIMATE} SELECT * FROM cell_days"

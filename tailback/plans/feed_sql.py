@@ -51,7 +51,8 @@ feed_rows AS (
         item ->> 'f' AS starting, item ->> 't' AS ending, item ->> 'r' AS road,
         coalesce((item ->> 'l')::BIGINT, 0) AS delay_length_m, coalesce((item ->> 'dl')::BIGINT, 0) AS delay_time_s,
         item ->> 'c' AS cause
-    FROM (SELECT *, generate_subscripts(emitted, 1) AS item_no, unnest(emitted) AS item FROM files WHERE status = 'ok'))"""
+    FROM (SELECT *, generate_subscripts(emitted, 1) AS item_no, unnest(emitted) AS item FROM files
+        WHERE status = 'ok'))"""
 
 INGEST_FEED_ARCHIVE = f"WITH {FEED} SELECT {HISTORY_COLUMNS}, {DATE} AS request_date FROM feed_rows"
 

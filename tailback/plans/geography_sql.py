@@ -6,7 +6,8 @@ from tailback.plans.estimates_sql import CACHED_ZONES, INPUTS, OBSERVATIONS, RAT
 _POSITIONS = "positions AS (SELECT DISTINCT longitude, latitude FROM incident_history)"
 
 INCIDENTS_IN_REGIONS = f"""
-SELECT region_id, request_time, jam_id, jam_type, longitude, latitude FROM incident_history JOIN region_boxes ON {IN_BOX}"""
+SELECT region_id, request_time, jam_id, jam_type, longitude, latitude
+FROM incident_history JOIN region_boxes ON {IN_BOX}"""
 
 ASSIGN_POSITION_ZONES = f"""
 WITH {_POSITIONS}, {USABLE_SYSTEMS}

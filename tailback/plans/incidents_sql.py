@@ -3,7 +3,8 @@
 from tailback.plans.common_sql import CELL, DATE, INCIDENT_ID, LATEST_DATE, ON_MAP, great_circle
 
 _IDENTIFIED = f"""
-identified AS (SELECT *, {INCIDENT_ID} AS incident_id, {DATE} AS observed_date FROM incident_history WHERE jam_id IS NOT NULL)"""
+identified AS (SELECT *, {INCIDENT_ID} AS incident_id, {DATE} AS observed_date FROM incident_history
+    WHERE jam_id IS NOT NULL)"""
 
 # Needs ``edges`` in both directions. ``components`` names each node's component after its lowest node.
 _COMPONENTS = """
@@ -30,7 +31,8 @@ WITH states AS (
     SELECT jam_id, request_time, severity, jam_type FROM incident_history WHERE jam_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY jam_id, request_time ORDER BY severity DESC, jam_type DESC) = 1),
 marked AS (
-    SELECT *, [severity, jam_type] IS DISTINCT FROM lag([severity, jam_type]) OVER (PARTITION BY jam_id ORDER BY request_time)
+    SELECT *, [severity, jam_type] IS DISTINCT FROM lag([severity, jam_type])
+        OVER (PARTITION BY jam_id ORDER BY request_time)
         AS is_new
     FROM states),
 numbered AS (

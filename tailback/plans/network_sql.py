@@ -9,7 +9,8 @@ incidents AS (
     SELECT observed_date, {IS_WEEKDAY} AS is_weekday, {HOUR} AS hour_of_day, jam_type, incident_id,
         avg(longitude) AS longitude, avg(latitude) AS latitude, avg(delay_s) AS delay_s
     FROM observations WHERE {ON_MAP} GROUP BY ALL),
-daily AS (SELECT {CELL}, jam_type, is_weekday, hour_of_day, observed_date, sum(delay_s) AS delay_s FROM incidents GROUP BY ALL),
+daily AS (SELECT {CELL}, jam_type, is_weekday, hour_of_day, observed_date, sum(delay_s) AS delay_s
+    FROM incidents GROUP BY ALL),
 kinds AS (SELECT {IS_WEEKDAY} AS is_weekday, count(DISTINCT {DATE}) AS dates FROM history GROUP BY ALL)
 SELECT cell_x, cell_y, jam_type, is_weekday, hour_of_day, count(*) AS n_days, count(*) / max(dates) AS frequency,
     avg(delay_s) AS mean_delay_s
@@ -24,7 +25,8 @@ FROM incident_history, range(7, 15) zooms(zoom)
 WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -85 AND 85 GROUP BY ALL"""
 
 DELAY_SUMMARY_CUBE = f"""
-SELECT jam_type, severity, is_weekday, hour_of_day, count(*) AS observations, count(DISTINCT {INCIDENT_ID}) AS incidents,
+SELECT jam_type, severity, is_weekday, hour_of_day, count(*) AS observations,
+    count(DISTINCT {INCIDENT_ID}) AS incidents,
     count(*) FILTER (has_both) AS reported, avg(delay_time_s) FILTER (has_both) AS mean_delay_s,
     sum(delay_time_s) FILTER (has_both) / sum(delay_length_m) FILTER (has_both) AS delay_per_meter
 FROM (

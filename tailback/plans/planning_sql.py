@@ -18,7 +18,8 @@ RANK_ROUTE_ALTERNATIVES = f"""
 WITH {INPUTS}, {ESTIMATE}
 SELECT route_id, trip_id, base_duration_s, delay_s, base_duration_s + delay_s AS total_duration_s,
     row_number() OVER (PARTITION BY trip_id ORDER BY total_duration_s, alternative_no, route_id)::INTEGER AS rank_no,
-    row_number() OVER (PARTITION BY trip_id ORDER BY base_duration_s, alternative_no, route_id)::INTEGER AS base_rank_no,
+    row_number() OVER (PARTITION BY trip_id ORDER BY base_duration_s, alternative_no, route_id)::INTEGER
+        AS base_rank_no,
     total_duration_s - min(total_duration_s) OVER (PARTITION BY trip_id) AS extra_s
 FROM totals WHERE depart_time IS NOT NULL AND route_id IN (SELECT route_id FROM steps)"""
 
@@ -44,7 +45,8 @@ routes AS (
 SELECT t.route_id[1] AS route_id, travel_date, count(chance) AS clusters, delay_s,
     coalesce(sum(delay_time_s) FILTER (jam_type IN (7, 9)), 0)::BIGINT AS roadwork_delay_s,
     base_duration_s + delay_s AS total_duration_s
-FROM totals t LEFT JOIN likely c ON c.route_id = t.route_id GROUP BY t.route_id, travel_date, delay_s, base_duration_s"""
+FROM totals t LEFT JOIN likely c ON c.route_id = t.route_id
+GROUP BY t.route_id, travel_date, delay_s, base_duration_s"""
 
 ALTERNATIVE_ROUTE_OVERLAP = f"""
 WITH {INPUTS}, {ESTIMATE},
@@ -91,7 +93,8 @@ FROM daily GROUP BY route_id"""
 
 MOST_DISRUPTIVE_INCIDENTS = f"""
 WITH {INPUTS}, {ESTIMATE}
-SELECT jam_type, row_number() OVER (PARTITION BY jam_type ORDER BY trips DESC, routes DESC, incident_id)::INTEGER AS rank_no,
+SELECT jam_type,
+    row_number() OVER (PARTITION BY jam_type ORDER BY trips DESC, routes DESC, incident_id)::INTEGER AS rank_no,
     * EXCLUDE (jam_type)
 FROM (
     SELECT jam_type, incident_id, count(DISTINCT trip_id) AS trips, count(DISTINCT route_id) AS routes,

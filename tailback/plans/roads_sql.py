@@ -21,7 +21,8 @@ FROM (
 
 WORST_ROADS_BY_REGION = f"""
 WITH totals AS (
-    SELECT region_id, date_trunc('week', {UTC_TIME})::DATE AS week_start, road, sum(delay_time_s)::BIGINT AS total_delay_s
+    SELECT region_id, date_trunc('week', {UTC_TIME})::DATE AS week_start, road,
+        sum(delay_time_s)::BIGINT AS total_delay_s
     FROM incident_history JOIN region_boxes ON {IN_BOX} WHERE polled AND delay_time_s > 0 AND road <> '' GROUP BY ALL)
 SELECT region_id, week_start,
     row_number() OVER (PARTITION BY region_id, week_start ORDER BY total_delay_s DESC, road)::INTEGER AS rank_no,
@@ -41,7 +42,8 @@ judged AS (
     FROM totals t CROSS JOIN range(1, 15) earlier(n)
     LEFT JOIN totals p ON p.road = t.road AND p.observed_date = t.observed_date - n::INTEGER
     WHERE t.observed_date >= (SELECT min({DATE}) FROM incident_history) + 14 GROUP BY ALL)
-SELECT *, (total_delay_s - baseline_mean_s) / baseline_sd_s AS z_score FROM judged WHERE baseline_sd_s > 0 AND z_score > 3"""
+SELECT *, (total_delay_s - baseline_mean_s) / baseline_sd_s AS z_score FROM judged
+WHERE baseline_sd_s > 0 AND z_score > 3"""
 
 ROADS_JAMMED_TOGETHER = f"""
 WITH jammed AS (

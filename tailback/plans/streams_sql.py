@@ -28,7 +28,8 @@ SELECT region_id, to_timestamp(epoch_ms(landed_at) // 3600000 * 3600) AS landed_
     count(*) FILTER (status = 'ok') AS ok_files, count(*) FILTER (status = 'empty') AS empty_files,
     count(*) FILTER (status = 'rejected') AS rejected_files, sum(if(status = 'ok', len(emitted), 0))::BIGINT AS items,
     count(*) FILTER (lag_ms > 120000) AS late_files, max(lag_ms) AS max_lag_ms
-FROM (SELECT *, floor((epoch_us(landed_at) - epoch_us(request_time)) / 1000)::BIGINT AS lag_ms FROM files) GROUP BY ALL"""
+FROM (SELECT *, floor((epoch_us(landed_at) - epoch_us(request_time)) / 1000)::BIGINT AS lag_ms FROM files)
+GROUP BY ALL"""
 
 STREAM_INCIDENT_EPISODES = f"""
 WITH {FEED},

@@ -107,7 +107,11 @@ def rescore_routes_after_ingest(spark: SparkSession, data_dir: str, output: str
     changed = checkpointed(rescored.where("delay_s IS DISTINCT FROM old_delay_s"))
     estimates.upsert(changed)
     return changed.selectExpr(
-        "route_id", "old_delay_s", "delay_s AS new_delay_s", "delay_s - old_delay_s AS change_s", "total_duration_s AS new_total_s"
+        "route_id",
+        "old_delay_s",
+        "delay_s AS new_delay_s",
+        "delay_s - old_delay_s AS change_s",
+        "total_duration_s AS new_total_s",
     )
 
 

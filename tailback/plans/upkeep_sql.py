@@ -11,8 +11,8 @@ REFRESH_DELAY_RATES = f"""
 WITH {INPUTS}, {RATES},
 rebuild AS (
     SELECT if(count(*) > 0, 2, 1) AS first_run,
-        coalesce(min(last_update) + INTERVAL 3600 SECOND, (SELECT max(request_time) FROM history) + INTERVAL 3599 SECOND)
-            AS built_at
+        coalesce(min(last_update) + INTERVAL 3600 SECOND,
+            (SELECT max(request_time) FROM history) + INTERVAL 3599 SECOND) AS built_at
     FROM stored_rates)
 SELECT 1 AS run_no, severity, delay_per_meter, last_update FROM stored_rates
 UNION ALL

@@ -82,7 +82,12 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 def request_verdicts(parsed: DataFrame) -> DataFrame:
     """One row per parsed request, with its numbers of legs and steps."""
     return parsed.selectExpr(
-        "request_id", "status", "depart_time", "array_size(legs) AS legs", "array_size(flatten(legs)) AS steps", "reason"
+        "request_id",
+        "status",
+        "depart_time",
+        "array_size(legs) AS legs",
+        "array_size(flatten(legs)) AS steps",
+        "reason",
     )
 
 
@@ -113,14 +118,17 @@ def drivable_steps(parsed: DataFrame, carry: Sequence[str] = ("request_id",)) ->
 def request_documents(routes: DataFrame) -> DataFrame:
     """Each planned route that has a departure time as the ``body`` of a request."""
     step = f"""concat(
-        '<step><duration>', offsets[i], '</duration><lineString>', {path_to_wkt('step.path')}, '</lineString></step>')"""
+        '<step><duration>', offsets[i], '</duration>',
+        '<lineString>', {path_to_wkt('step.path')}, '</lineString></step>')"""
     leg = "concat('<leg>', array_join(filter(elements, e -> e.leg_no = leg_no).text, ''), '</leg>')"
     body = f"""concat(
         '<route><time>', {iso_instant('depart_time')}, '</time>',
         array_join(transform(coalesce(legs, array()), (leg, leg_no) -> {leg}), ''), '</route>')"""
     return (
         with_offsets(routes.where("depart_time IS NOT NULL"))
-        .select("*", evaluated_once(elements=f"transform(steps, (step, i) -> {record(leg_no='step.leg_no', text=step)})"))
+        .select(
+            "*", evaluated_once(elements=f"transform(steps, (step, i) -> {record(leg_no='step.leg_no', text=step)})")
+        )
         .selectExpr("route_id", f"{body} AS body")
     )
 

@@ -126,8 +126,8 @@ class KeyedTable(VersionedTable):
         """Replace the rows of known keys and insert the others. ``changes`` holds no key twice."""
         version = self.version()
         if version and version % self.compact_every == 0:
-            unchanged = self.read().join(changes, self.keys, "left_anti")
-            changes = changes.selectExpr(*self.schema.names).unionByName(unchanged)
+            newer = changes.selectExpr(*self.schema.names, f"{version + 1} AS version")
+            changes = self._newest(newer.unionByName(self._since_compaction(version)))
         self.publish(changes.hint("rebalance"), label)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
@@ -135,14 +135,16 @@ class KeyedTable(VersionedTable):
         version = self.version()
         if not version:
             return self._read([])
+        rows = self._since_compaction(version)
+        return self._newest(rows if among is None else rows.join(among, among.columns, "left_semi"))
+
+    def _since_compaction(self, version: int) -> DataFrame:
         last_whole = version - (version - 1) % self.compact_every
-        rows = self._scan([self.version_path(number) for number in range(last_whole, version + 1)])
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        if version > last_whole:
-            newest = F.expr(f"max_by(struct({', '.join(self.schema.names)}), version) AS newest")
-            rows = rows.groupBy(*self.keys).agg(newest).selectExpr("newest.*")
-        return rows.selectExpr(*self.schema.names)
+        return self._scan([self.version_path(number) for number in range(last_whole, version + 1)])
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = (F.expr(f"max_by({name}, version) AS {name}") for name in self.schema.names if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*values).selectExpr(*self.schema.names)
 
 
 def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

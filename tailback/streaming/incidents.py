@@ -67,7 +67,9 @@ class SeverityEscalations(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         report = "region_id bigint, jam_id string, request_time timestamp"
-        self.alerts = AppendTable(spark, f"{target}/escalations", f"{report}, file_id bigint, old_severity int, new_severity int")
+        self.alerts = AppendTable(
+            spark, f"{target}/escalations", f"{report}, file_id bigint, old_severity int, new_severity int"
+        )
         self.memory = KeyedTable(spark, f"{target}/last_severity", f"{report}, severity int", self._INCIDENT)
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -78,7 +80,8 @@ class SeverityEscalations(StreamJob):
         with cached(batch) as rows:
             incidents = OrderedGroups.of(rows, self._INCIDENT)
             remembered = self.memory.read(among=rows.select(*self._INCIDENT).distinct())
-            with cached(_accepted_reports(rows.unionByName(remembered, allowMissingColumns=True), incidents)) as accepted:
+            reports = rows.unionByName(remembered, allowMissingColumns=True)
+            with cached(_accepted_reports(reports, incidents)) as accepted:
                 # Alerts go first: once the memory has moved on, the batch can no longer raise them.
                 self.alerts.append(accepted.where("new_severity > old_severity").hint("rebalance"), label)
                 newest = named(request_time="max(request_time)", severity="max_by(new_severity, request_time)")

@@ -30,7 +30,7 @@ class StreamJob(ABC):
         """The job's table as it stands."""
 
     def start(self, *sources: DataFrame, progress: str, drain: bool = False) -> StreamingQuery:
-        """Resume from the folder ``progress``. Look for new files at every poll interval, or ``drain`` them and stop."""
+        """Resume from ``progress``, a folder. Look for new files every poll interval, or ``drain`` them and stop."""
         trigger = {"availableNow": True} if drain else {"processingTime": f"{codes.POLL_INTERVAL_S} seconds"}
         return (
             self.transform(*sources)

@@ -16,7 +16,6 @@ from tailback.operators.rates import DELAY_PER_METER, add_up_totals, rate_totals
 from tailback.sources.feed import feed_rows, parse_feed
 from tailback.sources.stored import KeyedTable, VersionedTable
 from tailback.streaming.job import StreamJob
-from tailback.workspace import cached
 
 _TOTALS = "severity int, observations bigint, total_delay_s bigint, total_length_m bigint"
 
@@ -47,8 +46,7 @@ class _UpsertedAggregate(StreamJob):
     table: KeyedTable
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        with cached(batch) as changes:
-            self.table.upsert(changes)
+        self.table.upsert(batch)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -26,7 +26,9 @@ class RequestDelays(StreamJob):
     """Answer each request once with its expected delay, from a history that stands still."""
 
     def __init__(self, spark: SparkSession, target: str, history: DataFrame) -> None:
-        self.answers = AppendTable(spark, f"{target}/answers", "request_id bigint, status string, clusters bigint, delay_s bigint")
+        self.answers = AppendTable(
+            spark, f"{target}/answers", "request_id bigint, status string, clusters bigint, delay_s bigint"
+        )
         self.quarantine = AppendTable(spark, f"{target}/rejected_requests", REJECTED_REQUESTS)
         self.evidence = Evidence.from_history(history)
 
@@ -35,8 +37,12 @@ class RequestDelays(StreamJob):
             self.quarantine.append(rejected_requests(parsed), label)
             clusters = likely(score_pairs(match_steps(drivable_steps(parsed), self.evidence), ["request_id"]))
             delays = clusters.groupBy("request_id").agg(*named(clusters="count(*)", delay_s="sum(delay_time_s)"))
-            figures = (f"IF(status = 'rejected', NULL, coalesce({name}, 0)) AS {name}" for name in ("clusters", "delay_s"))
-            self.answers.append(parsed.join(delays, "request_id", "left").selectExpr("request_id", "status", *figures), label)
+            figures = (
+                f"IF(status = 'rejected', NULL, coalesce({name}, 0)) AS {name}" for name in ("clusters", "delay_s")
+            )
+            self.answers.append(
+                parsed.join(delays, "request_id", "left").selectExpr("request_id", "status", *figures), label
+            )
 
     def result(self) -> DataFrame:
         return self.answers.read()
@@ -45,7 +51,12 @@ class RequestDelays(StreamJob):
 class RouteAlerts(StreamJob):
     """Alert planned routes to incidents reported on their way shortly before they get there."""
 
-    _FIGURES = {"first_seen": "min", "first_step_time": "min", "max_severity": "max", "max_delay_s": "max"}
+    _FIGURES = {
+        "first_seen": ("min", "request_time"),
+        "first_step_time": ("min", "step_time"),
+        "max_severity": ("max", "severity"),
+        "max_delay_s": ("max", "delay_time_s"),
+    }
 
     def __init__(self, spark: SparkSession, target: str, routes: DataFrame) -> None:
         schema = """
@@ -53,24 +64,25 @@ class RouteAlerts(StreamJob):
             first_seen timestamp, first_step_time timestamp, max_severity int, max_delay_s bigint"""
         self.alerts = KeyedTable(spark, f"{target}/route_alerts", schema, ["route_id", "incident_id"])
         # Stored in time order, so that a batch reads only the steps that are about to be driven.
-        steps = route_steps(routes).selectExpr("route_id", "step_time", "path", f"{period_no('step_time', ALERT_AHEAD_S)} AS period")
+        steps = route_steps(routes).selectExpr(
+            "route_id", "step_time", "path", f"{period_no('step_time', ALERT_AHEAD_S)} AS period"
+        )
         self.steps = publish_table(steps.orderBy("period", "route_id"), scratch_folder(spark, "steps"))
 
     def transform(self, source: DataFrame) -> DataFrame:
         return _live_observations(source, ALERT_AHEAD_S)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        merge = named(**{name: f"{pick}({name})" for name, pick in self._FIGURES.items()})
         keys = self.alerts.keys
+        as_alert = named(**{name: column for name, (_, column) in self._FIGURES.items()})
+        merged = named(**{name: f"{pick}({name})" for name, (pick, _) in self._FIGURES.items()})
         with cached(batch.distinct()) as observations:
             lines = as_lines(pruned_to(self.steps, observations, "period"))
             soon = follows_within("request_time", "step_time", ALERT_AHEAD_S)
-            hits = join_reaching(lines, as_circles(observations), ["period"], soon).select(
-                *keys, *named(first_seen="request_time", first_step_time="step_time", max_severity="severity", max_delay_s="delay_time_s")
-            )
-            with cached(hits) as hits:
-                known = self.alerts.read(among=hits.select(*keys).distinct())
-                self.alerts.upsert(hits.unionByName(known).groupBy(*keys).agg(*merge))
+            pairs = join_reaching(lines, as_circles(observations), ["period"], soon)
+            with cached(pairs.select(*keys, *as_alert).groupBy(*keys).agg(*merged)) as alerts:
+                known = self.alerts.read(among=alerts.select(*keys))
+                self.alerts.upsert(alerts.unionByName(known).groupBy(*keys).agg(*merged))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -86,7 +98,8 @@ class LiveRequestIncidents(StreamJob):
     def __init__(self, spark: SparkSession, target: str) -> None:
         waiting = f"""
             period bigint, request_id bigint, received_at timestamp, path {schemas.PATH},
-            incident_id string, request_time timestamp, severity int, longitude double, latitude double, delay_length_m bigint"""
+            incident_id string, request_time timestamp, severity int,
+            longitude double, latitude double, delay_length_m bigint"""
         self.waiting = AppendTable(spark, f"{target}/waiting", waiting)
         schema = "request_id bigint, incident_id string, last_seen timestamp, max_severity int"
         self.matches = KeyedTable(spark, f"{target}/live_incidents", schema, ["request_id", "incident_id"])
@@ -109,7 +122,9 @@ class LiveRequestIncidents(StreamJob):
         lines = as_lines(both.select("period", "request_id", "received_at", "path"))
         circles = as_circles(both.drop("request_id", "received_at", "path"))
         pairs = join_reaching(lines, circles, ["period"], follows_within("request_time", "received_at", LIVE_FOR_S))
-        self.matches.upsert(pairs.groupBy(*self.matches.keys).agg(*named(last_seen="max(request_time)", max_severity="max(severity)")))
+        self.matches.upsert(
+            pairs.groupBy(*self.matches.keys).agg(*named(last_seen="max(request_time)", max_severity="max(severity)"))
+        )
 
     def result(self) -> DataFrame:
         return self.matches.read()

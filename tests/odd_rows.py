@@ -102,10 +102,18 @@ def _route(chance: random.Random, route_id: int) -> dict:
 
 def _feed_file(chance: random.Random, file_id: int) -> dict:
     def any_item(depth: int) -> dict:
-        numbers = {"ic": (None, 3, 6, 7), "ty": (None, 1, 2, 4), "l": (0, 400, 2500), "dl": (None, -1, 60), "cs": (None, 0, 0, 2)}
+        numbers = {
+            "ic": (None, 3, 6, 7),
+            "ty": (None, 1, 2, 4),
+            "l": (0, 400, 2500),
+            "dl": (None, -1, 60),
+            "cs": (None, 0, 0, 2),
+        }
         fields = {name: chance.choice(values) for name, values in numbers.items()}
         children = [any_item(depth - 1) for _ in range(chance.randint(0, 2))] if depth else None
         return item(chance.choice(IDS), *_near(chance, chance.choice(PLACES)), cpoi=children, **fields)
 
     body = snapshot(_time(chance), *(any_item(2) for _ in range(chance.randint(0, 6))))
-    return feed_file(file_id, _time(chance), body if chance.random() < 0.85 else body[:-3], FIRST_ID + chance.randrange(2))
+    return feed_file(
+        file_id, _time(chance), body if chance.random() < 0.85 else body[:-3], FIRST_ID + chance.randrange(2)
+    )

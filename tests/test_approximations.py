@@ -40,12 +40,15 @@ def test_distinct_counts_are_within_five_percent(spark, folder, job, exact):
     def incidents_by_the_rest(rows):
         return {tuple(row.values())[:-1]: row["incidents"] for row in rows}
 
-    found, true = incidents_by_the_rest(rows_of(job(spark, folder))), incidents_by_the_rest(sql_rows(connect(folder), exact))
+    found, true = incidents_by_the_rest(rows_of(job(spark, folder))), incidents_by_the_rest(
+        sql_rows(connect(folder), exact)
+    )
     assert found == pytest.approx(true, rel=0.05)
 
 
 def test_percentiles_are_delays_from_about_the_right_place(spark, folder):
-    groups = "SELECT jam_type, severity, list_sort(list(delay_time_s)) FROM incident_history WHERE delay_time_s > 0 GROUP BY ALL"
+    groups = """SELECT jam_type, severity, list_sort(list(delay_time_s))
+        FROM incident_history WHERE delay_time_s > 0 GROUP BY ALL"""
     delays = {(jam_type, severity): values for jam_type, severity, values in connect(folder).sql(groups).fetchall()}
     found = tuples_of(network.approx_delay_percentiles(spark, folder), "*")
     assert [row[:3] for row in found] == sorted((*group, len(values)) for group, values in delays.items())
@@ -56,7 +59,9 @@ def test_percentiles_are_delays_from_about_the_right_place(spark, folder):
 
 
 def test_delays_from_the_summary_follow_the_full_estimate(spark, larger_dir, larger_duck):
-    exact = np.array(larger_duck.sql(f"SELECT route_id, delay_s FROM ({ROUTE_TRAVEL_ADVISORIES}) ORDER BY 1").fetchall())
+    exact = np.array(
+        larger_duck.sql(f"SELECT route_id, delay_s FROM ({ROUTE_TRAVEL_ADVISORIES}) ORDER BY 1").fetchall()
+    )
     found = np.array(tuples_of(planning.approx_route_delays(spark, larger_dir), "route_id", "delay_s"))
     assert (found[:, 0] == exact[:, 0]).all()
     assert np.corrcoef(found[:, 1], exact[:, 1])[0, 1] > 0.8
@@ -65,7 +70,8 @@ def test_delays_from_the_summary_follow_the_full_estimate(spark, larger_dir, lar
 
 def test_tuning_reproduces_the_backtest_and_beats_it_on_held_out_days(spark, larger_dir, larger_duck):
     errors = f"""
-        SELECT avg(abs(predicted_s - observed_s)) FROM ({BACKTEST_ROUTE_ESTIMATES}) JOIN planned_routes USING (route_id),
+        SELECT avg(abs(predicted_s - observed_s))
+        FROM ({BACKTEST_ROUTE_ESTIMATES}) JOIN planned_routes USING (route_id),
             {LATEST_DATE} last(day)
         GROUP BY day - {utc('depart_time')}::DATE < 2 ORDER BY min(depart_time)"""
     ranked = sorted(rows_of(evaluation.tune_estimate_settings(spark, larger_dir)), key=lambda row: row["rank_no"])

@@ -26,7 +26,9 @@ def landing(tmp_path):
 
 
 def test_landed_files_become_history_and_then_advice(spark, landing, tmp_path):
-    routes = write_dataset(tmp_path / "in", planned_routes=[route(1, NOW, step(60, (10, 50)))]) + "/planned_routes.parquet"
+    routes = write_dataset(
+        tmp_path / "in", planned_routes=[route(1, NOW, step(60, (10, 50)))]
+    ) + "/planned_routes.parquet"
     run("ingest", landing=landing, target=tmp_path / "store")
     run("compact", history=tmp_path / "store/history", target=tmp_path / "compact", first_date="2025-04-07")
     run("refresh-rates", history=tmp_path / "compact", target=tmp_path / "rates")
@@ -46,7 +48,12 @@ def test_a_drained_stream_picks_up_where_it_stopped(spark, landing, tmp_path):
 
 
 def test_requests_are_answered_into_text_files(spark, data_dir, tmp_path):
-    run("answer", requests=f"{data_dir}/route_requests.parquet", history=f"{data_dir}/incident_history.parquet", target=tmp_path)
+    run(
+        "answer",
+        requests=f"{data_dir}/route_requests.parquet",
+        history=f"{data_dir}/incident_history.parquet",
+        target=tmp_path,
+    )
     assert any('"delayTime"' in part.read_text() for part in (tmp_path / "responses").rglob("*.txt"))
 
 

@@ -55,7 +55,9 @@ def inputs(spark, routes=(ROUTE,), history=HISTORY):
 def clusters_of_first_route(routes, evidence):
     position = ("round(longitude, 6)", "round(latitude, 6)")
     clusters = estimate_delays(routes, evidence).where("route_id = 1")
-    return tuples_of(clusters, "cluster_no", "type_name", "severity", *position, "delay_time_s", "delay_length_m", "chance")
+    return tuples_of(
+        clusters, "cluster_no", "type_name", "severity", *position, "delay_time_s", "delay_length_m", "chance"
+    )
 
 
 def matched_ids(spark, step_time, history, band=TimeBand()):
@@ -100,7 +102,12 @@ def test_the_band_ignores_seconds_and_stops_at_the_hour_unless_told_otherwise(sp
 
 
 def test_roadwork_counts_only_before_the_step_and_while_recent(spark):
-    times = {"too-old": "04-07 08:00:00", "day-before": "04-08 08:01:00", "earlier": "04-09 08:00:29", "same": "04-09 08:00:30"}
+    times = {
+        "too-old": "04-07 08:00:00",
+        "day-before": "04-08 08:01:00",
+        "earlier": "04-09 08:00:29",
+        "same": "04-09 08:00:30",
+    }
     history = [observation(at(f"2025-{time}"), name, jam_type=7) for name, time in times.items()]
     assert matched_ids(spark, at("2025-04-09 08:00:30"), history) == ["day-before", "earlier"]
     assert matched_ids(spark, at("2025-06-01 08:00"), history) == ["earlier", "same"]

@@ -74,7 +74,9 @@ def test_impossible_grid_coordinates_are_marked(spark):
 
 def test_web_mercator_goes_there_and_back_and_stops_short_of_the_pole(spark):
     x, y = mercator_x("longitude"), mercator_y("latitude")
-    found = tuples_of(positions(spark, [(-80, 43), (0, 0), (180, 90)]), x, y, mercator_longitude(x), mercator_latitude(y))
+    found = tuples_of(
+        positions(spark, [(-80, 43), (0, 0), (180, 90)]), x, y, mercator_longitude(x), mercator_latitude(y)
+    )
     expected = [(-8905559.263, 5311971.847, -80, 43), (0, 0, 0, 0), (20037508.343, 34662081.071, 180, 89.5)]
     assert np.array(found) == pytest.approx(np.array(expected), abs=0.001)
 

@@ -72,7 +72,8 @@ def test_detours_equal_a_search_of_the_whole_network(spark, request, tables):
     folder, duck = request.getfixturevalue(f"{tables or 'data_'}dir"), request.getfixturevalue(f"{tables}duck")
     links = duck.sql(
         f"""WITH {CLOSED_STEPS} SELECT (path[1].lon, path[1].lat), (path[-1].lon, path[-1].lat), min(duration_s)
-        FROM steps ANTI JOIN pairs USING (route_id, leg_no, step_no) WHERE duration_s >= 0 AND len(path) > 0 GROUP BY ALL"""
+        FROM steps ANTI JOIN pairs USING (route_id, leg_no, step_no) WHERE duration_s >= 0 AND len(path) > 0
+        GROUP BY ALL"""
     ).fetchall()
     warned = duck.sql(
         f"""WITH {CLOSED_STEPS}

@@ -25,15 +25,19 @@ def without(rows: list[dict], *names: str) -> list[dict]:
 def test_learned_delays_beat_one_rate_per_severity(spark, larger_dir, larger_duck):
     rows = rows_of(learning.learn_missing_delays(spark, larger_dir))
     wanted = f"""
-        WITH usable AS (SELECT *, delay_time_s > 0 AND {DATE} < {TEST_START} AS trains FROM incident_history WHERE delay_length_m > 0),
-        rates AS (SELECT severity, sum(delay_time_s) / sum(delay_length_m) AS rate FROM usable WHERE trains GROUP BY ALL)
+        WITH usable AS (SELECT *, delay_time_s > 0 AND {DATE} < {TEST_START} AS trains FROM incident_history
+            WHERE delay_length_m > 0),
+        rates AS (SELECT severity, sum(delay_time_s) / sum(delay_length_m) AS rate FROM usable WHERE trains
+            GROUP BY ALL)
         SELECT request_time, jam_id, severity, delay_length_m, delay_time_s, rate * delay_length_m AS baseline_s
         FROM usable LEFT JOIN rates USING (severity) WHERE NOT trains"""
     assert_same_rows(without(rows, "predicted_s"), sql_rows(larger_duck, wanted))
     assert np.isfinite(column(rows, "predicted_s")).all() and column(rows, "predicted_s").min() >= 0
 
     tested = [row for row in rows if row["delay_time_s"] > 0 and row["baseline_s"] is not None]
-    model, baseline = (np.abs(column(tested, name) - column(tested, "delay_time_s")) for name in ("predicted_s", "baseline_s"))
+    model, baseline = (
+        np.abs(column(tested, name) - column(tested, "delay_time_s")) for name in ("predicted_s", "baseline_s")
+    )
     assert model.mean() < 0.85 * baseline.mean()
 
 
@@ -54,7 +58,9 @@ def test_predicted_durations_beat_the_overall_median(spark, larger_dir, larger_d
             (SELECT quantile_disc(duration_s, 0.5) FROM episodes WHERE {utc('ended_at')} < {TEST_START}) AS baseline_s
         FROM episodes WHERE {utc('started_at')} >= {TEST_START}"""
     assert_same_rows(without(rows, "predicted_s"), sql_rows(larger_duck, wanted))
-    model, baseline = (np.abs(column(rows, name) - column(rows, "duration_s")) for name in ("predicted_s", "baseline_s"))
+    model, baseline = (
+        np.abs(column(rows, name) - column(rows, "duration_s")) for name in ("predicted_s", "baseline_s")
+    )
     assert model.mean() < 0.8 * baseline.mean()
 
 
@@ -64,7 +70,8 @@ def test_jam_probabilities_beat_one_constant(spark, larger_dir, larger_duck):
         WITH jams AS (
             SELECT DISTINCT {CELL}, {HOUR} AS hour_of_day, {DATE} AS test_date, true AS jammed
             FROM incident_history WHERE jam_type = 6 AND {ON_MAP}),
-        slots AS (SELECT cell_x, cell_y, hour_of_day, count(*) AS days FROM jams WHERE test_date < {TEST_START} GROUP BY ALL)"""
+        slots AS (SELECT cell_x, cell_y, hour_of_day, count(*) AS days FROM jams
+            WHERE test_date < {TEST_START} GROUP BY ALL)"""
     wanted = f"""{jams} SELECT cell_x, cell_y, hour_of_day, test_date, coalesce(jammed, false) AS jammed
         FROM (FROM slots, {TEST_DATES}) NATURAL LEFT JOIN jams"""
     assert_same_rows(without(rows, "probability"), sql_rows(larger_duck, wanted))
@@ -140,7 +147,9 @@ def changed_week_dir(data_dir, tmp_path_factory):
     ],
 )
 def test_the_test_week_teaches_nothing(spark, data_dir, changed_week_dir, job, unaffected, outcome):
-    before, after = (rows_of(job(spark, folder).where(unaffected).drop(outcome)) for folder in (data_dir, changed_week_dir))
+    before, after = (
+        rows_of(job(spark, folder).where(unaffected).drop(outcome)) for folder in (data_dir, changed_week_dir)
+    )
     assert before
     assert_same_rows(after, before)
 
@@ -159,5 +168,7 @@ def test_the_test_week_teaches_nothing(spark, data_dir, changed_week_dir, job, u
 )
 def test_a_history_of_one_row_leaves_nothing_to_train_on(spark, tmp_path, job, prediction, expected):
     now = at("2025-04-01 08:00")
-    folder = write_dataset(tmp_path, incident_history=[observation(now)], planned_routes=[route(1, now, step(1, (10, 50)))])
+    folder = write_dataset(
+        tmp_path, incident_history=[observation(now)], planned_routes=[route(1, now, step(1, (10, 50)))]
+    )
     assert [row[prediction] for row in rows_of(job(spark, folder))] == expected

@@ -42,7 +42,9 @@ def scene():
             factor = 1 + chance.choice((0, 0, 0.003, 0.012, 0.03, 0.5)) * chance.choice((-1, 1))
             length = max(1, math.floor(chance.choice(sorted(distances)[:2]) * factor) + chance.randint(0, 1))
             position = {"longitude": longitude, "latitude": latitude}
-            observations.append({"place": place, "observation_no": number, **position, "delay_length_m": length, "zone": zone})
+            observations.append(
+                {"place": place, "observation_no": number, **position, "delay_length_m": length, "zone": zone}
+            )
             pairs += [(place, step_no, number) for step_no, distance in enumerate(distances) if distance < length]
     return steps, observations, sorted(pairs)
 

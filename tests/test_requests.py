@@ -86,7 +86,13 @@ BODIES = [
 
 def read_request(request: dict) -> tuple[dict, list[dict]]:
     """A request's verdict and steps."""
-    rejected = {"request_id": request["request_id"], "status": "rejected", "depart_time": None, "legs": None, "steps": None}
+    rejected = {
+        "request_id": request["request_id"],
+        "status": "rejected",
+        "depart_time": None,
+        "legs": None,
+        "steps": None,
+    }
     try:
         root = ElementTree.fromstring(request["body"] or "")
         time = root.findtext("time", "").strip()
@@ -99,10 +105,16 @@ def read_request(request: dict) -> tuple[dict, list[dict]]:
     for leg_no, leg in enumerate(root.findall("leg")):
         for step_no, element in enumerate(leg.findall("step")):
             duration = element.findtext("duration", "").strip()
-            offset = int(duration) if re.fullmatch(r"[+-]?\d+", duration) and -(2**31) <= int(duration) < 2**31 else None
-            timing = {"offset_s": offset, "step_time": None if offset is None else depart_time + timedelta(seconds=offset)}
+            readable = re.fullmatch(r"[+-]?\d+", duration) and -(2**31) <= int(duration) < 2**31
+            offset = int(duration) if readable else None
+            timing = {
+                "offset_s": offset,
+                "step_time": None if offset is None else depart_time + timedelta(seconds=offset),
+            }
             path = read_path(element.findtext("lineString", ""))
-            steps.append({"request_id": request["request_id"], "leg_no": leg_no, "step_no": step_no, **timing, "path": path})
+            steps.append(
+                {"request_id": request["request_id"], "leg_no": leg_no, "step_no": step_no, **timing, "path": path}
+            )
     counts = {"legs": len(root.findall("leg")), "steps": len(steps)}
     return {**rejected, "status": "ok" if steps else "empty", "depart_time": depart_time, **counts}, steps
 
@@ -130,7 +142,8 @@ def log(log_dir):
     unique = {request["request_id"]: request for request in read_rows(log_dir, "route_requests")}
     verdicts, steps = zip(*map(read_request, unique.values()), strict=True)
     verdict_schema = "request_id bigint, status string, depart_time timestamp, legs int, steps int"
-    step_schema = f"request_id bigint, leg_no int, step_no int, offset_s bigint, step_time timestamp, path {schemas.PATH}"
+    step_schema = f"""
+        request_id bigint, leg_no int, step_no int, offset_s bigint, step_time timestamp, path {schemas.PATH}"""
     with connect(log_dir) as connection:
         connection.register("verdicts", arrow_table(verdicts, verdict_schema))
         connection.register("parsed_steps", arrow_table((row for rows in steps for row in rows), step_schema))
@@ -138,7 +151,8 @@ def log(log_dir):
 
 
 REQUEST_STEPS = """steps AS (
-    SELECT request_id AS route_id, * REPLACE ([v FOR v IN path IF abs(v.lon) <= 180 AND v.lat BETWEEN -80 AND 84] AS path)
+    SELECT request_id AS route_id,
+        * REPLACE ([v FOR v IN path IF abs(v.lon) <= 180 AND v.lat BETWEEN -80 AND 84] AS path)
     FROM parsed_steps)"""
 SCORED = f"WITH history AS (FROM incident_history), {REQUEST_STEPS}, {MATCHES}, {SCORES}"
 
@@ -149,7 +163,9 @@ def test_verdicts_equal_the_second_parsers(spark, log_dir, log, tmp_path):
     assert verdicts.where("(status = 'rejected') <> (reason IS NOT NULL)").isEmpty()
     assert_same_rows(
         rows_of(spark.read.parquet(f"{tmp_path}/rejected_requests").select("request_id", "body")),
-        sql_rows(log, "SELECT DISTINCT request_id, body FROM verdicts NATURAL JOIN route_requests WHERE status = 'rejected'"),
+        sql_rows(
+            log, "SELECT DISTINCT request_id, body FROM verdicts NATURAL JOIN route_requests WHERE status = 'rejected'"
+        ),
     )
 
 
@@ -193,7 +209,8 @@ def test_exported_requests_parse_back_to_the_same_steps(spark, data_dir, duck, t
     parsed = [read_request({"request_id": row["route_id"], "body": row["body"]})[1] for row in exported]
     assert [len(steps) for steps in parsed] == [row["steps"] for row in exported]
     planned = f"""WITH {INPUTS}, {STEPS}
-        SELECT route_id AS request_id, leg_no, step_no, offset_s, step_time, path FROM steps WHERE step_time IS NOT NULL"""
+        SELECT route_id AS request_id, leg_no, step_no, offset_s, step_time, path FROM steps
+        WHERE step_time IS NOT NULL"""
     assert_same_rows((row for steps in parsed for row in steps), sql_rows(duck, planned))
     assert_same_rows(
         rows_of(spark.read.parquet(f"{tmp_path}/undated_routes").select("route_id")),

@@ -63,7 +63,9 @@ def test_a_dense_black_spot_is_opened_level_by_level(spark, tmp_path, monkeypatc
     monkeypatch.setattr(neighbours, "MAX_SITES_PER_PART", 1)
     chance = random.Random(4)
     history = [
-        observation(at("2025-04-01"), f"A{n}", jam_type=8, longitude=chance.gauss(10, spread), latitude=chance.gauss(50, spread))
+        observation(
+            at("2025-04-01"), f"A{n}", jam_type=8, longitude=chance.gauss(10, spread), latitude=chance.gauss(50, spread)
+        )
         for n, spread in enumerate([0.0001] * 300 + [0.002] * 300 + [0.02] * 300)
     ]
     folder = write_dataset(tmp_path, incident_history=history)

@@ -28,7 +28,11 @@ def failing_rows(spark):
 
 def test_a_missing_table_is_empty(spark, tmp_path):
     path = tmp_path / "nothing"
-    for table in (AppendTable(spark, path, SCHEMA), VersionedTable(spark, path, SCHEMA), KeyedTable(spark, path, SCHEMA, ["key"])):
+    for table in (
+        AppendTable(spark, path, SCHEMA),
+        VersionedTable(spark, path, SCHEMA),
+        KeyedTable(spark, path, SCHEMA, ["key"]),
+    ):
         assert table.read().dtypes == [("key", "int"), ("value", "string")]
         assert table.read().isEmpty()
 
@@ -86,7 +90,9 @@ def test_compaction_replaces_its_dates_and_reads_touch_only_theirs(spark, tmp_pa
 def test_history_survives_the_database_layout(spark):
     history = frame(spark, [observation(at("2025-03-30 01:30:00.123456"))], schemas.HISTORY)
     stored = to_database_layout(history)
-    assert tuples_of(stored, "string(request_time)", "delayLength", "delayTime") == [("2025-03-30 01:30:00.123456", 1000, 100)]
+    assert tuples_of(stored, "string(request_time)", "delayLength", "delayTime") == [
+        ("2025-03-30 01:30:00.123456", 1000, 100)
+    ]
     assert rows_of(from_database_layout(stored)) == rows_of(history)
 
 
@@ -99,6 +105,8 @@ def test_database_reads_are_split_by_day():
 
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=cluster)) == "hdfs:///shared"
+    assert shared_folder(
+        SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=cluster)
+    ) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))

@@ -45,7 +45,9 @@ class Landing:
     def land(self, files=(), requests=()):
         self.batches += 1
         pq.write_table(arrow_table(files, schemas.FEED_FILES), self.folder / "files" / f"{self.batches}.parquet")
-        pq.write_table(arrow_table(requests, schemas.ROUTE_REQUESTS), self.folder / "requests" / f"{self.batches}.parquet")
+        pq.write_table(
+            arrow_table(requests, schemas.ROUTE_REQUESTS), self.folder / "requests" / f"{self.batches}.parquet"
+        )
 
     def drain(self, job, *sources):
         job.start(*(sources or [self.files]), progress=self.folder / "progress", drain=True).awaitTermination()

@@ -74,7 +74,9 @@ def test_a_stopped_nightly_run_appends_no_file_twice(spark, tmp_path, monkeypatc
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(FeedStore, "ingest", ingest_and_stop)
         upkeep.rescore_routes_after_ingest(spark, data_dir, tmp_path / "out")
-    assert tuples_of(upkeep.rescore_routes_after_ingest(spark, data_dir, tmp_path / "out"), "*") == [(1, 100, 200, 100, 260)]
+    assert tuples_of(
+        upkeep.rescore_routes_after_ingest(spark, data_dir, tmp_path / "out"), "*"
+    ) == [(1, 100, 200, 100, 260)]
     assert FeedStore(spark, tmp_path / "out").history().count() == 2
 
 
