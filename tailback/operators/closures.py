@@ -8,7 +8,7 @@ from tailback import codes
 from tailback.functions.clock import midnight
 from tailback.functions.sql import literal, named
 from tailback.operators.observations import latest_date, observations_of
-from tailback.operators.proximity import as_circles, as_lines, join_reaching
+from tailback.operators.proximity import as_circles, as_lines, join_reaching, measure_lines
 from tailback.operators.shortest_paths import node_name, shortest_paths
 from tailback.operators.steps import BASE_DURATION, STEP_KEY, route_steps, with_endpoints
 from tailback.workspace import checkpointed
@@ -66,4 +66,4 @@ def _closed_steps(steps: DataFrame, history: DataFrame, today: date | None) -> D
         .groupBy("incident_id", "longitude", "latitude", "delay_length_m")
         .agg(*named(last_seen="max(request_time)"))
     )
-    return join_reaching(as_lines(steps), as_circles(closures))
+    return join_reaching(measure_lines(as_lines(steps)), as_circles(closures))

@@ -159,7 +159,8 @@ def _backtest_pairs(routes: DataFrame, history: DataFrame, band: TimeBand) -> tu
     steps = route_steps(tested.join(known_until, "days_before_end", "left"), [*carry, "known_until"])
     # History's last date can only apply to a route's own day, and its ``known_until`` only to an earlier one.
     condition = f"observed_date <= depart_date AND {fits_day(f'known_until, {last}')}"
-    pairs = join_time_of_day(with_band(as_lines(steps), band), evidence, condition).selectExpr(
+    pairs = join_time_of_day(with_band(as_lines(steps), band), evidence, condition, known_until="known_until")
+    pairs = pairs.selectExpr(
         "* EXCEPT (days_before_end)", "IF(observed_date < depart_date, days_before_end, -1) AS days_before_end"
     )
     return tested.select(*carry), impute_delays(pairs, rates, rate_key)

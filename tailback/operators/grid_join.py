@@ -9,14 +9,14 @@ A *wide* box, one that would touch very many cells, meets its partners on a coar
 bounds the copies of any row, and costs the other side a second copy only if such boxes exist.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tailback.functions.numbers import clamp
-from tailback.functions.sql import literal, named, where_afterwards
+from tailback.functions.sql import Constant, literal, named, where_afterwards
 
 FINE_DEGREES = 0.125
 COARSE_DEGREES = 8.0
@@ -57,13 +57,18 @@ class Side:
     box: Box
     any_wide: bool
     copied_bytes: float | None = None
+    facts: Mapping[str, Constant] = field(default_factory=dict)
 
     @classmethod
-    def measured(cls, rows: DataFrame, box: Box, row_bytes: str | int) -> "Side":
-        """Scan ``rows`` to learn whether any box is wide and how large their copies will be."""
+    def measured(cls, rows: DataFrame, box: Box, row_bytes: str | int, **facts: str) -> "Side":
+        """Scan ``rows`` to learn whether any box is wide and how large their copies will be.
+
+        The aggregates in ``facts`` are taken in the same scan.
+        """
         copies = f"IF({box.is_wide()}, {box.cells(COARSE_DEGREES)}, {box.cells(FINE_DEGREES)})"
-        any_wide, copied_bytes = rows.selectExpr(f"bool_or({box.is_wide()})", f"sum({copies} * ({row_bytes}))").first()
-        return cls(rows, box, bool(any_wide), copied_bytes or 0)
+        size = f"sum({copies} * ({row_bytes}))"
+        any_wide, copied_bytes, *found = rows.selectExpr(f"bool_or({box.is_wide()})", size, *facts.values()).first()
+        return cls(rows, box, bool(any_wide), copied_bytes or 0, dict(zip(facts, found, strict=True)))
 
 
 def join_overlapping(left: Side, right: Side, keys: Sequence[str] = (), condition: str = "true") -> DataFrame:

@@ -1,12 +1,14 @@
 """Pair route steps with past observations by time of day, kind of day and place."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from tailback.functions import clock
 from tailback.functions.incidents import IS_ROADWORK
 from tailback.functions.sql import decode, literal, named
 from tailback.operators.observations import SLOT_MINUTES, Evidence
-from tailback.operators.proximity import as_lines, join_reaching
+from tailback.operators.proximity import as_lines, join_reaching, measure_lines
 from tailback.operators.rates import impute_delays
 from tailback.operators.steps import STEP_KEY
 from tailback.settings import DEFAULT_SETTINGS, TimeBand
@@ -43,37 +45,36 @@ def fits_day(latest_dates: str, earliest: str = "step_time", latest: str = "step
 
 
 def join_time_of_day(
-    lines: DataFrame, evidence: Evidence, condition: str, slot_minutes: int = SLOT_MINUTES
+    lines: DataFrame, evidence: Evidence, condition: str, slot_minutes: int = SLOT_MINUTES, known_until: str = "NULL"
 ) -> DataFrame:
     """Pairs in reach whose observation's time of day comes up from ``first_minute`` to ``last_minute``.
 
     ``met_minute`` is the minute, counted from the epoch like those two, at which it does. Slots of the day
-    are part of the join key, so a step is only ever compared with observations of about its time. A
-    crowded slot's observations are dealt into shares, each of which meets a copy of its steps.
+    are part of the join key, so a step is only ever compared with observations of about its time.
+
+    ``condition`` has to include ``fits_day``: roadwork that is too old for every step, which in a long history
+    is nearly all of it, is dropped before the shuffle. ``known_until`` names a step's own latest date, if any.
     """
     slot_numbers = f"sequence(floor(first_minute / {slot_minutes}), floor(last_minute / {slot_minutes}))"
     lines = lines.selectExpr("*", f"explode({slot_numbers}) AS slot_no").selectExpr(
         "*", f"int(pmod(slot_no, {clock.MINUTES_PER_DAY // slot_minutes})) AS slot"
     )
-    circles = evidence.circles().selectExpr(
-        "*",
-        f"{clock.part_of_day('request_time', 60 * slot_minutes)} AS slot",
-        f"{clock.minute_of_day('request_time')} % {slot_minutes} AS minute_in_slot",
-    )
+    circles = evidence.circles().selectExpr("*", f"{clock.part_of_day('request_time', 60 * slot_minutes)} AS slot")
     keys = ["slot"]
     if evidence.crowded_slots:
-        by_size = sorted(evidence.crowded_slots.items(), key=lambda crowded: crowded[1])
-        shares = f"coalesce({decode('slot', {minute // slot_minutes: count for minute, count in by_size})}, 1)"
-        row_hash = "hash(request_time, jam_id, longitude, latitude, delay_length_m, delay_time_s)"
-        lines = lines.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS share")
-        circles = circles.selectExpr("*", f"pmod({row_hash}, {shares}) AS share")
+        lines, circles = _in_shares(lines, circles, evidence.crowded_slots, slot_minutes)
         keys.append("share")
 
-    met_minute = f"slot_no * {slot_minutes} + minute_in_slot"
+    day_before = f"date_sub({clock.utc_date('timestamp_seconds(first_minute * 60)')}, 1)"
+    steps = measure_lines(lines, since=f"min(least({day_before}, {known_until}, {literal(evidence.latest_date)}))")
+    circles = circles.where(f"NOT {IS_ROADWORK} OR request_time >= {clock.midnight(literal(steps.facts['since']))}")
+
+    met_minute = f"slot_no * {slot_minutes} + {clock.minute_of_day('request_time')} % {slot_minutes}"
     in_window = f"{met_minute} >= first_minute AND {met_minute} <= last_minute"
-    pairs = join_reaching(lines, circles, keys, f"{in_window} AND {condition}", evidence.far_reaching)
-    helpers = ", ".join([*keys, "slot_no", "minute_in_slot", "first_minute", "last_minute"])
-    return pairs.selectExpr(f"* EXCEPT ({helpers})", f"{met_minute} AS met_minute")
+    pairs = join_reaching(steps, circles, keys, f"{in_window} AND {condition}", evidence.far_reaching)
+    return pairs.selectExpr(
+        f"* EXCEPT ({', '.join(keys)}, slot_no, first_minute, last_minute)", f"{met_minute} AS met_minute"
+    )
 
 
 def with_band(lines: DataFrame, band: TimeBand) -> DataFrame:
@@ -114,3 +115,18 @@ def match_coverage(steps: DataFrame, evidence: Evidence) -> DataFrame:
     return steps.join(matched, list(STEP_KEY), "left").selectExpr(
         *STEP_KEY, *(f"coalesce({name}, 0) AS {name}" for name in counts), "last_observed"
     )
+
+
+def _in_shares(
+    lines: DataFrame, circles: DataFrame, crowded_slots: Mapping[int, int], slot_minutes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Salt the crowded slots: deal their observations into shares, and give each share a copy of their steps."""
+    by_slot = {}
+    for first_minute, count in crowded_slots.items():
+        by_slot[first_minute // slot_minutes] = max(count, by_slot.get(first_minute // slot_minutes, 1))
+    shares = f"coalesce({decode('slot', by_slot)}, 1)"
+    row_hash = "hash(request_time, jam_id, longitude, latitude, delay_length_m, delay_time_s)"
+    return (
+        lines.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS share"),
+        circles.selectExpr("*", f"pmod({row_hash}, {shares}) AS share"),
+    )

@@ -12,7 +12,7 @@ from tailback.functions.sql import literal, named
 from tailback.operators.advisories import with_totals
 from tailback.operators.matching import band_limits
 from tailback.operators.observations import Evidence
-from tailback.operators.proximity import as_circles, as_lines, join_reaching
+from tailback.operators.proximity import as_circles, as_lines, join_reaching, measure_lines
 from tailback.operators.rates import impute_delays
 from tailback.operators.scoring import score_clusters, weekday_factor
 from tailback.operators.steps import route_steps
@@ -69,7 +69,7 @@ def approximate_totals(routes: DataFrame, profile: DataFrame) -> DataFrame:
         ({days_ago} <= 1 AND date_sub(travel_date, {days_ago}) BETWEEN first_date AND last_date)
             OR (ongoing AND last_date < travel_date),
         {clock.is_weekday('last_date')} = {clock.is_weekday('travel_date')})"""
-    met = join_reaching(lines, as_circles(profile), ["slot"], fits_day).selectExpr(
+    met = join_reaching(measure_lines(lines), as_circles(profile), ["slot"], fits_day).selectExpr(
         "*", "last_date AS observed_date", f"{weekday_factor(DEFAULT_SETTINGS.factors)} AS weekday_factor"
     )
     cell = ["route_id", "jam_type", "cell_x", "cell_y"]

@@ -68,8 +68,13 @@ def as_lines(steps: DataFrame) -> DataFrame:
     )
 
 
+def measure_lines(lines: DataFrame, **facts: str) -> Side:
+    """Scan prepared steps for what ``join_reaching`` has to know about them, and for any other ``facts``."""
+    return Side.measured(lines, _PATH_BOX, _STEP_BYTES, **facts)
+
+
 def join_reaching(
-    lines: DataFrame,
+    lines: Side,
     circles: DataFrame,
     keys: Sequence[str] = (),
     condition: str = "true",
@@ -88,9 +93,8 @@ def join_reaching(
     on_chart = f"centre_lon + half_width >= -180 AND centre_lon - half_width <= {_LAST_LONGITUDE}"
     nearer_stand = "floor((centre_lon - (path_west + path_east) / 2 + 180) / 360) = 0"
     circles = circles.selectExpr("*", f"explode({stands}) AS centre_lon").where(on_chart)
-    sides = Side(circles, _REACH_BOX, far_reaching), Side.measured(lines, _PATH_BOX, _STEP_BYTES)
     return (
-        join_overlapping(*sides, keys, f"({condition}) AND {nearer_stand}")
+        join_overlapping(Side(circles, _REACH_BOX, far_reaching), lines, keys, f"({condition}) AND {nearer_stand}")
         .select("*", *named(**_flat_map()))
         .transform(where_afterwards, _reaches())
         .drop("line", *_PATH_BOX, "centre_zone", "centre_lon", "half_width", *_flat_map())

@@ -9,6 +9,7 @@ from tailback.functions.incidents import map_cell
 from tailback.functions.numbers import clamp
 from tailback.functions.sql import evaluated_once, named
 from tailback.operators.observations import Evidence, observations_of
+from tailback.operators.sizing import as_lookup
 
 # The systems in which distances can be measured: WGS84-based, planar and in metres.
 USABLE_SYSTEM = """
@@ -65,7 +66,7 @@ def cached_evidence(history: DataFrame, rates: DataFrame, lookup: DataFrame, cat
     """Evidence that takes its rates and zones from the stored caches instead of deriving them."""
     evidence = Evidence.from_history(history)
     zoned = with_cached_zone(evidence.observations, lookup, catalog).drop(*_CELL, "found_in")
-    stored = rates.select("severity", "delay_per_meter")
+    stored = as_lookup(rates.select("severity", "delay_per_meter"))
     return replace(evidence, observations=zoned, zone=srid_zone("srid"), rates=stored)
 
 

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tailback.operators import grid_join
-from tailback.operators.proximity import as_circles, as_lines, join_reaching
+from tailback.operators.proximity import as_circles, as_lines, join_reaching, measure_lines
 from tailback.sources import schemas
 from tests.building import frame
 from tests.comparing import tuples_of
@@ -54,7 +54,9 @@ def test_the_join_equals_brute_force(spark, scene, broadcast_bytes, monkeypatch)
     monkeypatch.setattr(grid_join, "MAX_BROADCAST_BYTES", broadcast_bytes)
     steps, observations, expected = scene
     lines, circles = as_lines(frame(spark, steps, STEPS)), as_circles(frame(spark, observations, OBSERVATIONS), "zone")
-    assert tuples_of(join_reaching(lines, circles, ["place"]), "place", "step_no", "observation_no") == expected
+    assert tuples_of(
+        join_reaching(measure_lines(lines), circles, ["place"]), "place", "step_no", "observation_no"
+    ) == expected
 
 
 def test_repeated_rows_pair_again_however_many_cells_they_share(spark):
@@ -62,4 +64,6 @@ def test_repeated_rows_pair_again_however_many_cells_they_share(spark):
     circle = {"longitude": 10.0, "latitude": 50.0, "delay_length_m": 40_000}
     globe = {**circle, "delay_length_m": 2**62}
     lines = as_lines(frame(spark, [line, line], STEPS).drop("place"))
-    assert join_reaching(lines, as_circles(frame(spark, [circle, circle, globe], OBSERVATIONS))).count() == 6
+    assert join_reaching(
+        measure_lines(lines), as_circles(frame(spark, [circle, circle, globe], OBSERVATIONS))
+    ).count() == 6
