@@ -9,7 +9,7 @@ A *wide* box, one that would touch very many cells, meets its partners on a coar
 bounds the copies of any row, and costs the other side a second copy only if such boxes exist.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -71,21 +71,24 @@ class Side:
         return cls(rows, box, bool(any_wide), copied_bytes or 0, dict(zip(facts, found, strict=True)))
 
 
-def join_overlapping(left: Side, right: Side, keys: Sequence[str] = (), condition: str = "true") -> DataFrame:
-    """Each pair of rows with equal ``keys`` and overlapping boxes that meets ``condition``, exactly once.
+def join_overlapping(left: Side, right: Side, key: str = "0", condition: str = "true") -> DataFrame:
+    """Each pair of rows with an equal ``key`` and overlapping boxes that meets ``condition``, exactly once.
+
+    ``key`` is a 32-bit number that both sides can compute, such as a time slot. It is packed into one
+    column with the cell, because Spark sorts a single number by radix.
 
     ``right`` is broadcast if it was measured and found small. Otherwise both sides are shuffled into a
     sort-merge join, which spills when it must and whose hot cells adaptive execution splits.
     """
-    left_cells = _in_cells(left, "left", own_layer=1, other_layer=2 if right.any_wide else 0)
-    right_cells = _in_cells(right, "right", own_layer=2, other_layer=1 if left.any_wide else 0)
+    left_cells = _in_cells(left, "left", key, own_layer=1, other_layer=2 if right.any_wide else 0)
+    right_cells = _in_cells(right, "right", key, own_layer=2, other_layer=1 if left.any_wide else 0)
     layers = 2 if left.any_wide else 1
     small = right.copied_bytes is not None and layers * right.copied_bytes <= MAX_BROADCAST_BYTES
 
     a, b = left.box, right.box
     overlap = f"{a.west} <= {b.east} AND {b.west} <= {a.east} AND {a.south} <= {b.north} AND {b.south} <= {a.north}"
     return (
-        left_cells.join(right_cells.hint("broadcast" if small else "merge"), ["grid_cell", *keys])
+        left_cells.join(right_cells.hint("broadcast" if small else "merge"), "grid_cell")
         .where("(left_strips_x & right_strips_x) > 0 AND (left_strips_y & right_strips_y) > 0")
         .drop("grid_cell", "left_strips_x", "left_strips_y", "right_strips_x", "right_strips_y")
         .transform(where_afterwards, f"({condition}) AND {overlap}")
@@ -103,7 +106,7 @@ def join_containing(points: DataFrame, areas: DataFrame, lon: str = "longitude",
     return pairs.drop(*bounds)
 
 
-def _in_cells(side: Side, name: str, own_layer: int, other_layer: int) -> DataFrame:
+def _in_cells(side: Side, name: str, key: str, own_layer: int, other_layer: int) -> DataFrame:
     """Copy rows into their cells. A pair's layer says which of its boxes are wide, so only layer 0 is fine."""
     layer = f"IF({side.box.is_wide()}, {own_layer}, 0)" if side.any_wide else "0"
     if other_layer:
@@ -117,7 +120,7 @@ def _in_cells(side: Side, name: str, own_layer: int, other_layer: int) -> DataFr
         rows = rows.selectExpr("*", f"explode({cells}) AS grid_{axis}")
     return rows.selectExpr(
         f"* EXCEPT (layer, grid_x, grid_y, {', '.join(edges)})",
-        "(layer * 4096 + grid_x) * 4096 + grid_y AS grid_cell",
+        f"((bigint({key}) * 4 + layer) * 4096 + grid_x) * 4096 + grid_y AS grid_cell",
         *(f"{_covered_strips(axis)} AS {name}_strips_{axis}" for axis in "xy"),
     )
 

@@ -30,7 +30,7 @@ def fits_time(band: TimeBand) -> str:
 
 
 def fits_day(latest_dates: str, earliest: str = "step_time", latest: str = "step_time") -> str:
-    """Whether an observation's date says anything about a step reached between two times.
+    """Whether an observation's date counts for a step or, given two times, may count at some time between.
 
     Jams and accidents recur, so any date of the same kind counts, weekday or weekend. Roadwork ends, so it
     counts only if seen before the step, and either since the day before or on one of ``latest_dates``,
@@ -60,10 +60,10 @@ def join_time_of_day(
         "*", f"int(pmod(slot_no, {clock.MINUTES_PER_DAY // slot_minutes})) AS slot"
     )
     circles = evidence.circles().selectExpr("*", f"{clock.part_of_day('request_time', 60 * slot_minutes)} AS slot")
-    keys = ["slot"]
+    key = "slot"
     if evidence.crowded_slots:
         lines, circles = _in_shares(lines, circles, evidence.crowded_slots, slot_minutes)
-        keys.append("share")
+        key = f"share * {clock.MINUTES_PER_DAY} + slot"
 
     day_before = f"date_sub({clock.utc_date('timestamp_seconds(first_minute * 60)')}, 1)"
     steps = measure_lines(lines, since=f"min(least({day_before}, {known_until}, {literal(evidence.latest_date)}))")
@@ -71,10 +71,9 @@ def join_time_of_day(
 
     met_minute = f"slot_no * {slot_minutes} + {clock.minute_of_day('request_time')} % {slot_minutes}"
     in_window = f"{met_minute} >= first_minute AND {met_minute} <= last_minute"
-    pairs = join_reaching(steps, circles, keys, f"{in_window} AND {condition}", evidence.far_reaching)
-    return pairs.selectExpr(
-        f"* EXCEPT ({', '.join(keys)}, slot_no, first_minute, last_minute)", f"{met_minute} AS met_minute"
-    )
+    pairs = join_reaching(steps, circles, key, f"{in_window} AND {condition}", evidence.far_reaching)
+    pairs = pairs.selectExpr("*", f"{met_minute} AS met_minute")
+    return pairs.drop("slot_no", "slot", "share", "first_minute", "last_minute")
 
 
 def with_band(lines: DataFrame, band: TimeBand) -> DataFrame:

@@ -1,14 +1,18 @@
 """Summaries of the whole network, for maps and dashboards."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 
 from tailback.functions import clock
 from tailback.functions.incidents import INCIDENT_ID, OBSERVED_DATE, ON_MAP, map_cell
 from tailback.functions.sql import named
 from tailback.operators.observations import days_by_kind, prepared_observations
+from tailback.workspace import checkpointed
 
 MIN_ZOOM = 7
 MAX_ZOOM = 14
+DIMENSIONS = ("jam_type", "severity", "is_weekday", "hour_of_day")
 
 
 def delay_hotspots(history: DataFrame) -> DataFrame:
@@ -60,26 +64,49 @@ def map_tiles(history: DataFrame, min_zoom: int = MIN_ZOOM, max_zoom: int = MAX_
 def summary_cube(history: DataFrame) -> DataFrame:
     """History by every combination of type, severity, kind of day and hour; null stands for all.
 
-    An incident's polls are merged before the cube copies each row sixteen times.
+    A cube copies each of its rows sixteen times, so it is given only small summaries to work on.
     """
     reported = "delay_time_s > 0 AND delay_length_m > 0"
-    grain = named(
-        is_weekday=clock.is_weekday(OBSERVED_DATE),
-        hour_of_day=clock.hour_of_day("request_time"),
-        incident_id=INCIDENT_ID,
+    when = named(is_weekday=clock.is_weekday(OBSERVED_DATE), hour_of_day=clock.hour_of_day("request_time"))
+    sums = {
+        "observations": "count(*)",
+        "reported": f"count_if({reported})",
+        "delay_s": f"sum(delay_time_s) FILTER (WHERE {reported})",
+        "length_m": f"sum(delay_length_m) FILTER (WHERE {reported})",
+    }
+    per_incident = checkpointed(
+        history.groupBy("jam_type", "severity", *when, *named(incident_id=INCIDENT_ID)).agg(*named(**sums))
     )
-    sums = named(
-        rows="count(*)",
-        reports=f"count_if({reported})",
-        delay_s=f"sum(delay_time_s) FILTER (WHERE {reported})",
-        length_m=f"sum(delay_length_m) FILTER (WHERE {reported})",
+    added_up = named(**{name: f"sum({name})" for name in sums})
+    totals = per_incident.groupBy(*DIMENSIONS).agg(*added_up).cube(*DIMENSIONS).agg(*added_up)
+    return (
+        totals.unionByName(_incidents_cube(per_incident), allowMissingColumns=True)
+        .groupBy(*DIMENSIONS)
+        .agg(*added_up, *named(incidents="coalesce(sum(incidents), 0)"))
+        .selectExpr(
+            *DIMENSIONS,
+            "observations",
+            "incidents",
+            "reported",
+            "try_divide(delay_s, reported) AS mean_delay_s",
+            "try_divide(delay_s, length_m) AS delay_per_meter",
+        )
     )
-    figures = named(
-        observations="sum(rows)",
-        incidents="count(DISTINCT incident_id)",
-        reported="sum(reports)",
-        mean_delay_s="try_divide(sum(delay_s), sum(reports))",
-        delay_per_meter="try_divide(sum(delay_s), sum(length_m))",
+
+
+def _incidents_cube(per_incident: DataFrame) -> DataFrame:
+    """Rows whose ``incidents`` add up to the distinct incidents of each cell of the cube.
+
+    Incidents seen in the very same combinations count in the same cells, so one stands for them all.
+    """
+    kinds = (
+        per_incident.where("incident_id IS NOT NULL")
+        .groupBy("incident_id")
+        .agg(*named(seen_in=f"sort_array(collect_list(struct({', '.join(DIMENSIONS)})))"))
+        .groupBy("seen_in")
+        .agg(*named(example="min(incident_id)", incidents="count(*)"))
+        .selectExpr("example", "incidents", "inline(seen_in)")
     )
-    merged = history.groupBy("jam_type", "severity", *grain).agg(*sums)
-    return merged.cube("jam_type", "severity", "is_weekday", "hour_of_day").agg(*figures)
+    subsets = (subset for size in range(len(DIMENSIONS) + 1) for subset in itertools.combinations(DIMENSIONS, size))
+    cells = kinds.groupingSets([["example", *subset] for subset in subsets], "example", *DIMENSIONS)
+    return cells.agg(*named(incidents="max(incidents)")).drop("example")

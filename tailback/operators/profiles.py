@@ -69,7 +69,7 @@ def approximate_totals(routes: DataFrame, profile: DataFrame) -> DataFrame:
         ({days_ago} <= 1 AND date_sub(travel_date, {days_ago}) BETWEEN first_date AND last_date)
             OR (ongoing AND last_date < travel_date),
         {clock.is_weekday('last_date')} = {clock.is_weekday('travel_date')})"""
-    met = join_reaching(measure_lines(lines), as_circles(profile), ["slot"], fits_day).selectExpr(
+    met = join_reaching(measure_lines(lines), as_circles(profile), "slot", fits_day).selectExpr(
         "*", "last_date AS observed_date", f"{weekday_factor(DEFAULT_SETTINGS.factors)} AS weekday_factor"
     )
     cell = ["route_id", "jam_type", "cell_x", "cell_y"]

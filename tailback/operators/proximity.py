@@ -5,8 +5,6 @@ strictly below its own ``delay_length_m``. Bounding boxes find the candidates, a
 observation settles nearly all of them. Only the close calls are projected, which is what costs time.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from tailback.functions.geodesy import SPHERE_RADIUS_M, central_meridian, covering_zone
@@ -74,13 +72,9 @@ def measure_lines(lines: DataFrame, **facts: str) -> Side:
 
 
 def join_reaching(
-    lines: Side,
-    circles: DataFrame,
-    keys: Sequence[str] = (),
-    condition: str = "true",
-    far_reaching: bool | None = None,
+    lines: Side, circles: DataFrame, key: str = "0", condition: str = "true", far_reaching: bool | None = None
 ) -> DataFrame:
-    """Each pair of a step and an observation that reaches it, with equal ``keys`` and meeting ``condition``.
+    """Each pair of a step and an observation that reaches it, with an equal ``key`` and meeting ``condition``.
 
     ``far_reaching`` says whether any observation ``IS_FAR_REACHING``; it costs a scan if not given.
     """
@@ -94,7 +88,7 @@ def join_reaching(
     nearer_stand = "floor((centre_lon - (path_west + path_east) / 2 + 180) / 360) = 0"
     circles = circles.selectExpr("*", f"explode({stands}) AS centre_lon").where(on_chart)
     return (
-        join_overlapping(Side(circles, _REACH_BOX, far_reaching), lines, keys, f"({condition}) AND {nearer_stand}")
+        join_overlapping(Side(circles, _REACH_BOX, far_reaching), lines, key, f"({condition}) AND {nearer_stand}")
         .select("*", *named(**_flat_map()))
         .transform(where_afterwards, _reaches())
         .drop("line", *_PATH_BOX, "centre_zone", "centre_lon", "half_width", *_flat_map())

@@ -79,7 +79,7 @@ class RouteAlerts(StreamJob):
         with cached(batch.distinct()) as observations:
             lines = as_lines(pruned_to(self.steps, observations, "period"))
             soon = follows_within("request_time", "step_time", ALERT_AHEAD_S)
-            pairs = join_reaching(measure_lines(lines), as_circles(observations), ["period"], soon)
+            pairs = join_reaching(measure_lines(lines), as_circles(observations), "period", soon)
             with cached(pairs.select(*keys, *as_alert).groupBy(*keys).agg(*merged)) as alerts:
                 known = self.alerts.read(among=alerts.select(*keys))
                 self.alerts.upsert(alerts.unionByName(known).groupBy(*keys).agg(*merged))
@@ -122,7 +122,7 @@ class LiveRequestIncidents(StreamJob):
         lines = as_lines(both.select("period", "request_id", "received_at", "path"))
         circles = as_circles(both.drop("request_id", "received_at", "path"))
         pairs = join_reaching(
-            measure_lines(lines), circles, ["period"], follows_within("request_time", "received_at", LIVE_FOR_S)
+            measure_lines(lines), circles, "period", follows_within("request_time", "received_at", LIVE_FOR_S)
         )
         self.matches.upsert(
             pairs.groupBy(*self.matches.keys).agg(*named(last_seen="max(request_time)", max_severity="max(severity)"))

@@ -1,6 +1,7 @@
 """Every job whose result SQL can state returns what its DuckDB statement does."""
 
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,12 +16,26 @@ def statement_of(job) -> str | None:
     return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """Runs the selected jobs side by side, as one small job leaves most cores idle."""
+
+    def run(job):
+        result = job(spark, data_dir)
+        return result, rows_of(result)
+
+    jobs = [test.callspec.params["job"] for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {job: pool.submit(run, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", [job for job in all_jobs().values() if statement_of(job)])
-def test_job_equals_its_statement(job, spark, data_dir, duck, capsys):
-    result = job(spark, data_dir)
+def test_job_equals_its_statement(job, outcomes, duck, capsys):
     expected = sql_rows(duck, statement_of(job))
+    result, rows = outcomes[job].result()
     assert expected
-    assert_same_rows(rows_of(result), expected)
+    assert_same_rows(rows, expected)
 
     result.explain()
     plan = capsys.readouterr().out

@@ -53,10 +53,10 @@ def scene():
 def test_the_join_equals_brute_force(spark, scene, broadcast_bytes, monkeypatch):
     monkeypatch.setattr(grid_join, "MAX_BROADCAST_BYTES", broadcast_bytes)
     steps, observations, expected = scene
-    lines, circles = as_lines(frame(spark, steps, STEPS)), as_circles(frame(spark, observations, OBSERVATIONS), "zone")
-    assert tuples_of(
-        join_reaching(measure_lines(lines), circles, ["place"]), "place", "step_no", "observation_no"
-    ) == expected
+    lines = as_lines(frame(spark, steps, STEPS).selectExpr("*", "place AS step_place"))
+    circles = as_circles(frame(spark, observations, OBSERVATIONS), "zone")
+    pairs = join_reaching(measure_lines(lines), circles, "place")
+    assert tuples_of(pairs, "step_place", "step_no", "observation_no") == expected
 
 
 def test_repeated_rows_pair_again_however_many_cells_they_share(spark):
