@@ -54,8 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in all_jobs().items():
-            print(f"{name:37}{inspect.getdoc(job)}")
+        print("".join(f"{name:37}{inspect.getdoc(job)}\n" for name, job in all_jobs().items()), end="")
         return
     if args.command == "stream":
         _, streams, tables = STREAMS[args.job]

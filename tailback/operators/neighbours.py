@@ -36,31 +36,34 @@ def cube_of(chord_m: float, level: int = 0) -> str:
     return f"concat_ws(' ', {', '.join(f'floor({axis} / {side})' for axis in AXES)})"
 
 
-def detail_levels(sites: DataFrame) -> int:
-    """How many times the fullest cube has to be cut until its parts hold few sites."""
-    fullest = sites.groupBy("cube").count().selectExpr("max(count)").first()[0] or 1
-    return max(0, math.ceil(math.log(fullest / MAX_SITES_PER_PART, _SPLIT**2)))
-
-
-def weight_in_reach(points: DataFrame, sites: DataFrame, chord_m: float, levels: int) -> DataFrame:
-    """The columns of ``points`` with the ``reached_weight`` of the sites within ``chord_m``, by ``reached_cube``.
+def weight_in_reach(sites: DataFrame, chord_m: float) -> DataFrame:
+    """For each ``site_id``, the summed ``weight`` of the sites within ``chord_m`` in each ``reached_bunch``.
 
-    A point may get several rows per cube. Parts of a cube that lie wholly inside or outside its reach are
-    settled at once, and only those on the rim are opened, so a dense spot is not compared pair by pair.
+    A site's ``bunch`` is either all of its ``cube`` or itself alone. Parts of a bunch that lie wholly inside
+    or outside a site's reach are settled at once, and only those on the rim are opened, so a dense spot is
+    not compared pair by pair.
     """
     nearest = " + ".join(f"pow(greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0), 2)" for axis in AXES)
     farthest = " + ".join(f"pow(greatest({axis} - low_{axis}, high_{axis} - {axis}), 2)" for axis in AXES)
     touches, inside = (f"{distance} <= {literal(chord_m**2)}" for distance in (nearest, farthest))
     extent = {f"{end}_{axis}": f"{pick}({axis})" for end, pick in (("low", "min"), ("high", "max")) for axis in AXES}
-    names = [*(cube_of(chord_m, level) for level in range(levels + 1)), "concat_ws(' ', x, y, z)"]
+    names = [*(cube_of(chord_m, level) for level in range(_finest_level(sites) + 1)), "site_id"]
 
     def parts(level: int) -> DataFrame:
-        keys = named(reached_cube="cube", parent=names[max(level - 1, 0)], part=names[level])
-        return sites.groupBy(*keys).agg(*named(reached_weight="sum(weight)", **extent))
+        keys = named(reached_bunch="bunch", parent=names[max(level - 1, 0)], part=names[level])
+        return sites.groupBy(*keys).agg(*named(weight="sum(weight)", **extent))
 
-    near = [in_own_block(points, chord_m).join(in_blocks_around(parts(0), chord_m, "low_", "high_"), BLOCK)]
+    # Few bytes cause much work here, so the sites are dealt out to all cores whatever their size.
+    centres = sites.select("site_id", *AXES).repartition(sites.sparkSession.sparkContext.defaultParallelism, "site_id")
+    near = [in_own_block(centres, chord_m).join(in_blocks_around(parts(0), chord_m, "low_", "high_"), BLOCK)]
     for level in range(1, len(names)):
-        on_rim = near[-1].where(f"{touches} AND NOT {inside}").selectExpr(*points.columns, "part AS parent")
+        on_rim = near[-1].where(f"{touches} AND NOT {inside}").selectExpr(*centres.columns, "part AS parent")
         near.append(on_rim.join(parts(level), "parent"))
-    settled = (pairs.where(inside).select(*points.columns, "reached_cube", "reached_weight") for pairs in near)
-    return reduce(DataFrame.unionByName, settled)
+    settled = (pairs.where(inside).select("site_id", "reached_bunch", "weight") for pairs in near)
+    return reduce(DataFrame.unionByName, settled).groupBy("site_id", "reached_bunch").agg(*named(weight="sum(weight)"))
+
+
+def _finest_level(sites: DataFrame) -> int:
+    """How many times the fullest cube has to be cut until its parts hold few sites."""
+    fullest = sites.groupBy("cube").count().selectExpr("max(count)").first()[0] or 1
+    return max(0, math.ceil(math.log(fullest / MAX_SITES_PER_PART, _SPLIT**2)))

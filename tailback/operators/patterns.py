@@ -19,8 +19,8 @@ _POSITION = ["longitude", "latitude"]
 def black_spots(history: DataFrame, radius_m: float = 200.0, min_neighbours: int = 3) -> DataFrame:
     """Cluster accidents by density (DBSCAN; Ester et al., KDD 1996), each placed where it was first seen.
 
-    Accidents at one position are handled as one weighted site. All sites in a cube are neighbours, so
-    spots are found on the graph of cubes and not on that of accidents.
+    Accidents at one position are handled as one weighted site. The sites of a cube are all neighbours, so a
+    cube with enough accidents is core throughout and joins a spot as one *bunch*; any other site is its own.
     """
     chord_m = chord_of_arc(radius_m)
     accidents = checkpointed(
@@ -30,36 +30,36 @@ def black_spots(history: DataFrame, radius_m: float = 200.0, min_neighbours: int
         .agg(*named(first=_FIRST_SIGHTING))
         .selectExpr("incident_id", "first.longitude", "first.latitude")
     )
-    sites = checkpointed(
+    sites = (
         accidents.groupBy(*_POSITION)
         .agg(*named(weight="count(*)", site_id="min(incident_id)"))
         .select("*", *named(**sphere_point(*_POSITION), cube=neighbours.cube_of(chord_m)))
     )
-    levels = neighbours.detail_levels(sites)
-    counted = checkpointed(
-        neighbours.weight_in_reach(sites, sites, chord_m, levels)
-        .groupBy(*sites.columns)
-        .agg(*named(neighbours="sum(reached_weight)", is_core=f"neighbours >= {min_neighbours}"))
-    )
-    cores = counted.where("is_core")
-    near_cores = checkpointed(
-        neighbours.weight_in_reach(counted, cores, chord_m, levels)
-        .selectExpr("site_id", "is_core", "cube", "reached_cube", "hash(floor(longitude), floor(latitude)) AS near")
-        .distinct()
-    )
-    cubes = connected_components(near_cores.where("is_core").selectExpr("cube AS a", "reached_cube AS b", "near"))
-    members = cores.join(cubes.withColumnRenamed("node", "cube"), "cube")
-    names = members.groupBy("component").agg(*named(name="min(site_id)"))
-    spots = (
-        near_cores.join(cubes.join(names, "component").selectExpr("node AS reached_cube", "name"), "reached_cube")
-        .groupBy("site_id")
-        .agg(*named(spot_id="min(name)"))
-    )
+    cubes = sites.groupBy("cube").agg(*named(if_full=f"IF(sum(weight) >= {min_neighbours}, min(site_id), NULL)"))
+    sites = checkpointed(sites.join(cubes, "cube").selectExpr("*", "coalesce(if_full, site_id) AS bunch"))
+
+    reached = checkpointed(neighbours.weight_in_reach(sites, chord_m))
+    counts = named(neighbours="sum(weight)", is_core=f"neighbours >= {min_neighbours}")
+    sites = checkpointed(sites.join(reached.groupBy("site_id").agg(*counts), "site_id"))
     role = "CASE WHEN is_core THEN 'core' WHEN spot_id IS NOT NULL THEN 'border' ELSE 'noise' END"
-    placed = accidents.join(counted.join(spots, "site_id", "left"), _POSITION)
+    placed = accidents.join(sites.join(_spots(sites.where("is_core"), reached), "site_id", "left"), _POSITION)
     return placed.selectExpr("incident_id", "neighbours", f"{role} AS role", "spot_id")
 
 
+def _spots(cores: DataFrame, reached: DataFrame) -> DataFrame:
+    """The lowest ``spot_id`` that each site reaches. A bunch is named after its lowest id, and so is a spot."""
+    edges = (
+        cores.join(reached, "site_id")
+        .selectExpr("bunch AS a", "reached_bunch AS b", "hash(floor(longitude), floor(latitude)) AS near")
+        .distinct()
+        .join(cores.selectExpr("bunch AS b").distinct(), "b", "left_semi")
+    )
+    bunches = connected_components(edges).withColumnRenamed("node", "reached_bunch")
+    names = bunches.groupBy("component").agg(*named(spot_id="min(reached_bunch)"))
+    in_spots = reached.join(bunches.join(names, "component"), "reached_bunch")
+    return in_spots.groupBy("site_id").agg(*named(spot_id="min(spot_id)"))
+
+
 def congested_areas(history: DataFrame, min_days: int = 3) -> DataFrame:
     """The map cells jammed on at least ``min_days`` dates, each with the area of touching cells that it is in."""
 

@@ -28,18 +28,18 @@ _LAST_LONGITUDE = 190
 _STEP_BYTES = "160 + 32 * size(line)"
 
 _HALF_HEIGHT = f"(delay_length_m / {_MIN_METRES_PER_DEGREE})"
-_HALF_WIDTH = f"least({_HALF_HEIGHT} / cos(radians(least(abs(latitude) + {_HALF_HEIGHT}, 90))), 180)"
+HALF_WIDTH = f"least({_HALF_HEIGHT} / cos(radians(least(abs(latitude) + {_HALF_HEIGHT}, 90))), 180)"
 _REACH_BOX = Box(
     "centre_lon - half_width", f"latitude - {_HALF_HEIGHT}", "centre_lon + half_width", f"latitude + {_HALF_HEIGHT}"
 )
-_PATH_BOX = Box("path_west", "path_south", "path_east", "path_north")
+PATH_BOX = Box("path_west", "path_south", "path_east", "path_north")
 
-IS_FAR_REACHING = Box(f"-{_HALF_WIDTH}", f"-{_HALF_HEIGHT}", _HALF_WIDTH, _HALF_HEIGHT).is_wide()
+IS_FAR_REACHING = Box(f"-{HALF_WIDTH}", f"-{_HALF_HEIGHT}", HALF_WIDTH, _HALF_HEIGHT).is_wide()
 
 
 def as_circles(observations: DataFrame, zone: str = covering_zone("longitude")) -> DataFrame:
     """Prepare observations for ``join_reaching``. Those off the map or without a ``zone`` reach nothing."""
-    circles = observations.selectExpr("*", f"{zone} AS centre_zone", f"{_HALF_WIDTH} AS half_width")
+    circles = observations.selectExpr("*", f"{zone} AS centre_zone", f"{HALF_WIDTH} AS half_width")
     return circles.where(f"{ON_MAP} AND delay_length_m > 0 AND centre_zone IS NOT NULL")
 
 
@@ -68,7 +68,7 @@ def as_lines(steps: DataFrame) -> DataFrame:
 
 def measure_lines(lines: DataFrame, **facts: str) -> Side:
     """Scan prepared steps for what ``join_reaching`` has to know about them, and for any other ``facts``."""
-    return Side.measured(lines, _PATH_BOX, _STEP_BYTES, **facts)
+    return Side.measured(lines, PATH_BOX, _STEP_BYTES, **facts)
 
 
 def join_reaching(
@@ -91,7 +91,7 @@ def join_reaching(
         join_overlapping(Side(circles, _REACH_BOX, far_reaching), lines, key, f"({condition}) AND {nearer_stand}")
         .select("*", *named(**_flat_map()))
         .transform(where_afterwards, _reaches())
-        .drop("line", *_PATH_BOX, "centre_zone", "centre_lon", "half_width", *_flat_map())
+        .drop("line", *PATH_BOX, "centre_zone", "centre_lon", "half_width", *_flat_map())
     )
 
 

@@ -29,6 +29,7 @@ def read_landing(spark: SparkSession, folder: str, file_format: str = "json", st
 
     ``json`` takes each file as one raw response: its id is a hash of its path, and its region comes from a
     ``region_id=<n>`` folder above it, 0 without one. ``parquet`` takes files that already hold such rows.
+    Spark doesn't list files of zero bytes, so those get no row.
     """
     reader = (spark.readStream if streaming else spark.read).option("recursiveFileLookup", "true")
     if file_format == "parquet":

@@ -44,8 +44,8 @@ class FeedStore:
         No file is quarantined twice: a batch is known by its ``label``, and without one a file by its id.
         """
         with cached(without_documents(parse_feed(files))) as parsed:
-            rejected = rejected_files(parsed).hint("rebalance")
-            self.quarantine.append(rejected if label else self.quarantine.unseen(rejected, "file_id"), label)
+            rejected = rejected_files(parsed) if label else self.quarantine.unseen(rejected_files(parsed), "file_id")
+            self.quarantine.append(rejected.hint("rebalance"), label)
             yield parsed
 
     def ingest(self, files: DataFrame, label: str | None = None) -> None:

@@ -71,8 +71,15 @@ class AppendTable(_StoredTable):
         return self._read([self.folder.path] if self.exists() else [])
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """Those of ``rows`` whose ``key`` the table doesn't hold yet."""
-        return rows.join(self.read().select(key).distinct(), key, "left_anti") if self.exists() else rows
+        """Those of ``rows`` whose numeric ``key`` the table doesn't hold yet.
+
+        Only their range of keys is looked up, so older loads are skipped where keys grow with time.
+        """
+        if not self.exists():
+            return rows
+        lowest, highest = rows.selectExpr(f"min({key})", f"max({key})").first()
+        known = self.read().select(key).where(F.col(key).between(lowest, highest))
+        return rows.join(known.distinct(), key, "left_anti")
 
 
 class VersionedTable(_StoredTable):
@@ -128,7 +135,7 @@ class KeyedTable(VersionedTable):
         if version and version % self.compact_every == 0:
             newer = changes.selectExpr(*self.schema.names, f"{version + 1} AS version")
             changes = self._newest(newer.unionByName(self._since_compaction(version)))
-        self.publish(changes.hint("rebalance"), label)
+        self.publish(changes, label)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those matching a row of ``among``, whose columns are some of the keys."""

@@ -7,12 +7,14 @@ write again.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tailback import codes
 from tailback.functions.incidents import CAN_DELAY, REPORTED_DELAY
 from tailback.functions.sql import named
 from tailback.operators.feed_audit import hourly_health
 from tailback.operators.rates import DELAY_PER_METER, add_up_totals, rate_totals
+from tailback.session import configured
 from tailback.sources.feed import feed_rows, parse_feed
 from tailback.sources.stored import KeyedTable, VersionedTable
 from tailback.streaming.job import StreamJob
@@ -20,7 +22,16 @@ from tailback.streaming.job import StreamJob
 _TOTALS = "severity int, observations bigint, total_delay_s bigint, total_length_m bigint"
 
 
-class LiveRates(StreamJob):
+class _RunningAggregate(StreamJob):
+    def start(self, *sources: DataFrame, progress: str, drain: bool = False) -> StreamingQuery:
+        # Every batch commits a state file per partition, so this small state gets no more of them than there are cores.
+        spark, setting = sources[0].sparkSession, "spark.sql.shuffle.partitions"
+        one_wave = min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism)
+        with configured(spark, {setting: str(one_wave)}):
+            return super().start(*sources, progress=progress, drain=drain)
+
+
+class LiveRates(_RunningAggregate):
     """Keep the delay rates current. ``history`` is read once, the first time that the job runs."""
 
     output_mode = "complete"
@@ -41,7 +52,7 @@ class LiveRates(StreamJob):
         return self.rates.read() if self.rates.version() else _with_rate(self.opening.read())
 
 
-class _UpsertedAggregate(StreamJob):
+class _UpsertedAggregate(_RunningAggregate):
     output_mode = "update"
     table: KeyedTable
 

@@ -1,11 +1,14 @@
 """Streams that bring routes and incidents together as either arrives."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tailback.functions.clock import follows_within, period_no
 from tailback.functions.sql import named
 from tailback.operators.advisories import likely
-from tailback.operators.matching import match_steps
+from tailback.operators.atlas import in_pages, pages_for
+from tailback.operators.matching import match_lines
 from tailback.operators.observations import Evidence, observations_of
 from tailback.operators.proximity import as_circles, as_lines, join_reaching, measure_lines
 from tailback.operators.scoring import score_pairs
@@ -23,26 +26,33 @@ LIVE_FOR_S = 600
 
 
 class RequestDelays(StreamJob):
-    """Answer each request once with its expected delay, from a history that stands still."""
+    """Answer each request once with its expected delay, from a history that stands still.
+
+    History is stored by place and hour when the job is set up, and a batch reads only the pages it needs.
+    """
 
     def __init__(self, spark: SparkSession, target: str, history: DataFrame) -> None:
-        self.answers = AppendTable(
-            spark, f"{target}/answers", "request_id bigint, status string, clusters bigint, delay_s bigint"
-        )
+        schema = "request_id bigint, status string, clusters bigint, delay_s bigint"
+        self.answers = AppendTable(spark, f"{target}/answers", schema)
         self.quarantine = AppendTable(spark, f"{target}/rejected_requests", REJECTED_REQUESTS)
         self.evidence = Evidence.from_history(history)
+        self.pages = publish_table(in_pages(self.evidence.observations), scratch_folder(spark, "pages"))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         with cached(parse_requests(self.answers.unseen(batch, "request_id"))) as parsed:
-            self.quarantine.append(rejected_requests(parsed), label)
-            clusters = likely(score_pairs(match_steps(drivable_steps(parsed), self.evidence), ["request_id"]))
-            delays = clusters.groupBy("request_id").agg(*named(clusters="count(*)", delay_s="sum(delay_time_s)"))
-            figures = (
-                f"IF(status = 'rejected', NULL, coalesce({name}, 0)) AS {name}" for name in ("clusters", "delay_s")
-            )
-            self.answers.append(
-                parsed.join(delays, "request_id", "left").selectExpr("request_id", "status", *figures), label
-            )
+            self.quarantine.append(rejected_requests(parsed).hint("rebalance"), label)
+            with cached(as_lines(drivable_steps(parsed))) as lines:
+                self.answers.append(self._answer(parsed, lines), label)
+
+    def _answer(self, parsed: DataFrame, lines: DataFrame) -> DataFrame:
+        nearby = replace(self.evidence, observations=pruned_to(self.pages, pages_for(lines), "page"))
+        figures = {"clusters": "count(*)", "delay_s": "sum(delay_time_s)"}
+        clusters = likely(score_pairs(match_lines(lines, nearby), ["request_id"]))
+        return parsed.join(clusters.groupBy("request_id").agg(*named(**figures)), "request_id", "left").selectExpr(
+            "request_id",
+            "status",
+            *(f"IF(status = 'rejected', NULL, coalesce({name}, 0)) AS {name}" for name in figures),
+        )
 
     def result(self) -> DataFrame:
         return self.answers.read()

@@ -13,13 +13,15 @@ from tests.odd_rows import odd_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
+        "spark.sql.ui.explainMode": "simple",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, and not by whole hours, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "3g",
         # Tiny inputs never earn back the time of the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -1,13 +1,15 @@
 """What matters on large and uneven data: hot groups are split without changing results, and scans stay narrow."""
 
 import random
-from contextlib import contextmanager
+from dataclasses import replace
 
 import pytest
 
 from tailback.operators import grid_join, neighbours, observations, sharing, sizing
-from tailback.operators.matching import match_steps
+from tailback.operators.atlas import in_pages, pages_for
+from tailback.operators.matching import match_lines, match_steps
 from tailback.operators.observations import Evidence
+from tailback.operators.proximity import as_lines
 from tailback.operators.steps import route_steps
 from tailback.plans import (
     estimates,
@@ -21,21 +23,10 @@ from tailback.plans import (
     roads,
     roads_sql,
 )
+from tailback.session import configured
 from tailback.sources.dataset import Dataset
 from tests.building import at, observation, route, step, write_dataset
-from tests.comparing import assert_same_rows, connect, rows_of, sql_rows
-
-
-@contextmanager
-def configured(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+from tests.comparing import assert_same_rows, connect, rows_of, sql_rows, tuples_of
 
 
 @pytest.mark.parametrize(
@@ -101,6 +92,16 @@ def test_adaptive_execution_splits_a_hot_cell_that_no_slot_gives_away(spark, tmp
     assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
 
 
+def test_a_routes_pages_hold_all_that_it_matches_but_not_all_of_history(spark, data_dir):
+    data = Dataset(spark, data_dir)
+    evidence = Evidence.from_history(data.history())
+    lines, paged = as_lines(route_steps(data.routes())), in_pages(evidence.observations)
+    pairs = match_lines(lines, replace(evidence, observations=paged))
+    needed, read, stored = (set(tuples_of(rows, "page")) for rows in (pairs, pages_for(lines), paged))
+    assert needed <= read
+    assert len(read & stored) < len(stored) * 0.8
+
+
 def test_the_match_filters_at_the_scan_and_reads_no_text_but_the_id(spark, data_dir, capsys):
     estimates.match_steps_to_incidents(spark, data_dir).explain("formatted")
     plan = capsys.readouterr().out
