@@ -127,7 +127,7 @@ def mercator_x(lon: str) -> str:
 def mercator_y(lat: str) -> str:
     """Web Mercator metres north of the equator. The poles lie at infinity, so latitude stops short of them."""
     limited = f"signum({lat}) * least(abs({lat}), {literal(MERCATOR_MAX_LATITUDE)})"
-    return f"({literal(SEMI_MAJOR_M)} * asinh(tan(radians({limited}))))"
+    return f"(-{literal(SEMI_MAJOR_M)} * ln(tan(pi() / 4 - radians({limited}) / 2)))"
 
 
 def mercator_longitude(x: str) -> str:

@@ -1,6 +1,5 @@
-"""How good the estimate is, and how much it depends on its settings."""
+"""How good the estimate is, and how much it depends on its time band and threshold."""
 
-import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,10 +12,10 @@ from tailback.operators.matching import fits_day, fits_time, join_time_of_day, m
 from tailback.operators.observations import Evidence
 from tailback.operators.proximity import as_lines
 from tailback.operators.rates import DELAY_PER_METER, RATE_TOTALS, add_up_totals, impute_delays
-from tailback.operators.scoring import clusters_of, incident_days, score_pairs, weekday_factor
+from tailback.operators.scoring import clusters_of, incident_days, score_pairs
 from tailback.operators.sizing import as_lookup
 from tailback.operators.steps import route_steps
-from tailback.settings import DEFAULT_SETTINGS, EstimateSettings, TimeBand, WeekdayFactors
+from tailback.settings import DEFAULT_SETTINGS, TimeBand
 from tailback.workspace import checkpointed
 
 TEST_DAYS = 7
@@ -24,11 +23,6 @@ TEST_DAYS = 7
 SENSITIVITY_BANDS = {"standard": TimeBand(), "wide": TimeBand(4, crosses_hours=True)}
 SENSITIVITY_CHANCES = (0, 5, 10, 20, 50, 100)
 
-TUNING_BANDS = (TimeBand(0), TimeBand(), TimeBand(2, crosses_hours=True))
-TUNING_CELLS_PER_DEGREE = (25, 100)
-TUNING_FACTORS = (WeekdayFactors(), WeekdayFactors(0.05, 0.1, 1.0, 1.0), WeekdayFactors(0.05, 0.1, 0.5, 0.2))
-TUNING_CHANCES = (10, 25, 50, 75, 100)
-
 
 def backtest(routes: DataFrame, history: DataFrame) -> DataFrame:
     """Predicted against observed delay for the routes departing in history's last week.
@@ -36,13 +30,13 @@ def backtest(routes: DataFrame, history: DataFrame) -> DataFrame:
     A route's prediction knows nothing of its own day or later: not the observations, the rates or the
     latest date. All seven days are nevertheless scored in one join.
     """
-    tested, pairs = _backtest_pairs(routes, history, DEFAULT_SETTINGS.band)
+    tested, pairs = backtest_pairs(routes, history, DEFAULT_SETTINGS.band)
     incidents = checkpointed(incident_days(pairs, ["route_id", "depart_date"]))
     clusters = clusters_of(incidents.where("observed_date < depart_date"))
     predicted = likely(clusters).groupBy("route_id").agg(*named(predicted_s="sum(delay_time_s)"))
     return (
         tested.join(predicted, "route_id", "left")
-        .join(_observed(incidents), "route_id", "left")
+        .join(observed_delays(incidents), "route_id", "left")
         .fillna(0, ["predicted_s", "observed_s", "observed_incidents"])
     )
 
@@ -62,8 +56,8 @@ def sensitivity(
     chances: Sequence[int] = SENSITIVITY_CHANCES,
 ) -> DataFrame:
     """The fleet's expected delay under each time band and chance threshold. Only the widest band is joined."""
-    pairs = _in_bands(match_steps(route_steps(routes), evidence, _widest(list(bands.values()))), bands)
-    per_route = _delays_by_threshold(score_pairs(pairs, ["route_id", "band"]), ["route_id", "band"], chances)
+    pairs = in_bands(match_steps(route_steps(routes), evidence, widest(list(bands.values()))), bands)
+    per_route = delays_by_threshold(score_pairs(pairs, ["route_id", "band"]), ["route_id", "band"], chances)
     figures = {
         "clusters": "sum(clusters)",
         "delayed_routes": "count_if(delay_s > 0)",
@@ -77,69 +71,7 @@ def sensitivity(
     return cases.join(fleet, ["band", "min_chance"], "left").fillna(0, list(figures))
 
 
-def tune_settings(
-    routes: DataFrame,
-    history: DataFrame,
-    bands: Sequence[TimeBand] = TUNING_BANDS,
-    cells_per_degree: Sequence[int] = TUNING_CELLS_PER_DEGREE,
-    factors: Sequence[WeekdayFactors] = TUNING_FACTORS,
-    chances: Sequence[int] = TUNING_CHANCES,
-    holdout_days: int = 2,
-) -> DataFrame:
-    """Backtest every combination of the given settings and rank them by mean absolute error.
-
-    The last ``holdout_days`` play no part in the ranking, so ``holdout_mae_s`` shows whether a gain is real.
-    History is joined once, and each setting multiplies the rows only at the level where it first matters.
-    """
-    numbered_bands = dict(enumerate(dict.fromkeys([DEFAULT_SETTINGS.band, *bands])))
-    tested, pairs = _backtest_pairs(routes, history, _widest(list(numbered_bands.values())))
-    incidents = checkpointed(incident_days(_in_bands(pairs, numbered_bands), ["route_id", "depart_date", "band"]))
-    outcomes = checkpointed(
-        tested.join(_observed(incidents.where("band = 0")), "route_id", "left").selectExpr(
-            "route_id", f"days_before_end < {holdout_days} AS held_out", "coalesce(observed_s, 0) AS observed_s"
-        )
-    )
-
-    variant = ["band", "cells_per_degree", "factors"]
-    varied = (
-        incidents.where("observed_date < depart_date")
-        .selectExpr("* EXCEPT (weekday_factor)", f"explode({array_of(cells_per_degree)}) AS cells_per_degree")
-        .selectExpr("*", f"posexplode(array({', '.join(map(weekday_factor, factors))})) AS (factors, weekday_factor)")
-    )
-    clusters = clusters_of(varied, ["route_id", *variant], "cells_per_degree")
-    # A route without a prediction errs by its observed delay, so only the change from that is summed.
-    change = "abs(delay_s - observed_s) - abs(observed_s)"
-    changes = (
-        _delays_by_threshold(clusters, ["route_id", *variant], chances)
-        .join(outcomes, "route_id")
-        .groupBy(*variant, "min_chance")
-        .agg(*named(tuning=f"sum(IF(held_out, 0, {change}))", holdout=f"sum(IF(held_out, {change}, 0))"))
-    )
-
-    def mean_error(part: str, rows: str) -> str:
-        count, total = outcomes.where(rows).selectExpr("count(*)", "sum(abs(observed_s))").first()
-        return f"try_divide({literal(total)} + coalesce({part}, 0), {count}) AS {part}_mae_s"
-
-    band_numbers = {band: number for number, band in numbered_bands.items()}
-    candidates = [
-        (band_numbers[band], factors.index(weights), band.minutes, band.crosses_hours, cells, chance)
-        + (weights.weekday, weights.weekend, weights.roadwork_weekday, weights.roadwork_weekend)
-        + (EstimateSettings(band, weights, cells, chance) == DEFAULT_SETTINGS,)
-        for band, weights, cells, chance in itertools.product(bands, factors, cells_per_degree, chances)
-    ]
-    columns = """band, factors, band_minutes, band_crosses_hours, cells_per_degree, min_chance,
-        weekday_factor, weekend_factor, roadwork_weekday_factor, roadwork_weekend_factor, is_default"""
-    values = ", ".join(f"({', '.join(map(literal, candidate))})" for candidate in candidates)
-    order = f"tuning_mae_s, NOT is_default, {', '.join(variant)}, min_chance"
-    return (
-        routes.sparkSession.sql(f"SELECT * FROM VALUES {values} AS candidates({columns})")
-        .join(changes, [*variant, "min_chance"], "left")
-        .selectExpr("*", mean_error("tuning", "NOT held_out"), mean_error("holdout", "held_out"))
-        .selectExpr(f"row_number() OVER (ORDER BY {order}) AS rank_no", "* EXCEPT (band, factors, tuning, holdout)")
-    )
-
-
-def _backtest_pairs(routes: DataFrame, history: DataFrame, band: TimeBand) -> tuple[DataFrame, DataFrame]:
+def backtest_pairs(routes: DataFrame, history: DataFrame, band: TimeBand) -> tuple[DataFrame, DataFrame]:
     """The test week's routes, and their pairs with the observations of their own and earlier dates."""
     evidence = Evidence.from_history(history)
     last = literal(evidence.latest_date)
@@ -166,22 +98,25 @@ def _backtest_pairs(routes: DataFrame, history: DataFrame, band: TimeBand) -> tu
     return tested.select(*carry), impute_delays(pairs, rates, rate_key)
 
 
-def _observed(incidents: DataFrame) -> DataFrame:
+def observed_delays(incidents: DataFrame) -> DataFrame:
+    """What each route met on the date of its own departure."""
     own_day = incidents.where("observed_date = depart_date")
     return own_day.groupBy("route_id").agg(*named(observed_s="sum(delay_s)", observed_incidents="count(*)"))
 
 
-def _widest(bands: Sequence[TimeBand]) -> TimeBand:
+def widest(bands: Sequence[TimeBand]) -> TimeBand:
+    """A band that holds all of ``bands``."""
     return TimeBand(max(band.minutes for band in bands), any(band.crosses_hours for band in bands))
 
 
-def _in_bands(pairs: DataFrame, bands: Mapping[str, TimeBand] | Mapping[int, TimeBand]) -> DataFrame:
+def in_bands(pairs: DataFrame, bands: Mapping[str, TimeBand] | Mapping[int, TimeBand]) -> DataFrame:
     """Repeat each pair under the name, in ``band``, of every band that it fits."""
     fits = ", ".join(record(band=literal(name), fits=fits_time(band)) for name, band in bands.items())
     return pairs.selectExpr("*", f"inline(array({fits}))").where("fits").drop("fits")
 
 
-def _delays_by_threshold(clusters: DataFrame, keys: Sequence[str], chances: Sequence[int]) -> DataFrame:
+def delays_by_threshold(clusters: DataFrame, keys: Sequence[str], chances: Sequence[int]) -> DataFrame:
+    """The number and summed delay of the clusters that reach each ``min_chance``."""
     return (
         clusters.selectExpr("*", f"explode({array_of(chances)}) AS min_chance")
         .where("chance >= min_chance")

@@ -8,18 +8,22 @@ from tailback.functions import clock
 from tailback.functions.paths import segments
 from tailback.functions.sql import array_of, literal, named
 from tailback.operators.advisories import likely, route_totals, with_totals
-from tailback.operators.matching import match_lines
+from tailback.operators.matching import fits_day, join_time_of_day, match_lines, with_band
 from tailback.operators.observations import Evidence
 from tailback.operators.ordered import OrderedGroups
 from tailback.operators.proximity import as_lines
+from tailback.operators.rates import impute_delays
 from tailback.operators.scoring import score_pairs
 from tailback.operators.sharing import pairs_sharing
 from tailback.operators.steps import route_steps
+from tailback.settings import DEFAULT_SETTINGS
 from tailback.workspace import checkpointed
 
 DEPARTURE_SHIFTS_MIN = (-30, -20, -10, 0, 10, 20, 30)
 FIRST_OFFER = "alternative_no = 0 AND depart_time IS NOT NULL"
 
+_TRY = ["route_id", "shift_s"]
+
 
 def rank_alternatives(routes: DataFrame, evidence: Evidence) -> DataFrame:
     """Rank each trip's drivable routes by travel time, with traffic and without."""
@@ -42,24 +46,19 @@ def rank_alternatives(routes: DataFrame, evidence: Evidence) -> DataFrame:
     )
 
 
-def try_departures(routes: DataFrame, evidence: Evidence, shifts_s: str) -> DataFrame:
-    """Each route's totals at every ``shift_s`` of ``shifts_s``, an array expression that may use ``depart_time``."""
+def try_departures(routes: DataFrame, evidence: Evidence, shifts_s: Sequence[int]) -> DataFrame:
+    """Each timed route's totals when its departure is moved by each ``shift_s`` of ``shifts_s``."""
     routes = routes.where("depart_time IS NOT NULL")
-    each_shift = f"explode({shifts_s}) AS shift_s"
-    lines = (
-        as_lines(route_steps(routes, ["route_id", "depart_time"]))
-        .selectExpr("*", each_shift)
-        .selectExpr("* EXCEPT (step_time)", f"{clock.add_seconds('step_time', 'shift_s')} AS step_time")
-    )
-    keys = ["route_id", "shift_s"]
-    return with_totals(routes.selectExpr("*", each_shift), score_pairs(match_lines(lines, evidence), keys), keys)
+    each_shift = f"explode({array_of(shifts_s)}) AS shift_s"
+    lines = _shifted(as_lines(route_steps(routes)).selectExpr("*", each_shift))
+    return with_totals(routes.selectExpr("*", each_shift), score_pairs(match_lines(lines, evidence), _TRY), _TRY)
 
 
 def best_departures(
     routes: DataFrame, evidence: Evidence, shifts_min: Sequence[int] = DEPARTURE_SHIFTS_MIN
 ) -> DataFrame:
     """Each route's least delayed departure. Ties go to the smallest change of plan, then to the earlier."""
-    tries = try_departures(routes, evidence, array_of(60 * shift for shift in sorted({0, *shifts_min})))
+    tries = try_departures(routes, evidence, [60 * shift for shift in sorted({0, *shifts_min})])
     outcome = named(
         best_shift_s="min_by(shift_s, struct(delay_s, abs(shift_s), shift_s))",
         best_delay_s="min(delay_s)",
@@ -82,10 +81,18 @@ def best_departures(
 
 def weekly_outlook(routes: DataFrame, evidence: Evidence, days: int = 7) -> DataFrame:
     """Each trip's first offer, at its usual time of day, on each of the ``days`` after history ends."""
-    departure_date = clock.utc_date("depart_time")
-    days_to_latest = f"datediff({literal(evidence.latest_date)}, {departure_date})"
-    shifts = f"transform(sequence({days_to_latest} + 1, {days_to_latest} + {days}), n -> n * {clock.SECONDS_PER_DAY}L)"
-    return try_departures(routes.where(FIRST_OFFER), evidence, shifts).selectExpr(
+    day_s, latest_date = clock.SECONDS_PER_DAY, literal(evidence.latest_date)
+    days_to_first = f"(datediff({latest_date}, {clock.utc_date('depart_time')}) + 1)"
+    first_departure = clock.add_seconds("depart_time", f"{days_to_first} * {day_s}L")
+    routes = routes.selectExpr("* EXCEPT (depart_time)", f"{first_departure} AS depart_time").where(FIRST_OFFER)
+
+    # Time of day and place are the same on every date, so one join serves them all.
+    lines = with_band(as_lines(route_steps(routes)), DEFAULT_SETTINGS.band)
+    on_any_date = fits_day(latest_date, "step_time", clock.add_seconds("step_time", (days - 1) * day_s))
+    pairs = impute_delays(join_time_of_day(lines, evidence, on_any_date), evidence.rates)
+    each_date = f"explode({array_of(day * day_s for day in range(days))}) AS shift_s"
+    clusters = score_pairs(_shifted(pairs.selectExpr("*", each_date)).where(fits_day(latest_date)), _TRY)
+    return with_totals(routes.selectExpr("*", each_date), clusters, _TRY).selectExpr(
         "route_id",
         f"{clock.utc_date(clock.add_seconds('depart_time', 'shift_s'))} AS travel_date",
         "clusters",
@@ -132,3 +139,7 @@ def alternative_overlap(routes: DataFrame, evidence: Evidence) -> DataFrame:
     pairs = pairs_sharing(checkpointed(features), feature, "route_id")
     named_pairs = pairs.selectExpr("*", "a.route_id AS route_a", "b.route_id AS route_b")
     return named_pairs.groupBy("route_a", "route_b", "trip_id").agg(*figures)
+
+
+def _shifted(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("* EXCEPT (step_time)", f"{clock.add_seconds('step_time', 'shift_s')} AS step_time")

@@ -34,11 +34,9 @@ def shortest_paths(links: DataFrame, searches: DataFrame, max_links_per_tile: in
     links = checkpointed(links.select("head", "tail", "costs"))
     degrees = _tile_degrees(links, max_links_per_tile)
     tiled_links = _in_tiles(links, degrees)
-    labels = checkpointed(
-        searches.select(*_SEARCH).distinct().selectExpr(
-            "*", "start AS node", "0L AS cost", "array(start) AS via", "true AS open"
-        )
-    )
+    # A label is a search's cheapest known way to a node. It is open until that way has been followed further.
+    at_start = named(node="start", cost="0L", via="array(start)", open="true")
+    labels = checkpointed(searches.select(*_SEARCH).distinct().select("*", *at_start))
     while not labels.where("open").isEmpty():
         reached = _cross_tiles(labels.where("open").drop("open"), tiled_links, degrees)
         cheapest = (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailback.operators import evaluation
+from tailback.operators import evaluation, tuning
 from tailback.operators.observations import Evidence
 from tailback.sources.dataset import Dataset
 from tailback.sources.stored import publish_table
@@ -26,4 +26,4 @@ def estimate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_estimate_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of time band, cell size, weekday factors and chance threshold, ranked by backtest error."""
     data = Dataset(spark, data_dir)
-    return evaluation.tune_settings(data.routes(), data.history())
+    return tuning.tune_settings(data.routes(), data.history())
