@@ -13,7 +13,7 @@ from tailback.functions.incidents import CAN_DELAY, INCIDENT_ID, OBSERVED_DATE,
 from tailback.functions.sql import named
 from tailback.operators.proximity import IS_FAR_REACHING, as_circles
 from tailback.operators.rates import DELAY_PER_METER, RATE_TOTALS, delay_rates, impute_delays
-from tailback.operators.sizing import as_lookup, pinned_if_small
+from tailback.operators.sizing import as_lookup, dealt_out_if_few, pinned_if_small
 
 SLOT_MINUTES = 5
 # A slot of the day is crowded if it holds this many times its even share of history, and this many rows.
@@ -59,13 +59,15 @@ class Evidence:
         slots = pinned.where("slot IS NOT NULL").collect()
         rates = pinned.where("slot IS NULL").selectExpr("severity", f"{DELAY_PER_METER} AS delay_per_meter")
 
-        even_share = sum(slot.rows for slot in slots) * SLOT_MINUTES / MINUTES_PER_DAY
+        rows = sum(slot.rows for slot in slots)
+        even_share = rows * SLOT_MINUTES / MINUTES_PER_DAY
         crowded = [slot for slot in slots if slot.rows > max(CROWDED_FACTOR * even_share, CROWDED_ROWS)]
         observations = observations_of(history).drop("description", "starting", "ending", "road", "cause")
         if crowded and merge_copies:
             observations = observations.groupBy(*observations.columns).agg(*named(copies="count(*)"))
         else:
-            observations = observations.selectExpr("*", "1L AS copies")
+            single = observations.selectExpr("*", "1L AS copies")
+            observations = dealt_out_if_few(single, rows, ["request_time", "jam_id"])
         return cls(
             observations,
             rates if pinned is facts else rates.hint("broadcast"),

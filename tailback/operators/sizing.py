@@ -8,6 +8,8 @@ from tailback.functions.sql import one_of
 
 MAX_LOOKUP_ROWS = 10_000
 MAX_GROUP_ROWS = 500_000
+MIN_ROWS_PER_TASK = 25_000
+ROWS_PER_FILE_SPLIT = 150_000
 
 
 def pinned_if_small(rows: DataFrame) -> DataFrame:
@@ -37,6 +39,13 @@ def pruned_to(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     return stored.where(one_of(column, values) if values else "false")
 
 
+def dealt_out_if_few(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
+    """Spread ``count`` rows over the cores if they are worth several tasks but too few to be read by as many."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, count // MIN_ROWS_PER_TASK)
+    return rows.repartition(tasks, *keys) if tasks > 1 and count < cores * ROWS_PER_FILE_SPLIT else rows
+
+
 def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether any group holds more rows than one task should sort."""
     largest = rows.groupBy(*keys).count().selectExpr("max(count)").first()[0]
