@@ -64,6 +64,5 @@ def test_repeated_rows_pair_again_however_many_cells_they_share(spark):
     circle = {"longitude": 10.0, "latitude": 50.0, "delay_length_m": 40_000}
     globe = {**circle, "delay_length_m": 2**62}
     lines = as_lines(frame(spark, [line, line], STEPS).drop("place"))
-    assert join_reaching(
-        measure_lines(lines), as_circles(frame(spark, [circle, circle, globe], OBSERVATIONS))
-    ).count() == 6
+    circles = as_circles(frame(spark, [circle, circle, globe], OBSERVATIONS))
+    assert join_reaching(measure_lines(lines), circles).count() == 6
