@@ -40,10 +40,12 @@ def pruned_to(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
 
 
 def dealt_out_if_few(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
-    """Spread ``count`` rows over the cores if they are worth several tasks but too few to be read by as many."""
+    """Spread ``count`` rows over the cores if they are worth several tasks but lie in a few small files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, count // MIN_ROWS_PER_TASK)
-    return rows.repartition(tasks, *keys) if tasks > 1 and count < cores * ROWS_PER_FILE_SPLIT else rows
+    if count < cores * ROWS_PER_FILE_SPLIT and 0 < len(rows.inputFiles()) < tasks:
+        return rows.repartition(tasks, *keys)
+    return rows
 
 
 def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
