@@ -33,6 +33,13 @@ class Folder:
         found = self._files.globStatus(self._to_path(self.path)) or []
         return sum(self._files.getContentSummary(status.getPath()).getLength() for status in found)
 
+    def create_temporary(self) -> None:
+        """Create the folder, which must not exist yet, and have it removed when the application ends."""
+        path = self._to_path(self.path)
+        if self._files.exists(path) or not self._files.mkdirs(path):
+            raise FileExistsError(f"could not create {self.path} anew")
+        self._files.deleteOnExit(path)
+
     def touch(self, name: str) -> None:
         """Create an empty file."""
         self._files.createNewFile(self._to_path(self.child(name)))

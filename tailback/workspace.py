@@ -10,6 +10,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tailback.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,6 +30,13 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, name: str) -> str:
+    """Make a new folder inside the shared one. It is removed again when the application ends."""
+    folder = Folder(spark, scratch_folder(spark, name))
+    folder.create_temporary()
+    return folder.path
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job keeps its tables: ``output`` if given, otherwise a scratch folder of its own."""
     return str(output).rstrip("/") if output else scratch_folder(spark, "output")
@@ -41,6 +50,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table, which holds many narrow rows far more cheaply."""
+    path = f"{temporary_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a block runs several actions on them."""
