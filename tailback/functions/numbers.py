@@ -1,4 +1,4 @@
-"""Rounding that doesn't depend on the order in which a mean was summed."""
+"""Sums and means, and rounding that doesn't depend on the order in which they were added up."""
 
 
 def settled(value: str) -> str:
@@ -11,6 +11,21 @@ def nearest_integer(value: str) -> str:
     return f"(IF({value} < 0, -1, 1) * floor({settled(f'abs({value})')} + 0.5D))"
 
 
+def weighted_mean(value: str, weight: str = "copies") -> str:
+    """An aggregate: the mean of the non-null ``value``s, each counted ``weight`` times."""
+    return f"sum(double({value}) * {weight}) / sum(IF({value} IS NULL, NULL, {weight}))"
+
+
+def sums_before(items: str, amount: str) -> str:
+    """For each ``item`` of an array, and for one more at the end, the ``amount``s of the items before it added up.
+
+    Each round doubles the stretch that the sums cover. Appending sum after sum would copy the array every time.
+    """
+    first = f"concat(array(0L), transform({items}, item -> bigint(coalesce({amount}, 0))))"
+    doubled = "transform(sums, (total, i) -> total + coalesce(get(sums, i - shiftleft(1, round)), 0))"
+    return f"aggregate(sequence(0, length(bin(size({items}))) - 1), {first}, (sums, round) -> {doubled})"
+
+
 def clamp(value: str, low: str | int, high: str | int) -> str:
     """``value`` kept within two bounds. Null gives the lower one."""
     return f"least(greatest({value}, {low}), {high})"

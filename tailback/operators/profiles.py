@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tailback.functions import clock
 from tailback.functions.incidents import IS_ROADWORK, ON_MAP, map_cell
+from tailback.functions.numbers import weighted_mean
 from tailback.functions.sql import literal, named
 from tailback.operators.advisories import with_totals
 from tailback.operators.matching import band_limits
@@ -34,11 +35,12 @@ def delay_profile(evidence: Evidence) -> DataFrame:
     slot_start = f"slot * {SLOT_MINUTES}"
     covered = f"least(max({last}), {slot_start} + {SLOT_MINUTES - 1}) - greatest(min({first}), {slot_start}) + 1"
     slot = ["jam_type", "slot"]
+    per_incident = {name: weighted_mean(name) for name in (*_MEASURES, "delay_s")}
     return (
         impute_delays(evidence.observations.where(ON_MAP), evidence.rates)
         .selectExpr("*", f"{clock.part_of_day('request_time', 60 * SLOT_MINUTES)} AS slot")
         .groupBy(*slot, "observed_date", "incident_id")
-        .agg(*named(**_MEANS, delay_s="avg(delay_s)", presence=f"({covered}) / {SLOT_MINUTES}"))
+        .agg(*named(**per_incident, presence=f"({covered}) / {SLOT_MINUTES}"))
         .groupBy(*slot, "observed_date", *named(**map_cell()))
         .agg(*named(**_MEANS, delay_s="sum(delay_s * presence)", presence="least(sum(presence), 1)"))
         .groupBy(*slot, "cell_x", "cell_y", *named(day_of_week="dayofweek(observed_date)"))
@@ -57,7 +59,7 @@ def delay_profile(evidence: Evidence) -> DataFrame:
 
 def approximate_totals(routes: DataFrame, profile: DataFrame) -> DataFrame:
     """Each route's travel times, scored like the full estimate but from a ``delay_profile`` alone."""
-    lines = as_lines(route_steps(routes)).selectExpr(
+    lines = as_lines(route_steps(routes).where("step_time IS NOT NULL")).selectExpr(
         "*",
         f"{clock.part_of_day('step_time', 60 * SLOT_MINUTES)} AS slot",
         f"{clock.utc_date('step_time')} AS travel_date",
@@ -88,4 +90,5 @@ def approximate_totals(routes: DataFrame, profile: DataFrame) -> DataFrame:
         "delay_s * least(n_days, 1) AS delay_s",
         "greatest(n_days, 1) AS n_days",
     )
-    return with_totals(routes, score_clusters(cells))
+    totals = with_totals(routes, score_clusters(cells))
+    return totals.select("route_id", "base_duration_s", "clusters", "delay_s", "total_duration_s")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tailback import codes
 from tailback.functions.clock import is_weekday, utc_date
 from tailback.functions.incidents import IS_ROADWORK, map_cell
-from tailback.functions.numbers import nearest_integer, settled
+from tailback.functions.numbers import nearest_integer, settled, weighted_mean
 from tailback.functions.sql import decode, literal, named
 from tailback.operators.matching import match_steps
 from tailback.operators.observations import Evidence
@@ -38,19 +38,15 @@ def incident_days(
     pairs: DataFrame, keys: Sequence[str] = BY_ROUTE, factors: WeekdayFactors = DEFAULT_SETTINGS.factors
 ) -> DataFrame:
     """Average each incident's pairs of one day, merging its polls, its directions and the steps it met."""
-
-    def mean(value: str) -> str:
-        return f"sum(double({value}) * copies) / sum(IF({value} IS NULL, NULL, copies))"
-
     measures = named(
         min_offset_s="min(offset_s)",
         met_at="min(step_time)",
         weekday_factor=weekday_factor(factors, "min(step_time)"),
-        severity=mean("severity"),
-        longitude=mean("longitude"),
-        latitude=mean("latitude"),
-        length_m=mean("delay_length_m"),
-        delay_s=mean("delay_s"),
+        severity=weighted_mean("severity"),
+        longitude=weighted_mean("longitude"),
+        latitude=weighted_mean("latitude"),
+        length_m=weighted_mean("delay_length_m"),
+        delay_s=weighted_mean("delay_s"),
     )
     return pairs.groupBy(*keys, "observed_date", "jam_type", "incident_id").agg(*measures)
 

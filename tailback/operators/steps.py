@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tailback.functions import clock
 from tailback.functions.geodesy import covering_zone, zone_srid
+from tailback.functions.numbers import sums_before
 from tailback.functions.paths import project_path, track_length, usable_vertices
 from tailback.functions.sql import evaluated_once, record
 
@@ -24,8 +25,7 @@ BASE_DURATION = """aggregate(
 
 def with_offsets(routes: DataFrame) -> DataFrame:
     """Add ``steps``, a route's steps in driving order, and ``offsets``, the seconds elapsed before each."""
-    offsets = """aggregate(
-        steps, array(0L), (sums, step) -> concat(sums, array(element_at(sums, -1) + coalesce(step.duration_s, 0))))"""
+    offsets = sums_before("steps", "item.duration_s")
     return routes.selectExpr("*", f"{ROUTE_STEPS} AS steps").select("*", evaluated_once(offsets=offsets))
 
 
