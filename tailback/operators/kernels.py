@@ -1,11 +1,11 @@
 """The few array routines that run inside tasks, each on a bounded piece of work that Spark hands it."""
 
 import heapq
-import math
 import sys
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,17 @@ from pyspark import cloudpickle
 # The routines travel with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LABEL = pa.struct(
+    {
+        "start": pa.string(),
+        "period": pa.int32(),
+        "party": pa.int64(),
+        "node": pa.string(),
+        "cost": pa.int64(),
+        "via": pa.list_(pa.int64()),
+    }
+)
+
 
 def folded_names(names: pa.Array) -> pa.Array:
     """Names without surrounding spaces, in lower case and composed to Unicode NFC."""
@@ -74,31 +85,50 @@ def _roots(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
 
-def cross_tile(arrivals: pa.Table, links: pa.Table) -> pa.Table:
-    """Continue searches through one map tile by Dijkstra's algorithm, up to their goal or the tile's exits."""
-    onward, exits = defaultdict(list), set()
-    for link in links.to_pylist():
-        onward[link["head"]].append((link["tail"], link["costs"]))
-        if link["leaves_tile"]:
-            exits.add(link["tail"])
-    queues = defaultdict(list)
-    for row in arrivals.to_pylist():
-        queues[row["start"], row["goal"], row["period"]].append((row["cost"], row["node"], row["via"]))
+def cross_tile(searches: pa.Table, links: pa.Table) -> pa.Table:
+    """Continue searches from their ``entries`` through one map tile, up to their ``goals`` and the tile's exits."""
+    links = links.sort_by([(name, "ascending") for name in ("head", "tail", "link_id") if name in links.column_names])
+    names = pc.unique(pa.chunked_array([*links["head"].chunks, *links["tail"].chunks], pa.string())).sort()
+    heads, tails = (pc.index_in(links[end], names).to_numpy() for end in ("head", "tail"))
+    first_links = np.searchsorted(heads, np.arange(len(names) + 1)).tolist()
+    exits = set(tails[np.flatnonzero(links["leaves_tile"].to_numpy())].tolist())
+    link_ids = links["link_id"].to_pylist() if "link_id" in links.column_names else None
+    heads, tails, names = heads.tolist(), tails.tolist(), names.to_pylist()
+    numbers = {name: number for number, name in enumerate(names)}
 
     reached = []
-    for (start, goal, period), queue in queues.items():
-        heapq.heapify(queue)
-        best = {node: cost for cost, node, _ in queue}
-        while queue:
-            cost, node, via = heapq.heappop(queue)
-            if cost > best[node]:
-                continue
-            if node == goal or node in exits:
-                reached.append({"start": start, "goal": goal, "period": period, "node": node, "cost": cost, "via": via})
-            if node == goal:
-                break
-            for tail, costs in onward[node]:
-                if cost + costs[period] < best.get(tail, math.inf):
-                    best[tail] = cost + costs[period]
-                    heapq.heappush(queue, (best[tail], tail, [*via, tail]))
-    return pa.Table.from_pylist(reached, arrivals.select(["start", "goal", "period", "node", "cost", "via"]).schema)
+    for period, in_period in groupby(searches.sort_by("period").to_pylist(), itemgetter("period")):
+        costs = pc.list_element(links["costs"], period).to_numpy().tolist()
+        for search in in_period:
+            entries = {numbers[entry["node"]]: entry for entry in search["entries"] if entry["node"] in numbers}
+            goals = {numbers.get(goal) for goal in search["goals"]}
+            starts = {node: entry["cost"] for node, entry in entries.items()}
+            settled, came_by = _dijkstra(first_links, tails, costs, starts, goals, search["ceiling"])
+            for node in settled.keys() & (goals | exits):
+                backwards, at = [], node
+                while link_ids and at in came_by:
+                    backwards.append(link_ids[came_by[at]])
+                    at = heads[came_by[at]]
+                via = entries[at]["via"] + backwards[::-1] if link_ids else []
+                reached.append((search["start"], period, search["party"], names[node], settled[node], via))
+    return pa.Table.from_struct_array(pa.array(reached, _LABEL))
+
+
+def _dijkstra(
+    first_links: list[int], tails: list[int], costs: list[int], starts: dict[int, int], goals: set, ceiling: int
+) -> tuple[dict[int, int], dict[int, int]]:
+    """The least cost of the nodes that are settled before the last goal is, and the link by which each is reached."""
+    best, settled, came_by, goals_left = dict(starts), {}, {}, len(goals)
+    queue = sorted((cost, node) for node, cost in starts.items())
+    while queue and goals_left:
+        cost, node = heapq.heappop(queue)
+        if node in settled:
+            continue
+        settled[node] = cost
+        goals_left -= node in goals
+        for link in range(first_links[node], first_links[node + 1]):
+            tail, onward = tails[link], cost + costs[link]
+            if onward < best.get(tail, ceiling):
+                best[tail], came_by[tail] = onward, link
+                heapq.heappush(queue, (onward, tail))
+    return settled, came_by

@@ -1,23 +1,28 @@
 """Exact shortest paths for many searches on a road network of any size.
 
-The network is cut into overlapping map tiles. In each pass, tasks carry the searches across one tile each,
-and the ways that leave a tile go on in the next pass if they can still win. The number of passes thus follows
-the tiles that a way crosses, not its links.
+The network is cut into overlapping map tiles, which are small only where roads are dense. In each pass, tasks carry
+the searches across one tile each, and the ways that leave a tile go on in the next pass if they can still win. The
+number of passes thus follows the tiles that a way crosses, not its links. One search serves all goals of a start.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
-from tailback.functions.sql import array_of, literal, named
+from tailback.functions.sql import literal, named, one_of, record
 from tailback.operators.kernels import cross_tile
 from tailback.workspace import checkpointed
 
 MAX_LINKS_PER_TILE = 100_000
 SEARCHES_PER_TASK = 1_000
+GOALS_PER_SEARCH = 1_000
 
-_TILE_DEGREES = tuple(4.0 / 4**level for level in range(7))
+# A tile of level 0 spans this many degrees, and a crowded tile is cut into this many by this many of the next level.
+_WIDEST_DEGREES, _CUTS, _LEVELS = 4, 4, 7
 _OVERLAP = 0.125
-_SEARCH = ["start", "goal", "period"]
-_LABELS = "start string, goal string, period int, node string, cost bigint, via array<string>"
+_UNREACHED = 2**62
+_SEARCH = ["start", "period", "party"]
+_LABELS = "start string, period int, party bigint, node string, cost bigint, via array<bigint>"
 
 
 def node_name(vertex: str) -> str:
@@ -26,73 +31,112 @@ def node_name(vertex: str) -> str:
 
 
 def shortest_paths(links: DataFrame, searches: DataFrame, max_links_per_tile: int = MAX_LINKS_PER_TILE) -> DataFrame:
-    """The least ``cost`` of each distinct search that has a way, and ``via``, the nodes along it.
+    """The least ``cost`` of each distinct search that has a way.
 
     A search has the nodes ``start`` and ``goal`` and a ``period``. A link leads from the node ``head`` to
-    ``tail``, and ``costs`` lists what it takes, 0 or more, in each period. Nodes come from ``node_name``.
+    ``tail``, and ``costs`` lists what it takes, 0 or more, in each period. Nodes come from ``node_name``, and
+    several links may join the same two. If links have a numeric ``link_id``, ``via`` lists those along the way;
+    otherwise no ways are kept and it is empty.
     """
-    links = checkpointed(links.select("head", "tail", "costs"))
-    degrees = _tile_degrees(links, max_links_per_tile)
-    tiled_links = _in_tiles(links, degrees)
-    # A label is a search's cheapest known way to a node. It is open until that way has been followed further.
-    at_start = named(node="start", cost="0L", via="array(start)", open="true")
-    labels = checkpointed(searches.select(*_SEARCH).distinct().select("*", *at_start))
+    links = checkpointed(links.select("head", "tail", "costs", *{"link_id"}.intersection(links.columns)))
+    tiles = _Tiles.fitted_to(links, max_links_per_tile)
+    tiled_links = tiles.around(links)
+    goals = checkpointed(_goals_by_search(searches))
+
+    # A label is a search's cheapest known way to a node. It is open until that way has been followed further, and
+    # only while it costs less than the search's ``ceiling``, the dearest of the ways known to its goals.
+    labels = goals.selectExpr("*", "explode(array_union(goals, array(start))) AS node").select(
+        *_SEARCH,
+        "node",
+        *named(
+            cost=f"IF(node = start, 0, {_UNREACHED}L)",
+            via="CAST(array() AS array<bigint>)",
+            is_goal="node <> start OR array_contains(goals, start)",
+            ceiling=f"{_UNREACHED}L",
+            open="node = start",
+        ),
+    )
     while not labels.where("open").isEmpty():
-        reached = _cross_tiles(labels.where("open").drop("open"), tiled_links, degrees)
+        reached = _cross_tiles(labels.where("open"), goals, tiled_links, tiles)
         cheapest = (
-            labels.selectExpr("* EXCEPT (open)", "false AS fresh")
-            .unionByName(reached.selectExpr("*", "true AS fresh"))
+            labels.selectExpr("* EXCEPT (open, ceiling)", "false AS fresh")
+            .unionByName(reached.selectExpr("*", "false AS is_goal", "true AS fresh"))
             .groupBy(*_SEARCH, "node")
-            .agg(*named(best="min(struct(cost, fresh, via))"))
-            .selectExpr(*_SEARCH, "node", "best.*")
+            .agg(*named(best="min(struct(cost, fresh, via))", is_goal="any(is_goal)"))
         )
-        at_goal = f"min(IF(node = goal, cost, NULL)) OVER (PARTITION BY {', '.join(_SEARCH)})"
-        labels = checkpointed(
-            cheapest.selectExpr("* EXCEPT (fresh)", f"fresh AND coalesce(cost < {at_goal}, true) AS open")
+        ceiling = f"max(IF(is_goal, best.cost, 0)) OVER (PARTITION BY {', '.join(_SEARCH)}) AS ceiling"
+        labels = cheapest.selectExpr(*_SEARCH, "node", "best.*", "is_goal", ceiling)
+        labels = checkpointed(labels.selectExpr("* EXCEPT (fresh)", "fresh AND cost < ceiling AS open"))
+    return labels.where(f"is_goal AND cost < {_UNREACHED}L").selectExpr("start", "node AS goal", "period", "cost", "via")
+
+
+@dataclass(frozen=True)
+class _Tiles:
+    """The map's tiles, each numbered by its level and place. A ``crowded`` one is replaced by its parts."""
+
+    crowded: list[int]
+
+    @classmethod
+    def fitted_to(cls, links: DataFrame, max_links: int) -> "_Tiles":
+        """On each level, at most one tile per ``max_links`` links can be crowded, so the list stays short."""
+        levels = links.selectExpr("head", f"explode(sequence(0, {_LEVELS - 2})) AS level")
+        counts = levels.groupBy(*named(tile=_tile("level", *_position("head", "level")))).count()
+        return cls([row.tile for row in counts.where(f"count > {max_links}").collect()])
+
+    def of(self, node: str) -> str:
+        """The tile that holds a node: the widest that isn't crowded."""
+        nested = f"transform(sequence(0, {_LEVELS - 1}), level -> {_tile('level', *_position(node, 'level'))})"
+        return f"filter({nested}, tile -> NOT {self._is_crowded('tile')})[0]"
+
+    def around(self, links: DataFrame) -> DataFrame:
+        """Copy each link into the tiles around its head, noting whether its tail lies beyond them."""
+
+        def near(position: str) -> str:
+            return f"sequence(floor({position} - {literal(_OVERLAP)}), floor({position} + {literal(_OVERLAP)}))"
+
+        (head_x, head_y), (tail_x, tail_y) = _position("head", "level"), _position("tail", "level")
+        stays = f"array_contains({near(tail_x)}, x) AND array_contains({near(tail_y)}, y)"
+        whole = _tile("level - 1", f"x / {_CUTS}", f"y / {_CUTS}")
+        deepest = max((tile % _LEVELS + 1 for tile in self.crowded), default=0)
+        return (
+            links.selectExpr("*", f"explode(sequence(0, {deepest})) AS level")
+            .selectExpr("*", f"explode({near(head_x)}) AS x")
+            .selectExpr("*", f"explode({near(head_y)}) AS y")
+            .where(f"level = 0 OR {self._is_crowded(whole)}")
+            .select(*links.columns, *named(tile=_tile("level", "x", "y"), leaves_tile=f"NOT ({stays})"))
+            .where(f"NOT {self._is_crowded('tile')}")
         )
-    return labels.where("node = goal").select(*_SEARCH, "cost", "via")
 
+    def _is_crowded(self, tile: str) -> str:
+        return one_of(tile, self.crowded) if self.crowded else "false"
 
-def _tile_position(node: str, degrees: str | float) -> tuple[str, str]:
-    size = degrees if isinstance(degrees, str) else literal(degrees)
-    return f"double(substring_index({node}, ' ', 1)) / {size}", f"double(substring_index({node}, ' ', -1)) / {size}"
 
-
-def _tile_degrees(links: DataFrame, max_links: int) -> float:
-    """The largest tile size at which no tile holds too many links."""
-    x, y = _tile_position("head", "degrees")
-    fitting = (
-        links.selectExpr("head", f"explode({array_of(_TILE_DEGREES)}) AS degrees")
-        .groupBy("degrees", *named(tile_x=f"floor({x})", tile_y=f"floor({y})"))
-        .count()
-        .selectExpr(f"min(degrees) FILTER (WHERE count > {max_links})")
-    )
-    too_large = fitting.first()[0]
-    return next((size for size in _TILE_DEGREES if too_large is None or size < too_large), _TILE_DEGREES[-1])
+def _position(node: str, level: str) -> tuple[str, str]:
+    per_degree = f"pow({_CUTS}, {level}) / {_WIDEST_DEGREES}"
+    return tuple(f"double(substring_index({node}, ' ', {part})) * {per_degree}" for part in (1, -1))
 
 
-def _in_tiles(links: DataFrame, degrees: float) -> DataFrame:
-    """Copy each link into the tiles around its head, noting whether its tail lies beyond them."""
+def _tile(level: str, x: str, y: str) -> str:
+    return f"((floor({x}) * {2**24}L + floor({y})) * {_LEVELS} + {level})"
 
-    def tiles(position: str) -> str:
-        return f"sequence(floor({position} - {literal(_OVERLAP)}), floor({position} + {literal(_OVERLAP)}))"
 
-    (head_x, head_y), (tail_x, tail_y) = _tile_position("head", degrees), _tile_position("tail", degrees)
-    stays = f"array_contains({tiles(tail_x)}, tile_x) AND array_contains({tiles(tail_y)}, tile_y)"
+def _goals_by_search(searches: DataFrame) -> DataFrame:
+    """The ``goals`` of each start and period. Very many of them are dealt into several searches, by ``party``."""
+    wanted = searches.select("start", "period", "goal").distinct()
+    busy = wanted.groupBy("start", "period").agg(*named(parties=f"ceil(count(*) / {GOALS_PER_SEARCH})"))
     return (
-        links.selectExpr("*", f"explode({tiles(head_x)}) AS tile_x")
-        .selectExpr("*", f"explode({tiles(head_y)}) AS tile_y")
-        .selectExpr("*", f"NOT ({stays}) AS leaves_tile")
+        wanted.join(busy.where("parties > 1"), ["start", "period"], "left")
+        .groupBy("start", "period", *named(party="pmod(xxhash64(goal), coalesce(parties, 1))"))
+        .agg(*named(goals="collect_list(goal)"))
     )
 
 
-def _cross_tiles(arrivals: DataFrame, tiled_links: DataFrame, degrees: float) -> DataFrame:
+def _cross_tiles(arrivals: DataFrame, goals: DataFrame, tiled_links: DataFrame, tiles: _Tiles) -> DataFrame:
     """One pass. A busy tile's searches are shared among several tasks, each with a copy of its links."""
-    x, y = _tile_position("node", degrees)
-    tile = ["tile_x", "tile_y"]
-    arrivals = arrivals.selectExpr("*", f"floor({x}) AS tile_x", f"floor({y}) AS tile_y")
-    load = arrivals.groupBy(*tile).agg(*named(shares=f"ceil(count(*) / {SEARCHES_PER_TASK})"))
+    entries = f"collect_list({record(node='node', cost='cost', via='via')})"
+    visits = arrivals.groupBy(*_SEARCH, "ceiling", *named(tile=tiles.of("node"))).agg(*named(entries=entries))
+    load = visits.groupBy("tile").agg(*named(shares=f"ceil(count(*) / {SEARCHES_PER_TASK})"))
     own_share = f"pmod(xxhash64({', '.join(_SEARCH)}), shares) AS share"
-    work = arrivals.join(load, tile).selectExpr("* EXCEPT (shares)", own_share)
-    maps = tiled_links.join(load, tile).selectExpr("* EXCEPT (shares)", "explode(sequence(0L, shares - 1)) AS share")
-    return work.groupBy(*tile, "share").cogroup(maps.groupBy(*tile, "share")).applyInArrow(cross_tile, _LABELS)
+    work = visits.join(load, "tile").join(goals, _SEARCH).selectExpr("* EXCEPT (shares)", own_share)
+    maps = tiled_links.join(load, "tile").selectExpr("* EXCEPT (shares)", "explode(sequence(0L, shares - 1)) AS share")
+    return work.groupBy("tile", "share").cogroup(maps.groupBy("tile", "share")).applyInArrow(cross_tile, _LABELS)

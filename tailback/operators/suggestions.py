@@ -24,9 +24,10 @@ _SEARCH = ["start", "goal", "period"]
 def suggest_routes(routes: DataFrame, history: DataFrame) -> DataFrame:
     """The quickest route found for each trip, between the ends and at the departure of its first offer.
 
-    A shortest-path search over all known steps, each costing its usual duration plus the usual delay at the
-    trip's hour, proposes a new route. It then competes with the trip's planned routes under the full
-    estimate, so a suggestion is never slower than the plan. ``route_id`` is null where the new route wins.
+    Every distinct path of a known step is a link, which costs its own median duration plus the usual delay at the
+    trip's hour. A shortest-path search over them proposes a new route. It then competes with the trip's planned
+    routes under the full estimate, so a suggestion is never slower than the plan. ``route_id`` is null where the new
+    route wins.
     """
     evidence = Evidence.from_history(history)
     period = _period(clock.is_weekday(clock.utc_date("depart_time")), clock.hour_of_day("depart_time"))
@@ -38,9 +39,9 @@ def suggest_routes(routes: DataFrame, history: DataFrame) -> DataFrame:
         .selectExpr("trip_id", "trip.*")
     )
     links = checkpointed(
-        as_links(route_steps(routes).where("duration_s > 0"))
-        .groupBy("head", "tail")
-        .agg(*named(duration_s="percentile_approx(duration_s, 0.5, 100)", path="min(struct(size(path), path)).path"))
+        as_links(route_steps(routes).where("duration_s >= 0"))
+        .groupBy("head", "tail", *named(link_id="xxhash64(path)"))
+        .agg(*named(duration_s="percentile_approx(duration_s, 0.5)", path="first(path)"))
     )
     ways = shortest_paths(_with_costs(links, delay_profile(evidence), history), trips)
     proposals = trips.join(_as_legs(ways, links), _SEARCH).selectExpr(
@@ -94,28 +95,27 @@ def _with_costs(links: DataFrame, profile: DataFrame, history: DataFrame) -> Dat
         .agg(*named(delay_s=f"greatest(sum({expected}), 0)"))
     )
     link_delays = (
-        links.selectExpr("head", "tail", "posexplode(path) AS (vertex_no, v)")
+        links.selectExpr("link_id", "posexplode(path) AS (vertex_no, v)")
         .selectExpr("*", "v.lon AS longitude", "v.lat AS latitude")
-        .groupBy("head", "tail", *named(**map_cell()))
+        .groupBy("link_id", *named(**map_cell()))
         .agg(*named(entered_at="min(vertex_no)"))
         .where("entered_at > 0")
         .join(cell_delays, ["cell_x", "cell_y"])
-        .groupBy("head", "tail", "period")
+        .groupBy("link_id", "period")
         .agg(*named(delay_s="ceil(sum(delay_s))"))
-        .groupBy("head", "tail")
+        .groupBy("link_id")
         .agg(*named(delays="map_from_entries(collect_list(struct(period, delay_s)))"))
     )
     costs = f"transform(sequence(0, {_PERIODS - 1}), period -> duration_s + coalesce(delays[period], 0))"
-    return links.join(link_delays, ["head", "tail"], "left").selectExpr("head", "tail", f"{costs} AS costs")
+    return links.join(link_delays, "link_id", "left").selectExpr("link_id", "head", "tail", f"{costs} AS costs")
 
 
 def _as_legs(ways: DataFrame, links: DataFrame) -> DataFrame:
-    """Turn each way's nodes back into one leg of steps."""
-    hops = f"transform(slice(via, 2, size(via)), (node, i) -> {record(step_no='i', head='via[i]', tail='node')})"
+    """Turn each way's links back into one leg of steps."""
     steps = "sort_array(collect_list(struct(step_no, struct(duration_s, path) AS step))).step"
     return (
-        ways.selectExpr(*_SEARCH, f"inline({hops})")
-        .join(links, ["head", "tail"])
+        ways.selectExpr(*_SEARCH, "posexplode(via) AS (step_no, link_id)")
+        .join(links, "link_id")
         .groupBy(*_SEARCH)
         .agg(*named(legs=f"array({record(steps=steps)})"))
     )

@@ -15,6 +15,8 @@ from tailback.sources import schemas
 from tests.building import at, frame, observation, route, step
 from tests.comparing import assert_same_rows, rows_of, tuples_of
 
+LINKS = "head string, tail string, costs array<bigint>"
+
 
 def least_costs(links: list[tuple], start) -> dict:
     """Bellman-Ford over (head, tail, cost) links."""
@@ -40,31 +42,43 @@ def test_long_chains_and_a_hub_are_merged_across_tasks(spark):
 
 def test_searches_cross_many_tiles_and_find_the_least_cost(spark, monkeypatch):
     monkeypatch.setattr(paths, "SEARCHES_PER_TASK", 5)
+    monkeypatch.setattr(paths, "GOALS_PER_SEARCH", 10)
     chance = random.Random(2)
     names = {(x, y): f"{x * 0.25} {y * 0.25}" for x in range(-5, 6) for y in range(-3, 4)}
     links = [
         {"head": names[x, y], "tail": names[x + dx, y + dy], "costs": [chance.randint(0, 9), chance.randint(0, 9)]}
         for x, y in names
-        for dx, dy in ((1, 0), (-1, 0), (0, 1), (0, -1), (0, 0))
+        for dx, dy in ((1, 0), (1, 0), (-1, 0), (0, 1), (0, -1), (0, 0))
         if (x + dx, y + dy) in names and chance.random() < 0.7
     ]
+    links = [{**link, "link_id": number} for number, link in enumerate(links)]
     nodes = [*names.values(), "50.0 50.0"]
     wanted = {(chance.choice(nodes), chance.choice(nodes), chance.randrange(2)) for _ in range(80)}
-    wanted |= {(nodes[-1], nodes[-1], 0), (nodes[0], nodes[-1], 0)}
+    wanted |= {(nodes[-1], nodes[-1], 0), (nodes[0], nodes[-1], 0), *((nodes[30], goal, 1) for goal in nodes)}
     searches = [{"start": start, "goal": goal, "period": period} for start, goal, period in wanted]
     found = paths.shortest_paths(
-        frame(spark, links, "head string, tail string, costs array<bigint>"),
+        frame(spark, links, f"{LINKS}, link_id bigint"),
         frame(spark, searches, "start string, goal string, period int"),
-        max_links_per_tile=100,
+        max_links_per_tile=70,
     )
 
     ways = tuples_of(found, "start", "goal", "period", "cost", "via")
     by_period = [[(link["head"], link["tail"], link["costs"][period]) for link in links] for period in (0, 1)]
     expected = [(*search, least_costs(by_period[search[2]], search[0]).get(search[1])) for search in sorted(wanted)]
     assert [way[:4] for way in ways] == [way for way in expected if way[3] is not None]
-    costs = {(link["head"], link["tail"]): link["costs"] for link in links}
     for start, goal, period, cost, via in ways:
-        assert (via[0], via[-1], sum(costs[hop][period] for hop in itertools.pairwise(via))) == (start, goal, cost)
+        assert [start, *(links[number]["tail"] for number in via)] == [*(links[number]["head"] for number in via), goal]
+        assert sum(links[number]["costs"][period] for number in via) == cost
+
+
+def test_a_dense_town_shrinks_only_its_own_tiles_and_costs_need_no_ways(spark):
+    town = [{"head": f"10.{n:03d} 50.5", "tail": f"10.{n + 1:03d} 50.5", "costs": [1]} for n in range(100, 300)]
+    links = frame(spark, [*town, {"head": "21.0 1.0", "tail": "23.0 3.0", "costs": [0]}], LINKS)
+    tiles = paths._Tiles.fitted_to(links, max_links=100)
+    assert len(set(tuples_of(links, tiles.of("head")))) == 5
+    assert tuples_of(links.where("costs[0] = 0"), f"{tiles.of('head')} = {tiles.of('tail')}") == [(True,)]
+    searches = links.limit(1).selectExpr("'10.100 50.5' AS start", "'10.300 50.5' AS goal", "0 AS period")
+    assert tuples_of(paths.shortest_paths(links, searches, 100), "cost", "via") == [(200, [])]
 
 
 @pytest.mark.parametrize("tables", ["", "larger_"], ids=["odd", "larger"])
@@ -107,6 +121,19 @@ def test_a_suggestion_takes_a_longer_road_around_a_jam_only_at_its_hour(spark):
     ]
 
 
+def test_parallel_roads_keep_their_own_durations_and_steps_of_no_time_count(spark):
+    home, bypass, gate, work = (10.0, 50.0), (10.05, 50.05), (10.1, 50.0), (10.1001, 50.0)
+    night = at("2025-04-07 02:00")
+    routes = [
+        route(1, night, step(900, home, gate), step(0, gate, work)),
+        *(route(number, night, step(300, home, bypass, gate)) for number in (2, 3)),
+    ]
+    suggested = suggest_routes(frame(spark, routes, schemas.PLANNED_ROUTES), frame(spark, [], schemas.HISTORY))
+    assert tuples_of(suggested.where("trip_id = 1"), "saved_s", "legs") == [
+        (600, [{"steps": [step(300, home, bypass, gate), step(0, gate, work)]}])
+    ]
+
+
 def test_no_suggestion_is_slower_than_the_plan(spark, data_dir):
     suggested = rows_of(suggest_delay_aware_routes(spark, data_dir))
     assert len({row["trip_id"] for row in suggested}) == len(suggested) > 0
