@@ -5,23 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tailback.functions.clock import add_seconds, iso_instant
+from tailback.functions.numbers import sums_before
 from tailback.functions.paths import path_to_wkt, usable_vertices, wkt_to_path
 from tailback.functions.sql import evaluated_once, literal, named, record
 from tailback.operators.steps import with_offsets
 
 REJECTED_REQUESTS = "request_id bigint, received_at timestamp, reason string, body string"
 
-# Every element is read as a list, so that one given twice is no error; the first counts.
-_REQUEST_SCHEMA = """
+# Every element is read as a list, so that one given twice is no error; the first counts. An element's own text is
+# read as the pieces between its children.
+_TEXTS = "array<struct<`#text`: array<string>>>"
+_REQUEST_SCHEMA = f"""
     route array<struct<
-        time: array<string>,
-        leg: array<struct<step: array<struct<duration: array<string>, lineString: array<string>>>>>>>,
+        time: {_TEXTS},
+        leg: array<struct<step: array<struct<duration: {_TEXTS}, lineString: {_TEXTS}>>>>>>,
     _malformed string"""
-_XML_OPTIONS = "map('columnNameOfCorruptRecord', '_malformed', 'excludeAttribute', 'true')"
+_XML_OPTIONS = """map(
+    'columnNameOfCorruptRecord', '_malformed', 'excludeAttribute', 'true',
+    'valueTag', '#text', 'ignoreSurroundingSpaces', 'false')"""
 
 _ELEMENTS = "route|time|leg|step|duration|lineString"
-_FILLER = r"(?:\s|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
-_PROLOG = rf"(?s)\A\uFEFF?(?:<\?xml\s[^>]*>)?{_FILLER}(?:<!DOCTYPE[^>]*>{_FILLER})?"
+_ASIDE = r"<!--.*?-->|<\?(?!xml\s).*?\?>"
+_FILLER = rf"(?:\s|{_ASIDE})*+"
+_QUOTED = """"[^"]*+"|'[^']*+'"""
+_DOCTYPE = rf"""<!DOCTYPE(?:{_QUOTED}|[^\[>"'])*+(?:\[(?:{_ASIDE}|{_QUOTED}|[^\]"'])*+\]\s*+)?>"""
+_PROLOG = rf"(?s)\A﻿?(?:<\?xml\s[^>]*>)?{_FILLER}(?:{_DOCTYPE}{_FILLER})?"
+# Only short entities that refer to no others are expanded, so a document can't blow itself up.
+_ENTITY = r"""<!ENTITY\s+([^\s%]+)\s+(["'])([^&%]{0,256}?)\2\s*>"""
 _ROUTE_ONLY = rf"(?s)\A<route[\s>].*</route\s*>{_FILLER}\z"
 _WRONG_CASE = rf"<(/?+)(?!(?:{_ELEMENTS})[\s/>])(?=(?i:{_ELEMENTS})[\s/>])"
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z\z"
@@ -47,10 +57,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """
     # from_xml ignores the root's name, whatever follows the root, and the case of names. So the route is
     # read as the only child of an envelope, and elements of the wrong case are turned into unknown ones.
-    content = f"regexp_replace(regexp_replace(body, {literal(_PROLOG)}, ''), {literal(_WRONG_CASE)}, '<$1other-')"
+    content = f"regexp_replace({_without_prolog('body')}, {literal(_WRONG_CASE)}, '<$1other-')"
     parsed = f"from_xml(concat('<envelope>', content, '</envelope>'), {literal(_REQUEST_SCHEMA)}, {_XML_OPTIONS})"
     route = "get(parsed.route, 0)"
-    time = f"get({route}.time, 0)"
     reason = """CASE
         WHEN body IS NULL THEN 'no body'
         WHEN parsed._malformed IS NOT NULL THEN 'not well-formed XML'
@@ -63,7 +72,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         .select("*", evaluated_once(parsed=parsed, route_only=f"content RLIKE {literal(_ROUTE_ONLY)}"))
         .selectExpr(
             "*",
-            f"IF({time} RLIKE {literal(_INSTANT)}, try_cast({time} AS timestamp_ltz), NULL) AS instant",
+            f"{_own_text(f'{route}.time')} AS time",
+            f"IF(time RLIKE {literal(_INSTANT)}, try_cast(time AS timestamp_ltz), NULL) AS instant",
             f"transform(coalesce({route}.leg, array()), leg -> coalesce(leg.step, array())) AS steps",
             f"{reason} AS reason",
         )
@@ -98,12 +108,13 @@ def rejected_requests(parsed: DataFrame) -> DataFrame:
 
 def request_steps(parsed: DataFrame, carry: Sequence[str] = ("request_id",)) -> DataFrame:
     """The timed steps of the accepted requests. A step's ``duration`` is the time elapsed before it."""
-    duration = "get(step.duration, 0)"
+    duration = _own_text("step.duration")
     offset = f"IF({duration} RLIKE {literal(_INTEGER)}, bigint(try_cast({duration} AS int)), NULL)"
     return (
         parsed.selectExpr(*carry, "depart_time", "posexplode(legs) AS (leg_no, leg)")
         .selectExpr("* EXCEPT (leg)", "posexplode(leg) AS (step_no, step)")
-        .select("*", evaluated_once(offset_s=offset, path=wkt_to_path("get(step.lineString, 0)")))
+        .select("*", evaluated_once(wkt=_own_text("step.lineString")))
+        .select("*", evaluated_once(offset_s=offset, path=wkt_to_path("wkt")))
         .selectExpr(
             *carry, "leg_no", "step_no", "offset_s", f"{add_seconds('depart_time', 'offset_s')} AS step_time", "path"
         )
@@ -120,15 +131,15 @@ def request_documents(routes: DataFrame) -> DataFrame:
     step = f"""concat(
         '<step><duration>', offsets[i], '</duration>',
         '<lineString>', {path_to_wkt('step.path')}, '</lineString></step>')"""
-    leg = "concat('<leg>', array_join(filter(elements, e -> e.leg_no = leg_no).text, ''), '</leg>')"
+    own_elements = "slice(elements, int(firsts[leg_no]) + 1, int(firsts[leg_no + 1] - firsts[leg_no]))"
+    leg = f"concat('<leg>', array_join({own_elements}, ''), '</leg>')"
+    firsts = sums_before("coalesce(legs, array())", "array_size(item.steps)")
     body = f"""concat(
         '<route><time>', {iso_instant('depart_time')}, '</time>',
         array_join(transform(coalesce(legs, array()), (leg, leg_no) -> {leg}), ''), '</route>')"""
     return (
         with_offsets(routes.where("depart_time IS NOT NULL"))
-        .select(
-            "*", evaluated_once(elements=f"transform(steps, (step, i) -> {record(leg_no='step.leg_no', text=step)})")
-        )
+        .select("*", evaluated_once(elements=f"transform(steps, (step, i) -> {step})", firsts=firsts))
         .selectExpr("route_id", f"{body} AS body")
     )
 
@@ -150,3 +161,17 @@ def response_clusters(responses: DataFrame) -> DataFrame:
         .selectExpr("request_id", "place + 1 AS cluster_no", "answer.*")
         .withColumnsRenamed({"delayTime": "delay_time_s", "delayLength": "delay_length_m"})
     )
+
+
+def _without_prolog(body: str) -> str:
+    """A document from its root element on, with the entities that its prolog declares written out."""
+    content = f"regexp_replace({body}, {literal(_PROLOG)}, '')"
+    prolog = f"regexp_extract({body}, {literal(_PROLOG)}, 0)"
+    names, texts = (f"regexp_extract_all({prolog}, {literal(_ENTITY)}, {group})" for group in (1, 3))
+    expand = "(text, entity) -> replace(text, concat('&', entity.`0`, ';'), entity.`1`)"
+    return f"IF(contains({body}, '<!ENTITY'), aggregate(arrays_zip({names}, {texts}), {content}, {expand}), {content})"
+
+
+def _own_text(elements: str) -> str:
+    """The trimmed text of the first of some elements, without that of its children."""
+    return rf"btrim(array_join(get({elements}, 0).`#text`, ''), ' \t\r\n')"

@@ -70,6 +70,14 @@ BODIES = [
     request_xml(*(step_xml(line=line) for line in LINES)),
     *(request_xml(step_xml(), time=f"<time>{time}</time>") for time in TIMES),
     *(GOOD.replace(f"{name}>", f"{name.upper()}>") for name in ("route", "time", "leg", "step", "duration")),
+    *(GOOD.replace(f"</{name}>", f"<note/></{name}>") for name in ("time", "duration", "lineString")),
+    *(GOOD.replace(f"<{name}>", f"<{name}> <note>9</note> ") for name in ("time", "duration", "lineString")),
+    request_xml(step_xml("1<!-- note -->2<a><b>7</b></a>0", "LineString(10 <x/>50,&#32;10.01 50.01)")),
+    request_xml(step_xml("<duration>5</duration>", f"<_VALUE>{LINE}</_VALUE>"), step_xml(" ", " "), step_xml()),
+    f"<!DOCTYPE route>{GOOD}",
+    f"<!DOCTYPE route [<!ELEMENT route ANY> <!-- it's ]> --> <!ATTLIST route kind CDATA ']>'>]>{GOOD}",
+    f'<!DOCTYPE route [<!ENTITY minute "60">]>{request_xml(step_xml("&minute;"))}',
+    f"<!DOCTYPE route [<!ELEMENT route ANY>{GOOD}",
     GOOD.replace("</leg>", "</Leg>"),
     GOOD.replace("route>", "trip>"),
     GOOD.replace("<leg>", "<leg>&unknown;"),
@@ -84,6 +92,11 @@ BODIES = [
 ]
 
 
+def own_text(parent: ElementTree.Element, name: str) -> str:
+    element = parent.find(name)
+    return "" if element is None else "".join(filter(None, [element.text, *(child.tail for child in element)])).strip()
+
+
 def read_request(request: dict) -> tuple[dict, list[dict]]:
     """A request's verdict and steps."""
     rejected = {
@@ -95,7 +108,7 @@ def read_request(request: dict) -> tuple[dict, list[dict]]:
     }
     try:
         root = ElementTree.fromstring(request["body"] or "")
-        time = root.findtext("time", "").strip()
+        time = own_text(root, "time")
         depart_time = datetime.fromisoformat(time)
     except (ElementTree.ParseError, ValueError):
         return rejected, []
@@ -104,14 +117,14 @@ def read_request(request: dict) -> tuple[dict, list[dict]]:
     steps = []
     for leg_no, leg in enumerate(root.findall("leg")):
         for step_no, element in enumerate(leg.findall("step")):
-            duration = element.findtext("duration", "").strip()
+            duration = own_text(element, "duration")
             readable = re.fullmatch(r"[+-]?\d+", duration) and -(2**31) <= int(duration) < 2**31
             offset = int(duration) if readable else None
             timing = {
                 "offset_s": offset,
                 "step_time": None if offset is None else depart_time + timedelta(seconds=offset),
             }
-            path = read_path(element.findtext("lineString", ""))
+            path = read_path(own_text(element, "lineString"))
             steps.append(
                 {"request_id": request["request_id"], "leg_no": leg_no, "step_no": step_no, **timing, "path": path}
             )
