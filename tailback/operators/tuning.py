@@ -1,64 +1,50 @@
 """Search for the estimate's settings that do best in the backtest."""
 
 import itertools
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tailback.functions.sql import array_of, literal, named
+from tailback.functions.sql import named, record
 from tailback.operators.evaluation import backtest_pairs, delays_by_threshold, in_bands, observed_delays, widest
 from tailback.operators.scoring import clusters_of, incident_days, weekday_factor
 from tailback.settings import DEFAULT_SETTINGS, EstimateSettings, TimeBand, WeekdayFactors
 from tailback.workspace import checkpointed
 
-_VARIANT = ["band", "factors", "cells_per_degree"]
-_CANDIDATE = [*_VARIANT, "min_chance"]
-
 
 @dataclass(frozen=True)
 class SearchGrid:
     """The values to try for each setting. The first band also decides what a route is taken to have met."""
 
     bands: Sequence[TimeBand] = (TimeBand(), TimeBand(0), TimeBand(2, crosses_hours=True))
-    factors: Sequence[WeekdayFactors] = (
-        WeekdayFactors(),
-        WeekdayFactors(weekday=0.05, weekend=0.1, roadwork_weekday=1.0, roadwork_weekend=1.0),
-        WeekdayFactors(weekday=0.05, weekend=0.1, roadwork_weekday=0.5, roadwork_weekend=0.2),
-    )
-    cells_per_degree: Sequence[int] = (25, 100)
+    factors: Sequence[float] = (0.0, 0.1, 0.25, 0.5, 0.75, 1.0)
+    cells_per_degree: Sequence[int] = (5, 25, 100)
     chances: Sequence[int] = (10, 25, 50, 75, 100)
 
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        """One row per combination, in which ``band`` and ``factors`` are places in their lists."""
-        rows = []
-        for (band_no, band), (factors_no, factors), cells, chance in itertools.product(
-            enumerate(self.bands), enumerate(self.factors), self.cells_per_degree, self.chances
-        ):
-            values = {
-                "band": band_no,
-                "factors": factors_no,
-                "cells_per_degree": cells,
-                "min_chance": chance,
-                **{f"band_{name}": value for name, value in asdict(band).items()},
-                **{f"{name}_factor": value for name, value in asdict(factors).items()},
-                "is_default": EstimateSettings(band, factors, cells, chance) == DEFAULT_SETTINGS,
-            }
-            rows.append(values)
-        return spark.createDataFrame(pa.Table.from_pylist(rows))
-
 
 DEFAULT_GRID = SearchGrid()
 
 
+class _Variant(NamedTuple):
+    """All settings but the chance threshold, each of which is tried with every variant."""
+
+    band: TimeBand
+    factors: WeekdayFactors
+    cells_per_degree: int
+
+
 def tune_settings(
     routes: DataFrame, history: DataFrame, grid: SearchGrid = DEFAULT_GRID, holdout_days: int = 2
 ) -> DataFrame:
-    """Backtest every combination in ``grid`` and rank them by mean absolute error.
+    """Rank the settings that a coordinate descent tries by their mean absolute error in the backtest.
 
-    The last ``holdout_days`` play no part in the ranking, so ``holdout_mae_s`` shows whether a gain is real.
-    History is joined once, and each setting multiplies the rows only at the level where it first matters.
+    From the defaults, it tries all bands and cell sizes, then each of the four weekday factors on its own, then the
+    bands and cell sizes again. History is joined once for all of that. The last ``holdout_days`` play no part in the
+    search, so ``holdout_mae_s`` shows whether a gain is real. The ``no_delay`` columns hold the errors of always
+    predicting no delay, which settings have to beat to be worth anything.
     """
     tested, pairs = backtest_pairs(routes, history, widest(grid.bands))
     banded = in_bands(pairs, dict(enumerate(grid.bands)))
@@ -68,35 +54,72 @@ def tune_settings(
             "route_id", f"days_before_end < {holdout_days} AS held_out", "coalesce(observed_s, 0) AS observed_s"
         )
     )
-    # A route without a prediction errs by its observed delay, so only the change from that is summed.
+    tried: dict[tuple[_Variant, int], tuple[float, float]] = {}
+
+    def best_of(variants: Iterable[_Variant]) -> _Variant:
+        # Summed over the thresholds, because the highest ones hide most factors altogether.
+        variants = list(dict.fromkeys(variants))
+        tried.update(_error_changes(incidents, outcomes, variants, grid))
+        return min(variants, key=lambda variant: sum(tried[variant, chance][0] for chance in grid.chances))
+
+    def best_with(factors: WeekdayFactors) -> _Variant:
+        return best_of(itertools.starmap(_Variant, itertools.product(grid.bands, [factors], grid.cells_per_degree)))
+
+    best = best_with(DEFAULT_SETTINGS.factors)
+    for name, default in asdict(DEFAULT_SETTINGS.factors).items():
+        choices = [replace(best.factors, **{name: value}) for value in (default, *grid.factors)]
+        best = best_of(best._replace(factors=factors) for factors in choices)
+    best_with(best.factors)
+    return _ranking(tried, outcomes)
+
+
+def _error_changes(
+    incidents: DataFrame, outcomes: DataFrame, variants: Sequence[_Variant], grid: SearchGrid
+) -> dict[tuple[_Variant, int], tuple[float, float]]:
+    """By how much each variant and threshold errs more than predicting no delay, on tuning and on held-out days."""
+    settings = ", ".join(
+        record(
+            variant=str(number),
+            fits=f"band = {grid.bands.index(variant.band)}",
+            weekday_factor=weekday_factor(variant.factors),
+            cells_per_degree=str(variant.cells_per_degree),
+        )
+        for number, variant in enumerate(variants)
+    )
+    earlier = incidents.where("observed_date < depart_date")
+    varied = earlier.selectExpr("* EXCEPT (weekday_factor)", f"inline(array({settings}))").where("fits")
+    keys = ["route_id", "variant"]
     change = "abs(delay_s - observed_s) - abs(observed_s)"
-    changes = (
-        _predictions(incidents, grid)
+    sums = (
+        delays_by_threshold(clusters_of(varied, keys, "cells_per_degree"), keys, grid.chances)
         .join(outcomes, "route_id")
-        .groupBy(*_CANDIDATE)
+        .groupBy("variant", "min_chance")
         .agg(*named(tuning=f"sum(IF(held_out, 0, {change}))", holdout=f"sum(IF(held_out, {change}, 0))"))
     )
-
-    def mean_error(part: str, rows: str) -> str:
-        count, total = outcomes.where(rows).selectExpr("count(*)", "sum(abs(observed_s))").first()
-        return f"try_divide({literal(total)} + coalesce({part}, 0), {count}) AS {part}_mae_s"
-
-    rank = f"row_number() OVER (ORDER BY tuning_mae_s, NOT is_default, {', '.join(_CANDIDATE)})"
-    return (
-        grid.as_table(routes.sparkSession)
-        .join(changes, _CANDIDATE, "left")
-        .selectExpr("*", mean_error("tuning", "NOT held_out"), mean_error("holdout", "held_out"))
-        .selectExpr(f"{rank} AS rank_no", "* EXCEPT (band, factors, tuning, holdout)")
-    )
-
-
-def _predictions(incidents: DataFrame, grid: SearchGrid) -> DataFrame:
-    """Each route's predicted ``delay_s`` under each combination that gives it any likely cluster."""
-    each_factor = f"posexplode(array({', '.join(map(weekday_factor, grid.factors))})) AS (factors, weekday_factor)"
-    varied = (
-        incidents.where("observed_date < depart_date")
-        .selectExpr("* EXCEPT (weekday_factor)", each_factor)
-        .selectExpr("*", f"explode({array_of(grid.cells_per_degree)}) AS cells_per_degree")
-    )
-    keys = ["route_id", *_VARIANT]
-    return delays_by_threshold(clusters_of(varied, keys, "cells_per_degree"), keys, grid.chances)
+    changes = dict.fromkeys(itertools.product(variants, grid.chances), (0.0, 0.0))
+    for number, chance, tuning, holdout in sums.collect():
+        changes[variants[number], chance] = (round(tuning, 6), round(holdout, 6))
+    return changes
+
+
+def _ranking(tried: dict[tuple[_Variant, int], tuple[float, float]], outcomes: DataFrame) -> DataFrame:
+    rows = [
+        {
+            "cells_per_degree": variant.cells_per_degree,
+            "min_chance": chance,
+            **{f"band_{name}": value for name, value in asdict(variant.band).items()},
+            **{f"{name}_factor": value for name, value in asdict(variant.factors).items()},
+            "is_default": EstimateSettings(*variant, chance) == DEFAULT_SETTINGS,
+            "tuning": tuning,
+            "holdout": holdout,
+        }
+        for (variant, chance), (tuning, holdout) in tried.items()
+    ]
+    rows.sort(key=lambda row: (row["tuning"], not row["is_default"]))
+    ranked = pa.Table.from_pylist(rows).add_column(0, "rank_no", pa.array(range(1, len(rows) + 1), pa.int32()))
+    errors = {}
+    for part, days in (("tuning", "NOT held_out"), ("holdout", "held_out")):
+        count, total = outcomes.where(days).selectExpr("count(*)", "coalesce(sum(abs(observed_s)), 0)").first()
+        errors[f"{part}_mae_s"] = f"try_divide({total!r}D + {part}, {count})"
+        errors[f"no_delay_{part}_mae_s"] = f"try_divide({total!r}D, {count})"
+    return outcomes.sparkSession.createDataFrame(ranked).select("*", *named(**errors)).drop("tuning", "holdout")
