@@ -5,11 +5,15 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tailback.operators.observations import Evidence
+from tailback.operators.profiles import approximate_totals, delay_profile
+from tailback.operators.zones import in_cached_zones
 from tailback.plans.catalog import all_jobs, takes
 from tailback.plans.estimates import publish_advisories, publish_clusters
 from tailback.plans.requests import publish_responses
+from tailback.plans.service import DelayService
 from tailback.plans.upkeep import refresh_rates
 from tailback.session import build_session
 from tailback.settings import DEFAULT_SETTINGS, EstimateSettings, TimeBand
@@ -17,8 +21,8 @@ from tailback.sources import schemas
 from tailback.sources.dataset import read_requests, read_routes, stream_requests
 from tailback.sources.feed import LANDING_FORMATS, read_landing
 from tailback.sources.feed_store import FeedStore
-from tailback.sources.history import read_history, write_compacted
-from tailback.sources.stored import VersionedTable, publish_table
+from tailback.sources.history import read_history, read_summary, write_compacted
+from tailback.sources.stored import VersionedTable, publish_table, read_current
 from tailback.streaming.incidents import LiveEpisodes, SeverityEscalations
 from tailback.streaming.ingest import DistinctObservations, FeedIngest
 from tailback.streaming.monitors import FeedHealth, LiveRates, RegionCongestion
@@ -42,15 +46,20 @@ _PATHS = {
     "data": "folder of input tables, each named <table>.parquet",
     "history": "incident history: Parquet files, an ingested table or a compacted one",
     "landing": "folder in which feed files land",
+    "profile": "table written by the command 'profile'",
     "progress": "folder in which the stream saves its progress",
+    "rates": "cached delay rates: Parquet files or a table written by 'refresh-rates'",
     "requests": "Parquet log of XML route requests",
     "routes": "Parquet table of planned routes",
+    "state": "folder in which the service keeps its tables",
     "target": "folder to write to",
+    "zone-catalog": "Parquet table of coordinate systems",
+    "zone-lookup": "cached coordinate systems by map cell: Parquet files or a published table",
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that ``argv``, or else the process's arguments, name."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command that ``argv``, or else the process's arguments, name, in the given session or in its own."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -60,7 +69,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         _, streams, tables = STREAMS[args.job]
         if missing := [f"--{option}" for option in (*streams, *tables) if not getattr(args, option)]:
             parser.error(f"the stream {args.job} needs {' and '.join(missing)}")
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    if getattr(args, "zone_lookup", None) and not args.zone_catalog:
+        parser.error("--zone-lookup needs --zone-catalog")
+    args.run(spark or SparkSession.getActiveSession() or build_session(), args)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,20 +81,40 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _estimate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the delay clusters of planned routes."""
-    routes, history = read_routes(spark, args.routes), read_history(spark, args.history)
-    clusters = publish_clusters(routes, history, args.target, _settings(args))
+    clusters = publish_clusters(read_routes(spark, args.routes), _evidence(spark, args), args.target, _settings(args))
     if args.view:
         VersionedTable(spark, args.target, clusters.schema).create_view(args.view)
 
 
 def _advise(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write each planned route's expected delay, travel time and messages."""
-    publish_advisories(read_routes(spark, args.routes), read_history(spark, args.history), args.target, _settings(args))
+    publish_advisories(read_routes(spark, args.routes), _evidence(spark, args), args.target, _settings(args))
 
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a JSON response for each logged XML request."""
-    publish_responses(read_requests(spark, args.requests), read_history(spark, args.history), args.target)
+    publish_responses(read_requests(spark, args.requests), _evidence(spark, args), args.target)
+
+
+def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Summarize history by place and time, for quick approximate delays."""
+    publish_table(delay_profile(_evidence(spark, args)), args.target)
+
+
+def _approximate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write each planned route's approximate delay from a stored profile, without reading history."""
+    publish_table(approximate_totals(read_routes(spark, args.routes), read_current(spark, args.profile)), args.target)
+
+
+def _operate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the service for each new day of feed files: load them, refresh the caches and answer the requests."""
+    service = DelayService(spark, args.state, read_current(spark, args.zone_catalog, schemas.ZONE_CATALOG))
+    service.start_from(
+        read_history(spark, args.history) if args.history else None,
+        _optional(spark, args.rates, schemas.STORED_RATES),
+        _optional(spark, args.zone_lookup, schemas.ZONE_LOOKUP),
+    )
+    service.catch_up(read_landing(spark, args.landing, args.format), read_requests(spark, args.requests))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,6 +148,21 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_table(result, f"{args.target}/{args.job}")
 
 
+def _evidence(spark: SparkSession, args: argparse.Namespace) -> Evidence:
+    """History with whatever is stored about it: its own summary, and the rates and zones that the options name."""
+    rates = _optional(spark, args.rates, schemas.STORED_RATES)
+    history, summary = read_history(spark, args.history), read_summary(spark, args.history)
+    evidence = Evidence.from_history(history, summary=summary, rates=rates)
+    if not getattr(args, "zone_lookup", None):
+        return evidence
+    lookup = read_current(spark, args.zone_lookup, schemas.ZONE_LOOKUP)
+    return in_cached_zones(evidence, lookup, read_current(spark, args.zone_catalog, schemas.ZONE_CATALOG))
+
+
+def _optional(spark: SparkSession, path: str | None, schema: str) -> DataFrame | None:
+    return read_current(spark, path, schema) if path else None
+
+
 def _settings(args: argparse.Namespace) -> EstimateSettings:
     band = TimeBand(args.band_minutes, args.band_crosses_hours)
     return EstimateSettings(band, cells_per_degree=args.cells_per_degree, min_chance=args.min_chance)
@@ -127,20 +173,25 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the jobs that 'run' takes.")
 
-    def command(name: str, run: Callable, *paths: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *paths: str, optional: Sequence[str] = ()) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        for path in paths:
-            options.add_argument(f"--{path}", required=True, help=_PATHS[path])
+        for path in (*paths, *optional):
+            options.add_argument(f"--{path}", required=path in paths, help=_PATHS[path])
         return options
 
+    caches = ("rates", "zone-lookup", "zone-catalog")
     ingest = command("ingest", _ingest, "landing", "target")
-    estimate = command("estimate", _estimate, "routes", "history", "target")
-    advise = command("advise", _advise, "routes", "history", "target")
-    command("answer", _answer, "requests", "history", "target")
+    estimate = command("estimate", _estimate, "routes", "history", "target", optional=caches)
+    advise = command("advise", _advise, "routes", "history", "target", optional=caches)
+    command("answer", _answer, "requests", "history", "target", optional=caches)
+    command("profile", _profile, "history", "target", optional=["rates"])
+    command("approximate", _approximate, "routes", "profile", "target")
+    first_state = ("history", "rates", "zone-lookup")
+    operate = command("operate", _operate, "landing", "requests", "zone-catalog", "state", optional=first_state)
     compact = command("compact", _compact, "history", "target")
     command("refresh-rates", _refresh_rates, "history", "target")
-    stream = command("stream", _stream, "target", "progress")
+    stream = command("stream", _stream, "target", "progress", optional=("landing", "requests", "history", "routes"))
     command("run", _run, "data", "target").add_argument("job", choices=all_jobs(), metavar="job")
 
     for options in (estimate, advise):
@@ -150,12 +201,10 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(min_chance=DEFAULT_SETTINGS.min_chance)
     advise.add_argument("--min-chance", type=int)
     estimate.add_argument("--view", help="name of a catalog view to point at the new clusters")
-    for options in (ingest, stream):
+    for options in (ingest, operate, stream):
         options.add_argument("--format", choices=LANDING_FORMATS, default="json", help="format of the landed files")
     for limit in ("--first-date", "--last-date"):
         compact.add_argument(limit, type=date.fromisoformat)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--drain", action="store_true", help="process the files that are there and stop")
-    for path in ("landing", "requests", "history", "routes"):
-        stream.add_argument(f"--{path}", help=_PATHS[path])
     return parser

@@ -52,6 +52,14 @@ def route_totals(routes: DataFrame, evidence: Evidence, settings: EstimateSettin
     return with_totals(routes, estimate_delays(routes, evidence, settings), BY_ROUTE, settings.min_chance)
 
 
+def request_delays(parsed: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Add to each parsed request the number of its likely ``clusters`` and their ``delay_s``; null if rejected."""
+    figures = {"clusters": "count(*)", "delay_s": "sum(delay_time_s)"}
+    sums = likely(clusters).groupBy("request_id").agg(*named(**figures))
+    answered = {name: f"IF(status = 'rejected', NULL, coalesce({name}, 0))" for name in figures}
+    return parsed.join(sums, "request_id", "left").select(*parsed.columns, *named(**answered))
+
+
 def advisories(totals: DataFrame) -> DataFrame:
     """Each route's travel times with the messages that go with them."""
     messages = f"""IF(

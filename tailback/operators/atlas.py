@@ -4,6 +4,7 @@ A page is one degree of the map at one hour of the day. The standard time band n
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tailback.functions.clock import hour_of_day
 from tailback.functions.sql import literal
@@ -17,25 +18,33 @@ _ANYWHERE = "100"
 
 def in_pages(observations: DataFrame) -> DataFrame:
     """Add each observation's ``page`` and order by it, ready to be stored."""
-    margin = literal(MARGIN_DEGREES)
-    hour = hour_of_day("request_time")
-    page = f"""IF(
-        {HALF_WIDTH} <= {margin} AND abs(longitude) < 180 AND abs(latitude) < 90,
-        {_page('floor(longitude)', 'floor(latitude)', hour)}, {_page('0', _ANYWHERE, hour)})"""
+    page = _own_page(hour_of_day("request_time"))
     return observations.selectExpr("*", f"{page} AS page").orderBy("page", "request_time", "jam_id")
 
 
-def pages_for(lines: DataFrame) -> DataFrame:
+def pages_for(lines: DataFrame, hour: str = hour_of_day("step_time")) -> DataFrame:
     """The pages, with repeats, that hold every observation that the prepared steps can match."""
     margin = literal(MARGIN_DEGREES)
     columns = f"sequence(floor({PATH_BOX.west} - {margin}), floor({PATH_BOX.east} + {margin}))"
     rows = f"sequence(floor(greatest({PATH_BOX.south} - {margin}, -90)), floor(least({PATH_BOX.north} + {margin}, 90)))"
     return (
         lines.where("step_time IS NOT NULL")
-        .selectExpr(f"{hour_of_day('step_time')} AS hour", f"explode({columns}) AS x", f"explode({rows}) AS y")
+        .selectExpr(f"{hour} AS hour", f"explode({columns}) AS x", f"explode({rows}) AS y")
         .selectExpr(f"explode(array({_page('x', 'y', 'hour')}, {_page('0', _ANYWHERE, 'hour')})) AS page")
     )
 
 
+def near_lines(observations: DataFrame, lines: DataFrame) -> DataFrame:
+    """The observations that the prepared steps could match at any hour. One hour has about 65,000 pages at most."""
+    wanted = pages_for(lines, hour="0").distinct().withColumnRenamed("page", "wanted")
+    return observations.join(wanted.hint("broadcast"), F.expr(f"{_own_page('0')} = wanted"), "left_semi")
+
+
+def _own_page(hour: str) -> str:
+    return f"""IF(
+        {HALF_WIDTH} <= {literal(MARGIN_DEGREES)} AND abs(longitude) < 180 AND abs(latitude) < 90,
+        {_page('floor(longitude)', 'floor(latitude)', hour)}, {_page('0', _ANYWHERE, hour)})"""
+
+
 def _page(x: str, y: str, hour: str) -> str:
     return f"(({y} * 360L + pmod({x}, 360)) * 24 + {hour})"

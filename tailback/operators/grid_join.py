@@ -7,6 +7,9 @@ bit masks per row dismiss most candidates before any of their other columns is r
 
 A *wide* box, one that would touch very many cells, meets its partners on a coarser grid instead. That
 bounds the copies of any row, and costs the other side a second copy only if such boxes exist.
+
+A row that fills little of its box, such as a long diagonal road, may list small *pieces* that cover it. It is then
+copied only into their cells, its *course*, and a pair is kept in the first of those that the partner's box touches.
 """
 
 from collections.abc import Mapping
@@ -14,20 +17,26 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tailback.functions.numbers import clamp
-from tailback.functions.sql import Constant, literal, named, where_afterwards
+from tailback.functions.sql import Constant, evaluated_once, literal, named, where_afterwards
+from tailback.operators.salting import fits_one_share, join_evenly, rows_per_key
+from tailback.workspace import checkpointed
 
 FINE_DEGREES = 0.125
 COARSE_DEGREES = 8.0
 MAX_FINE_CELLS = 512
-MAX_BROADCAST_BYTES = 10 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_KEYS = 4_000_000
 
 _AREA_BYTES = 128
 # Whatever lies beyond falls into the outermost cells, so that a cell's number fits in 12 bits.
 _RIM_DEGREES = 250
 _STRIP_BITS = 5
 _STRIPS = 2**_STRIP_BITS
+_CELLS_PER_AXIS = 4096
+_PLACES = 4 * _CELLS_PER_AXIS**2
 
 
 class Box(NamedTuple):
@@ -51,13 +60,18 @@ class Box(NamedTuple):
 
 @dataclass(frozen=True)
 class Side:
-    """One side of the join: its rows, their box, and what is known about their size."""
+    """One side of the join: its rows, their box, and what is known about their size.
+
+    ``pieces``, for the right side only, is SQL for an array of structs like ``Box``, null where the box will do.
+    """
 
     rows: DataFrame
     box: Box
     any_wide: bool
     copied_bytes: float | None = None
     facts: Mapping[str, Constant] = field(default_factory=dict)
+    max_rows: int | None = None
+    pieces: str | None = None
 
     @classmethod
     def measured(cls, rows: DataFrame, box: Box, row_bytes: str | int, **facts: str) -> "Side":
@@ -77,8 +91,8 @@ def join_overlapping(left: Side, right: Side, key: str = "0", condition: str = "
     ``key`` is a 32-bit number that both sides can compute, such as a time slot. It is packed into one
     column with the cell, because Spark sorts a single number by radix.
 
-    ``right`` is broadcast if it was measured and found small. Otherwise both sides are shuffled into a
-    sort-merge join, which spills when it must and whose hot cells adaptive execution splits.
+    ``right`` is broadcast if it was measured and found small. Otherwise ``left`` is first thinned to the cells that
+    ``right`` has, and both are shuffled into a sort-merge join in which crowded cells are split.
     """
     left_cells = _in_cells(left, "left", key, own_layer=1, other_layer=2 if right.any_wide else 0)
     right_cells = _in_cells(right, "right", key, own_layer=2, other_layer=1 if left.any_wide else 0)
@@ -87,11 +101,17 @@ def join_overlapping(left: Side, right: Side, key: str = "0", condition: str = "
 
     a, b = left.box, right.box
     overlap = f"{a.west} <= {b.east} AND {b.west} <= {a.east} AND {a.south} <= {b.north} AND {b.south} <= {a.north}"
+    if small:
+        candidates = left_cells.join(right_cells.hint("broadcast"), "grid_cell")
+    else:
+        candidates = _join_shuffled(left_cells, right_cells, left.max_rows)
+    if right.pieces:
+        overlap = f"{overlap} AND (course IS NULL OR own_cell = {_first_touched('course', left.box)})"
     return (
-        left_cells.join(right_cells.hint("broadcast" if small else "merge"), "grid_cell")
-        .where("(left_strips_x & right_strips_x) > 0 AND (left_strips_y & right_strips_y) > 0")
+        candidates.where("(left_strips_x & right_strips_x) > 0 AND (left_strips_y & right_strips_y) > 0")
         .drop("grid_cell", "left_strips_x", "left_strips_y", "right_strips_x", "right_strips_y")
         .transform(where_afterwards, f"({condition}) AND {overlap}")
+        .drop("course", "own_cell")
     )
 
 
@@ -106,6 +126,19 @@ def join_containing(points: DataFrame, areas: DataFrame, lon: str = "longitude",
     return pairs.drop(*bounds)
 
 
+def _join_shuffled(left_cells: DataFrame, right_cells: DataFrame, max_left_rows: int | None) -> DataFrame:
+    counts = checkpointed(rows_per_key(right_cells, ["grid_cell"]))
+    keys, fullest = counts.selectExpr("count(*)", "coalesce(max(rows), 0)").first()
+    # If the keys are too many to broadcast, their places will do, of which the grid has a fixed number.
+    wanted = "grid_cell" if keys <= MAX_BROADCAST_KEYS else f"pmod(grid_cell, {_PLACES})"
+    present = counts.selectExpr(f"{wanted} AS wanted")
+    present = present if wanted == "grid_cell" else present.distinct()
+    left_cells = left_cells.join(present.hint("broadcast"), F.expr(f"{wanted} = wanted"), "left_semi")
+    if max_left_rows is not None and fits_one_share(max_left_rows, fullest):
+        return left_cells.join(right_cells.hint("merge"), "grid_cell")
+    return join_evenly(left_cells, right_cells, ["grid_cell"], right_counts=counts)
+
+
 def _in_cells(side: Side, name: str, key: str, own_layer: int, other_layer: int) -> DataFrame:
     """Copy rows into their cells. A pair's layer says which of its boxes are wide, so only layer 0 is fine."""
     layer = f"IF({side.box.is_wide()}, {own_layer}, 0)" if side.any_wide else "0"
@@ -115,21 +148,52 @@ def _in_cells(side: Side, name: str, key: str, own_layer: int, other_layer: int)
     strips = (f"floor({clamp(edge, -_RIM_DEGREES, _RIM_DEGREES)} * {per_degree})" for edge in side.box)
     edges = dict(zip(("first_x", "first_y", "last_x", "last_y"), strips, strict=True))
     rows = side.rows.selectExpr("*", f"{layer} AS layer").select("*", *named(**edges))
+    if side.pieces:
+        rows = rows.select("*", evaluated_once(course=f"IF(layer = 0, {_course(side.pieces, side.box)}, NULL)"))
     for axis in "xy":
         cells = f"sequence(shiftright(first_{axis}, {_STRIP_BITS}), shiftright(last_{axis}, {_STRIP_BITS}))"
         rows = rows.selectExpr("*", f"explode({cells}) AS grid_{axis}")
+    if side.pieces:
+        rows = rows.selectExpr("*", f"{_cell_number('grid_x', 'grid_y')} AS own_cell")
+        rows = rows.where("course IS NULL OR array_contains(course, own_cell)")
+    fills_box = "course IS NULL" if side.pieces else "true"
     return rows.selectExpr(
         f"* EXCEPT (layer, grid_x, grid_y, {', '.join(edges)})",
-        f"((bigint({key}) * 4 + layer) * 4096 + grid_x) * 4096 + grid_y AS grid_cell",
-        *(f"{_covered_strips(axis)} AS {name}_strips_{axis}" for axis in "xy"),
+        f"bigint({key}) * {_PLACES} + (layer * {_CELLS_PER_AXIS} + grid_x) * {_CELLS_PER_AXIS} + grid_y AS grid_cell",
+        *(f"{_covered_strips(axis, fills_box)} AS {name}_strips_{axis}" for axis in "xy"),
     )
 
 
-def _covered_strips(axis: str) -> str:
-    """A bit for each strip of its cell that a copy covers, and the sign bit if its box began in an earlier cell.
+def _covered_strips(axis: str, fills_box: str) -> str:
+    """A bit for each strip of its cell that a copy's box covers, and the sign bit if there is a copy in the cell before.
 
-    Two copies' bits are positive when ANDed only if the boxes share a strip and one of them begins here.
+    Two copies' bits are positive when ANDed only if the boxes share a strip and one of them may begin here.
     """
     start = f"shiftleft(grid_{axis}, {_STRIP_BITS})"
     first, last = f"int(greatest(first_{axis} - {start}, 0))", f"int(least(last_{axis} - {start}, {_STRIPS - 1}))"
-    return f"(shiftleft(2L, {last}) - shiftleft(1L, {first})) | IF(first_{axis} < {start}, shiftleft(1L, 63), 0L)"
+    continues = f"IF({fills_box} AND first_{axis} < {start}, shiftleft(1L, 63), 0L)"
+    return f"(shiftleft(2L, {last}) - shiftleft(1L, {first})) | {continues}"
+
+
+def _fine_cells(box: Box) -> Box:
+    return Box(*(f"floor({clamp(edge, -_RIM_DEGREES, _RIM_DEGREES)} / {literal(FINE_DEGREES)})" for edge in box))
+
+
+def _cell_number(x: str, y: str) -> str:
+    return f"int({x} * {_CELLS_PER_AXIS} + {y} + {_CELLS_PER_AXIS // 2})"
+
+
+def _course(pieces: str, box: Box) -> str:
+    """The numbers of the fine cells of a box that its pieces touch."""
+    limits = zip(("greatest", "greatest", "least", "least"), Box._fields, box, strict=True)
+    cells = _fine_cells(Box(*(f"{inner}(piece.{side}, {edge})" for inner, side, edge in limits)))
+    column = f"transform(sequence({cells.south}, {cells.north}), y -> {_cell_number('x', 'y')})"
+    touched = f"flatten(transform(sequence({cells.west}, {cells.east}), x -> {column}))"
+    return f"array_distinct(flatten(transform({pieces}, piece -> {touched})))"
+
+
+def _first_touched(course: str, box: Box) -> str:
+    cells = _fine_cells(box)
+    x, y = f"floor(cell / {_CELLS_PER_AXIS})", f"pmod(cell, {_CELLS_PER_AXIS}) - {_CELLS_PER_AXIS // 2}"
+    inside = f"{x} >= {cells.west} AND {x} <= {cells.east} AND {y} >= {cells.south} AND {y} <= {cells.north}"
+    return f"get(filter({course}, cell -> {inside}), 0)"

@@ -1,16 +1,15 @@
 """Pair route steps with past observations by time of day, kind of day and place."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from tailback.functions import clock
 from tailback.functions.incidents import IS_ROADWORK
-from tailback.functions.sql import decode, literal, named
-from tailback.operators.observations import SLOT_MINUTES, Evidence
+from tailback.functions.sql import literal, named, record
+from tailback.operators.observations import Evidence
 from tailback.operators.proximity import as_lines, join_reaching, measure_lines
 from tailback.operators.rates import impute_delays
 from tailback.operators.steps import STEP_KEY
+from tailback.operators.summary import SLOT_MINUTES
 from tailback.settings import DEFAULT_SETTINGS, TimeBand
 
 
@@ -45,35 +44,44 @@ def fits_day(latest_dates: str, earliest: str = "step_time", latest: str = "step
 
 
 def join_time_of_day(
-    lines: DataFrame, evidence: Evidence, condition: str, slot_minutes: int = SLOT_MINUTES, known_until: str = "NULL"
+    lines: DataFrame,
+    evidence: Evidence,
+    condition: str,
+    slot_minutes: int = SLOT_MINUTES,
+    known_until: str | None = None,
+    any_date: bool = False,
 ) -> DataFrame:
     """Pairs in reach whose observation's time of day comes up from ``first_minute`` to ``last_minute``.
 
-    ``met_minute`` is the minute, counted from the epoch like those two, at which it does. Slots of the day
-    are part of the join key, so a step is only ever compared with observations of about its time.
+    ``met_minute`` is the minute, counted from the epoch like those two, at which it does. The slot of the day and
+    the kind of day are part of the join key, so a step is only ever compared with observations of about its time.
+    Steps that stand for ``any_date`` meet both kinds of day.
 
     ``condition`` has to include ``fits_day``: roadwork that is too old for every step, which in a long history
     is nearly all of it, is dropped before the shuffle. ``known_until`` names a step's own latest date, if any.
     """
+    latest_date, shape = literal(evidence.latest_date), evidence.shape
+    first_day, last_day = (clock.utc_date(f"timestamp_seconds({end}_minute * 60)") for end in ("first", "last"))
+    # Roadwork counts on its own date and the next, and on any date if nothing later is known.
+    next_differs = f"{clock.is_weekday('observed_date')} <> {clock.is_weekday('date_add(observed_date, 1)')}"
+    lasts = "true" if known_until else f"observed_date <=> {latest_date} OR {next_differs}"
+    circles = _by_kind_of_day(evidence.circles(lines), "observed_date", f"{IS_ROADWORK} AND ({lasts})", "seen_for_both")
+    circles = circles.selectExpr("*", f"{clock.part_of_day('request_time', 60 * slot_minutes)} AS slot")
+
+    lines = _by_kind_of_day(lines, first_day, f"{any_date} OR {last_day} > {first_day}", "driven_on_both")
     slot_numbers = f"sequence(floor(first_minute / {slot_minutes}), floor(last_minute / {slot_minutes}))"
     lines = lines.selectExpr("*", f"explode({slot_numbers}) AS slot_no").selectExpr(
         "*", f"int(pmod(slot_no, {clock.MINUTES_PER_DAY // slot_minutes})) AS slot"
     )
-    circles = evidence.circles().selectExpr("*", f"{clock.part_of_day('request_time', 60 * slot_minutes)} AS slot")
-    key = "slot"
-    if evidence.crowded_slots:
-        lines, circles = _in_shares(lines, circles, evidence.crowded_slots, slot_minutes)
-        key = f"share * {clock.MINUTES_PER_DAY} + slot"
-
-    day_before = f"date_sub({clock.utc_date('timestamp_seconds(first_minute * 60)')}, 1)"
-    steps = measure_lines(lines, since=f"min(least({day_before}, {known_until}, {literal(evidence.latest_date)}))")
+    steps = measure_lines(lines, since=f"min(least(date_sub({first_day}, 1), {known_until or 'NULL'}, {latest_date}))")
     circles = circles.where(f"NOT {IS_ROADWORK} OR request_time >= {clock.midnight(literal(steps.facts['since']))}")
 
     met_minute = f"slot_no * {slot_minutes} + {clock.minute_of_day('request_time')} % {slot_minutes}"
     in_window = f"{met_minute} >= first_minute AND {met_minute} <= last_minute"
-    pairs = join_reaching(steps, circles, key, f"{in_window} AND {condition}", evidence.far_reaching)
+    condition = f"{in_window} AND NOT (seen_for_both AND driven_on_both) AND {condition}"
+    pairs = join_reaching(steps, circles, "2 * slot + int(on_weekday)", condition, shape.far_reaching, shape.rows)
     pairs = pairs.selectExpr("*", f"{met_minute} AS met_minute")
-    return pairs.drop("slot_no", "slot", "share", "first_minute", "last_minute")
+    return pairs.drop("slot_no", "slot", "on_weekday", "seen_for_both", "driven_on_both", "first_minute", "last_minute")
 
 
 def with_band(lines: DataFrame, band: TimeBand) -> DataFrame:
@@ -116,16 +124,11 @@ def match_coverage(steps: DataFrame, evidence: Evidence) -> DataFrame:
     )
 
 
-def _in_shares(
-    lines: DataFrame, circles: DataFrame, crowded_slots: Mapping[int, int], slot_minutes: int
-) -> tuple[DataFrame, DataFrame]:
-    """Salt the crowded slots: deal their observations into shares, and give each share a copy of their steps."""
-    by_slot = {}
-    for first_minute, count in crowded_slots.items():
-        by_slot[first_minute // slot_minutes] = max(count, by_slot.get(first_minute // slot_minutes, 1))
-    shares = f"coalesce({decode('slot', by_slot)}, 1)"
-    row_hash = "hash(request_time, jam_id, longitude, latitude, delay_length_m, delay_time_s)"
-    return (
-        lines.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS share"),
-        circles.selectExpr("*", f"pmod({row_hash}, {shares}) AS share"),
-    )
+def _by_kind_of_day(rows: DataFrame, day: str, either_kind: str, mark: str) -> DataFrame:
+    """Add ``on_weekday``, repeating the rows that fit ``either_kind``.
+
+    Their weekend copy gets the ``mark``, so that two such rows can be kept from meeting twice.
+    """
+    own = record(on_weekday=clock.is_weekday(day), **{mark: "false"})
+    both = ", ".join(record(on_weekday=str(kind), **{mark: str(not kind)}) for kind in (True, False))
+    return rows.selectExpr("*", f"inline(IF({either_kind}, array({both}), array({own})))")

@@ -1,21 +1,20 @@
 """Incident history prepared as evidence for estimates."""
 
-import math
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tailback.functions.clock import MINUTES_PER_DAY, is_weekday, part_of_day, utc_date
-from tailback.functions.geodesy import covering_zone
-from tailback.functions.incidents import CAN_DELAY, INCIDENT_ID, OBSERVED_DATE, ON_MAP
+from tailback.functions.clock import MINUTES_PER_DAY, is_weekday, utc_date
+from tailback.functions.geodesy import srid_zone
+from tailback.functions.incidents import CAN_DELAY, INCIDENT_ID, OBSERVED_DATE
 from tailback.functions.sql import named
-from tailback.operators.proximity import IS_FAR_REACHING, as_circles
+from tailback.operators.proximity import as_circles
 from tailback.operators.rates import DELAY_PER_METER, RATE_TOTALS, delay_rates, impute_delays
 from tailback.operators.sizing import as_lookup, dealt_out_if_few, pinned_if_small
+from tailback.operators.summary import COMBINED_SHAPE, SLOT_MINUTES, Shape, summarize
 
-SLOT_MINUTES = 5
 # A slot of the day is crowded if it holds this many times its even share of history, and this many rows.
 CROWDED_FACTOR = 8
 CROWDED_ROWS = 20_000
@@ -37,52 +36,77 @@ OBSERVATION_COLUMNS = (
 class Evidence:
     """What an estimate needs from history. Build it once to score any number of route tables.
 
-    A row of ``observations`` stands for ``copies`` equal ones. ``crowded_slots`` gives, by a slot's first
-    minute of the day, the number of shares into which a join should split it.
+    A row of ``observations`` stands for ``copies`` equal ones. Distances are measured in an observation's own UTM
+    zone, unless ``with_srid`` chooses another for the observations, given the prepared steps that they are to meet.
     """
 
     observations: DataFrame
     rates: DataFrame
-    latest_date: date | None
-    far_reaching: bool
-    crowded_slots: Mapping[int, int]
-    zone: str = covering_zone("longitude")
+    shape: Shape
+    with_srid: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
     @classmethod
-    def from_history(cls, history: DataFrame, merge_copies: bool = True) -> "Evidence":
-        """Take the rates, the latest date and the shape of all of ``history``, whatever its types, in one scan.
-
-        A flood of copies shows as a crowded slot. Only then is merging them worth a shuffle.
+    def from_history(
+        cls,
+        history: DataFrame,
+        merge_copies: bool = True,
+        summary: DataFrame | None = None,
+        rates: DataFrame | None = None,
+    ) -> "Evidence":
+        """Take the rates and the shape of all of ``history``, whatever its types.
+
+        That needs one scan, or none if the ``summary`` stored with it is given. Stored ``rates`` are used as they are.
         """
-        facts = _facts_by_slot_and_by_severity(history)
+        summary = summarize(history) if summary is None else summary
+        if rates is not None:
+            shape = Shape.of(summary.groupBy("slot").agg(*named(**COMBINED_SHAPE)))
+            return cls.of(history, as_rate_lookup(rates), shape, merge_copies)
+
+        combined = named(**{name: f"sum({name})" for name in RATE_TOTALS}, **COMBINED_SHAPE)
+        facts = summary.groupingSets([["slot"], ["severity"]], "slot", "severity").agg(*combined)
         pinned = pinned_if_small(facts)
         slots = pinned.where("slot IS NOT NULL").collect()
         rates = pinned.where("slot IS NULL").selectExpr("severity", f"{DELAY_PER_METER} AS delay_per_meter")
-
-        rows = sum(slot.rows for slot in slots)
-        even_share = rows * SLOT_MINUTES / MINUTES_PER_DAY
-        crowded = [slot for slot in slots if slot.rows > max(CROWDED_FACTOR * even_share, CROWDED_ROWS)]
-        observations = observations_of(history).drop("description", "starting", "ending", "road", "cause")
-        if crowded and merge_copies:
-            observations = observations.groupBy(*observations.columns).agg(*named(copies="count(*)"))
-        else:
-            single = observations.selectExpr("*", "1L AS copies")
-            observations = dealt_out_if_few(single, rows, ["request_time", "jam_id"])
-        return cls(
-            observations,
-            rates if pinned is facts else rates.hint("broadcast"),
+        shape = Shape(
+            rows=sum(slot.rows for slot in slots),
+            fullest=max((slot.rows for slot in slots), default=0),
             latest_date=max((slot.latest_date for slot in slots), default=None),
             far_reaching=any(slot.far_reaching for slot in slots),
-            crowded_slots={slot.slot * SLOT_MINUTES: math.ceil(slot.rows / even_share / 2) for slot in crowded},
         )
+        return cls.of(history, rates if pinned is facts else rates.hint("broadcast"), shape, merge_copies)
+
+    @classmethod
+    def of(cls, history: DataFrame, rates: DataFrame, shape: Shape, merge_copies: bool = True) -> "Evidence":
+        """Evidence from facts that are known already.
+
+        A flood of copies shows as a crowded slot. Only then is merging them worth a shuffle.
+        """
+        even_share = shape.rows * SLOT_MINUTES / MINUTES_PER_DAY
+        observations = observations_of(history).drop("description", "starting", "ending", "road", "cause")
+        if merge_copies and shape.fullest > max(CROWDED_FACTOR * even_share, CROWDED_ROWS):
+            return cls(observations.groupBy(*observations.columns).agg(*named(copies="count(*)")), rates, shape)
+        single = observations.selectExpr("*", "1L AS copies")
+        return cls(dealt_out_if_few(single, shape.rows, ["request_time", "jam_id"]), rates, shape)
+
+    @property
+    def latest_date(self) -> date | None:
+        """The UTC date of history's newest row."""
+        return self.shape.latest_date
 
     def only(self, condition: str) -> "Evidence":
         """Fewer observations to match, with the rates and latest date of the whole history."""
         return replace(self, observations=self.observations.where(condition))
 
-    def circles(self) -> DataFrame:
-        """The observations, ready for the distance join."""
-        return as_circles(self.observations, self.zone)
+    def circles(self, lines: DataFrame) -> DataFrame:
+        """The observations, ready for the distance join with ``lines``."""
+        if self.with_srid is None:
+            return as_circles(self.observations)
+        return as_circles(self.with_srid(self.observations, lines), srid_zone("srid"))
+
+
+def as_rate_lookup(stored_rates: DataFrame) -> DataFrame:
+    """A table of cached rates as ``Evidence`` holds them."""
+    return as_lookup(stored_rates.select("severity", "delay_per_meter"))
 
 
 def observations_of(history: DataFrame) -> DataFrame:
@@ -113,20 +137,3 @@ def days_by_kind(history: DataFrame) -> DataFrame:
     """``days_of_kind``: how many dates history has for each value of ``is_weekday``. Two rows at most."""
     dates = history.selectExpr(f"{OBSERVED_DATE} AS day").distinct()
     return dates.groupBy(*named(is_weekday=is_weekday("day"))).agg(*named(days_of_kind="count(*)")).hint("broadcast")
-
-
-def _facts_by_slot_and_by_severity(history: DataFrame) -> DataFrame:
-    """One row for each slot of the day, with a null severity, and one for each severity, with a null slot."""
-    facts = named(
-        **RATE_TOTALS,
-        rows=f"count_if({CAN_DELAY})",
-        latest_date=utc_date("max(request_time)"),
-        far_reaching=f"bool_or({CAN_DELAY} AND {ON_MAP} AND {IS_FAR_REACHING})",
-    )
-    combined = named(
-        **{name: f"sum({name})" for name in (*RATE_TOTALS, "rows")},
-        latest_date="max(latest_date)",
-        far_reaching="bool_or(far_reaching)",
-    )
-    by_both = history.groupBy("severity", *named(slot=part_of_day("request_time", 60 * SLOT_MINUTES))).agg(*facts)
-    return by_both.groupingSets([["slot"], ["severity"]], "slot", "severity").agg(*combined)

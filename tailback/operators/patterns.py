@@ -10,6 +10,7 @@ from tailback.functions.sql import literal, named, one_of
 from tailback.operators import neighbours
 from tailback.operators.components import connected_components
 from tailback.operators.lifecycles import identified
+from tailback.operators.salting import join_evenly
 from tailback.workspace import checkpointed
 
 _FIRST_SIGHTING = "min(struct(request_time, longitude, latitude))"
@@ -114,7 +115,7 @@ def jams_following_accidents(history: DataFrame, within_s: int = 1800, within_m:
     chord_m = chord_of_arc(within_m)
 
     def onsets(jam_type: int) -> DataFrame:
-        return (
+        return checkpointed(
             identified(history)
             .where(f"jam_type = {jam_type} AND {ON_MAP}")
             .groupBy("incident_id", *named(day=OBSERVED_DATE))
@@ -129,9 +130,9 @@ def jams_following_accidents(history: DataFrame, within_s: int = 1800, within_m:
     )
     jams = onsets(codes.JAM).selectExpr("struct(*) AS jam", f"{period} AS period")
     chord = f"sqrt({' + '.join(f'pow(jam.{axis} - accident.{axis}, 2)' for axis in neighbours.AXES)})"
+    accidents = neighbours.in_blocks_around(accidents, chord_m, "accident.", "accident.")
     return (
-        neighbours.in_blocks_around(accidents, chord_m, "accident.", "accident.")
-        .join(neighbours.in_own_block(jams, chord_m, "jam."), ["period", *neighbours.BLOCK])
+        join_evenly(accidents, neighbours.in_own_block(jams, chord_m, "jam."), ["period", *neighbours.BLOCK])
         .where(
             f"""jam.request_time > accident.request_time AND jam.incident_id <> accident.incident_id
             AND {clock.follows_within('accident.request_time', 'jam.request_time', within_s)}

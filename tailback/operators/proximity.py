@@ -5,13 +5,15 @@ strictly below its own ``delay_length_m``. Bounding boxes find the candidates, a
 observation settles nearly all of them. Only the close calls are projected, which is what costs time.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from tailback.functions.geodesy import SPHERE_RADIUS_M, central_meridian, covering_zone
 from tailback.functions.incidents import ON_MAP
 from tailback.functions.paths import distance_from_origin, utm_distance
 from tailback.functions.sql import evaluated_once, literal, named, record, where_afterwards
-from tailback.operators.grid_join import Box, Side, join_overlapping
+from tailback.operators.grid_join import FINE_DEGREES, Box, Side, join_overlapping
 
 # No degree of latitude is shorter than the first in any UTM zone; the second is within 0.5% of every one.
 _MIN_METRES_PER_DEGREE = 110_000
@@ -33,6 +35,8 @@ _REACH_BOX = Box(
     "centre_lon - half_width", f"latitude - {_HALF_HEIGHT}", "centre_lon + half_width", f"latitude + {_HALF_HEIGHT}"
 )
 PATH_BOX = Box("path_west", "path_south", "path_east", "path_north")
+# A step whose box touches more cells than this is copied only along its line.
+_IS_LONG = f"{PATH_BOX.cells(FINE_DEGREES)} > 12"
 
 IS_FAR_REACHING = Box(f"-{HALF_WIDTH}", f"-{_HALF_HEIGHT}", HALF_WIDTH, _HALF_HEIGHT).is_wide()
 
@@ -68,15 +72,22 @@ def as_lines(steps: DataFrame) -> DataFrame:
 
 def measure_lines(lines: DataFrame, **facts: str) -> Side:
     """Scan prepared steps for what ``join_reaching`` has to know about them, and for any other ``facts``."""
-    return Side.measured(lines, PATH_BOX, _STEP_BYTES, **facts)
+    side = Side.measured(lines, PATH_BOX, _STEP_BYTES, any_long=f"bool_or({_IS_LONG})", **facts)
+    return replace(side, pieces=f"IF({_IS_LONG}, {_pieces()}, NULL)") if side.facts["any_long"] else side
 
 
 def join_reaching(
-    lines: Side, circles: DataFrame, key: str = "0", condition: str = "true", far_reaching: bool | None = None
+    lines: Side,
+    circles: DataFrame,
+    key: str = "0",
+    condition: str = "true",
+    far_reaching: bool | None = None,
+    max_circles: int | None = None,
 ) -> DataFrame:
     """Each pair of a step and an observation that reaches it, with an equal ``key`` and meeting ``condition``.
 
-    ``far_reaching`` says whether any observation ``IS_FAR_REACHING``; it costs a scan if not given.
+    ``far_reaching`` says whether any observation ``IS_FAR_REACHING``; it costs a scan if not given. A low
+    ``max_circles`` can spare the scan that looks for crowded cells.
     """
     if far_reaching is None:
         far_reaching = not circles.where(IS_FAR_REACHING).isEmpty()
@@ -87,14 +98,29 @@ def join_reaching(
     on_chart = f"centre_lon + half_width >= -180 AND centre_lon - half_width <= {_LAST_LONGITUDE}"
     nearer_stand = "floor((centre_lon - (path_west + path_east) / 2 + 180) / 360) = 0"
     circles = circles.selectExpr("*", f"explode({stands}) AS centre_lon").where(on_chart)
+    observations = Side(circles, _REACH_BOX, far_reaching, max_rows=max_circles)
     return (
-        join_overlapping(Side(circles, _REACH_BOX, far_reaching), lines, key, f"({condition}) AND {nearer_stand}")
+        join_overlapping(observations, lines, key, f"({condition}) AND {nearer_stand}")
         .select("*", *named(**_flat_map()))
         .transform(where_afterwards, _reaches())
         .drop("line", *PATH_BOX, "centre_zone", "centre_lon", "half_width", *_flat_map())
     )
 
 
+def _pieces() -> str:
+    """Boxes of about a grid cell along each segment of ``line``, with room for its bow, which grows to the poles."""
+    stretch = record(lon="a.lon", lat="a.lat", east="coalesce(b.lon - a.lon, 0)", north="coalesce(b.lat - a.lat, 0)")
+    segments = f"zip_with(line, slice(line, 2, size(line)), (a, b) -> {stretch})"
+    count = f"(floor(greatest(abs(s.east), abs(s.north)) / {literal(FINE_DEGREES)}) + 1)"
+    poleward = "tan(radians(least(abs(s.lat) + abs(s.north), 85)))"
+    bow = f"{literal(_BOW)} * (1 + {poleward}) * (s.east * s.east + s.north * s.north)"
+    edges = {
+        edge: f"s.{start} + ((k + 0.5D) * s.{way} {sign} abs(s.{way}) / 2) / {count} {sign} ({bow} + 1e-9)"
+        for edge, start, way, sign in zip(Box._fields, ("lon", "lat") * 2, ("east", "north") * 2, "--++", strict=True)
+    }
+    return f"flatten(transform({segments}, s -> transform(sequence(0, {count} - 1), k -> {record(**edges)})))"
+
+
 def _reaches() -> str:
     """The test itself, from the cheapest way to settle it to the dearest."""
     x, y = "(v.lon - centre_lon) * lon_metres", f"(v.lat - latitude) * {_METRES_PER_DEGREE}"

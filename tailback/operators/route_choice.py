@@ -89,7 +89,7 @@ def weekly_outlook(routes: DataFrame, evidence: Evidence, days: int = 7) -> Data
     # Time of day and place are the same on every date, so one join serves them all.
     lines = with_band(as_lines(route_steps(routes)), DEFAULT_SETTINGS.band)
     on_any_date = fits_day(latest_date, "step_time", clock.add_seconds("step_time", (days - 1) * day_s))
-    pairs = impute_delays(join_time_of_day(lines, evidence, on_any_date), evidence.rates)
+    pairs = impute_delays(join_time_of_day(lines, evidence, on_any_date, any_date=True), evidence.rates)
     each_date = f"explode({array_of(day * day_s for day in range(days))}) AS shift_s"
     clusters = score_pairs(_shifted(pairs.selectExpr("*", each_date)).where(fits_day(latest_date)), _TRY)
     return with_totals(routes.selectExpr("*", each_date), clusters, _TRY).selectExpr(

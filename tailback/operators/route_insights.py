@@ -12,8 +12,10 @@ from tailback.operators.grid_join import join_containing
 from tailback.operators.matching import match_steps
 from tailback.operators.observations import Evidence, days_by_kind
 from tailback.operators.route_choice import FIRST_OFFER
+from tailback.operators.salting import join_evenly
 from tailback.operators.scoring import estimate_delays, incident_days
 from tailback.operators.steps import route_steps, with_endpoints, with_offsets
+from tailback.workspace import checkpointed
 
 SAME_DISTANCE_M = 0.01
 
@@ -108,12 +110,15 @@ def trip_flows(routes: DataFrame, evidence: Evidence, regions: DataFrame) -> Dat
     """Travel times of the first offers from each reporting region to each other, or to itself."""
     offers = routes.where(FIRST_OFFER)
     trips = with_totals(with_endpoints(offers), estimate_delays(offers, evidence))
-    for end in ("origin", "destination"):
-        areas = regions.where("NOT polled").selectExpr(
-            f"region_id AS {end}_region_id", "min_lon", "min_lat", "max_lon", "max_lat"
-        )
-        trips = join_containing(trips, areas, f"{end}.lon", f"{end}.lat")
-    return trips.groupBy("origin_region_id", "destination_region_id").agg(
+    trips = checkpointed(trips.select("route_id", "origin", "destination", "base_duration_s", "delay_s"))
+    areas = regions.where("NOT polled").select("region_id", "min_lon", "min_lat", "max_lon", "max_lat")
+
+    def regions_at(end: str, *carry: str) -> DataFrame:
+        placed = join_containing(trips, areas, f"{end}.lon", f"{end}.lat")
+        return placed.selectExpr("route_id", f"region_id AS {end}_region_id", *carry)
+
+    flows = join_evenly(regions_at("origin", "base_duration_s", "delay_s"), regions_at("destination"), ["route_id"])
+    return flows.groupBy("origin_region_id", "destination_region_id").agg(
         *named(
             routes="count(*)",
             delayed_routes="count_if(delay_s > 0)",

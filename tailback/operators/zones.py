@@ -4,12 +4,16 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from tailback.functions.geodesy import srid_zone
-from tailback.functions.incidents import map_cell
+from tailback.functions.incidents import CAN_DELAY, map_cell
 from tailback.functions.numbers import clamp
 from tailback.functions.sql import evaluated_once, named
-from tailback.operators.observations import Evidence, observations_of
-from tailback.operators.sizing import as_lookup
+from tailback.operators.atlas import near_lines
+from tailback.operators.observations import Evidence, as_rate_lookup, observations_of
+from tailback.operators.salting import join_evenly
+from tailback.operators.summary import SHAPE_FACTS, Shape
+from tailback.workspace import checkpointed
+
+MAX_BROADCAST_CELLS = 2_000_000
 
 # The systems in which distances can be measured: WGS84-based, planar and in metres.
 USABLE_SYSTEM = """
@@ -21,11 +25,11 @@ _SHEET = ["sheet_x", "sheet_y"]
 _SHEET_DEGREES = 10
 
 
-def with_catalog_zone(points: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_catalog_zone(points: DataFrame, catalog: DataFrame, only: str = "true") -> DataFrame:
     """Add ``srid``, the lowest usable system that covers a point, and the number of such ``candidates``.
 
     Systems are indexed by map sheet. Ids are unique, so the index holds at most 201 systems on each of
-    37 by 37 sheets; it is broadcast, and the points are never shuffled.
+    37 by 37 sheets; it is broadcast, and the points are never shuffled. Points that fail ``only`` get no system.
     """
     index = (
         catalog.where(f"{USABLE_SYSTEM} AND min_lon <= max_lon AND min_lat <= max_lat")
@@ -36,38 +40,62 @@ def with_catalog_zone(points: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     covers = "longitude >= s.min_lon AND longitude <= s.max_lon AND latitude >= s.min_lat AND latitude <= s.max_lat"
     return (
-        points.select("*", *named(sheet_x=_sheet("longitude"), sheet_y=_sheet("latitude")))
+        points.select("*", *named(sheet_x=f"IF({only}, {_sheet('longitude')}, NULL)", sheet_y=_sheet("latitude")))
         .join(index.hint("broadcast"), _SHEET, "left")
         .select("*", evaluated_once(covering=f"filter(coalesce(systems, array()), s -> {covers}).srs_id"))
         .selectExpr(*points.columns, "array_min(covering) AS srid", "size(covering) AS candidates")
     )
 
 
-def with_cached_zone(points: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add each point's cell and ``srid``: its cell's cached one, even if outdated, or else the catalog's."""
+def with_cached_zone(points: DataFrame, lookup: DataFrame, catalog: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Add each point's cell and ``srid``: its cell's cached one, even if outdated, or else the catalog's.
+
+    A lookup that proves small is broadcast. Otherwise the points are shuffled, with crowded cells split; if they are
+    observations that are to meet prepared steps, those far from all of these ``lines`` are dropped beforehand.
+    """
+    placed, cached = points.select("*", *named(**map_cell())), lookup.selectExpr(*_CELL, "srid AS cached")
+    if lookup.count() <= MAX_BROADCAST_CELLS:
+        placed = placed.join(cached.hint("broadcast"), _CELL, "left")
+    else:
+        placed = join_evenly(placed if lines is None else near_lines(placed, lines), cached, _CELL, "left")
     found_in = "CASE WHEN cached IS NOT NULL THEN 'lookup' WHEN srid IS NOT NULL THEN 'catalog' ELSE 'none' END"
-    return (
-        with_catalog_zone(points, catalog)
-        .select("*", *named(**map_cell()))
-        .join(lookup.selectExpr(*_CELL, "srid AS cached"), _CELL, "left")
-        .selectExpr(*points.columns, *_CELL, "coalesce(cached, srid) AS srid", f"{found_in} AS found_in")
+    return with_catalog_zone(placed, catalog, only="cached IS NULL").selectExpr(
+        *points.columns, *_CELL, "coalesce(cached, srid) AS srid", f"{found_in} AS found_in"
     )
 
 
 def extended_lookup(lookup: DataFrame, history: DataFrame, catalog: DataFrame) -> DataFrame:
     """The lookup with an ``added`` row for each unseen cell that has observations. Known cells never change."""
-    zoned = with_catalog_zone(observations_of(history), catalog)
-    seen = zoned.groupBy(*named(**map_cell())).agg(*named(srid="min(srid)"))
-    added = seen.join(lookup, _CELL, "left_anti").selectExpr("*", "true AS added")
-    return lookup.selectExpr(*_CELL, "srid", "false AS added").unionByName(added)
+    return _with_unseen(lookup, _cells_of(observations_of(history), catalog))
+
+
+def in_cached_zones(evidence: Evidence, lookup: DataFrame, catalog: DataFrame) -> Evidence:
+    """The same evidence, with its distances measured in the zones of ``with_cached_zone``."""
 
+    def with_srid(observations: DataFrame, lines: DataFrame) -> DataFrame:
+        return with_cached_zone(observations, lookup, catalog, lines).drop(*_CELL, "found_in")
 
-def cached_evidence(history: DataFrame, rates: DataFrame, lookup: DataFrame, catalog: DataFrame) -> Evidence:
-    """Evidence that takes its rates and zones from the stored caches instead of deriving them."""
-    evidence = Evidence.from_history(history)
-    zoned = with_cached_zone(evidence.observations, lookup, catalog).drop(*_CELL, "found_in")
-    stored = as_lookup(rates.select("severity", "delay_per_meter"))
-    return replace(evidence, observations=zoned, zone=srid_zone("srid"), rates=stored)
+    return replace(evidence, with_srid=with_srid)
+
+
+def cached_evidence(
+    history: DataFrame, rates: DataFrame, lookup: DataFrame, catalog: DataFrame
+) -> tuple[Evidence, DataFrame]:
+    """Evidence that takes its rates and zones from the stored caches, and the ``extended_lookup``, from one scan."""
+    cells = checkpointed(_cells_of(history, catalog))
+    evidence = Evidence.of(history, as_rate_lookup(rates), Shape.of(cells))
+    return in_cached_zones(evidence, lookup, catalog), _with_unseen(lookup, cells)
+
+
+def _cells_of(history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each map cell's ``SHAPE_FACTS``, and the lowest ``srid`` that the catalog has for its observations."""
+    zoned = with_catalog_zone(history, catalog, only=CAN_DELAY)
+    return zoned.groupBy(*named(**map_cell())).agg(*named(srid="min(srid)", **SHAPE_FACTS))
+
+
+def _with_unseen(lookup: DataFrame, cells: DataFrame) -> DataFrame:
+    added = cells.where("rows > 0").join(lookup, _CELL, "left_anti").selectExpr(*_CELL, "srid", "true AS added")
+    return lookup.selectExpr(*_CELL, "srid", "false AS added").unionByName(added)
 
 
 def _sheet(degrees: str) -> str:

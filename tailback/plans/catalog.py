@@ -16,6 +16,7 @@ from tailback.plans import (
     planning,
     requests,
     roads,
+    service,
     streams,
     upkeep,
 )
@@ -27,6 +28,7 @@ _MODULES = (
     evaluation,
     feed,
     upkeep,
+    service,
     streams,
     geography,
     incidents,

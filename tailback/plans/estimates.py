@@ -7,40 +7,43 @@ from tailback.operators.observations import OBSERVATION_COLUMNS, Evidence, prepa
 from tailback.operators.rates import DELAY_PER_METER, rate_totals
 from tailback.operators.steps import STEP_KEY, route_steps, step_schedule
 from tailback.settings import DEFAULT_SETTINGS, EstimateSettings
+from tailback.sources import schemas
 from tailback.sources.dataset import Dataset
-from tailback.sources.stored import publish_table
+from tailback.sources.stored import VersionedTable, publish_table
 from tailback.workspace import output_folder
 
 CLUSTERS_VIEW = "route_delay_clusters"
 
 
 def publish_clusters(
-    routes: DataFrame, history: DataFrame, target: str, settings: EstimateSettings = DEFAULT_SETTINGS
+    routes: DataFrame, evidence: Evidence, target: str, settings: EstimateSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Score ``routes``, write their clusters to ``target`` and offer them to SQL as ``route_delay_clusters``."""
-    clusters = publish_table(scoring.estimate_delays(routes, Evidence.from_history(history), settings), target)
+    clusters = publish_table(scoring.estimate_delays(routes, evidence, settings), target)
     clusters.createOrReplaceTempView(CLUSTERS_VIEW)
     return clusters
 
 
 def publish_advisories(
-    routes: DataFrame, history: DataFrame, target: str, settings: EstimateSettings = DEFAULT_SETTINGS
+    routes: DataFrame, evidence: Evidence, target: str, settings: EstimateSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Score ``routes`` and write one summary per route to ``target``."""
-    totals = advisories.route_totals(routes, Evidence.from_history(history), settings)
+    totals = advisories.route_totals(routes, evidence, settings)
     return publish_table(advisories.advisories(totals), target)
 
 
 def estimate_route_delays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The incident clusters that may delay each planned route, with their chance and expected delay."""
     data = Dataset(spark, data_dir)
-    return publish_clusters(data.routes(), data.history(), f"{output_folder(spark, output)}/clusters")
+    evidence = Evidence.from_history(data.history())
+    return publish_clusters(data.routes(), evidence, f"{output_folder(spark, output)}/clusters")
 
 
 def route_travel_advisories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each planned route's expected delay and total travel time, with the messages for the traveller."""
     data = Dataset(spark, data_dir)
-    return publish_advisories(data.routes(), data.history(), f"{output_folder(spark, output)}/advisories")
+    evidence = Evidence.from_history(data.history())
+    return publish_advisories(data.routes(), evidence, f"{output_folder(spark, output)}/advisories")
 
 
 def route_delay_map_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -50,11 +53,13 @@ def route_delay_map_layer(spark: SparkSession, data_dir: str, output: str | None
 
 
 def estimate_with_stored_lookups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The clusters under the cached rates and zones, with a new version of the zone cache on the side."""
+    """The clusters under the cached rates and zones. The zone cache grows in ``output``, for the next run to use."""
     data = Dataset(spark, data_dir)
-    history, lookup, catalog = data.history(), data.zone_lookup(), data.zone_catalog()
-    publish_table(zones.extended_lookup(lookup, history, catalog), f"{output_folder(spark, output)}/zone_lookup")
-    return scoring.estimate_delays(data.routes(), zones.cached_evidence(history, data.stored_rates(), lookup, catalog))
+    cache = VersionedTable(spark, f"{output_folder(spark, output)}/zone_lookup", schemas.EXTENDED_ZONE_LOOKUP)
+    lookup = cache.read() if cache.version() else data.zone_lookup()
+    evidence, extended = zones.cached_evidence(data.history(), data.stored_rates(), lookup, data.zone_catalog())
+    cache.publish(extended)
+    return scoring.estimate_delays(data.routes(), evidence)
 
 
 def schedule_route_steps(spark: SparkSession, data_dir: str) -> DataFrame:

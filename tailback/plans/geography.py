@@ -36,9 +36,7 @@ def lookup_incident_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_zone_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The zone cache's next version, with the cells newly seen in history added."""
     data = Dataset(spark, data_dir)
-    table = VersionedTable(
-        spark, f"{output_folder(spark, output)}/zone_lookup", f"{schemas.ZONE_LOOKUP}, added boolean"
-    )
+    table = VersionedTable(spark, f"{output_folder(spark, output)}/zone_lookup", schemas.EXTENDED_ZONE_LOOKUP)
     current = table.read() if table.version() else data.zone_lookup()
     table.publish(zones.extended_lookup(current, data.history(), data.zone_catalog()))
     return table.read()

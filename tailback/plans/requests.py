@@ -18,10 +18,10 @@ def screen_requests(requests: DataFrame, output: str) -> DataFrame:
     return parsed
 
 
-def publish_responses(requests: DataFrame, history: DataFrame, output: str) -> DataFrame:
+def publish_responses(requests: DataFrame, evidence: Evidence, output: str) -> DataFrame:
     """Write a JSON response to ``responses`` in ``output`` for each accepted request; return them as read back."""
     parsed = screen_requests(requests, output)
-    pairs = match_steps(documents.drivable_steps(parsed), Evidence.from_history(history))
+    pairs = match_steps(documents.drivable_steps(parsed), evidence)
     responses = documents.response_documents(parsed, score_pairs(pairs, ["request_id"]))
     return publish_documents(responses, "request_id", f"{output}/responses")
 
@@ -29,7 +29,8 @@ def publish_responses(requests: DataFrame, history: DataFrame, output: str) -> D
 def answer_route_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The clusters in the responses to all logged requests."""
     data = Dataset(spark, data_dir)
-    return documents.response_clusters(publish_responses(data.requests(), data.history(), output_folder(spark, output)))
+    evidence = Evidence.from_history(data.history())
+    return documents.response_clusters(publish_responses(data.requests(), evidence, output_folder(spark, output)))
 
 
 def triage_route_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,10 +1,17 @@
-"""The streaming jobs, run over archived feed files and requests."""
+"""The streaming jobs, run over archived feed files and requests.
+
+A second run on the same ``output`` goes on where the first one stopped, and adds only what is new.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tailback.sources.dataset import Dataset
 from tailback.streaming.incidents import LiveEpisodes, SeverityEscalations
 from tailback.streaming.ingest import DistinctObservations, FeedIngest
+from tailback.streaming.job import StreamJob
 from tailback.streaming.monitors import FeedHealth, LiveRates, RegionCongestion
 from tailback.streaming.replay import replay
 from tailback.streaming.routes import LiveRequestIncidents, RequestDelays, RouteAlerts
@@ -13,56 +20,62 @@ from tailback.workspace import output_folder
 
 def ingest_feed_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The history table after all feed files have streamed into it."""
-    return replay(FeedIngest(spark, output_folder(spark, output)), _feed(spark, data_dir))
+    return _replay(FeedIngest, output, _feed(spark, data_dir))
 
 
 def stream_distinct_observations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each observation of the feed stream once, however often it was delivered."""
-    return replay(DistinctObservations(spark, output_folder(spark, output)), _feed(spark, data_dir))
+    return _replay(DistinctObservations, output, _feed(spark, data_dir))
 
 
 def stream_delay_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The delay rates of history and the feed stream together."""
-    job = LiveRates(spark, output_folder(spark, output), Dataset(spark, data_dir).history())
-    return replay(job, _feed(spark, data_dir))
+    job = partial(LiveRates, history=Dataset(spark, data_dir).history())
+    return _replay(job, output, _feed(spark, data_dir))
 
 
 def stream_region_congestion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The congestion of each region in sliding half-hour windows."""
-    return replay(RegionCongestion(spark, output_folder(spark, output)), _feed(spark, data_dir))
+    return _replay(RegionCongestion, output, _feed(spark, data_dir))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The usable, empty, rejected and late files of each region and hour."""
-    return replay(FeedHealth(spark, output_folder(spark, output)), _feed(spark, data_dir))
+    return _replay(FeedHealth, output, _feed(spark, data_dir))
 
 
 def stream_incident_episodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The episodes of live incidents, merged where late files close a gap."""
-    return replay(LiveEpisodes(spark, output_folder(spark, output)), _feed(spark, data_dir))
+    return _replay(LiveEpisodes, output, _feed(spark, data_dir))
 
 
 def stream_severity_escalations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An alert for each time that a live incident got worse."""
-    return replay(SeverityEscalations(spark, output_folder(spark, output)), _feed(spark, data_dir))
+    return _replay(SeverityEscalations, output, _feed(spark, data_dir))
 
 
 def stream_route_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The live incidents reported on each planned route within half an hour before it gets there."""
-    job = RouteAlerts(spark, output_folder(spark, output), Dataset(spark, data_dir).routes())
-    return replay(job, _feed(spark, data_dir))
+    job = partial(RouteAlerts, routes=Dataset(spark, data_dir).routes())
+    return _replay(job, output, _feed(spark, data_dir))
 
 
 def stream_request_delays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The expected delay of each request in the request stream."""
-    job = RequestDelays(spark, output_folder(spark, output), Dataset(spark, data_dir).history())
-    return replay(job, _requests(spark, data_dir))
+    job = partial(RequestDelays, history=Dataset(spark, data_dir).history())
+    return _replay(job, output, _requests(spark, data_dir))
 
 
 def stream_requests_with_live_incidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The incidents that were live on the route of each request when it came in."""
-    job = LiveRequestIncidents(spark, output_folder(spark, output))
-    return replay(job, _requests(spark, data_dir), _feed(spark, data_dir))
+    return _replay(LiveRequestIncidents, output, _requests(spark, data_dir), _feed(spark, data_dir))
+
+
+def _replay(make_job: Callable[..., StreamJob], output: str | None, *archives: tuple[DataFrame, str]) -> DataFrame:
+    spark = archives[0][0].sparkSession
+    target = output_folder(spark, output)
+    job = make_job(spark, target)
+    return replay(job, f"{target}/replay/{type(job).__name__}", *archives)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:

@@ -1,7 +1,7 @@
 """Recurring jobs that keep stored tables current. Each can be run again, or after a stop, on the same ``output``."""
 
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from tailback.sources.dataset import Dataset
 from tailback.sources.feed import feed_rows, parse_feed
 from tailback.sources.feed_store import FeedStore
 from tailback.sources.history import read_history, write_compacted
-from tailback.sources.stored import KeyedTable, VersionedTable, publish_table
+from tailback.sources.stored import AppendTable, KeyedTable, VersionedTable, publish_table
 from tailback.workspace import checkpointed, output_folder
 
 RATES_MAX_AGE = timedelta(hours=1)
@@ -25,11 +25,16 @@ RATES_MAX_AGE = timedelta(hours=1)
 _ESTIMATES = "route_id bigint, base_duration_s bigint, delay_s bigint, total_duration_s bigint"
 
 
+def rates_built_at(rates: DataFrame) -> datetime | None:
+    """When the oldest of some stored rates was built; None without any."""
+    return _instant(rates, "min(last_update)")
+
+
 def refresh_rates(
     rates: VersionedTable, history: Callable[[], DataFrame], now: datetime, max_age: timedelta = RATES_MAX_AGE
 ) -> DataFrame:
     """The current rates, rebuilt first if they are missing, empty or too old. Only then is ``history`` called."""
-    built_at = _instant(rates.read(), "min(last_update)")
+    built_at = rates_built_at(rates.read())
     if built_at is None or now - built_at >= max_age:
         rates.publish(_stamped(delay_rates(history()), now))
     return rates.read()
@@ -44,7 +49,7 @@ def refresh_delay_rates(
     rates = VersionedTable(spark, f"{output_folder(spark, output)}/rates", schemas.STORED_RATES)
     if not rates.version():
         rates.publish(stored)
-    start = _instant(stored, "min(last_update)") or _instant(data.history(), "max(request_time)") or datetime.now(UTC)
+    start = rates_built_at(stored) or _instant(data.history(), "max(request_time)") or datetime.now(UTC)
     runs = [
         refresh_rates(rates, data.history, start + timedelta(seconds=seconds)).selectExpr(f"{run_no} AS run_no", "*")
         for run_no, seconds in enumerate(run_after_s, start=1)
@@ -65,21 +70,22 @@ def backfill_history(spark: SparkSession, data_dir: str, output: str | None = No
 
 def upsert_latest_incidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each id's latest known state, started from history and updated with each day's landed files."""
-    data = Dataset(spark, data_dir)
-    table = KeyedTable(spark, f"{output_folder(spark, output)}/latest_incidents", lifecycles.LATEST_STATES, ["jam_id"])
+    data, output = Dataset(spark, data_dir), output_folder(spark, output)
+    table = KeyedTable(spark, f"{output}/latest_incidents", lifecycles.LATEST_STATES, ["jam_id"])
     if not table.version():
         table.upsert(lifecycles.latest_states(lifecycles.as_states(data.history())))
 
-    # The last merged day is merged again: more of its files may have landed, and repeats change nothing.
-    files = data.feed_files().selectExpr("*", f"{utc_date('landed_at')} AS landed_date")
-    if resume_from := table.label():
-        files = files.where(f"landed_date >= {literal(date.fromisoformat(resume_from))}")
+    # Files are recorded only after their merge. A stop before that merges them again, which changes nothing.
+    merged = AppendTable(spark, f"{output}/merged_files", "file_id bigint, landed_at timestamp")
+    files = data.feed_files().join(merged.read(), merged.schema.names, "left_anti")
+    files = files.selectExpr("*", f"{utc_date('landed_at')} AS landed_date")
     reports = lifecycles.as_states(feed_rows(parse_feed(files), ["landed_date"]))
     daily = checkpointed(lifecycles.latest_states(reports, ["landed_date", "jam_id"]))
     for day in sorted(daily.selectExpr("collect_set(landed_date)").first()[0]):
         batch = daily.where(f"landed_date = {literal(day)}").drop("landed_date")
         known = table.read(among=batch.select("jam_id"))
-        table.upsert(lifecycles.latest_states(batch.unionByName(known)), label=day.isoformat())
+        table.upsert(lifecycles.latest_states(batch.unionByName(known)))
+    merged.append(files.hint("rebalance"))
     return table.read()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tailback.sources import schemas
 from tailback.sources.folders import Folder
 from tailback.sources.history import read_history
+from tailback.sources.landing import landing_reader
 
 _SMALL_BYTES_PER_CORE = 8 * 2**20
 
@@ -23,7 +24,7 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The log of XML route requests as its Parquet files land in a folder."""
-    return spark.readStream.schema(schemas.ROUTE_REQUESTS).option("recursiveFileLookup", "true").parquet(folder)
+    return landing_reader(spark, streaming=True).schema(schemas.ROUTE_REQUESTS).parquet(folder)
 
 
 def read_feed_archive(spark: SparkSession, path: str) -> DataFrame:

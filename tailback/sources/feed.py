@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tailback.functions.geodesy import mercator_latitude, mercator_longitude
 from tailback.functions.sql import evaluated_once, literal, record
 from tailback.sources import schemas
+from tailback.sources.folders import Folder
+from tailback.sources.landing import landing_reader
 
 LANDING_FORMATS = ("json", "parquet")
 REJECTED_FILES = "file_id bigint, region_id bigint, landed_at timestamp, reason string, body string"
@@ -16,8 +19,10 @@ _POINT = "struct<x: double, y: double>"
 _ITEM_FIELDS = f"""
     id: string, p: {_POINT}, ic: int, ty: int, cbl: {_POINT}, ctr: {_POINT}, cs: int,
     d: string, f: string, t: string, r: string, l: int, dl: int, c: string"""
-# Only children become history rows. The levels below them are read to check and audit them.
-_CLUSTER_DEPTH = 3
+# Only children become history rows, and the audit counts theirs. Deeper levels are merely checked.
+_CLUSTER_DEPTH = 2
+# The key under which a stream of raw files notes its folder, in the metadata of ``body``.
+_LANDING = "landing"
 
 _STRICT_JSON = """map(
     'columnNameOfCorruptRecord', 'malformed', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
@@ -29,19 +34,24 @@ def read_landing(spark: SparkSession, folder: str, file_format: str = "json", st
 
     ``json`` takes each file as one raw response: its id is a hash of its path, and its region comes from a
     ``region_id=<n>`` folder above it, 0 without one. ``parquet`` takes files that already hold such rows.
-    Spark doesn't list files of zero bytes, so those get no row.
+    Spark reads no row from a raw file of zero bytes. A batch adds them itself; a stream needs ``empty_files_beside``.
     """
-    reader = (spark.readStream if streaming else spark.read).option("recursiveFileLookup", "true")
+    reader = landing_reader(spark, streaming)
     if file_format == "parquet":
         return reader.schema(schemas.FEED_FILES).parquet(folder)
     if file_format != "json":
         raise ValueError(f"the landing format must be one of {LANDING_FORMATS}, not {file_format!r}")
-    return reader.text(folder, wholetext=True).selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "coalesce(try_cast(regexp_extract(_metadata.file_path, '/region_id=([0-9]+)/') AS bigint), 0) AS region_id",
-        "_metadata.file_modification_time AS landed_at",
-        r"trim(LEADING '\uFEFF' FROM value) AS body",
-    )
+    files = _as_feed_files(reader.text(folder, wholetext=True).select("_metadata.*", "value"))
+    if streaming:
+        return files.withMetadata("body", {_LANDING: str(folder)})
+    empty = _empty_files(spark, folder)
+    return files if empty is None else files.unionByName(empty)
+
+
+def empty_files_beside(batch: DataFrame) -> DataFrame | None:
+    """The files of zero bytes now in the folder of a stream of raw files, given one of its batches; None if none."""
+    folder = batch.schema["body"].metadata.get(_LANDING)
+    return _empty_files(batch.sparkSession, folder) if folder else None
 
 
 def parse_feed(files: DataFrame) -> DataFrame:
@@ -64,7 +74,7 @@ def parse_feed(files: DataFrame) -> DataFrame:
     is_empty = f"({tm}.poi IS NULL OR size({tm}.poi) = 0)"
     reason = f"""CASE
         WHEN body IS NULL THEN 'no body'
-        WHEN parsed.malformed IS NOT NULL OR parsed.complete IS NULL OR size(parsed.documents) <> 1
+        WHEN parsed.malformed IS NOT NULL OR parsed.complete IS NULL OR size(parsed.documents) <> 1 OR deep_misfit
             THEN 'not one JSON object that fits the feed schema'
         WHEN {tm} IS NULL THEN 'no tm object'
         WHEN {is_empty} THEN NULL
@@ -72,9 +82,9 @@ def parse_feed(files: DataFrame) -> DataFrame:
         WHEN array_contains(items.placed, false) THEN 'an incident has no position' END"""
     return (
         files.select("*", evaluated_once(parsed=f"from_json({envelope}, {literal(schema)}, {_STRICT_JSON})"))
-        .select("*", evaluated_once(items=items))
+        .select("*", evaluated_once(items=items, deep_misfit=_has_deep_misfit(f"{tm}.poi")))
         .selectExpr(
-            "* EXCEPT (parsed)",
+            "* EXCEPT (parsed, deep_misfit)",
             f"{tm}.poi AS poi",
             f"{reason} AS reason",
             f"CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN {is_empty} THEN 'empty' ELSE 'ok' END AS status",
@@ -113,9 +123,46 @@ def point_in_degrees(point: str) -> tuple[str, str]:
     return mercator_longitude(f"coalesce({point}.x, 0)"), mercator_latitude(f"coalesce({point}.y, 0)")
 
 
+def _as_feed_files(raw: DataFrame) -> DataFrame:
+    return raw.selectExpr(
+        "xxhash64(file_path) AS file_id",
+        "coalesce(try_cast(regexp_extract(file_path, '/region_id=([0-9]+)/') AS bigint), 0) AS region_id",
+        "file_modification_time AS landed_at",
+        r"trim(LEADING '\uFEFF' FROM value) AS body",
+    )
+
+
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    found = [{"file_path": path, "modified": millis} for path, millis in Folder(spark, folder).empty_files()]
+    if not found:
+        return None
+    listed = spark.createDataFrame(pa.Table.from_pylist(found))
+    return _as_feed_files(listed.selectExpr("*", "timestamp_millis(modified) AS file_modification_time", "'' AS value"))
+
+
 def _item_type(depth: int) -> str:
-    children = f", cpoi: array<{_item_type(depth - 1)}>" if depth else ""
-    return f"struct<{_ITEM_FIELDS}{children}>"
+    """An item with ``depth`` levels of children. Of the level below those, it only says that they are objects."""
+    return f"struct<{_ITEM_FIELDS}, cpoi: array<{_item_type(depth - 1) if depth else 'struct<id: string>'}>>"
+
+
+def _has_deep_misfit(poi: str) -> str:
+    """Whether an item below ``_CLUSTER_DEPTH`` doesn't fit the schema.
+
+    A schema can't be recursive. So the few bodies that go that deep are taken apart again, one level at a time,
+    with the children as raw JSON. A body has no more levels than opening brackets.
+    """
+    goes_deeper = "size(item.cpoi) > 0"
+    for _ in range(_CLUSTER_DEPTH):
+        goes_deeper = f"exists(item.cpoi, item -> {goes_deeper})"
+    checked = literal(f"item {_item_type(0)}, malformed string")
+    misfits = f"""from_json(concat('{{"item":', coalesce(raw, 'null'), '}}'), {checked}, {_STRICT_JSON}).malformed"""
+    top = record(items="from_json(body, 'tm struct<poi: array<string>>').tm.poi", misfit="false")
+    below = record(
+        items="flatten(transform(level.items, raw -> coalesce(from_json(raw, 'cpoi array<string>').cpoi, array())))",
+        misfit=f"level.misfit OR exists(level.items, raw -> {misfits} IS NOT NULL)",
+    )
+    walk = f"aggregate(sequence(1, length(body) - length(replace(body, '['))), {top}, (level, depth) -> {below})"
+    return f"IF(exists({poi}, item -> {goes_deeper}), {walk}.misfit, false)"
 
 
 def _incident(item: str) -> str:

@@ -5,9 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tailback.operators.summary import summarize
 from tailback.sources import schemas
 from tailback.sources.feed import REJECTED_FILES, feed_rows, parse_feed, rejected_files, without_documents
-from tailback.sources.history import in_storage_order
+from tailback.sources.history import in_storage_order, read_summary
 from tailback.sources.stored import AppendTable
 from tailback.workspace import cached
 
@@ -15,8 +16,8 @@ from tailback.workspace import cached
 class FeedStore:
     """The tables ``history`` and ``rejected_files`` in one folder.
 
-    History rows keep the ``file_id`` they came from. They are thus their own record of what was loaded,
-    and no separate log can fall out of step with them when a job stops.
+    Each load of history is committed together with a small summary by file. That is the record of what was loaded,
+    which can't fall out of step when a job stops, and it tells estimates what would otherwise cost them a scan.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -31,11 +32,11 @@ class FeedStore:
 
     def seed(self, history: DataFrame) -> None:
         """Start from a copy of an existing history, unless that was done before."""
-        self._history.append(in_storage_order(history.selectExpr("*", "bigint(NULL) AS file_id")), label="seed")
+        self.append(history.selectExpr("*", "bigint(NULL) AS file_id"), "seed", tie_breaker="spark_partition_id()")
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, label: str | None = None, tie_breaker: str = "file_id") -> None:
         """Add history rows that carry a ``file_id``, all or none of them."""
-        self._history.append(in_storage_order(rows, tie_breaker="file_id"), label)
+        self._history.append(in_storage_order(rows, tie_breaker), label, summarize(rows, ["file_id"]))
 
     @contextmanager
     def screened(self, files: DataFrame, label: str | None = None) -> Iterator[DataFrame]:
@@ -50,5 +51,11 @@ class FeedStore:
 
     def ingest(self, files: DataFrame, label: str | None = None) -> None:
         """Append the incidents of ``files``. Repeating a ``label`` adds nothing, nor does a known file without one."""
-        with self.screened(files if label else self._history.unseen(files, "file_id"), label) as parsed:
+        with self.screened(files if label else self._not_loaded(files), label) as parsed:
             self.append(feed_rows(parsed, ["file_id"]), label)
+
+    def _not_loaded(self, files: DataFrame) -> DataFrame:
+        summary = read_summary(files.sparkSession, self._history.folder.path)
+        if summary is None:
+            return self._history.unseen(files, "file_id")
+        return files.join(summary.select("file_id").distinct(), "file_id", "left_anti")

@@ -1,5 +1,7 @@
 """The few folder operations that stored tables need, on whatever file system Spark is set up for."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,20 @@ class Folder:
         """The full paths that match a glob pattern, in ascending order."""
         return [status.getPath().toString() for status in self._glob(pattern)]
 
+    def count(self, pattern: str) -> int:
+        """How many names match a glob pattern."""
+        return len(self._glob(pattern))
+
+    def empty_files(self) -> Iterator[tuple[str, int]]:
+        """The full path and the modification time, in epoch milliseconds, of each visible file of zero bytes below."""
+        waiting = list(self._files.globStatus(self._to_path(self.path)) or [])
+        while waiting:
+            status = waiting.pop()
+            if status.isDirectory():
+                waiting += self._files.globStatus(self._to_path(status.getPath(), "[^_.]*")) or []
+            elif not status.getLen():
+                yield status.getPath().toUri().toString(), status.getModificationTime()
+
     def last_match(self, pattern: str) -> str | None:
         """The last name, in ascending order, that matches a glob pattern."""
         found = self._glob(pattern)
@@ -47,8 +63,9 @@ class Folder:
     def rename(self, name: str, new_name: str) -> None:
         """Give a folder a name that must still be free."""
         source, target = self._to_path(self.child(name)), self._to_path(self.child(new_name))
+        self._files.mkdirs(target.getParent())
         # Renaming onto a folder that another writer has just made would move ours inside it.
-        if self.has(new_name) or not self._files.rename(source, target) or self.has(f"{new_name}/{name}"):
+        if self.has(new_name) or not self._files.rename(source, target) or self.has(f"{new_name}/{source.getName()}"):
             raise FileExistsError(f"could not publish {self.child(new_name)}; is another job writing there?")
 
     def _glob(self, pattern: str):

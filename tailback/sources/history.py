@@ -6,13 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailback.functions.incidents import OBSERVED_DATE
 from tailback.functions.sql import literal
+from tailback.operators.summary import summarize
 from tailback.sources import schemas
 from tailback.sources.folders import Folder
-from tailback.sources.stored import VersionedTable
+from tailback.sources.stored import SUMMARY, VersionedTable
 
 _PARTITION = "request_date"
 
 
+class _CompactedHistory(VersionedTable):
+    """Each date is current in the newest version that has it."""
+
+    def _current_rows(self) -> str:
+        if not self.folder.count(f"version=*/{_PARTITION}=*"):
+            return super()._current_rows()
+        files = f"parquet.`{self.folder.matches('version=*')[0].rpartition('/')[0]}`"
+        newest = f"SELECT {_PARTITION}, max(version) FROM {files} GROUP BY {_PARTITION}"
+        return f"SELECT * EXCEPT (version) FROM {files} WHERE ({_PARTITION}, version) IN ({newest})"
+
+
 def in_storage_order(rows: DataFrame, tie_breaker: str = "spark_partition_id()") -> DataFrame:
     """Add ``request_date`` and order the rows for writing.
 
@@ -30,8 +42,9 @@ def in_storage_order(rows: DataFrame, tie_breaker: str = "spark_partition_id()")
 
 def write_compacted(history: DataFrame, path: str) -> None:
     """Rewrite ``history`` into few ordered files. Its dates replace the same dates at ``path``; others stay."""
-    table = VersionedTable(history.sparkSession, path, schemas.DATED_HISTORY, [_PARTITION])
-    table.publish(in_storage_order(history))
+    table = _CompactedHistory(history.sparkSession, path, schemas.DATED_HISTORY, [_PARTITION])
+    summary = summarize(history.selectExpr("*", f"{OBSERVED_DATE} AS {_PARTITION}"), [_PARTITION])
+    table.publish(in_storage_order(history), summary=summary)
 
 
 def read_history(
@@ -54,3 +67,16 @@ def read_history(
     if last_date:
         rows = rows.where(f"{day} <= {literal(last_date)}")
     return rows.selectExpr(*schemas.HISTORY_COLUMNS)
+
+
+def read_summary(spark: SparkSession, path: str) -> DataFrame | None:
+    """The summary stored with an ingested or compacted history; None unless every part of it has one."""
+    folder = Folder(spark, path)
+    reader = spark.read.schema(schemas.HISTORY_SUMMARY)
+    if 0 < folder.count("load=*") == folder.count(f"load=*/{SUMMARY}"):
+        return reader.json(folder.child(f"load=*/{SUMMARY}"))
+    if 0 < folder.count("version=*") == folder.count(f"version=*/{SUMMARY}"):
+        version = f"regexp_extract(_metadata.file_path, 'version=([0-9]+)/{SUMMARY}') AS version"
+        rows = reader.json(folder.child(f"version=*/{SUMMARY}")).selectExpr("*", version)
+        return rows.selectExpr("*", "max(version) OVER (PARTITION BY latest_date) AS newest").where("version = newest")
+    return None

@@ -6,6 +6,9 @@ HISTORY = """
     delay_length_m bigint, delay_time_s bigint, cause string"""
 HISTORY_COLUMNS = tuple(column.split()[0] for column in HISTORY.split(","))
 DATED_HISTORY = f"{HISTORY}, request_date date"
+HISTORY_SUMMARY = """
+    file_id bigint, severity int, slot int, observations bigint, total_delay_s bigint, total_length_m bigint,
+    rows bigint, latest_date date, far_reaching boolean"""
 
 FEED_FILES = "file_id bigint, region_id bigint, landed_at timestamp, body string"
 
@@ -20,6 +23,7 @@ _BOUNDS = "min_lon double, min_lat double, max_lon double, max_lat double"
 REGION_BOXES = f"region_id bigint, region_name string, polled boolean, {_BOUNDS}"
 ZONE_CATALOG = f"srs_id bigint, srs_type string, round_earth string, linear_unit string, {_BOUNDS}"
 ZONE_LOOKUP = "cell_x bigint, cell_y bigint, srid bigint"
+EXTENDED_ZONE_LOOKUP = f"{ZONE_LOOKUP}, added boolean"
 
 UTM_POSITIONS = "position_id bigint, utm_zone int, south boolean, easting double, northing double"
 

@@ -5,8 +5,10 @@ leaves the table as it was. Nothing is overwritten or removed, which also lets a
 state from a lazy read of its current one.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,10 @@ from pyspark.sql.types import StructType
 
 from tailback.sources.folders import Folder
 
+VIEW_DATABASE_SETTING = "spark.tailback.viewDatabase"
+# Where a load or version keeps its summary. It is JSON in a hidden folder, so that no Parquet reader picks it up.
+SUMMARY = "_summary/rows"
+
 _LABEL_PREFIX = "_label-"
 
 
@@ -32,10 +38,12 @@ class _StoredTable:
         self.partition_by = list(partition_by)
         self.file_format = file_format
 
-    def _commit(self, rows: DataFrame, name: str, label: str | None = None) -> None:
+    def _commit(self, rows: DataFrame, name: str, label: str | None = None, summary: DataFrame | None = None) -> None:
         staging = f"_staging-{uuid.uuid4().hex}"
         writer = rows.selectExpr(*self.schema.names).write
         writer.save(self.folder.child(staging), self.file_format, partitionBy=self.partition_by or None)
+        if summary is not None:
+            summary.write.json(self.folder.child(f"{staging}/{SUMMARY}"))
         if label is not None:
             self.folder.touch(f"{staging}/{_LABEL_PREFIX}{label}")
         self.folder.rename(staging, name)
@@ -56,34 +64,73 @@ class AppendTable(_StoredTable):
         """Whether the load of that label is stored."""
         return self.folder.has(f"load={label}")
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add ``rows``, unless a load of the same ``label`` is already there."""
+    def append(self, rows: DataFrame, label: str | None = None, summary: DataFrame | None = None) -> None:
+        """Add ``rows`` together with their ``summary``, unless a load of the same ``label`` is already there."""
         label = label or f"run-{uuid.uuid4().hex}"
         if not self.has(label):
-            self._commit(rows, f"load={label}")
+            self._commit(rows, f"load={label}", summary=summary)
 
-    def exists(self) -> bool:
-        """Whether any load is stored."""
-        return self.folder.last_match("load=*") is not None
+    def loads(self) -> int:
+        """How many loads are stored."""
+        return self.folder.count("load=*")
 
     def read(self) -> DataFrame:
         """The rows stored now; later loads don't show in the result. A missing table is empty."""
-        return self._read([self.folder.path] if self.exists() else [])
+        return self._read([self.folder.path] if self.loads() else [])
+
+    def read_load(self, label: str) -> DataFrame:
+        """The rows of one load."""
+        return self._read([self.folder.child(f"load={label}")])
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """Those of ``rows`` whose numeric ``key`` the table doesn't hold yet.
 
         Only their range of keys is looked up, so older loads are skipped where keys grow with time.
         """
-        if not self.exists():
+        if not self.loads():
             return rows
         lowest, highest = rows.selectExpr(f"min({key})", f"max({key})").first()
         known = self.read().select(key).where(F.col(key).between(lowest, highest))
         return rows.join(known.distinct(), key, "left_anti")
 
 
+class DatedTable(_StoredTable):
+    """A stream's growing table, in ``<date column>=<date>/load=<label>`` folders. Any Parquet reader can read it.
+
+    A batch lists only the dates that it needs, however long the stream has run. A load appears date by date, and
+    one that stopped midway is completed when its batch is repeated.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str) -> None:
+        super().__init__(spark, path, f"{schema}, {date_column} date")
+        self.date_column = date_column
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add ``rows`` to each of their dates that has no load of that ``label`` yet."""
+        staging = f"_staging/{uuid.uuid4().hex}"
+        rows = rows.selectExpr(*self.schema.names).hint("rebalance", self.date_column)
+        rows.write.parquet(self.folder.child(staging), partitionBy=self.date_column)
+        for path in self.folder.matches(f"{staging}/{self.date_column}=*"):
+            day = path.rpartition("/")[2]
+            if not self.folder.has(f"{day}/load={label}"):
+                self.folder.rename(f"{staging}/{day}", f"{day}/load={label}")
+
+    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
+        """The rows stored now, or only those of some ``dates``."""
+        patterns = [f"{self.date_column}={day}" for day in (["*"] if dates is None else dates)]
+        return self._read([path for pattern in patterns for path in self.folder.matches(pattern)])
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the dates that ``rows`` have."""
+        return self.read(rows.selectExpr(f"collect_set({self.date_column})").first()[0])
+
+
 class VersionedTable(_StoredTable):
-    """A table that is replaced whole. Its highest ``version=<n>`` folder is the current one."""
+    """A table that is replaced whole. Its highest ``version=<n>`` folder is the current one.
+
+    A plain reader of the whole folder would get all versions. If the session names a database in
+    ``VIEW_DATABASE_SETTING``, a view there, named after the folder, always shows the current one.
+    """
 
     def version(self) -> int:
         """The current version, counted from 1; 0 for a missing table."""
@@ -99,9 +146,11 @@ class VersionedTable(_StoredTable):
         name = self.folder.last_match(f"{_version_name(self.version())}/{_LABEL_PREFIX}*")
         return name.removeprefix(_LABEL_PREFIX) if name else None
 
-    def publish(self, rows: DataFrame, label: str | None = None) -> None:
-        """Write ``rows`` as the next version."""
-        self._commit(rows, _version_name(self.version() + 1), label)
+    def publish(self, rows: DataFrame, label: str | None = None, summary: DataFrame | None = None) -> None:
+        """Write ``rows``, together with their ``summary``, as the next version."""
+        self._commit(rows, _version_name(self.version() + 1), label, summary)
+        if database := self.spark.conf.get(VIEW_DATABASE_SETTING, None):
+            self.create_view(".".join([database, re.sub(r"\W", "_", self.folder.path.rpartition("/")[2])]))
 
     def read(self) -> DataFrame:
         """The current version. A missing table is empty."""
@@ -110,9 +159,16 @@ class VersionedTable(_StoredTable):
 
     def create_view(self, name: str) -> None:
         """Point a view in the catalog at the current version, for the SQL users of any session."""
-        (files,) = self.folder.matches(_version_name(self.version()))
-        statement = f"CREATE OR REPLACE VIEW IDENTIFIER(:name) AS SELECT * FROM {self.file_format}.`{files}`"
-        self.spark.sql(statement, {"name": name})
+        self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:name) AS {self._current_rows()}", {"name": name})
+
+    def _current_rows(self) -> str:
+        return f"SELECT * FROM {self._as_relation(self.version())}"
+
+    def _as_relation(self, version: int) -> str:
+        (files,) = self.folder.matches(_version_name(version))
+        if self.folder.count(f"{_version_name(version)}/[^_.]*"):
+            return f"{self.file_format}.`{files}`"
+        return f"(SELECT inline(CAST(array() AS array<{self.schema.simpleString()}>)))"
 
 
 class KeyedTable(VersionedTable):
@@ -145,15 +201,29 @@ class KeyedTable(VersionedTable):
         rows = self._since_compaction(version)
         return self._newest(rows if among is None else rows.join(among, among.columns, "left_semi"))
 
+    def _in_force(self, version: int) -> range:
+        return range(version - (version - 1) % self.compact_every, version + 1)
+
     def _since_compaction(self, version: int) -> DataFrame:
-        last_whole = version - (version - 1) % self.compact_every
-        return self._scan([self.version_path(number) for number in range(last_whole, version + 1)])
+        return self._scan([self.version_path(number) for number in self._in_force(version)])
+
+    def _current_rows(self) -> str:
+        parts = (f"SELECT *, {n} AS version FROM {self._as_relation(n)}" for n in self._in_force(self.version()))
+        columns = (name if name in self.keys else f"max_by({name}, version) AS {name}" for name in self.schema.names)
+        return f"SELECT {', '.join(columns)} FROM ({' UNION ALL '.join(parts)}) GROUP BY {', '.join(self.keys)}"
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = (F.expr(f"max_by({name}, version) AS {name}") for name in self.schema.names if name not in self.keys)
         return rows.groupBy(*self.keys).agg(*values).selectExpr(*self.schema.names)
 
 
+def read_current(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The current version of a table that is replaced whole, or else the plain Parquet files at ``path``."""
+    folder = Folder(spark, path)
+    newest = folder.last_match("version=*")
+    return spark.read.load(folder.child(newest) if newest else folder.path, "parquet", schema)
+
+
 def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the next version of the table at ``path`` and return them as read back."""
     table = VersionedTable(rows.sparkSession, path, rows.schema, partition_by)
@@ -161,10 +231,15 @@ def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return table.read()
 
 
+def as_text_lines(documents: DataFrame, key: str) -> DataFrame:
+    """One-line documents as the lines of a text file, each ``body`` after its numeric ``key`` and a tab."""
+    return documents.selectExpr(f"concat({key}, '\\t', body) AS value")
+
+
 def publish_documents(documents: DataFrame, key: str, path: str) -> DataFrame:
-    """Publish one-line documents as UTF-8 text, each ``body`` after its numeric ``key`` and a tab; read them back."""
+    """Publish one-line documents as UTF-8 text, by ``as_text_lines``, and read them back."""
     table = VersionedTable(documents.sparkSession, path, "value string", file_format="text")
-    table.publish(documents.selectExpr(f"concat({key}, '\\t', body) AS value"))
+    table.publish(as_text_lines(documents, key))
     parts = table.read().selectExpr("split(value, '\\t', 2) AS parts")
     return parts.selectExpr(f"bigint(parts[0]) AS {key}", "parts[1] AS body")
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tailback.functions.incidents import OBSERVED_DATE
 from tailback.operators.upkeep import not_yet_stored
 from tailback.sources import schemas
-from tailback.sources.feed import feed_rows, parse_feed
+from tailback.sources.feed import empty_files_beside, feed_rows, parse_feed
 from tailback.sources.feed_store import FeedStore
-from tailback.sources.stored import AppendTable
+from tailback.sources.stored import DatedTable
 from tailback.streaming.job import StreamJob
 from tailback.workspace import cached
 
@@ -19,6 +19,8 @@ class FeedIngest(StreamJob):
         self.store = FeedStore(spark, target)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
+        if (empty := empty_files_beside(batch)) is not None:
+            batch = batch.unionByName(self.store.quarantine.unseen(empty, "file_id"))
         self.store.ingest(batch, label)
 
     def result(self) -> DataFrame:
@@ -33,17 +35,16 @@ class DistinctObservations(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        schema = f"region_id bigint, {schemas.DATED_HISTORY}"
-        self.table = AppendTable(spark, f"{target}/observations", schema, ["request_date"])
+        self.table = DatedTable(spark, f"{target}/observations", f"region_id bigint, {schemas.HISTORY}", "request_date")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return feed_rows(parse_feed(source), ["region_id"])
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
+        request_date = f"{OBSERVED_DATE} AS request_date"
         with cached(batch) as rows:
-            new = not_yet_stored(rows.distinct(), self.table.read(), rows.columns)
-            dated = new.selectExpr("*", f"{OBSERVED_DATE} AS request_date")
-            self.table.append(dated.hint("rebalance", "request_date"), label)
+            new = not_yet_stored(rows.distinct(), self.table.read_beside(rows.selectExpr(request_date)), rows.columns)
+            self.table.append(new.selectExpr("*", request_date), label)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("request_date")

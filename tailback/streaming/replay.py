@@ -1,34 +1,40 @@
 """Replay archived tables through a streaming job, to catch up or to try the job out."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from tailback.sources.folders import Folder
+from tailback.sources.landing import landing_reader
 from tailback.streaming.job import StreamJob
-from tailback.workspace import scratch_folder
 
 BATCHES = 3
 
 
-def replay(job: StreamJob, *archives: tuple[DataFrame, str], batches: int = BATCHES) -> DataFrame:
+def replay(job: StreamJob, folder: str, *archives: tuple[DataFrame, str], batches: int = BATCHES) -> DataFrame:
     """Land each archive, given with its arrival-time column, in that order; return the job's result.
 
-    The stream is drained and stopped after each batch, and resumes from its saved progress for the next.
+    The stream is drained and stopped after each batch, and resumes from its saved progress for the next. Landed
+    rows and progress stay in ``folder``, so a later replay there adds only the ids, an archive's first column, that
+    haven't landed yet.
     """
-    spark = archives[0][0].sparkSession
-    run = scratch_folder(spark, "replay")
-    landings = [Folder(spark, f"{run}/source-{number}") for number in range(len(archives))]
+    spark, run = archives[0][0].sparkSession, uuid.uuid4().hex
+    landings = [Folder(spark, f"{folder}/source-{number}") for number in range(len(archives))]
     sources = []
     for (rows, arrival), landing in zip(archives, landings, strict=True):
-        _in_batches(rows, arrival, batches).write.parquet(landing.child("held"), partitionBy="batch_no")
+        schema, landed = rows.schema, landing.child("landed")
+        if landing.has("landed"):
+            known = landing_reader(spark).schema(schema).parquet(landed)
+            rows = rows.join(known, schema.names[0], "left_anti")
+        _in_batches(rows, arrival, batches).write.parquet(landing.child(f"held/{run}"), partitionBy="batch_no")
         landing.touch("landed/_created")
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
-        sources.append(reader.parquet(landing.child("landed")))
+        sources.append(landing_reader(spark, streaming=True).schema(schema).parquet(landed))
 
     for batch_no in range(batches):
         for landing in landings:
-            if landing.has(f"held/batch_no={batch_no}"):
-                landing.rename(f"held/batch_no={batch_no}", f"landed/{batch_no}")
-        job.start(*sources, progress=f"{run}/progress", drain=True).awaitTermination()
+            if landing.has(f"held/{run}/batch_no={batch_no}"):
+                landing.rename(f"held/{run}/batch_no={batch_no}", f"landed/{run}-{batch_no}")
+        job.start(*sources, progress=f"{folder}/progress", drain=True).awaitTermination()
     return job.result()
 
 

@@ -4,9 +4,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailback.functions.clock import follows_within, period_no
+from tailback.functions.clock import follows_within, period_no, utc_date
 from tailback.functions.sql import named
-from tailback.operators.advisories import likely
+from tailback.operators.advisories import request_delays
 from tailback.operators.atlas import in_pages, pages_for
 from tailback.operators.matching import match_lines
 from tailback.operators.observations import Evidence, observations_of
@@ -17,9 +17,9 @@ from tailback.operators.steps import route_steps
 from tailback.sources import schemas
 from tailback.sources.feed import feed_rows, parse_feed
 from tailback.sources.requests import REJECTED_REQUESTS, drivable_steps, parse_requests, rejected_requests
-from tailback.sources.stored import AppendTable, KeyedTable, publish_table
+from tailback.sources.stored import AppendTable, DatedTable, KeyedTable
 from tailback.streaming.job import StreamJob
-from tailback.workspace import cached, scratch_folder
+from tailback.workspace import cached, written
 
 ALERT_AHEAD_S = 1800
 LIVE_FOR_S = 600
@@ -33,29 +33,24 @@ class RequestDelays(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, history: DataFrame) -> None:
         schema = "request_id bigint, status string, clusters bigint, delay_s bigint"
-        self.answers = AppendTable(spark, f"{target}/answers", schema)
+        self.answers = DatedTable(spark, f"{target}/answers", schema, "received_date")
         self.quarantine = AppendTable(spark, f"{target}/rejected_requests", REJECTED_REQUESTS)
         self.evidence = Evidence.from_history(history)
-        self.pages = publish_table(in_pages(self.evidence.observations), scratch_folder(spark, "pages"))
+        self.pages = written(in_pages(self.evidence.observations))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        with cached(parse_requests(self.answers.unseen(batch, "request_id"))) as parsed:
+        # A request that is logged again repeats its whole row, so only its own date can hold its answer.
+        received_date = f"{utc_date('received_at')} AS received_date"
+        new = batch.join(self.answers.read_beside(batch.selectExpr(received_date)), "request_id", "left_anti")
+        with cached(parse_requests(new)) as parsed:
             self.quarantine.append(rejected_requests(parsed).hint("rebalance"), label)
             with cached(as_lines(drivable_steps(parsed))) as lines:
-                self.answers.append(self._answer(parsed, lines), label)
-
-    def _answer(self, parsed: DataFrame, lines: DataFrame) -> DataFrame:
-        nearby = replace(self.evidence, observations=pruned_to(self.pages, pages_for(lines), "page"))
-        figures = {"clusters": "count(*)", "delay_s": "sum(delay_time_s)"}
-        clusters = likely(score_pairs(match_lines(lines, nearby), ["request_id"]))
-        return parsed.join(clusters.groupBy("request_id").agg(*named(**figures)), "request_id", "left").selectExpr(
-            "request_id",
-            "status",
-            *(f"IF(status = 'rejected', NULL, coalesce({name}, 0)) AS {name}" for name in figures),
-        )
+                nearby = replace(self.evidence, observations=pruned_to(self.pages, pages_for(lines), "page"))
+                answers = request_delays(parsed, score_pairs(match_lines(lines, nearby), ["request_id"]))
+                self.answers.append(answers.selectExpr("*", received_date), label)
 
     def result(self) -> DataFrame:
-        return self.answers.read()
+        return self.answers.read().drop("received_date")
 
 
 class RouteAlerts(StreamJob):
@@ -77,7 +72,7 @@ class RouteAlerts(StreamJob):
         steps = route_steps(routes).selectExpr(
             "route_id", "step_time", "path", f"{period_no('step_time', ALERT_AHEAD_S)} AS period"
         )
-        self.steps = publish_table(steps.orderBy("period", "route_id"), scratch_folder(spark, "steps"))
+        self.steps = written(steps.orderBy("period", "route_id"))
 
     def transform(self, source: DataFrame) -> DataFrame:
         return _live_observations(source, ALERT_AHEAD_S)
@@ -110,7 +105,7 @@ class LiveRequestIncidents(StreamJob):
             period bigint, request_id bigint, received_at timestamp, path {schemas.PATH},
             incident_id string, request_time timestamp, severity int,
             longitude double, latitude double, delay_length_m bigint"""
-        self.waiting = AppendTable(spark, f"{target}/waiting", waiting)
+        self.waiting = DatedTable(spark, f"{target}/waiting", waiting, "period_date")
         schema = "request_id bigint, incident_id string, last_seen timestamp, max_severity int"
         self.matches = KeyedTable(spark, f"{target}/live_incidents", schema, ["request_id", "incident_id"])
 
@@ -125,9 +120,10 @@ class LiveRequestIncidents(StreamJob):
                 "*", f"{period_no('received_at', LIVE_FOR_S)} AS period"
             )
             arrived = steps.unionByName(rows.where("request_id IS NULL").distinct(), allowMissingColumns=True)
-            self.waiting.append(arrived, label)
+            period_date = f"{utc_date(f'timestamp_seconds(period * {LIVE_FOR_S})')} AS period_date"
+            self.waiting.append(arrived.selectExpr("*", period_date), label)
             touched = rows.selectExpr(f"coalesce(period, {period_no('received_at', LIVE_FOR_S)}) AS period")
-            both = pruned_to(self.waiting.read(), touched, "period")
+            both = pruned_to(self.waiting.read_beside(touched.selectExpr(period_date)), touched, "period")
 
         lines = as_lines(both.select("period", "request_id", "received_at", "path"))
         circles = as_circles(both.drop("request_id", "received_at", "path"))

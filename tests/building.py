@@ -63,6 +63,12 @@ def feed_file(file_id: int, landed_at: datetime, body: str | None, region_id: in
     return {"file_id": file_id, "region_id": region_id, "landed_at": landed_at, "body": body}
 
 
+def system(srs_id: int, west: float | None, east: float, **columns) -> dict:
+    """A usable coordinate system of the catalog that covers the northern hemisphere between two meridians."""
+    usable = {"srs_type": "PROJECTED", "round_earth": "N", "linear_unit": "metre"}
+    return {"srs_id": srs_id, **usable, "min_lon": west, "max_lon": east, "min_lat": 0, "max_lat": 84, **columns}
+
+
 def arrow_table(rows: Iterable[Mapping], schema: str) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
 

@@ -9,7 +9,9 @@ from tailback.plans import evaluation, network, planning
 from tailback.plans.common_sql import DATE, IN_BOX, INCIDENT_ID, LATEST_DATE, utc
 from tailback.plans.estimates_sql import ROUTE_TRAVEL_ADVISORIES
 from tailback.plans.evaluation_sql import BACKTEST_ROUTE_ESTIMATES
+from tests.building import at, observation, route, step, write_dataset
 from tests.comparing import connect, rows_of, sql_rows, tuples_of
+from tests.observing import spoil
 
 EXACT_PER_ROAD = f"""
 SELECT road, count(*) AS observations, count(DISTINCT {INCIDENT_ID}) AS incidents
@@ -80,3 +82,17 @@ def test_tuning_reproduces_the_backtest_and_beats_it_on_held_out_days(spark, lar
     assert [default["tuning_mae_s"], default["holdout_mae_s"]] == pytest.approx(expected)
     assert [row["tuning_mae_s"] for row in ranked] == sorted(row["tuning_mae_s"] for row in ranked)
     assert ranked[0]["holdout_mae_s"] < default["holdout_mae_s"]
+
+    observed = [error for (error,) in larger_duck.sql(errors.replace("predicted_s - ", "", 1)).fetchall()]
+    assert [ranked[0]["no_delay_tuning_mae_s"], ranked[0]["no_delay_holdout_mae_s"]] == pytest.approx(observed)
+    for name in (name for name in default if name.endswith("_factor")):
+        assert {0, 1} < {row[name] for row in ranked}
+
+
+def test_a_stored_profile_answers_without_history(spark, tmp_path):
+    now = at("2025-04-07 08:05")
+    routes = [route(1, now, step(60, (10.0, 50.0)))]
+    folder = write_dataset(tmp_path / "in", incident_history=[observation(now)], planned_routes=routes)
+    for _ in range(2):
+        assert tuples_of(planning.approx_route_delays(spark, folder, tmp_path / "out"), "delay_s") == [(30,)]
+        spoil(tmp_path, "in/incident_history.parquet")

@@ -4,9 +4,12 @@ import pytest
 
 from tailback.cli import main
 from tailback.plans.catalog import all_jobs
+from tailback.sources.feed_store import FeedStore
 from tailback.sources.history import read_history
-from tests.building import at, item, route, snapshot, step, write_dataset
+from tailback.sources.stored import VIEW_DATABASE_SETTING, read_current
+from tests.building import at, item, observation, route, snapshot, step, system, write_dataset
 from tests.comparing import tuples_of
+from tests.observing import configured
 
 NOW = at("2025-04-07 08:00")
 
@@ -47,6 +50,45 @@ def test_a_drained_stream_picks_up_where_it_stopped(spark, landing, tmp_path):
     assert tuples_of(read_history(spark, tmp_path / "store/history"), "jam_id") == [("A",), ("B",)]
 
 
+@pytest.mark.parametrize("streaming", [False, True])
+def test_a_file_of_zero_bytes_is_quarantined_once(spark, landing, tmp_path, streaming):
+    command = ["stream", "ingest", "--drain", f"--progress={tmp_path}/progress"] if streaming else ["ingest"]
+    (landing / "region_id=7").mkdir()
+    for name in ("_SUCCESS", "region_id=7/failed poll.json", "another.json"):
+        (landing / name).touch()
+        run(*command, landing=landing, target=tmp_path / "store")
+    quarantine = FeedStore(spark, tmp_path / "store").quarantine.read()
+    assert tuples_of(quarantine, "region_id", "body") == [(0, ""), (0, "<html>busy</html>"), (7, "")]
+
+
+def test_estimates_advice_and_answers_take_refreshed_rates_and_cached_zones(spark, tmp_path):
+    unreported = [observation(NOW, delay_time_s=0), observation(NOW, "unusable zone", longitude=10.01)]
+    data = write_dataset(
+        tmp_path / "in",
+        incident_history=unreported,
+        planned_routes=[route(1, NOW, step(60, (10, 50)))],
+        zone_lookup=[{"cell_x": 1001, "cell_y": 5000, "srid": 4326}],
+        zone_catalog=[system(32632, 6, 12)],
+    )
+    line = "<step><duration>0</duration><lineString>LineString(10 50)</lineString></step>"
+    request = {"request_id": 1, "body": f"<route><time>2025-04-07T08:00:00Z</time><leg>{line}</leg></route>"}
+    earlier = write_dataset(tmp_path / "earlier", incident_history=[observation(NOW, delay_time_s=700)], route_requests=[request])
+    run("refresh-rates", history=f"{earlier}/incident_history.parquet", target=tmp_path / "rates")
+
+    stored = {"history": f"{data}/incident_history.parquet", "rates": tmp_path / "rates"}
+    zones = {name: f"{data}/{name}.parquet" for name in ("zone_lookup", "zone_catalog")}
+    routes = f"{data}/planned_routes.parquet"
+    run("estimate", routes=routes, target=tmp_path / "clusters", **stored, **zones)
+    run("advise", routes=routes, target=tmp_path / "advice", **stored)
+    run("answer", requests=f"{earlier}/route_requests.parquet", target=tmp_path, **stored)
+    run("profile", target=tmp_path / "profile", **stored)
+    run("approximate", routes=routes, profile=tmp_path / "profile", target=tmp_path / "roughly")
+    assert tuples_of(read_current(spark, tmp_path / "clusters"), "delay_time_s") == [(700,)]
+    assert tuples_of(read_current(spark, tmp_path / "advice"), "delay_s") == [(800,)]
+    assert any('"delayTime":700' in part.read_text() for part in (tmp_path / "responses").rglob("*.txt"))
+    assert tuples_of(read_current(spark, tmp_path / "roughly"), "delay_s") == [(160,)]
+
+
 def test_requests_are_answered_into_text_files(spark, data_dir, tmp_path):
     run(
         "answer",
@@ -60,8 +102,10 @@ def test_requests_are_answered_into_text_files(spark, data_dir, tmp_path):
 def test_any_job_can_be_listed_and_run(spark, data_dir, tmp_path, capsys):
     run("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
-    run("run", "label_incident_history", data=data_dir, target=tmp_path)
-    assert spark.read.parquet(f"{tmp_path}/incident_types").count() == 7
+    with configured(spark, {VIEW_DATABASE_SETTING: "default"}):
+        for _ in range(2):
+            main(["run", "label_incident_history", f"--data={data_dir}", f"--target={tmp_path}"], spark)
+    assert read_current(spark, f"{tmp_path}/incident_types").count() == spark.table("incident_types").count() == 7
     assert "severity_name" in spark.read.parquet(f"{tmp_path}/label_incident_history").columns
 
 

@@ -13,10 +13,16 @@ from tailback.sources.feed import feed_rows, file_verdicts, parse_feed, read_lan
 from tailback.sources.feed_store import FeedStore
 from tests.building import at, feed_file, frame, item, read_rows, snapshot
 from tests.comparing import assert_same_rows, rows_of, sql_rows, tuples_of
+from tests.observing import spoil
 
 NOW = at("2025-04-01 08:00")
 GOOD = snapshot(NOW, item())
 
+
+def nested(depth: int, innermost: object) -> dict:
+    return item(cpoi=[item(), nested(depth - 1, innermost)]) if depth else innermost
+
+
 VERDICTS = [
     (GOOD, "ok", 1),
     (json.dumps(json.loads(GOOD), indent=2) + "\n", "ok", 1),
@@ -50,6 +56,9 @@ VERDICTS = [
     (snapshot(NOW, item(l=2**31)), "rejected", 0),
     (snapshot(NOW, item(p={"x": float("nan")})), "rejected", 0),
     (snapshot(NOW, item(cpoi=[item(cpoi=[item(dl="n/a")])])), "rejected", 0),
+    *((snapshot(NOW, nested(depth, item(dl="n/a"))), "rejected", 0) for depth in (3, 4, 5, 40)),
+    *((snapshot(NOW, nested(depth, odd)), "rejected", 0) for depth in (3, 6) for odd in ("{}", [], item(cpoi={}))),
+    *((snapshot(NOW, nested(depth, fine)), "ok", 1) for depth in (3, 40) for fine in (None, item(extra={"dl": "n/a"}))),
 ]
 
 
@@ -103,3 +112,11 @@ def test_a_second_load_takes_only_new_files_and_stores_snapshots_in_id_order(spa
         *(("2025-04-01", jam_id) for jam_id in "Babb"),
     ]
     assert tuples_of(store.quarantine.read(), "body") == [("broken",)]
+
+
+def test_a_later_load_reads_no_history_rows(spark, tmp_path):
+    store = FeedStore(spark, tmp_path)
+    store.ingest(files_of(spark, [GOOD]))
+    spoil(tmp_path, "history/*/request_date=*/*.parquet")
+    store.ingest(files_of(spark, [GOOD, snapshot(at("2025-03-01"), item("late"))]))
+    assert sorted(day.name[-10:] for day in tmp_path.glob("history/*/request_date=*")) == ["2025-03-01", "2025-04-01"]

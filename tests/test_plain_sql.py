@@ -6,7 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tailback.plans.catalog import all_jobs
+from tailback.sources import stored
 from tests.comparing import assert_same_rows, rows_of, sql_rows
+from tests.observing import plan_of
+
+
+def assert_sound_plan(rows) -> None:
+    plan = plan_of(rows)
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan and "BatchEvalPython" not in plan
 
 
 def statement_of(job) -> str | None:
@@ -18,25 +25,31 @@ def statement_of(job) -> str | None:
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir):
-    """Runs the selected jobs side by side, as one small job leaves most cores idle."""
+    """Runs the selected jobs side by side, as one small job leaves most cores idle.
+
+    A job that publishes returns only a scan of what it wrote, so the plan of every write is checked beforehand.
+    """
+    commit = stored._StoredTable._commit
+
+    def check_and_commit(table, rows, *args, **options):
+        assert_sound_plan(rows)
+        commit(table, rows, *args, **options)
 
     def run(job):
         result = job(spark, data_dir)
         return result, rows_of(result)
 
     jobs = [test.callspec.params["job"] for test in request.session.items if test.module is request.module]
-    with ThreadPoolExecutor(6) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(stored._StoredTable, "_commit", check_and_commit)
         yield {job: pool.submit(run, job) for job in jobs}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", [job for job in all_jobs().values() if statement_of(job)])
-def test_job_equals_its_statement(job, outcomes, duck, capsys):
+def test_job_equals_its_statement(job, outcomes, duck):
     expected = sql_rows(duck, statement_of(job))
     result, rows = outcomes[job].result()
     assert expected
     assert_same_rows(rows, expected)
-
-    result.explain()
-    plan = capsys.readouterr().out
-    assert "CartesianProduct" not in plan and "NestedLoop" not in plan and "BatchEvalPython" not in plan
+    assert_sound_plan(result)

@@ -66,3 +66,21 @@ def test_repeated_rows_pair_again_however_many_cells_they_share(spark):
     lines = as_lines(frame(spark, [line, line], STEPS).drop("place"))
     circles = as_circles(frame(spark, [circle, circle, globe], OBSERVATIONS))
     assert join_reaching(measure_lines(lines), circles).count() == 6
+
+
+def test_a_long_diagonal_step_is_copied_only_along_its_line(spark):
+    line = {"step_no": 0, "path": [{"lon": 9.01, "lat": 49.01}, {"lon": 11.01, "lat": 51.01}]}
+    steps = measure_lines(as_lines(frame(spark, [line], STEPS).drop("place")))
+    assert grid_join._in_cells(steps, "right", "0", own_layer=2, other_layer=0).count() < 17 * 17 / 2
+
+    chance = random.Random(4)
+    circles = [
+        {"observation_no": n, "longitude": chance.uniform(9, 11), "latitude": chance.uniform(49, 51)} for n in range(400)
+    ]
+    circles = [{**circle, "delay_length_m": chance.randint(1, 60_000)} for circle in circles]
+    pairs = join_reaching(steps, as_circles(frame(spark, circles, OBSERVATIONS)))
+    assert tuples_of(pairs, "observation_no") == [
+        (circle["observation_no"],)
+        for circle in circles
+        if distance_to_path(circle["longitude"], circle["latitude"], line["path"], 32) < circle["delay_length_m"]
+    ]

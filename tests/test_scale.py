@@ -1,14 +1,16 @@
 """What matters on large and uneven data: hot groups are split without changing results, and scans stay narrow."""
 
 import random
+import time
 from dataclasses import replace
 
 import pytest
 
-from tailback.operators import grid_join, neighbours, observations, sharing, sizing
+from tailback.operators import grid_join, neighbours, observations, salting, sharing, sizing
 from tailback.operators.atlas import in_pages, pages_for
 from tailback.operators.matching import match_lines, match_steps
 from tailback.operators.observations import Evidence
+from tailback.operators.profiles import delay_profile
 from tailback.operators.proximity import as_lines
 from tailback.operators.steps import route_steps
 from tailback.plans import (
@@ -23,10 +25,12 @@ from tailback.plans import (
     roads,
     roads_sql,
 )
-from tailback.session import configured
+from tailback.sources import schemas
 from tailback.sources.dataset import Dataset
-from tests.building import at, observation, route, step, write_dataset
+from tailback.sources.requests import request_documents
+from tests.building import at, frame, observation, route, step, write_dataset
 from tests.comparing import assert_same_rows, connect, rows_of, sql_rows, tuples_of
+from tests.observing import configured, rows_per_task
 
 
 @pytest.mark.parametrize(
@@ -50,6 +54,58 @@ def test_splitting_crowded_groups_changes_nothing(spark, data_dir, duck, monkeyp
         assert_same_rows(rows_of(job(spark, data_dir)), sql_rows(duck, statement))
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        pytest.param(estimates.match_steps_to_incidents, estimates_sql.MATCH_STEPS_TO_INCIDENTS, id="matches"),
+        pytest.param(planning.route_closure_warnings, planning_sql.ROUTE_CLOSURE_WARNINGS, id="closures"),
+        pytest.param(planning.region_trip_flows, planning_sql.REGION_TRIP_FLOWS, id="flows"),
+        pytest.param(incidents.jams_after_accidents, incidents_sql.JAMS_AFTER_ACCIDENTS, id="jams"),
+    ],
+)
+def test_salting_every_key_changes_nothing(spark, data_dir, duck, monkeypatch, job, statement):
+    monkeypatch.setattr(grid_join, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(grid_join, "MAX_BROADCAST_KEYS", 500)
+    monkeypatch.setattr(salting, "MAX_PAIRS_PER_SHARE", 1)
+    assert_same_rows(rows_of(job(spark, data_dir)), sql_rows(duck, statement))
+
+
+def test_one_place_that_is_busy_all_day_is_shared_among_tasks_without_adaptive_help(spark, monkeypatch):
+    monkeypatch.setattr(grid_join, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(salting, "MAX_PAIRS_PER_SHARE", 500)
+    routes = [route(number, at("2025-04-01 08:02"), step(60, (10.05, 50.05))) for number in range(100)]
+    history = frame(spark, [observation(at("2025-04-01"), longitude=10.05, latitude=50.05)], schemas.HISTORY)
+    history = history.selectExpr("*", "explode(sequence(0, 86399)) AS second").selectExpr(
+        "* EXCEPT (request_time, second)", "timestampadd(SECOND, second, request_time) AS request_time"
+    )
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        steps = route_steps(frame(spark, routes, schemas.PLANNED_ROUTES))
+        tasks = rows_per_task(match_steps(steps, Evidence.from_history(history)))
+    assert sum(tasks) == 100 * 180 and len(tasks) == 8 and tasks[0] < sum(tasks) / 3
+
+
+def test_the_profile_is_the_same_whether_or_not_copies_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(observations, "CROWDED_ROWS", 1)
+    now = at("2025-04-01 08:02")
+    rows = [observation(now)] * 9 + [observation(now, delay_time_s=1100, severity=4, delay_length_m=2000)]
+    merged, single = (Evidence.from_history(frame(spark, rows, schemas.HISTORY), merge) for merge in (True, False))
+    assert merged.observations.count() == 2
+    assert tuples_of(delay_profile(merged), "round(delay_s)", "delay_length_m") == [(200, 1100)]
+    assert_same_rows(rows_of(delay_profile(merged)), rows_of(delay_profile(single)))
+
+
+def test_a_route_of_very_many_steps_takes_time_in_proportion(spark):
+    def seconds(steps: int) -> float:
+        legs = [{"steps": [step(2), step(None)]}] * (steps // 2)
+        routes = frame(spark, [route(1, at("2025-04-01"), legs=legs)], schemas.PLANNED_ROUTES)
+        started = time.perf_counter()
+        assert tuples_of(route_steps(routes), "count_if(offset_s = step_index + step_no)") == [(steps,)]
+        assert tuples_of(request_documents(routes), "regexp_count(body, '</step></leg>')") == [(steps // 2,)]
+        return time.perf_counter() - started
+
+    assert seconds(5_000) * 16 > seconds(40_000)
+
+
 def test_a_dense_black_spot_is_opened_level_by_level(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(neighbours, "MAX_SITES_PER_PART", 1)
     chance = random.Random(4)

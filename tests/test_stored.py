@@ -6,14 +6,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from tailback.operators.observations import Evidence
 from tailback.sources import schemas
 from tailback.sources.database import daily_predicates, from_database_layout, to_database_layout
+from tailback.sources.feed_store import FeedStore
 from tailback.sources.folders import Folder
-from tailback.sources.history import read_history, write_compacted
-from tailback.sources.stored import AppendTable, KeyedTable, VersionedTable
+from tailback.sources.history import read_history, read_summary, write_compacted
+from tailback.sources.stored import VIEW_DATABASE_SETTING, AppendTable, DatedTable, KeyedTable, VersionedTable
 from tailback.workspace import shared_folder
 from tests.building import at, frame, observation
 from tests.comparing import rows_of, tuples_of
+from tests.observing import configured, spoil
 
 SCHEMA = "key int, value string"
 
@@ -87,6 +90,39 @@ def test_compaction_replaces_its_dates_and_reads_touch_only_theirs(spark, tmp_pa
     assert tuples_of(in_range, "jam_id") == [("new-2",), ("old-3",)]
 
 
+def test_a_stored_summary_gives_the_evidence_without_a_scan(spark, tmp_path):
+    old, kept = observation(at("2025-04-02"), delay_time_s=900), observation(at("2025-04-01"), delay_length_m=999_000)
+    history = frame(spark, [kept, observation(at("2025-04-02 08:00"), severity=3)], schemas.HISTORY)
+    write_compacted(frame(spark, [old, kept], schemas.HISTORY), tmp_path / "compacted")
+    write_compacted(history.where("severity = 3"), tmp_path / "compacted")
+    FeedStore(spark, tmp_path).seed(history)
+    spoil(tmp_path, "*/*/request_date=*/*.parquet")
+    expected = Evidence.from_history(history)
+    for path in (tmp_path / "compacted", tmp_path / "history"):
+        evidence = Evidence.from_history(read_history(spark, path), summary=read_summary(spark, path))
+        assert (evidence.shape, tuples_of(evidence.rates, "*")) == (expected.shape, tuples_of(expected.rates, "*"))
+
+
+def test_views_show_the_current_rows_of_keyed_and_compacted_tables(spark, tmp_path):
+    keyed = KeyedTable(spark, tmp_path / "keyed-rows", SCHEMA, ["key"])
+    with configured(spark, {VIEW_DATABASE_SETTING: "default"}):
+        for changes, days in (({}, []), ({"a": 1, "b": 2}, [1, 2, 2]), ({"c": 2}, [2])):
+            keyed.upsert(rows(spark, **changes))
+            history = frame(spark, [observation(at(f"2025-04-0{day}")) for day in days], schemas.HISTORY)
+            write_compacted(history, tmp_path / "compacted")
+    assert tuples_of(spark.table("keyed_rows"), "*") == [(1, "a"), (2, "c")]
+    assert tuples_of(spark.table("compacted"), "day(request_date)") == [(1,), (2,)]
+
+
+def test_a_dated_load_that_stopped_midway_is_completed_and_dates_are_read_alone(spark, tmp_path):
+    table = DatedTable(spark, tmp_path, SCHEMA, "day")
+    batch = rows(spark, a=1, b=2).selectExpr("*", "make_date(2025, 4, key) AS day")
+    table.append(batch.where("key = 1"), "batch")
+    table.append(batch, "batch")
+    assert tuples_of(table.read(), "value") == tuples_of(spark.read.parquet(str(tmp_path)), "value") == [("a",), ("b",)]
+    assert len(table.read_beside(batch.where("key = 2")).inputFiles()) == 1
+
+
 def test_history_survives_the_database_layout(spark):
     history = frame(spark, [observation(at("2025-03-30 01:30:00.123456"))], schemas.HISTORY)
     stored = to_database_layout(history)

@@ -1,18 +1,27 @@
 """Streams take late files, and survive a stop between writing a batch and recording that they did."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.conf import RuntimeConfig
 
+from tailback.plans import streams
+from tailback.plans.catalog import all_jobs
 from tailback.sources import schemas
 from tailback.sources.dataset import stream_requests
 from tailback.sources.feed import read_landing
+from tailback.sources.landing import BATCH_BYTES_SETTING
 from tailback.streaming.incidents import LiveEpisodes, SeverityEscalations
 from tailback.streaming.ingest import DistinctObservations, FeedIngest
 from tailback.streaming.monitors import FeedHealth, LiveRates, RegionCongestion
 from tailback.streaming.routes import LiveRequestIncidents, RequestDelays, RouteAlerts
-from tests.building import arrow_table, at, feed_file, frame, item, observation, route, snapshot, step
+from tests.building import arrow_table, at, feed_file, frame, item, observation, route, snapshot, step, write_dataset
 from tests.comparing import tuples_of
+from tests.observing import configured
 
 REQUEST = (
     "<route><time>2025-04-08T08:00:00Z</time>"
@@ -148,3 +157,43 @@ def test_either_side_of_the_live_join_may_come_first(spark, landing, tmp_path):
     landing.land([poll(2, 0, 900, id="late"), poll(3, -0.01, 900, id="over")], [request(2, 100), request(3, 99.99)])
     landing.drain_twice(job, landing.requests, landing.files)
     assert tuples_of(job.result(), "request_id", "incident_id") == [(1, "late"), (2, "early")]
+
+
+def test_files_last_written_a_month_ago_are_still_read(spark, landing, tmp_path):
+    job = LiveRequestIncidents(spark, tmp_path)
+    landing.land([poll(1, 100, 100)], [request(1, 200)])
+    landing.drain(job, landing.requests, landing.files)
+    landing.land([poll(2, 0, 0, id="old")], [request(2, 0)])
+    for file in landing.folder.glob("*/2.parquet"):
+        os.utime(file, (time.time() - 30 * 86400,) * 2)
+    landing.drain(job, landing.requests, landing.files)
+    assert tuples_of(job.result(), "request_id", "incident_id") == [(2, "old")]
+
+
+def test_a_backlog_drains_in_bounded_batches(spark, tmp_path):
+    with configured(spark, {BATCH_BYTES_SETTING: "1"}):
+        landing = Landing(spark, tmp_path / "landing")
+    for number in range(3):
+        landing.land([poll(number, number, number)])
+    job = FeedIngest(spark, tmp_path)
+    landing.drain(job)
+    assert job.result().count() == len(list(tmp_path.glob("history/load=*"))) == 3
+
+
+def test_all_streams_run_side_by_side_twice_on_one_output_and_leave_the_session_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(RuntimeConfig, "set", lambda _, name, value: pytest.fail(f"{name} was set to {value}"))
+    folder = write_dataset(
+        tmp_path / "in",
+        incident_history=[observation(minute(0))],
+        feed_files=[poll(1, 0, 2, ty=1), poll(2, 2, 2)],
+        planned_routes=[route(1, minute(10), step(60, (10.0, 50.0)))],
+        route_requests=[request(1, 5)],
+    )
+
+    def run_twice(job):
+        return [tuples_of(job(spark, folder, tmp_path / "out"), "*") for _ in range(2)]
+
+    jobs = [job for job in all_jobs().values() if job.__module__ == streams.__name__]
+    with ThreadPoolExecutor(5) as pool:
+        for job, (first, second) in zip(jobs, pool.map(run_twice, jobs), strict=True):
+            assert first and first == second, job.__name__

@@ -58,6 +58,21 @@ def test_latest_states_resume_without_history(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("order", [1, -1], ids=["in order", "older day last"])
+def test_resumed_latest_states_equal_fresh_ones_in_any_batch_order(spark, tmp_path, order):
+    days = [
+        feed_file(1, MONDAY, snapshot(MONDAY, item("A", ty=1), item("B"))),
+        feed_file(2, TUESDAY, snapshot(TUESDAY, item("A", ty=3))),
+    ]
+    for number, file in enumerate(days[::order]):
+        folder = write_dataset(tmp_path / str(number), feed_files=[file])
+        states = upkeep.upsert_latest_incidents(spark, folder, tmp_path / "out")
+    assert tuples_of(states, "jam_id", "first_seen", "last_seen", "severity") == [
+        ("A", MONDAY, TUESDAY, 3),
+        ("B", MONDAY, MONDAY, 2),
+    ]
+
+
 def test_a_stopped_nightly_run_appends_no_file_twice(spark, tmp_path, monkeypatch):
     data_dir = write_dataset(
         tmp_path / "in",
