@@ -3,23 +3,25 @@
 import math
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import closing
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tailback.functions.sql import named
 from tailback.llm.cutting_stock import Pattern, plan_bins
-from tailback.llm.texts import runs, spare_name, texts_of, utf8
-from tailback.llm.tokenizing import Encoder, packed_ids
+from tailback.llm.texts import runs, spare_name, texts_of
+from tailback.llm.tokenizing import ID_BYTES, Encoder, cut_bytes, packed_ids
 from tailback.operators.ordered import OrderedGroups
 from tailback.workspace import checkpointed
 
 SIZE_CLASSES = 256
-_ID_BYTES = 4
+# The more text is encoded at once, the fewer of its words are distinct.
+_RUN_BYTES = 8 * 2**20
 _PIECES = pa.schema({**dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64()), "ids": pa.binary()})
 _SLOTS = pa.struct(dict.fromkeys(("size", "first_rank", "last_rank", "first_sequence", "per_sequence"), pa.int64()))
 
@@ -32,19 +34,12 @@ def cut_documents(documents: DataFrame, tokenizer_path: str, sequence_length: in
     its own, even if it is repeated or has no id.
     """
     tokenizer_json = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    end = packed_ids([end_id])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(Encoder(tokenizer_json.value)) as encoder:
-            for run in runs(batches):
-                pieces = []
-                for doc_id, text in zip(run["doc_id"].to_pylist(), utf8(run["text"]), strict=True):
-                    ids = encoder.encode(text) + end
-                    total = len(ids) // _ID_BYTES
-                    for start in range(0, total, sequence_length):
-                        stop = min(start + sequence_length, total)
-                        pieces.append((doc_id, start, stop - start, total, ids[start * _ID_BYTES : stop * _ID_BYTES]))
-                yield pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(_PIECES)))
+        encoder = None
+        for run in runs(batches, _RUN_BYTES):
+            encoder = encoder or Encoder(tokenizer_json.value)
+            yield _in_pieces(run["doc_id"], encoder.encode(run["text"]), sequence_length, end_id)
 
     return texts_of(documents).drop("version").mapInArrow(cut, from_arrow_schema(_PIECES))
 
@@ -87,6 +82,17 @@ def assemble_sequences(packed: DataFrame, sequence_length: int, pad_id: int) ->
     return joined.withColumn("ids", F.expr(f"concat(ids, unhex(repeat('{packed_ids([pad_id]).hex()}', {missing})))"))
 
 
+def _in_pieces(doc_ids: pa.Array, encoded: pa.Array, sequence_length: int, end_id: int) -> pa.RecordBatch:
+    ids = pc.binary_join_element_wise(encoded, packed_ids([end_id]), b"")
+    totals = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
+    counts = -(-totals // sequence_length)
+    rows = np.repeat(np.arange(len(totals)), counts)
+    starts = (np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]) * sequence_length
+    lengths = np.minimum(totals[rows] - starts, sequence_length)
+    pieces = cut_bytes(ids.buffers()[2], np.cumsum(np.append(0, lengths)) * ID_BYTES)
+    return pa.record_batch([doc_ids.take(rows), starts, lengths, totals[rows], pieces], _PIECES)
+
+
 def _slots(spark: SparkSession, plan: dict[Pattern, int]) -> DataFrame:
     """For each pattern and each size in it, the ranks that fill the pattern's sequences."""
     slots, taken, first_sequence = [], Counter(), 0

@@ -32,11 +32,11 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows that hold about ``RUN_BYTES`` of ``text``, to bound a task's arrays."""
+def runs(batches: Iterable[pa.RecordBatch], run_bytes: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows that hold about ``run_bytes`` of ``text``, to bound a task's arrays."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // RUN_BYTES, prepend=-1))
+        starts = np.flatnonzero(np.diff(ends // run_bytes, prepend=-1))
         for start, stop in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, stop - start)
 

@@ -6,7 +6,7 @@ proved once, by encoding each; tasks count those by lookup and run the merges on
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tailback.llm.texts import runs, texts_of
-from tailback.llm.tokenizing import Remembered, byte_level
+from tailback.llm.tokenizing import byte_level
+
+# A task remembers the counts of this many pre-tokens that had to be merged, if they are short.
+MAX_REMEMBERED, MAX_REMEMBERED_CHARS = 600_000, 40
 
 # The byte-level split pattern, with its character classes left to fill in.
 _PRE_TOKEN = (
@@ -80,8 +83,7 @@ class TokenCounter:
 
     def __init__(self, whole_tokens: WholeTokens) -> None:
         tokenizer = Tokenizer.from_str(whole_tokens.tokenizer_json)
-        merge = tokenizer.model.tokenize
-        self._lengths = Remembered(lambda text: len(merge(byte_level(text))), dict.fromkeys(whole_tokens.strings, 1))
+        self._lengths = _Lengths(whole_tokens.strings, tokenizer.model.tokenize)
         self._pre_tokenizer = tokenizer.pre_tokenizer
         self._pre_token = re.compile(whole_tokens.pre_token_pattern)
         self._special = re.compile(whole_tokens.special_pattern)
@@ -96,6 +98,23 @@ class TokenCounter:
         return [text[start:stop] for _, (start, stop) in self._pre_tokenizer.pre_tokenize_str(text)]
 
 
+class _Lengths(dict):
+    """The number of tokens by pre-token: 1 for the proved strings, and for others what their merges come to."""
+
+    def __init__(self, whole_tokens: list[str], merge: Callable[[str], list]) -> None:
+        self._proved, self._merge = dict.fromkeys(whole_tokens, 1), merge
+        super().__init__(self._proved)
+
+    def __missing__(self, pre_token: str) -> int:
+        if len(self) >= len(self._proved) + MAX_REMEMBERED:
+            self.clear()
+            self.update(self._proved)
+        length = len(self._merge(byte_level(pre_token)))
+        if len(pre_token) <= MAX_REMEMBERED_CHARS:
+            self[pre_token] = length
+        return length
+
+
 def _is_plain_byte_level(spec: dict) -> bool:
     model, split = spec["model"], spec["pre_tokenizer"] or {}
     return (

@@ -1,14 +1,16 @@
-"""Encode texts with a ``tokenizers`` file, paying once for each word that a task meets again and again."""
+"""Encode many texts at once with a ``tokenizers`` file, paying once for each distinct word."""
 
 import json
 import re
 import struct
-from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED = 600_000
-MAX_REMEMBERED_CHARS = 40
+ID_BYTES = 4
 
 # Byte-level vocabularies write the bytes that aren't printable in Latin-1 as the code points from 256 on.
 _UNPRINTABLE = [*range(33), *range(127, 161), 173]
@@ -29,65 +31,100 @@ _WORDWISE_PRE_TOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Latin-1 letters, then marks that can begin neither a contraction nor a special token.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
 _SPECIAL_TOKEN = re.compile(r"<\S+>")
 
-
-class Remembered(dict):
-    """A function's results by string, worked out on first use. When full, it starts over from the ``known`` ones."""
-
-    def __init__(self, work_out: Callable, known: dict | None = None) -> None:
-        self._work_out, self._known = work_out, known or {}
-        self._capacity = len(self._known) + MAX_REMEMBERED
-        super().__init__(self._known)
-
-    def __missing__(self, key: str | bytes):
-        result = self._work_out(key)
-        if len(self) >= self._capacity:
-            self.clear()
-            self.update(self._known)
-        if len(key) <= MAX_REMEMBERED_CHARS:
-            self[key] = result
-        return result
+# A plain word is Latin-1 letters and then marks that can begin neither a contraction nor a special token.
+_PLAIN_LETTERS, _MAX_PLAIN_BYTES = r"\A[A-Za-zÀ-ÖØ-öø-ÿ]+\z", 48
+_PLAIN_MARKS = '!"#$%&()*+,-./:;?'
+# So few words are merged at once that their matrices stay in the processor's cache.
+_WORDS_AT_ONCE = 12_000
 
 
 class Encoder:
-    """Turns one task's texts into token ids, with no tokens added, cut or padded.
+    """Turns texts into token ids, with no tokens added, cut or padded.
 
-    If the tokenizer drops white space, a text's ids are those of its words, which are remembered. Any other
-    tokenizer is given whole texts.
+    If the tokenizer drops white space, a text's ids are those of its words. Each distinct word is then encoded once,
+    and the plain ones, nearly all, are merged side by side in arrays. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
-        self._wordwise = _is_wordwise(self._tokenizer)
-        self._words = Remembered(self._encode_word)
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, as by ``packed_ids``."""
-        if self._wordwise:
-            return b"".join(map(self._words.__getitem__, text.split()))
-        return self._encode_whole(text)
-
-    def close(self) -> None:
-        """Free the remembered words now. They refer back to the encoder, so a reused worker would pile them up."""
-        self._words.clear()
-
-    def _encode_whole(self, text: bytes) -> bytes:
-        return packed_ids(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    def _encode_word(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode())
-        if not plain:
-            return self._encode_whole(word)
-        letters, marks = plain.groups()
-        if marks or not letters.islower():
-            return self._words[letters.lower().encode()] + self._words[marks.encode()]
-        return packed_ids([token.id for token in self._merge(letters if letters.isascii() else byte_level(letters))])
+        spec = json.loads(tokenizer_json)
+        self._merges = _Merges(spec["model"]) if _is_wordwise(spec) else None
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as by ``packed_ids``."""
+        if self._merges is None:
+            return self._by_library(texts)
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        return _joined(self._encode_words(words.dictionary).take(words.indices), split.offsets.to_numpy())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word is its plain letters, if it has any, and then the rest."""
+        letters = pc.ascii_rtrim(words, _PLAIN_MARKS)
+        sizes = pc.binary_length(letters).to_numpy()
+        is_plain = pc.match_substring_regex(letters, _PLAIN_LETTERS).to_numpy(False) & (sizes <= _MAX_PLAIN_BYTES)
+        edges = _edges(words).repeat(2)[:-1]
+        edges[1::2] += sizes * is_plain
+        halves = cut_bytes(words.buffers()[2], edges).view(pa.string())
+        stems, rests = pc.utf8_lower(halves[::2]).dictionary_encode(), halves[1::2].dictionary_encode()
+        firsts = range(0, len(stems.dictionary), _WORDS_AT_ONCE)
+        merged = [self._merges.apply(stems.dictionary.slice(first, _WORDS_AT_ONCE)) for first in firsts]
+        parts = pa.concat_arrays([*merged, self._by_library(rests.dictionary)])
+        order = np.column_stack([stems.indices.to_numpy(), rests.indices.to_numpy() + len(stems.dictionary)])
+        return _joined(parts.take(order.ravel()), np.arange(0, order.size + 1, 2))
+
+    def _by_library(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array([packed_ids(encoding.ids) for encoding in encodings], pa.binary())
+
+
+class _Merges:
+    """The merges of a byte-level BPE model, applied to many pre-tokens at once."""
+
+    def __init__(self, model: dict) -> None:
+        ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
+        self._inner = np.array([ids[chr(code)] for code in _BYTE_CHARACTERS])
+        self._final = np.array([ids[chr(code) + suffix] for code in _BYTE_CHARACTERS])
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        self._pairs = pd.Index([ids[left] * len(ids) + ids[right] for left, right in merges])
+        self._merged = np.array([ids[left + right] for left, right in merges])
+        self._id_count = len(ids)
+
+    def apply(self, words: pa.Array) -> pa.Array:
+        """Words of the same number of symbols form a matrix. Each makes its best merge and joins those of one less."""
+        sizes = pc.binary_length(words).to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        data = np.frombuffer(words.buffers()[2], np.uint8, sizes.sum(), _edges(words)[0])
+        symbols, lasts = self._inner[data], (starts + sizes - 1)[sizes > 0]
+        symbols[lasts] = self._final[data[lasts]]
+        is_token = np.zeros(len(symbols), bool)
+
+        rows, held = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for size in range(sizes.max(initial=0), 0, -1):
+            joining = starts[sizes == size]
+            rows = np.concatenate([rows, joining])
+            held = np.concatenate([held.reshape(-1, size), symbols[joining[:, None] + np.arange(size)]])
+            # A pair without a merge gets -1, which is the highest rank of all when read as unsigned.
+            pairs = held.ravel() * self._id_count + np.roll(held.ravel(), -1)
+            ranks = self._pairs.get_indexer(pairs).reshape(held.shape)
+            ranks[:, -1] = -1
+            at = ranks.view(np.uint64).argmin(axis=1)
+            best = ranks[np.arange(len(rows)), at]
+
+            places = rows[best < 0, None] + np.arange(size)
+            symbols[places], is_token[places] = held[best < 0], True
+            merging = np.flatnonzero(best >= 0)
+            rows, held = rows[merging], held.take(merging, axis=0).ravel()
+            lefts = np.arange(len(rows)) * size + at[merging]
+            held[lefts] = self._merged[best[merging]]
+            held = np.delete(held, lefts + 1)
+
+        offsets = np.searchsorted(np.flatnonzero(is_token), np.append(starts, len(symbols)))
+        return cut_bytes(symbols[is_token].astype("<u4"), offsets * ID_BYTES)
 
 
 def packed_ids(ids: list[int]) -> bytes:
@@ -100,11 +137,27 @@ def byte_level(text: str) -> str:
     return text.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
 
 
-def _is_wordwise(tokenizer: Tokenizer) -> bool:
-    steps = (tokenizer.normalizer, tokenizer.pre_tokenizer)
-    normalizer, pre_tokenizer = ({} if step is None else json.loads(step.__getstate__()) for step in steps)
+def cut_bytes(data: pa.Buffer | np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes from each edge up to the next, without copying them."""
+    buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+
+
+def _edges(values: pa.Array) -> np.ndarray:
+    return np.frombuffer(values.buffers()[1], np.int32, len(values) + 1, 4 * values.offset)
+
+
+def _joined(values: pa.Array, firsts: np.ndarray) -> pa.Array:
+    """The values from each of ``firsts`` up to the next as one value."""
+    return cut_bytes(values.buffers()[2], _edges(values)[firsts])
+
+
+def _is_wordwise(spec: dict) -> bool:
+    model = spec["model"]
     return (
-        normalizer.get("normalizers") == _WORDWISE_NORMALIZERS
-        and pre_tokenizer.get("pretokenizers") == _WORDWISE_PRE_TOKENIZERS
-        and all(_SPECIAL_TOKEN.fullmatch(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+        (spec["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
+        and (spec["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRE_TOKENIZERS
+        and model["type"] == "BPE"
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        and all(_SPECIAL_TOKEN.fullmatch(token["content"]) for token in spec["added_tokens"])
     )

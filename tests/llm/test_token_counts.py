@@ -2,10 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
-from tailback.llm import queries, tokenizing
+from tailback.llm import queries, token_counts
 from tailback.llm.token_counts import TokenCounter, count_tokens, prove_whole_tokens
 from tailback.llm.tokenizing import Encoder, packed_ids
 from tests.building import read_rows
@@ -38,7 +39,7 @@ def test_the_query_counts_like_the_library(spark, corpus_dir, whole_tokens):
 
 
 def test_any_text_counts_like_the_library_even_when_little_is_remembered(whole_tokens, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED", 2_000)
+    monkeypatch.setattr(token_counts, "MAX_REMEMBERED", 2_000)
     counter, tokenizer = TokenCounter(whole_tokens), Tokenizer.from_str(whole_tokens.tokenizer_json)
     for text in [*jumbles(4_000), prose(50_000, "long")]:
         assert counter.count(text) == len(tokenizer.encode(text, add_special_tokens=False)), repr(text)
@@ -48,10 +49,11 @@ def test_any_text_counts_like_the_library_even_when_little_is_remembered(whole_t
 def test_any_text_encodes_like_the_library(tokenizer_dir, name):
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / name))
     encoder = Encoder((tokenizer_dir / name).read_text(encoding="utf-8"))
-    assert encoder._wordwise == (name == queries.PACKING_TOKENIZER)
-    for text in [*jumbles(4_000), *filter(None, AWKWARD_TEXTS)]:
-        expected = packed_ids(tokenizer.encode(text, add_special_tokens=False).ids)
-        assert encoder.encode(text.encode()) == expected, repr(text)
+    assert (encoder._merges is not None) == (name == queries.PACKING_TOKENIZER)
+    latin = " ".join(chr(code) * times for code in range(256) for times in (1, 2, 3, 7, 49))
+    for texts in ([*jumbles(4_000), *AWKWARD_TEXTS[1:], latin, prose(5_000, "words")], [""], ["9"], ["a"]):
+        found = encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist()
+        assert found == [packed_ids(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
 
 
 def test_a_token_that_no_merge_reaches_is_no_shortcut(tmp_path):
