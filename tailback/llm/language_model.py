@@ -40,7 +40,8 @@ def score_documents(
     - ``n_tokens``: the words, as ``split_words`` finds them, and one end token; ``n_known``: those seen in training;
     - ``train_tokens`` and ``base_score``: the unigram model's size, and its log10 probability of the tokens when
       half a count is added to each known token and to one for all unknown ones;
-    - ``score``: the log10 probability of the text's bytes and its end, with contexts of up to ``depth`` bytes;
+    - ``score``: the log10 probability of the same tokens, spelt as the words' bytes with one space between them and
+      then the end, under contexts of up to ``depth`` bytes;
     - ``bits_per_byte``: the same as a code length, the end counting as a byte.
 
     A null text is empty, and so is just its end. Rows equal in id and text all count in training and are reported
@@ -81,11 +82,11 @@ def score_documents(
 
 
 def split_byte_grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
-    """Every byte of the texts, and each text's end, behind the ``depth`` bytes before it, as big-endian integers."""
+    """Every byte of each text's words and spaces, and its end, behind the ``depth`` bytes before it, as one integer."""
     grams = [np.zeros(0, np.int64)]
     for text in utf8(texts):
-        framed = _BOUNDARY * 7 + text + _BOUNDARY
-        grams.append(np.ndarray(len(text) + 1, ">i8", framed, strides=1) & _mask(depth))
+        framed = _BOUNDARY * 7 + b" ".join(text.lower().split()) + _BOUNDARY
+        grams.append(np.ndarray(len(framed) - 7, ">i8", framed, strides=1) & _mask(depth))
     return pa.array(np.concatenate(grams)), np.array([len(part) for part in grams[1:]], np.int64)
 
 

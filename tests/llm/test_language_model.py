@@ -13,7 +13,7 @@ from tests.llm.building import documents, prose, with_clashing_columns
 
 def decisions(text: str, depth: int) -> list[tuple[str, bytes, int]]:
     """For each bit: the bits of its byte before it, the bytes before that from the nearest back, and the bit."""
-    data = b"\xff" * depth + text.encode() + b"\xff"
+    data = b"\xff" * depth + b" ".join(text.encode().lower().split()) + b"\xff"
     return [
         (f"{data[at]:08b}"[:place], data[at - depth : at][::-1], int(f"{data[at]:08b}"[place]))
         for at in range(depth, len(data))
@@ -54,8 +54,8 @@ def test_the_unigram_columns_equal_their_statement_and_bytes_take_few_bits(spark
 
 @pytest.mark.parametrize(("depth", "broadcast_bytes"), [(4, 300), (1, 0)], ids=["partly joined", "all joined"])
 def test_scores_equal_the_definition(spark, depth, broadcast_bytes):
-    training = [(1, "the cat sat on the mat"), (2, "the rat, the hat"), (2, "the rat, the hat"), (2, "at é"), (3, None)]
-    rows = [*training, (10, "the bat sat"), (11, "Zq 漢"), (12, ""), (None, "that")]
+    training = [(1, "the cat sat on the mat"), *[(2, "the rat, the hat")] * 2, (2, "at é"), (3, None)]
+    rows = [*training, (10, " The bat\n\tsat"), (11, "Zq 漢"), (12, ""), (None, "that")]
     scored = score_documents(with_clashing_columns(documents(spark, rows)), "doc_id >= 10", depth, broadcast_bytes)
     known = [text or "" for _, text in training]
     assert_same_rows(
