@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tailback.functions.sql import named
 from tailback.llm.curves import Curve
+from tailback.llm.sampling import lowest_hashes
 from tailback.operators.ordered import OrderedGroups
 from tailback.workspace import checkpointed
 
@@ -41,7 +42,9 @@ class CurveSearch:
     seed: int = 0
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: CurveSearch = CurveSearch()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int, search: CurveSearch = CurveSearch()
+) -> DataFrame:
     """The ``k`` nearest vectors found for each query, or all if there are fewer. Both have ``vec_id``, ``embedding``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine in double precision. Ties go to the
@@ -100,7 +103,7 @@ def _dimensions(vectors: DataFrame, queries: DataFrame) -> int:
 
 
 def _sample(vectors: DataFrame, rows: int, draw: int = 0) -> pa.Table:
-    chosen = vectors.select("vec_id").orderBy(F.xxhash64("vec_id", F.lit(draw))).limit(rows)
+    chosen = lowest_hashes(vectors.select("vec_id"), rows, F.xxhash64("vec_id", F.lit(draw)))
     return vectors.join(F.broadcast(chosen), "vec_id").toArrow().sort_by("vec_id")
 
 

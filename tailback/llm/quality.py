@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
+from tailback.llm.sampling import lowest_hashes
 from tailback.llm.texts import TEXT, texts_of, utf8
 
 MAX_TRAINING_ROWS = 50_000
@@ -79,7 +80,7 @@ def fit_quality_classifier(
     labels counts for both. With no labelled document at all, every text scores 0.5.
     """
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality").distinct()
-    sample = usable.orderBy(F.xxhash64("doc_id"), "quality").limit(max_training_rows)
+    sample = lowest_hashes(usable, max_training_rows, F.xxhash64("doc_id", "quality"))
 
     @F.arrow_udf("binary")
     def packed_features(texts: pa.Array) -> pa.Array:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tailback.functions.sql import array_of, evaluated_once, literal, named, one_of
+from tailback.llm.sampling import lowest_hashes
 from tailback.llm.texts import TEXT, VERSION
 from tailback.workspace import checkpointed, temporary_folder
 
@@ -131,7 +132,7 @@ def fit_secret_filter(
     """
     strings = {name: f"coalesce({name}, '')" for name in ("value", "before", "after", "path")}
     sample = findings.where("is_secret IS NOT NULL").select(*named(**strings, label="double(is_secret)")).distinct()
-    sample = checkpointed(sample.orderBy(F.xxhash64(*sample.columns)).limit(max_findings))
+    sample = checkpointed(lowest_hashes(checkpointed(sample), max_findings, F.xxhash64(*sample.columns)))
     total, secrets = sample.selectExpr("count(*)", "count_if(label = 1)").first()
     if secrets in (0, total):
         return SecretFilter(Vocabulary([], {}), [literal(float(secrets == total))])
