@@ -18,7 +18,7 @@ from tailback.llm.spans import without_spans
 from tailback.llm.texts import runs, texts_of, utf8
 
 RADIUS = 24
-MIN_PASSAGE_CHARS = 64
+MIN_PASSAGE_CHARS = 100
 
 # A byte leaves the rolling hash after as many steps as the hash has bits.
 _HASH_BITS = 16
