@@ -90,7 +90,13 @@ def _empty_term(features: tuple[int, ...], all_cuts: list[np.ndarray]) -> Term:
 
 
 def _boost(
-    terms: list[Term], grow: Callable, rows: np.ndarray, labels: np.ndarray, logits: np.ndarray, rounds: int, rate: float
+    terms: list[Term],
+    grow: Callable,
+    rows: np.ndarray,
+    labels: np.ndarray,
+    logits: np.ndarray,
+    rounds: int,
+    rate: float,
 ) -> None:
     """Let the terms take turns at adding a small tree to their table, keeping ``logits`` up to date."""
     all_cells = [term.cells(rows) for term in terms]

@@ -12,7 +12,7 @@ _SHARES = np.linspace(0, 1, 65)
 
 @dataclass(frozen=True)
 class Curve:
-    """One ordering of vectors: the ``axes`` to project on, the data's ``quantiles`` along each, and their ``shifts``."""
+    """One ordering of vectors: the ``axes`` to project on, with the data's ``quantiles`` and a shift along each."""
 
     axes: np.ndarray
     quantiles: np.ndarray

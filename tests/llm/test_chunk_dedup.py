@@ -66,7 +66,8 @@ def test_planted_passages_go_from_later_documents_and_nothing_else_does(spark):
         number = row["doc_id"]
         assert bool(row["removed_spans"]) == (number >= 60 and number != 120) == (passages[number] not in row["text"])
         start = texts[number].index(passages[number])
-        assert all(start <= span["start"] < span["stop"] <= start + len(passages[number]) + 1 for span in row["removed_spans"])
+        for span in row["removed_spans"]:
+            assert start <= span["start"] < span["stop"] <= start + len(passages[number]) + 1
 
 
 def test_repeated_rows_are_one_document_and_odd_rows_pass(spark):

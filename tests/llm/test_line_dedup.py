@@ -25,7 +25,8 @@ def in_memory(texts: dict[int, str]) -> dict[int, str]:
         marked = {at for at, line in enumerate(lines) if line in first and counts[line] > 100}
         for partner in {first[line] for line in lines if line in first and counts[line] <= 100}:
             marked |= {at for _, at in patience_matches(filled[partner], lines)}
-        blocks = [(gone, [lines[at] for at in run]) for gone, run in itertools.groupby(range(len(lines)), marked.__contains__)]
+        runs = itertools.groupby(range(len(lines)), marked.__contains__)
+        blocks = [(gone, [lines[at] for at in run]) for gone, run in runs]
         result[doc_id] = [line for gone, block in blocks if not gone or len("".join(block)) < 20 for line in block]
         first = dict.fromkeys(lines, doc_id) | first
     return result

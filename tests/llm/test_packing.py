@@ -49,7 +49,8 @@ def test_every_id_lies_in_one_piece_and_little_is_padded(spark, corpus_dir, enco
 
 def test_sequences_give_back_every_row_even_if_most_are_alike(spark, tokenizer_dir, encode):
     rows = [(1, prose(3_000, "long")), (None, "no id"), (2, None), *[(3, "the same short text")] * 300]
-    pieces = cut_documents(with_clashing_columns(documents(spark, rows)), tokenizer_dir / queries.PACKING_TOKENIZER, 50, 1)
+    table = with_clashing_columns(documents(spark, rows))
+    pieces = cut_documents(table, tokenizer_dir / queries.PACKING_TOKENIZER, 50, 1)
     packed = pack_pieces(pieces.selectExpr("*", "'mine' AS size", "'old' AS offset"), 50, size_classes=16).cache()
     placed, sequences = rows_of(packed), dict(tuples_of(assemble_sequences(packed, 50, pad_id=7), "sequence_id", "ids"))
     packed.unpersist()

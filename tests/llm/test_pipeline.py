@@ -21,8 +21,8 @@ CLEAN, JUNK, COPY, QUOTING, NEAR_COPY, CONTAMINATED = range(10_000, 10_006)
 def planted(larger_dir):
     """Texts made up for the test from the sample's own words, in an order that no sample document has."""
     good = {row["doc_id"] for row in read_rows(larger_dir, "labels") if row["quality"]}
-    sample = [row["text"] for row in read_rows(larger_dir, "documents") if row["doc_id"] in good and row["lang"] == "en"]
-    pool = " ".join(sample).split()[::-3]
+    english = [row for row in read_rows(larger_dir, "documents") if row["lang"] == "en"]
+    pool = " ".join(row["text"] for row in english if row["doc_id"] in good).split()[::-3]
     lines = [" ".join(pool[at : at + 60]).rstrip(".,") + "." for at in range(0, 720, 60)]
     item = max((row["text"] for row in read_rows(larger_dir, "benchmark")), key=len).replace("\n", " ")
     return {
@@ -38,7 +38,8 @@ def planted(larger_dir):
 def test_each_stage_catches_its_case_and_the_rest_is_packed(spark, larger_dir, tokenizer_dir, planted, tmp_path):
     sample = pq.read_table(f"{larger_dir}/documents.parquet")
     added = [{"doc_id": doc_id, "text": text, "n_chars": len(text)} for doc_id, text in planted.items()]
-    pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(added, sample.schema)]), tmp_path / "documents.parquet")
+    corpus = pa.concat_tables([sample, pa.Table.from_pylist(added, sample.schema)])
+    pq.write_table(corpus, tmp_path / "documents.parquet")
     for name in ("labels", "benchmark"):
         shutil.copy(f"{larger_dir}/{name}.parquet", tmp_path)
     pieces = rows_of(corpus_pipeline.run(spark, str(tmp_path), tmp_path / "out"))
