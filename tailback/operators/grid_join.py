@@ -165,7 +165,7 @@ def _in_cells(side: Side, name: str, key: str, own_layer: int, other_layer: int)
 
 
 def _covered_strips(axis: str, fills_box: str) -> str:
-    """A bit for each strip of its cell that a copy's box covers, and the sign bit if there is a copy in the cell before.
+    """A bit for each strip of its cell that a copy's box covers, and the sign bit if the cell before has a copy.
 
     Two copies' bits are positive when ANDed only if the boxes share a strip and one of them may begin here.
     """

@@ -67,7 +67,8 @@ def shortest_paths(links: DataFrame, searches: DataFrame, max_links_per_tile: in
         ceiling = f"max(IF(is_goal, best.cost, 0)) OVER (PARTITION BY {', '.join(_SEARCH)}) AS ceiling"
         labels = cheapest.selectExpr(*_SEARCH, "node", "best.*", "is_goal", ceiling)
         labels = checkpointed(labels.selectExpr("* EXCEPT (fresh)", "fresh AND cost < ceiling AS open"))
-    return labels.where(f"is_goal AND cost < {_UNREACHED}L").selectExpr("start", "node AS goal", "period", "cost", "via")
+    arrived = labels.where(f"is_goal AND cost < {_UNREACHED}L")
+    return arrived.selectExpr("start", "node AS goal", "period", "cost", "via")
 
 
 @dataclass(frozen=True)

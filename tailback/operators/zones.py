@@ -47,7 +47,9 @@ def with_catalog_zone(points: DataFrame, catalog: DataFrame, only: str = "true")
     )
 
 
-def with_cached_zone(points: DataFrame, lookup: DataFrame, catalog: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+def with_cached_zone(
+    points: DataFrame, lookup: DataFrame, catalog: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """Add each point's cell and ``srid``: its cell's cached one, even if outdated, or else the catalog's.
 
     A lookup that proves small is broadcast. Otherwise the points are shuffled, with crowded cells split; if they are

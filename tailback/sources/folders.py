@@ -31,13 +31,15 @@ class Folder:
 
     def empty_files(self) -> Iterator[tuple[str, int]]:
         """The full path and the modification time, in epoch milliseconds, of each visible file of zero bytes below."""
-        waiting = list(self._files.globStatus(self._to_path(self.path)) or [])
+        waiting = [status.getPath() for status in self._files.globStatus(self._to_path(self.path)) or []]
         while waiting:
-            status = waiting.pop()
-            if status.isDirectory():
-                waiting += self._files.globStatus(self._to_path(status.getPath(), "[^_.]*")) or []
-            elif not status.getLen():
-                yield status.getPath().toUri().toString(), status.getModificationTime()
+            for status in self._files.listStatus(waiting.pop()):
+                is_folder = status.isDirectory()
+                if (is_folder or not status.getLen()) and not status.getPath().getName().startswith(("_", ".")):
+                    if is_folder:
+                        waiting.append(status.getPath())
+                    else:
+                        yield status.getPath().toUri().toString(), status.getModificationTime()
 
     def last_match(self, pattern: str) -> str | None:
         """The last name, in ascending order, that matches a glob pattern."""

@@ -20,7 +20,8 @@ def test_circles_are_styled_by_their_own_severity_and_chance(spark, tmp_path):
         observation(tuesdays[0], "unlikely crash", longitude=11.0, jam_type=8, delay_length_m=700),
     ]
     routes = [route(1, MONDAY, *(step(0, (lon, 50.0)) for lon in (10.0, 11.0, 12.0))), route(2, MONDAY)]
-    layer = estimates.route_delay_map_layer(spark, write_dataset(tmp_path, incident_history=history, planned_routes=routes))
+    folder = write_dataset(tmp_path, incident_history=history, planned_routes=routes)
+    layer = estimates.route_delay_map_layer(spark, folder)
     assert tuples_of(layer, "cluster_no", "type_name", "delay_time_s", "radius_m", "opacity", "color") == [
         (1, "Traffic Jam", 20, 900, 0.1, "yellow"),
         (2, "Traffic Jam", 10, 800, 0.05, "red"),
@@ -41,7 +42,8 @@ def test_a_position_gets_the_lowest_usable_system_that_covers_it(spark, tmp_path
         system(32605, -180, -174),
     ]
     history = [observation(MONDAY, longitude=lon, jam_type=1) for lon in (10.0, 10.0, 12.0, 18.0, 19.0, 181.0)]
-    found = geography.assign_position_zones(spark, write_dataset(tmp_path, incident_history=history, zone_catalog=catalog))
+    folder = write_dataset(tmp_path, incident_history=history, zone_catalog=catalog)
+    found = geography.assign_position_zones(spark, folder)
     assert tuples_of(found, "longitude", "srid", "candidates") == [
         (10, 32632, 1),
         (12, 32632, 2),
@@ -105,7 +107,8 @@ def test_the_best_departure_is_the_nearest_and_then_the_earlier(spark, tmp_path)
     delays = {-10: 50, 0: 200, 10: 70, 30: 900}
     history = [observation(at("2025-03-31 08:00", 60 * shift), delay_time_s=delay) for shift, delay in delays.items()]
     routes = [route(1, MONDAY, step(60, (10.0, 50.0))), route(2, MONDAY), route(3, None, step(60, (10.0, 50.0)))]
-    found = planning.best_departure_time(spark, write_dataset(tmp_path, incident_history=history, planned_routes=routes))
+    folder = write_dataset(tmp_path, incident_history=history, planned_routes=routes)
+    found = planning.best_departure_time(spark, folder)
     assert tuples_of(found, "*") == [(1, -20, at("2025-04-07 07:40"), 0, 200, 900), (2, 0, MONDAY, 0, 0, 0)]
 
 

@@ -72,7 +72,8 @@ def test_estimates_advice_and_answers_take_refreshed_rates_and_cached_zones(spar
     )
     line = "<step><duration>0</duration><lineString>LineString(10 50)</lineString></step>"
     request = {"request_id": 1, "body": f"<route><time>2025-04-07T08:00:00Z</time><leg>{line}</leg></route>"}
-    earlier = write_dataset(tmp_path / "earlier", incident_history=[observation(NOW, delay_time_s=700)], route_requests=[request])
+    slow = [observation(NOW, delay_time_s=700)]
+    earlier = write_dataset(tmp_path / "earlier", incident_history=slow, route_requests=[request])
     run("refresh-rates", history=f"{earlier}/incident_history.parquet", target=tmp_path / "rates")
 
     stored = {"history": f"{data}/incident_history.parquet", "rates": tmp_path / "rates"}

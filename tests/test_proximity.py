@@ -74,10 +74,8 @@ def test_a_long_diagonal_step_is_copied_only_along_its_line(spark):
     assert grid_join._in_cells(steps, "right", "0", own_layer=2, other_layer=0).count() < 17 * 17 / 2
 
     chance = random.Random(4)
-    circles = [
-        {"observation_no": n, "longitude": chance.uniform(9, 11), "latitude": chance.uniform(49, 51)} for n in range(400)
-    ]
-    circles = [{**circle, "delay_length_m": chance.randint(1, 60_000)} for circle in circles]
+    spots = [{"longitude": chance.uniform(9, 11), "latitude": chance.uniform(49, 51)} for _ in range(400)]
+    circles = [{**spot, "observation_no": n, "delay_length_m": 1 + 150 * n} for n, spot in enumerate(spots)]
     pairs = join_reaching(steps, as_circles(frame(spark, circles, OBSERVATIONS)))
     assert tuples_of(pairs, "observation_no") == [
         (circle["observation_no"],)
