@@ -24,8 +24,9 @@ from tailback.llm.texts import VERSION, list_array, runs, spare_name, texts_of
 from tailback.operators.components import connected_components
 from tailback.workspace import checkpointed
 
-# A tile is one block or two. A block holds about so many documents, or fewer that have so many shingles each.
+# A tile is one block or two. A block has at most about so many places, and a long document takes several.
 BLOCK_DOCUMENTS = 512
+_SMALLEST_BLOCK = 64
 _SHINGLES_PER_PLACE = 1_000
 
 _SKETCHES = "doc_id bigint, version int, n_shingles bigint, digest binary, sketch array<bigint>"
@@ -120,6 +121,9 @@ def _group_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(texts: DataFrame, members: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
     """The ``component`` of every ``doc_id`` that has a link."""
+    # A block larger than a partition's even share of the members would leave the other tasks waiting.
+    even_share = members.count() // int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_documents = min(block_documents, max(even_share, _SMALLEST_BLOCK))
     groups = members.groupBy("leader").agg(
         *named(n="count(*)", blocks=f"ceil(sum(places) / {block_documents})", hub="max_by(doc_id, centrality)")
     )
@@ -184,7 +188,8 @@ def _links(placed: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
         return link_tile(tile, similarity, least_shared)
 
     tiles = placed.join(sets.drop("version"), "doc_id").groupBy("leader", "tile")
-    return checkpointed(tiles.applyInArrow(link, "a bigint, b bigint, near bigint"))
+    links = tiles.applyInArrow(link, "a bigint, b bigint, leader bigint, tile bigint")
+    return checkpointed(links.select("a", "b", *named(near="xxhash64(leader, tile)")))
 
 
 def _connect(links: DataFrame) -> DataFrame:

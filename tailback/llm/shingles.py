@@ -79,7 +79,8 @@ def link_tile(tile: pa.Table, similarity: Similarity, least_shared: int) -> pa.T
             reached = np.isin(components[unreached], components[found])
             frontier += unreached[reached].tolist()
             unreached = unreached[~reached]
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "near": tile["leader"][: len(a)]})
+    origin = {name: tile[name][: len(a)] for name in ("leader", "tile")}
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), **origin})
 
 
 class _Sets:
