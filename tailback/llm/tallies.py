@@ -8,7 +8,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -19,7 +18,7 @@ from tailback.llm.texts import runs
 from tailback.workspace import written
 
 MAX_BROADCAST_BYTES = 24 * 2**20
-_MAX_HELD_COUNTS = 1_000_000
+_MAX_HELD_COUNTS = 600_000
 
 
 @dataclass(frozen=True)
@@ -58,20 +57,17 @@ def sum_over_keys(texts: DataFrame, keys: Keys, table: DataFrame, max_broadcast_
     """
     values = [name for name in table.columns if name not in ("key", "uses")]
     is_common = F.col("uses") >= _least_common_uses(table, len(values), max_broadcast_bytes)
-    shared = texts.sparkSession.sparkContext.broadcast(table.where(is_common).drop("uses").toArrow())
+    shared = texts.sparkSession.sparkContext.broadcast(table.where(is_common).drop("uses").toArrow().combine_chunks())
     identity = ["doc_id", "version", "held_out"]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = pd.Index(shared.value["key"].to_numpy())
-        # A key that isn't common is looked up as -1, which picks the 0 at the end.
-        columns = {name: np.append(shared.value[name].to_numpy(), 0) for name in values}
         for run in runs(batches):
             found, counts = keys.split(run["text"])
             coded = found.dictionary_encode()
-            codes, places = coded.indices.to_numpy(), common.get_indexer(coded.dictionary.to_numpy(False))
-            edges = np.cumsum([0, *counts])
-            sums = {name: _segment_sums(column[places].take(codes), edges) for name, column in columns.items()}
-            rare = np.flatnonzero((places < 0).take(codes))
+            codes, edges = coded.indices.to_numpy(), np.cumsum([0, *counts])
+            known = _rows_for(coded.dictionary, shared.value)
+            sums = {name: _segment_sums(known[name].fill_null(0).to_numpy()[codes], edges) for name in values}
+            rare = np.flatnonzero(known["key"].is_null().to_numpy()[codes])
             rare_keys = pa.ListArray.from_arrays(np.searchsorted(rare, edges).astype(np.int32), found.take(rare))
             yield pa.record_batch({name: run[name] for name in identity} | {"rare": rare_keys} | sums)
 
@@ -95,8 +91,16 @@ def _least_common_uses(table: DataFrame, value_count: int, max_bytes: int) -> fl
     return least
 
 
+def _rows_for(keys: pa.Array, table: pa.Table) -> pa.Table:
+    """The table's row for each of some distinct keys, or nulls. Only the keys, the smaller side, are hashed."""
+    places = np.full(len(keys) + 1, -1)
+    places[pc.index_in(table["key"], keys).fill_null(len(keys)).to_numpy()] = np.arange(len(table))
+    return table.take(pa.array(places[:-1], mask=places[:-1] < 0))
+
+
 def _added_up(counts: list[pa.Table]) -> pa.Table:
     sums = pa.concat_tables(counts).group_by("key", use_threads=False).aggregate([("uses", "sum"), ("seen", "sum")])
+    pa.default_memory_pool().release_unused()
     return pa.table({"key": sums["key"], "uses": sums["uses_sum"], "seen": sums["seen_sum"]})
 
 
