@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,7 @@ from tailback.plans.upkeep import refresh_rates
 from tailback.session import build_session
 from tailback.settings import DEFAULT_SETTINGS, EstimateSettings, TimeBand
 from tailback.sources import schemas
+from tailback.sources.database import append_database_history, read_database_history
 from tailback.sources.dataset import read_requests, read_routes, stream_requests
 from tailback.sources.feed import LANDING_FORMATS, read_landing
 from tailback.sources.feed_store import FeedStore
@@ -27,6 +30,7 @@ from tailback.streaming.incidents import LiveEpisodes, SeverityEscalations
 from tailback.streaming.ingest import DistinctObservations, FeedIngest
 from tailback.streaming.monitors import FeedHealth, LiveRates, RegionCongestion
 from tailback.streaming.routes import LiveRequestIncidents, RequestDelays, RouteAlerts
+from tailback.workspace import written
 
 # Each streaming job, the options that name its streams, and those that name the tables it holds still.
 STREAMS = {
@@ -122,6 +126,18 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     write_compacted(read_history(spark, args.history, args.first_date, args.last_date), args.target)
 
 
+def _from_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch some dates of a database's history table into a compacted history, replacing the same dates there."""
+    history = read_database_history(spark, args.url, args.table, args.first_date, args.last_date, args.properties)
+    write_compacted(written(history), args.target)
+
+
+def _to_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append some dates of history to a database's table."""
+    history = read_history(spark, args.history, args.first_date, args.last_date)
+    append_database_history(history, args.url, args.table, args.properties)
+
+
 def _refresh_rates(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the cached delay rates unless they are under an hour old."""
     rates = VersionedTable(spark, args.target, schemas.STORED_RATES)
@@ -163,6 +179,10 @@ def _optional(spark: SparkSession, path: str | None, schema: str) -> DataFrame |
     return read_current(spark, path, schema) if path else None
 
 
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _settings(args: argparse.Namespace) -> EstimateSettings:
     band = TimeBand(args.band_minutes, args.band_crosses_hours)
     return EstimateSettings(band, cells_per_degree=args.cells_per_degree, min_chance=args.min_chance)
@@ -190,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     first_state = ("history", "rates", "zone-lookup")
     operate = command("operate", _operate, "landing", "requests", "zone-catalog", "state", optional=first_state)
     compact = command("compact", _compact, "history", "target")
+    database = [command("from-database", _from_database, "target"), command("to-database", _to_database, "history")]
     command("refresh-rates", _refresh_rates, "history", "target")
     stream = command("stream", _stream, "target", "progress", optional=("landing", "requests", "history", "routes"))
     command("run", _run, "data", "target").add_argument("job", choices=all_jobs(), metavar="job")
@@ -203,8 +224,13 @@ def _parser() -> argparse.ArgumentParser:
     estimate.add_argument("--view", help="name of a catalog view to point at the new clusters")
     for options in (ingest, operate, stream):
         options.add_argument("--format", choices=LANDING_FORMATS, default="json", help="format of the landed files")
-    for limit in ("--first-date", "--last-date"):
-        compact.add_argument(limit, type=date.fromisoformat)
+    for options in (compact, *database):
+        for limit in ("--first-date", "--last-date"):
+            options.add_argument(limit, type=date.fromisoformat, required=options is not compact)
+    for options in database:
+        options.add_argument("--url", required=True, help="JDBC URL of the database")
+        options.add_argument("--table", required=True, help="its history table")
+        options.add_argument("--properties", type=_json_file, default={}, help="JSON file of connection properties")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--drain", action="store_true", help="process the files that are there and stop")
     return parser

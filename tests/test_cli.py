@@ -1,6 +1,7 @@
 """The command line, from raw feed files to advice."""
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tailback.cli import main
 from tailback.plans.catalog import all_jobs
@@ -110,6 +111,25 @@ def test_any_job_can_be_listed_and_run(spark, data_dir, tmp_path, capsys):
     assert "severity_name" in spark.read.parquet(f"{tmp_path}/label_incident_history").columns
 
 
+def test_history_goes_to_the_jdbc_writer_and_comes_back_from_the_reader(spark, tmp_path, monkeypatch):
+    """No database takes part: the writer keeps its rows, and the reader applies its predicates to them."""
+    tables = {}
+
+    def read(reader, url, table, predicates, properties):
+        assert properties["fetchsize"] == "500"
+        return tables[table].where(" OR ".join(predicates))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, url, table, **_: tables.update({table: writer._df}))
+    monkeypatch.setattr(DataFrameReader, "jdbc", read)
+    (tmp_path / "connection.json").write_text('{"fetchsize": "500"}')
+    times = [at(f"2025-04-0{day} 23:59:59") for day in (1, 2, 3)]
+    history = write_dataset(tmp_path / "in", incident_history=map(observation, times)) + "/incident_history.parquet"
+    database = {"url": "jdbc:none", "table": "history", "properties": tmp_path / "connection.json"}
+    run("to-database", history=history, first_date="2025-04-02", last_date="2025-04-03", **database)
+    run("from-database", target=tmp_path / "back", first_date="2025-04-01", last_date="2025-04-02", **database)
+    assert tuples_of(read_history(spark, tmp_path / "back"), "request_time", "delay_time_s") == [(times[1], 100)]
+
+
 def test_a_stream_names_the_inputs_it_lacks(tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("stream", "route-alerts", target=tmp_path, progress=tmp_path)
