@@ -27,7 +27,7 @@ def join_counted(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
 
 
 def as_id_list(ids: DataFrame) -> DataFrame:
-    """Prepare fixed-width ids for a join with texts: broadcast if they prove few, so that no text is shuffled."""
+    """Distinct rows of a few numbers, for a join with bulky rows. If they prove few they are broadcast."""
     ids = checkpointed(ids.distinct())
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 

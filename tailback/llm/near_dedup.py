@@ -97,8 +97,12 @@ def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
             sets = shingle_sets(run["text"], similarity.shingle_words)
             yield pa.record_batch({"doc_id": run["doc_id"], "version": run["version"], "shingles": list_array(sets)})
 
-    sets = texts.mapInArrow(shingle, "doc_id bigint, version int, shingles array<bigint>")
-    return sets.dropDuplicates(["doc_id", "version"])
+    unrepeated = texts.dropDuplicates(["doc_id", "version"])
+    return unrepeated.mapInArrow(shingle, "doc_id bigint, version int, shingles array<bigint>")
+
+
+def _of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    return rows.join(as_id_list(members.select("doc_id")), "doc_id", "left_semi")
 
 
 def _group_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
@@ -128,7 +132,7 @@ def _components(texts: DataFrame, members: DataFrame, similarity: Similarity, bl
         *named(n="count(*)", blocks=f"ceil(sum(places) / {block_documents})", hub="max_by(doc_id, centrality)")
     )
     members = join_counted(members, checkpointed(groups.where("n > 1")), "leader")
-    sets = checkpointed(_full_sets(texts.join(as_id_list(members.select("doc_id")), "doc_id", "left_semi"), similarity))
+    sets = checkpointed(_full_sets(_of_members(texts, members), similarity))
 
     tiles = "IF(doc_id = hub, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
     placed = members.select("leader", "doc_id", *named(component="doc_id", tile=f"explode({tiles})"))
@@ -138,18 +142,18 @@ def _components(texts: DataFrame, members: DataFrame, similarity: Similarity, bl
     if split.isEmpty():
         return components
 
-    split = split.join(_sharing_enough(sets, split, similarity), "doc_id", "left_semi")
+    sets = _of_members(sets, split)
+    split = split.join(_sharing_enough(sets, similarity), "doc_id", "left_semi")
     split = split.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     more = _links(_tiles_across_blocks(checkpointed(split), block_documents), sets, similarity)
     return components if more.isEmpty() else _connect(links.unionByName(more))
 
 
-def _sharing_enough(sets: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that can have a link with another one: few enough of their shingles are theirs alone.
+def _sharing_enough(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that can have a link with another one: few enough of their shingles are theirs alone.
 
     This settles, without comparing them, the many pages that fill one template with too much of their own text.
     """
-    sets = sets.join(as_id_list(members.select("doc_id")), "doc_id", "left_semi")
     holders = sets.selectExpr("doc_id", "version", "explode(shingles) AS shingle").groupBy("shingle")
     own = holders.agg(*named(doc_id="min(doc_id)", version="min(version)", n="count(*)")).where("n = 1")
     own = own.groupBy("doc_id", "version").agg(*named(own="count(*)"))
@@ -187,7 +191,7 @@ def _links(placed: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     def link(tile: pa.Table) -> pa.Table:
         return link_tile(tile, similarity, least_shared)
 
-    tiles = placed.join(sets.drop("version"), "doc_id").groupBy("leader", "tile")
+    tiles = sets.drop("version").join(as_id_list(placed), "doc_id").groupBy("leader", "tile")
     links = tiles.applyInArrow(link, "a bigint, b bigint, leader bigint, tile bigint")
     return checkpointed(links.select("a", "b", *named(near="xxhash64(leader, tile)")))
 
