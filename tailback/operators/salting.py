@@ -9,8 +9,8 @@ from pyspark.sql.types import ArrayType, StringType
 from tailback.functions.sql import named
 from tailback.workspace import checkpointed
 
-MAX_PAIRS_PER_SHARE = 50_000_000
-MAX_ROWS_PER_SHARE = 1_000_000
+MAX_PAIRS_PER_SHARE = 10_000_000
+MAX_ROWS_PER_SHARE = 500_000
 # Any further key has at most one part in this many of all pairs.
 MAX_SALTED_KEYS = 100_000
 
