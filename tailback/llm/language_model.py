@@ -27,6 +27,7 @@ MAX_DEPTH = 6
 
 # No UTF-8 text holds this byte. It fills the context before a text, and is coded once as the text's end.
 _BOUNDARY = b"\xff"
+_LOWER_CASE_AND_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
 _WORDS = Keys(split_words, "string")
 
 
@@ -85,7 +86,8 @@ def split_byte_grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]
     """Every byte of each text's words and spaces, and its end, behind the ``depth`` bytes before it, as one integer."""
     grams = [np.zeros(0, np.int64)]
     for text in utf8(texts):
-        framed = _BOUNDARY * 7 + b" ".join(text.lower().split()) + _BOUNDARY
+        spaced = text.translate(_LOWER_CASE_AND_SPACES).strip()
+        framed = _BOUNDARY * 7 + (b" ".join(spaced.split()) if b"  " in spaced else spaced) + _BOUNDARY
         grams.append(np.ndarray(len(framed) - 7, ">i8", framed, strides=1) & _mask(depth))
     return pa.array(np.concatenate(grams)), np.array([len(part) for part in grams[1:]], np.int64)
 

@@ -6,6 +6,7 @@ size, and only occurrences of the others are joined, so no key of that join can
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from tailback.workspace import written
 
 MAX_BROADCAST_BYTES = 24 * 2**20
 _MAX_HELD_COUNTS = 600_000
+# Each lookup hashes all broadcast keys anew.
+_RUNS_PER_LOOKUP = 8
 
 
 @dataclass(frozen=True)
@@ -61,14 +64,12 @@ def sum_over_keys(texts: DataFrame, keys: Keys, table: DataFrame, max_broadcast_
     identity = ["doc_id", "version", "held_out"]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in runs(batches):
-            found, counts = keys.split(run["text"])
-            coded = found.dictionary_encode()
+        for run, coded, counts, known in _looked_up(runs(batches), keys, shared.value):
             codes, edges = coded.indices.to_numpy(), np.cumsum([0, *counts])
-            known = _rows_for(coded.dictionary, shared.value)
             sums = {name: _segment_sums(known[name].fill_null(0).to_numpy()[codes], edges) for name in values}
-            rare = np.flatnonzero(known["key"].is_null().to_numpy()[codes])
-            rare_keys = pa.ListArray.from_arrays(np.searchsorted(rare, edges).astype(np.int32), found.take(rare))
+            rare = np.flatnonzero(known[values[0]].is_null().to_numpy()[codes])
+            offsets = np.searchsorted(rare, edges).astype(np.int32)
+            rare_keys = pa.ListArray.from_arrays(offsets, coded.dictionary.take(codes[rare]))
             yield pa.record_batch({name: run[name] for name in identity} | {"rare": rare_keys} | sums)
 
     schema = f"doc_id bigint, version int, held_out boolean, rare array<{keys.sql_type}>"
@@ -91,15 +92,22 @@ def _least_common_uses(table: DataFrame, value_count: int, max_bytes: int) -> fl
     return least
 
 
-def _rows_for(keys: pa.Array, table: pa.Table) -> pa.Table:
-    """The table's row for each of some distinct keys, or nulls. Only the keys, the smaller side, are hashed."""
-    places = np.full(len(keys) + 1, -1)
-    places[pc.index_in(table["key"], keys).fill_null(len(keys)).to_numpy()] = np.arange(len(table))
-    return table.take(pa.array(places[:-1], mask=places[:-1] < 0))
+def _looked_up(
+    all_runs: Iterator[pa.RecordBatch], keys: Keys, table: pa.Table
+) -> Iterator[tuple[pa.RecordBatch, pa.DictionaryArray, np.ndarray, pa.Table]]:
+    """Each run with its coded keys, their number per text, and the table's values, or nulls, for each code."""
+    for group in batched(all_runs, _RUNS_PER_LOOKUP):
+        splits = (keys.split(run["text"]) for run in group)
+        encoded = [(found.dictionary_encode(), counts) for found, counts in splits]
+        places = pc.index_in(pa.concat_arrays([coded.dictionary for coded, _ in encoded]), table["key"])
+        for run, (coded, counts) in zip(group, encoded, strict=True):
+            own, places = places[: len(coded.dictionary)], places[len(coded.dictionary) :]
+            yield run, coded, counts, table.drop_columns("key").take(own)
 
 
 def _added_up(counts: list[pa.Table]) -> pa.Table:
     sums = pa.concat_tables(counts).group_by("key", use_threads=False).aggregate([("uses", "sum"), ("seen", "sum")])
+    # Otherwise the hash table's memory stays with the worker, on top of whatever its next task needs.
     pa.default_memory_pool().release_unused()
     return pa.table({"key": sums["key"], "uses": sums["uses_sum"], "seen": sums["seen_sum"]})
 
