@@ -21,7 +21,7 @@ from tailback.workspace import checkpointed
 
 SIZE_CLASSES = 256
 # The more text is encoded at once, the fewer of its words are distinct.
-_RUN_BYTES = 8 * 2**20
+_RUN_BYTES = 4 * 2**20
 _PIECES = pa.schema({**dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64()), "ids": pa.binary()})
 _SLOTS = pa.struct(dict.fromkeys(("size", "first_rank", "last_rank", "first_sequence", "per_sequence"), pa.int64()))
 

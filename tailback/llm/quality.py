@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tailback.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from tailback.llm.sampling import lowest_hashes
-from tailback.llm.texts import TEXT, texts_of, utf8
+from tailback.llm.texts import TEXT, release_memory, texts_of
 
 MAX_TRAINING_ROWS = 50_000
 
@@ -95,7 +95,9 @@ def fit_quality_classifier(
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """A row of ``FEATURES`` for each text."""
-    return np.array([_describe(text) for text in utf8(texts)], float).reshape(-1, len(FEATURES))
+    release_memory()
+    described = (_describe(text.as_py()) for text in texts.cast(pa.binary()))
+    return np.fromiter(described, np.dtype((float, len(FEATURES))), len(texts))
 
 
 def _describe(text: bytes) -> list[float]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tailback.llm.texts import TEXT, VERSION, spare_name
+from tailback.llm.texts import TEXT, VERSION, release_memory, spare_name
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 _EDIT = pa.struct({"text": pa.string(), "removed": _SPANS})
@@ -40,6 +40,7 @@ def without_spans(documents: DataFrame, spans: DataFrame, min_chars: int) -> Dat
 
 
 def _cut_all(texts, spans, min_chars):
+    release_memory()
     pairs = zip(texts, spans, strict=True)
     edits = (_cut(text.as_py(), found.as_py(), min_chars) if found.is_valid else None for text, found in pairs)
     return pa.array(edits, _EDIT, size=len(texts))

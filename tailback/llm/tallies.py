@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.sql import named
-from tailback.llm.texts import runs
+from tailback.llm.texts import release_memory, runs
 from tailback.workspace import written
 
 MAX_BROADCAST_BYTES = 24 * 2**20
 _MAX_HELD_COUNTS = 600_000
 # Each lookup hashes all broadcast keys anew.
-_RUNS_PER_LOOKUP = 8
+_RUNS_PER_LOOKUP = 4
 
 
 @dataclass(frozen=True)
@@ -107,8 +107,7 @@ def _looked_up(
 
 def _added_up(counts: list[pa.Table]) -> pa.Table:
     sums = pa.concat_tables(counts).group_by("key", use_threads=False).aggregate([("uses", "sum"), ("seen", "sum")])
-    # Otherwise the hash table's memory stays with the worker, on top of whatever its next task needs.
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return pa.table({"key": sums["key"], "uses": sums["uses_sum"], "seen": sums["seen_sum"]})
 
 

@@ -35,10 +35,18 @@ def spare_name() -> str:
 def runs(batches: Iterable[pa.RecordBatch], run_bytes: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows that hold about ``run_bytes`` of ``text``, to bound a task's arrays."""
     for batch in batches:
+        release_memory()
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         starts = np.flatnonzero(np.diff(ends // run_bytes, prepend=-1))
         for start, stop in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would keep each allocator's peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> list[bytes]:
