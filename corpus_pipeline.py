@@ -5,6 +5,8 @@ tables ``documents``, ``labels`` and ``benchmark``. All stages but the last retu
 whatever those are named, and every stage turns an empty table into an empty table.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tailback.llm.near_dedup import drop_near_duplicates
 from tailback.llm.packing import pack_pieces
 from tailback.llm.shingles import Similarity
 from tailback.llm.texts import spare_name
+from tailback.sources.folders import Folder
 from tailback.workspace import output_folder
 
 
@@ -76,15 +79,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Take ``documents`` through all stages and return the packed pieces.
 
     Each stage is written to a new Parquet table, named after it, under ``output`` or else in the shared folder. The
     next stage reads that table, so a lost executor never repeats an earlier stage.
+
+    A table gets its name only once it is whole. With ``resume``, a run that stopped goes on after the last stage that
+    it finished in ``output``; the input must not have changed since. Without it, an ``output`` that holds any stage
+    is refused before work begins.
     """
-    folder = output_folder(spark, output)
-    docs = queries.read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    folder = Folder(spark, output_folder(spark, output))
+    finished = [number for number, (name, _) in enumerate(STAGES) if folder.has(name)]
+    if not finished:
+        docs, remaining = queries.read_documents(spark, sf_dir), STAGES
+    elif resume:
+        (last, _), *remaining = STAGES[finished[-1] :]
+        docs = spark.read.parquet(folder.child(last))
+    else:
+        raise FileExistsError(f"{folder.path} holds stages of an earlier run; resume it or choose another folder")
+    for name, stage in remaining:
+        staging = f"_staging-{uuid.uuid4().hex}"
+        stage(spark, docs, sf_dir).write.parquet(folder.child(staging))
+        folder.rename(staging, name)
+        docs = spark.read.parquet(folder.child(name))
     return docs
