@@ -1,6 +1,7 @@
 """The corpus pipeline, on the sample corpus with a case planted for each stage."""
 
 import shutil
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -73,3 +74,38 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, larger_dir, name, st
         expected = table.distinct() if name == "minhash_near_dedup" else table
         assert result.dtypes == table.dtypes and tuples_of(result, "*") == tuples_of(expected, "*")
     assert stage(spark, table.limit(0), larger_dir).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    documents(spark, [(1, "a"), (2, "b")]).write.parquet(str(tmp_path / "documents.parquet"))
+    ran, broken = [], {"second"}
+
+    def marking(name: str):
+        def stage(spark, docs, sf_dir):
+            ran.append(name)
+            mark = "IF(doc_id = 2, raise_error('stopped midway'), '')" if name in broken else f"' {name}'"
+            return docs.selectExpr("doc_id", f"concat(text, {mark}) AS text")
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [marking(name) for name in ("first", "second", "third")])
+    run = partial(corpus_pipeline.run, spark, str(tmp_path), tmp_path / "out")
+    with pytest.raises(Exception, match="stopped midway"):
+        run()
+    assert [table.name for table in (tmp_path / "out").glob("[!_.]*")] == ["first"]
+
+    broken.clear()
+    with pytest.raises(FileExistsError, match="earlier run"):
+        run()
+    expected = [(1, "a first second third"), (2, "b first second third")]
+    for _ in range(2):
+        assert tuples_of(run(resume=True), "doc_id", "text") == expected
+    assert ran == ["first", "second", "second", "third"]
+
+
+def test_an_empty_corpus_runs_through_all_stages(spark, larger_dir, tmp_path):
+    pq.write_table(pq.read_schema(f"{larger_dir}/documents.parquet").empty_table(), tmp_path / "documents.parquet")
+    for name in ("labels", "benchmark"):
+        shutil.copy(f"{larger_dir}/{name}.parquet", tmp_path)
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert pieces.isEmpty() and {"doc_id", "ids", "sequence_id", "offset"} <= set(pieces.columns)
