@@ -40,12 +40,14 @@ def remove_copied_lines(
     Lines are compared by a 64-bit hash, without surrounding white space; blank lines go with the line before them.
 
     1. A line is rare if it occurs at most ``max_rare_count`` times. Each rare line pairs the documents that hold
-       it with the first one that does, so there are never more pairs than lines.
+       it with the first one that does.
     2. Each pair is aligned by patience diff, and the later document's aligned lines are marked. Of two blocks that
-       swapped places, only one can align. Long documents are paired and aligned in pages of ``page_lines``.
-    3. A frequent line is boilerplate, or part of a much-copied text. It needs no partner to prove that, and is
+       swapped places, only one aligns in a pair. Long documents are paired and aligned in pages of ``page_lines``.
+    3. A rare line that is still unmarked pairs its document with all its other earlier holders, and these pairs are
+       aligned too. That marks the same rare lines as aligning every page with all pages of earlier documents.
+    4. A frequent line is boilerplate, or part of a much-copied text. It needs no partner to prove that, and is
        marked in every document but its first.
-    4. Adjoining marked lines are deleted if they hold ``min_block_chars``, which spares chance matches.
+    5. Adjoining marked lines are deleted if they hold ``min_block_chars``, which spares chance matches.
 
     Returns all rows and columns, with ``text`` shortened and with ``removed_spans`` (characters of the original)
     and ``removed_chars`` in place of any columns so named. A later copy of a whole document is left empty. Lines
@@ -57,15 +59,21 @@ def remove_copied_lines(
     pages = pages.withColumn("place", F.struct("doc_id", "version", "page"))
     lines = pages.selectExpr("place", "doc_id", "version", "inline(arrays_zip(line, start, stop, chars))")
     shared = checkpointed(lines.groupBy("line").agg(*named(n="count(*)", origin="min(place)")).where("n > 1"))
-    copied = checkpointed(join_counted(lines, shared, "line").where("doc_id > origin.doc_id"))
+    repeats = checkpointed(join_counted(lines, shared, "line").where("place <> origin"))
+    is_rare, is_copied = F.col("n") <= max_rare_count, F.expr("doc_id > origin.doc_id")
 
-    # A page is the origin of at most page_lines * max_rare_count pairs, so these joins have no hot key.
-    pairs = copied.where(F.col("n") <= max_rare_count).select("place", "origin").distinct()
-    pages = pages.dropDuplicates(["place"])
-    paired = pairs.join(pages.select(*named(origin="place", origin_line="line")), "origin").join(pages, "place")
-    aligned = paired.drop("place", "origin").mapInArrow(_aligned_spans, _SPANS)
-    frequent = copied.where(F.col("n") > max_rare_count).select(*aligned.columns)
-    return without_spans(documents, aligned.unionByName(frequent), min_block_chars)
+    rare_copies = repeats.where(is_rare & is_copied)
+    first_pairs = rare_copies.select("place", "origin").distinct()
+    aligned = checkpointed(_align(first_pairs, pages))
+
+    # A rare line has at most max_rare_count holders, which bounds the pairs that each leftover makes.
+    leftovers = rare_copies.join(aligned, ["doc_id", "version", "start"], "left_anti").select("line", "place")
+    holders = repeats.where(is_rare).select("line", *named(origin="place"))
+    other_pairs = leftovers.join(holders, "line").where("place.doc_id > origin.doc_id").select("place", "origin")
+    realigned = _align(other_pairs.subtract(first_pairs), pages)
+
+    frequent = repeats.where(~is_rare & is_copied).select(*aligned.columns)
+    return without_spans(documents, aligned.unionByName(realigned).unionByName(frequent), min_block_chars)
 
 
 def patience_matches(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> list[tuple[int, int]]:
@@ -134,6 +142,14 @@ def _outline(batches: Iterator[pa.RecordBatch], page_lines: int) -> Iterator[pa.
             yield pa.record_batch(columns)
 
 
+def _align(pairs: DataFrame, pages: DataFrame) -> DataFrame:
+    """The spans of the lines of each pair's page ``place`` that align with its page ``origin``."""
+    # A page is in at most page_lines * max_rare_count pairs, so these joins have no hot key.
+    pages = pages.dropDuplicates(["place"])
+    paired = pairs.join(pages.select(*named(origin="place", origin_line="line")), "origin").join(pages, "place")
+    return paired.drop("place", "origin").mapInArrow(_aligned_spans, _SPANS)
+
+
 def _aligned_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in batches:
         rows, places, lines_before = [], [], 0

@@ -19,16 +19,17 @@ def text(names) -> str:
 
 
 def in_memory(texts: dict[int, str]) -> dict[int, str]:
+    """The lines that stay when every document is aligned with every earlier one."""
     filled = {doc_id: [line.strip() for line in body.split("\n") if line.strip()] for doc_id, body in texts.items()}
-    counts, first, result = Counter(itertools.chain(*filled.values())), {}, {}
+    counts, seen, result = Counter(itertools.chain(*filled.values())), set(), {}
     for doc_id, lines in sorted(filled.items()):
-        marked = {at for at, line in enumerate(lines) if line in first and counts[line] > 100}
-        for partner in {first[line] for line in lines if line in first and counts[line] <= 100}:
+        marked = {at for at, line in enumerate(lines) if line in seen and counts[line] > 100}
+        for partner in result:
             marked |= {at for _, at in patience_matches(filled[partner], lines)}
         runs = itertools.groupby(range(len(lines)), marked.__contains__)
         blocks = [(gone, [lines[at] for at in run]) for gone, run in runs]
         result[doc_id] = [line for gone, block in blocks if not gone or len("".join(block)) < 20 for line in block]
-        first = dict.fromkeys(lines, doc_id) | first
+        seen.update(lines)
     return result
 
 
@@ -91,6 +92,25 @@ def test_aligned_blocks_go_from_the_later_document_and_odd_rows_pass(spark):
     assert set(tuples_of(result, *CLASHING_COLUMNS)) == {("mine",) * len(CLASHING_COLUMNS)}
 
 
+def test_a_line_that_its_first_holder_cannot_align_goes_if_another_earlier_holder_can(spark):
+    swapped = [(1, "ab", "ab"), (2, "cbd", "cd"), (3, "eaf", "ef"), (4, "ba", "")]
+    doubled = [(5, "ghhi", "ghhi"), (6, "jhk", "jhk"), (7, "lhm", "lm")]
+    sharing_an_id = [(8, "no", "no"), (8, "on", "on"), (9, "pnoq", "pq"), (9, "rons", "rs")]
+    on_a_later_page = [(10, "tuuvwux", "tuuvwux"), (11, "yuz", "yz")]
+    cases = swapped + doubled + sharing_an_id + on_a_later_page
+    rows = documents(spark, [(doc_id, text(before)) for doc_id, before, _ in cases])
+    found = tuples_of(remove_copied_lines(rows, page_lines=4), "doc_id", "text")
+    assert Counter(found) == Counter((doc_id, text(after)) for doc_id, _, after in cases)
+
+
+def test_jumbled_documents_lose_what_aligns_with_any_earlier_document(spark):
+    chance = random.Random(3)
+    names = [*range(80), *["footer"] * 10]
+    texts = {doc_id: text(chance.choices(names, k=chance.randint(1, 15))) for doc_id in range(150)}
+    found = tuples_of(remove_copied_lines(documents(spark, texts.items())), "doc_id", "text")
+    assert {doc_id: body.splitlines() for doc_id, body in found} == in_memory(texts)
+
+
 def test_frequent_lines_and_documents_of_many_pages_lose_their_copies_too(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 50)
     long = range(1_000, 2_300)
