@@ -2,7 +2,8 @@
 
 A gear hash rolls over each text, and a chunk ends wherever that hash is the smallest for some way around. The cuts
 depend only on the bytes next to them, so an insertion moves none but its own, and a copied passage is cut alike
-wherever it stands. Chunks are then compared by digest.
+wherever it stands. Text with a short period has no single smallest hash, and is cut at evenly spaced ties instead,
+which gives the same chunks however long it goes on. Chunks are then compared by digest.
 """
 
 from collections.abc import Iterator
@@ -36,7 +37,8 @@ def remove_repeated_chunks(
 
     Chunks have more than ``radius`` bytes, and about twice as many on average. They end after white space if any is
     near, and never inside a character. Adjoining repeated chunks go only if they make up ``min_passage_chars``,
-    which spares common phrases. A passage's first and last words share a chunk with other text and may stay.
+    which spares common phrases. A passage's first and last words share a chunk with other text and may stay. A long
+    run of one word or character repeats its own chunks, so it is shortened even where it first occurs.
 
     Returns all rows and columns, with ``text`` shortened and with ``removed_spans`` (characters of the original)
     and ``removed_chars`` in place of any columns so named. A later copy of a whole document is left empty. Rows with
@@ -71,11 +73,10 @@ def cut_chunks(texts: list[bytes], radius: int) -> dict[str, np.ndarray]:
     continues_character = (data & 0xC0) == 0x80
     ranks = (gear_hashes(data) >> 2) | ((data > ord(" ")) * _MID_WORD)
     ranks[:-1] |= (continues_character[1:] | (data[:-1] == _FILLER)) * _NEVER
-    cuts = _local_minima(ranks, radius) + 1
-    owners = np.searchsorted(text_stops, cuts)
-    cuts = cuts[(cuts - text_starts[owners] > radius) & (text_stops[owners] - cuts > radius)]
+    starts, stops = text_starts, text_stops
+    for minima in _local_minima(ranks, radius):
+        starts, stops = _split(starts, stops, minima + 1, radius)
 
-    starts, stops = np.sort(np.concatenate([text_starts, cuts])), np.sort(np.concatenate([cuts, text_stops]))
     owners = np.searchsorted(text_stops, stops)
     pieces = map(joined.__getitem__, map(slice, starts.tolist(), stops.tolist()))
     continuations = np.flatnonzero(continues_character)
@@ -84,14 +85,29 @@ def cut_chunks(texts: list[bytes], radius: int) -> dict[str, np.ndarray]:
     return {"text": owners, "start": first - origin[owners], "chars": last - first, "digest": digests}
 
 
-def _local_minima(values: np.ndarray, radius: int) -> np.ndarray:
-    """The places whose value is below the ``radius`` values before it and not above those after it."""
+def _local_minima(values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places with no smaller value within ``radius``: those that are the first so small, and those that tie."""
     least, covered = values, 1
     while covered < radius:
         step = min(covered, radius - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     inner = values[radius:-radius]
-    return radius + np.flatnonzero((inner < least[: len(inner)]) & (inner <= least[radius + 1 :]))
+    places = np.flatnonzero((inner <= least[: len(inner)]) & (inner <= least[radius + 1 :]) & (inner != _NEVER))
+    ties = inner[places] == least[places]
+    return radius + places[~ties], radius + places[ties]
+
+
+def _split(starts: np.ndarray, stops: np.ndarray, cuts: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Split stretches from left to right, at each of the ``cuts`` that leaves over ``radius`` bytes on both sides."""
+    owners = np.searchsorted(stops, cuts)
+    cuts = cuts[(cuts - starts[owners] > radius) & (stops[owners] - cuts > radius)]
+    if (np.diff(cuts) <= radius).any():
+        following, taken, at = np.searchsorted(cuts, cuts + radius, "right"), np.zeros(len(cuts), bool), 0
+        while at < len(cuts):
+            taken[at] = True
+            at = following[at]
+        cuts = cuts[taken]
+    return np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([cuts, stops]))
 
 
 def _digest_chunks(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tailback.llm import chunk_dedup, queries
 from tailback.llm.chunk_dedup import MIN_PASSAGE_CHARS, RADIUS, cut_chunks, gear_hashes, remove_repeated_chunks
@@ -12,6 +13,9 @@ from tests.building import read_rows
 from tests.comparing import rows_of, tuples_of
 from tests.llm.building import AWKWARD_TEXTS, documents, prose, with_clashing_columns
 
+# Made up for the tests: repeated many times, each gives junk whose period is no longer than the radius.
+PERIODS = ["and ", "this that ", "=", "漢字", "one two three four five "]
+
 
 def chunks_of(*texts: str) -> list[str]:
     cut = cut_chunks([text.encode() for text in texts], RADIUS)
@@ -43,6 +47,22 @@ def test_an_insertion_changes_only_the_chunks_around_it():
         assert len(set(chunks_of(f"{text[:at]}NEW {text[at:]}")) - set(chunks_of(text))) <= 3
 
 
+@pytest.mark.parametrize("period", PERIODS)
+def test_periodic_text_is_cut_into_the_same_small_chunks_whatever_its_length_and_edges(period):
+    one, other = (chunks_of(f"{prose(10, n)} {(period * n)[n % 7 :]} {prose(10, -n)}") for n in (400, 703))
+    assert all(RADIUS < len(chunk.encode()) < 6 * RADIUS for chunk in one + other)
+    assert one[len(one) // 2] == other[len(other) // 2]
+
+
+def test_a_periodic_run_goes_from_a_later_document_that_holds_less_of_it(spark):
+    runs = [period * (size // len(period)) for period in PERIODS for size in (900, 300)]
+    texts = [f"{prose(30, n)} {run} {prose(30, -n - 1)}" for n, run in enumerate(runs)]
+    for row in rows_of(remove_repeated_chunks(documents(spark, enumerate(texts)))):
+        number = row["doc_id"]
+        assert row["removed_chars"] > len(runs[number]) // 2
+        assert row["text"].startswith(prose(30, number)) and row["text"].endswith(prose(30, -number - 1))
+
+
 def test_the_query_equals_the_in_memory_version(spark, corpus_dir):
     seen, expected = set(), []
 
