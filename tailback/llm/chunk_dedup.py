@@ -41,15 +41,15 @@ def remove_repeated_chunks(
     run of one word or character repeats its own chunks, so it is shortened even where it first occurs.
 
     Returns all rows and columns, with ``text`` shortened and with ``removed_spans`` (characters of the original)
-    and ``removed_chars`` in place of any columns so named. A later copy of a whole document is left empty. Rows with
-    a null id or with a null or empty text pass unchanged. Rows equal in id and text are one document, and all get
-    its result.
+    and ``removed_chars`` in place of any columns so named. A document whose chunks all occurred before, such as a
+    later copy of a whole document, is left empty however short it is. Rows with a null id or with a null or empty
+    text pass unchanged. Rows equal in id and text are one document, and all get its result.
     """
     texts = texts_of(documents.where("doc_id IS NOT NULL AND text <> ''"))
     chunks = texts.mapInArrow(partial(_digest_chunks, radius=radius), _CHUNKS)
     is_later = "rank() OVER (PARTITION BY high, low ORDER BY doc_id, version, start) > 1"
     spans = chunks.select("*", *named(is_later=is_later, stop="start + chars")).where("repeats OR is_later")
-    return without_spans(documents, spans, min_passage_chars)
+    return without_spans(documents, spans, min_passage_chars, whole_texts=True)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:

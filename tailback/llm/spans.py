@@ -13,9 +13,11 @@ _SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 _EDIT = pa.struct({"text": pa.string(), "removed": _SPANS})
 
 
-def without_spans(documents: DataFrame, spans: DataFrame, min_chars: int) -> DataFrame:
+def without_spans(documents: DataFrame, spans: DataFrame, min_chars: int, whole_texts: bool = False) -> DataFrame:
     """Remove each run of adjoining spans whose ``chars`` add up to at least ``min_chars``.
 
+    With ``whole_texts``, a run that covers its whole text goes however short it is.
+
     A span names its document by ``doc_id`` and ``version`` and reaches from ``start`` to before ``stop``, in
     characters from 0. Spans may repeat but not overlap. A span that ends past its text counts on a line break
     that a last line lacks, and takes the one before it instead.
@@ -27,8 +29,9 @@ def without_spans(documents: DataFrame, spans: DataFrame, min_chars: int) -> Dat
     per_document = spans.groupBy(F.col("doc_id").alias(doc_id), F.col("version").alias(version)).agg(
         F.expr("sort_array(collect_set(struct(start, stop, chars)))").alias(found)
     )
+    cut_all = partial(_cut_all, min_chars=min_chars, whole_texts=whole_texts)
     # A function marked as nondeterministic isn't repeated inside the filters that follow it.
-    cut = F.arrow_udf(partial(_cut_all, min_chars=min_chars), from_arrow_type(_EDIT)).asNondeterministic()
+    cut = F.arrow_udf(cut_all, from_arrow_type(_EDIT)).asNondeterministic()
     removed = F.coalesce(F.col(edit)["removed"], F.array().cast(from_arrow_type(_SPANS)))
     return (
         documents.join(per_document, F.expr(f"doc_id = {doc_id} AND {VERSION} = {version}"), "left")
@@ -39,14 +42,16 @@ def without_spans(documents: DataFrame, spans: DataFrame, min_chars: int) -> Dat
     )
 
 
-def _cut_all(texts, spans, min_chars):
+def _cut_all(texts, spans, min_chars, whole_texts):
     release_memory()
     pairs = zip(texts, spans, strict=True)
-    edits = (_cut(text.as_py(), found.as_py(), min_chars) if found.is_valid else None for text, found in pairs)
+    edits = (
+        _cut(text.as_py(), found.as_py(), min_chars, whole_texts) if found.is_valid else None for text, found in pairs
+    )
     return pa.array(edits, _EDIT, size=len(texts))
 
 
-def _cut(text: str, spans: list[dict], min_chars: int) -> dict:
+def _cut(text: str, spans: list[dict], min_chars: int, whole_texts: bool) -> dict:
     merged = []
     for span in spans:
         if merged and merged[-1]["stop"] == span["start"]:
@@ -55,7 +60,7 @@ def _cut(text: str, spans: list[dict], min_chars: int) -> dict:
             merged.append(span)
     kept, removed, position = [], [], 0
     for span in merged:
-        if span["chars"] >= min_chars:
+        if span["chars"] >= min_chars or (whole_texts and span["start"] == 0 and span["stop"] >= len(text)):
             start, stop = max(span["start"] - (span["stop"] > len(text)), 0), min(span["stop"], len(text))
             kept.append(text[position:start])
             removed.append({"start": start, "stop": stop})

@@ -72,7 +72,7 @@ def test_the_query_equals_the_in_memory_version(spark, corpus_dir):
     for row in sorted(read_rows(corpus_dir, "documents"), key=lambda row: row["doc_id"]):
         text = row["text"]
         runs = [(gone, "".join(run)) for gone, run in itertools.groupby(chunks_of(text) if text else [], repeats)]
-        kept = text and "".join(run for gone, run in runs if not gone or len(run) < MIN_PASSAGE_CHARS)
+        kept = text and "".join(run for gone, run in runs if not gone or len(run) < min(MIN_PASSAGE_CHARS, len(text)))
         expected.append((row["doc_id"], kept, len(text or "") - len(kept or "")))
     assert any(removed for *_, removed in expected)
     assert tuples_of(queries.substring_dedup(spark, corpus_dir), "doc_id", "text", "removed_chars") == expected
@@ -90,10 +90,19 @@ def test_planted_passages_go_from_later_documents_and_nothing_else_does(spark):
             assert start <= span["start"] < span["stop"] <= start + len(passages[number]) + 1
 
 
+def test_a_short_copy_of_a_whole_document_goes_but_a_short_part_of_one_stays(spark):
+    short = prose(30, "short")[: MIN_PASSAGE_CHARS - 1]
+    originals, longer = ["a", "Straße 漢字", short], f"{short} {prose(30, 'more')}"
+    assert chunks_of(longer)[0] == chunks_of(short)[0]
+    result = remove_repeated_chunks(documents(spark, enumerate([*originals, *originals, longer])))
+    expected = [*((text, 0) for text in originals), *(("", len(text)) for text in originals), (longer, 0)]
+    assert tuples_of(result, "doc_id", "text", "removed_chars") == [(n, *row) for n, row in enumerate(expected)]
+
+
 def test_repeated_rows_are_one_document_and_odd_rows_pass(spark):
     text, other = prose(100, "text"), prose(100, "other")
     rows = [(None, text), *[(1, text)] * 4, (2, text), (2, other), (3, None), (4, ""), (5, "short"), (6, "short")]
     result = remove_repeated_chunks(with_clashing_columns(documents(spark, rows), "removed_spans"))
-    expected = [(doc_id, "" if (doc_id, body) == (2, text) else body, "mine") for doc_id, body in rows]
+    expected = [(doc_id, "" if (doc_id, body) in [(2, text), (6, "short")] else body, "mine") for doc_id, body in rows]
     assert Counter(tuples_of(result, "doc_id", "text", "start")) == Counter(expected)
     assert remove_repeated_chunks(documents(spark, [])).isEmpty()
