@@ -1,5 +1,7 @@
 """Sums and means, and rounding that doesn't depend on the order in which they were added up."""
 
+from collections.abc import Mapping
+
 
 def settled(value: str) -> str:
     """``value`` rounded to 6 decimals, so that 20.000000000000004 has the ceiling 20."""
@@ -29,3 +31,13 @@ def sums_before(items: str, amount: str) -> str:
 def clamp(value: str, low: str | int, high: str | int) -> str:
     """``value`` kept within two bounds. Null gives the lower one."""
     return f"least(greatest({value}, {low}), {high})"
+
+
+def bit_range(first: str, last: str) -> str:
+    """A mask of the bits from ``first`` to ``last``, both included."""
+    return f"(shiftleft(2L, int({last})) - shiftleft(1L, int({first})))"
+
+
+def share_bits(masks: Mapping[str, str]) -> str:
+    """Whether each of the ``masks`` is positive when ANDed with its partner."""
+    return " AND ".join(f"({mask} & {partner}) > 0" for mask, partner in masks.items())

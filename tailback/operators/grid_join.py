@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.functions.numbers import clamp
+from tailback.functions.numbers import bit_range, clamp, share_bits
 from tailback.functions.sql import Constant, evaluated_once, literal, named, where_afterwards
 from tailback.operators.salting import fits_one_share, join_evenly, rows_per_key
 from tailback.workspace import checkpointed
@@ -85,11 +85,14 @@ class Side:
         return cls(rows, box, bool(any_wide), copied_bytes or 0, dict(zip(facts, found, strict=True)))
 
 
-def join_overlapping(left: Side, right: Side, key: str = "0", condition: str = "true") -> DataFrame:
+def join_overlapping(
+    left: Side, right: Side, key: str = "0", condition: str = "true", masks: Mapping[str, str] | None = None
+) -> DataFrame:
     """Each pair of rows with an equal ``key`` and overlapping boxes that meets ``condition``, exactly once.
 
     ``key`` is a 32-bit number that both sides can compute, such as a time slot. It is packed into one
-    column with the cell, because Spark sorts a single number by radix.
+    column with the cell, because Spark sorts a single number by radix. ``masks`` pairs columns of ``left`` with
+    columns of ``right``, each of up to 63 bits, that must have a bit in common. They are tested first, and dropped.
 
     ``right`` is broadcast if it was measured and found small. Otherwise ``left`` is first thinned to the cells that
     ``right`` has, and both are shuffled into a sort-merge join in which crowded cells are split.
@@ -99,6 +102,7 @@ def join_overlapping(left: Side, right: Side, key: str = "0", condition: str = "
     layers = 2 if left.any_wide else 1
     small = right.copied_bytes is not None and layers * right.copied_bytes <= MAX_BROADCAST_BYTES
 
+    masks = {**(masks or {}), **{f"left_strips_{axis}": f"right_strips_{axis}" for axis in "xy"}}
     a, b = left.box, right.box
     overlap = f"{a.west} <= {b.east} AND {b.west} <= {a.east} AND {a.south} <= {b.north} AND {b.south} <= {a.north}"
     if small:
@@ -108,8 +112,8 @@ def join_overlapping(left: Side, right: Side, key: str = "0", condition: str = "
     if right.pieces:
         overlap = f"{overlap} AND (course IS NULL OR own_cell = {_first_touched('course', left.box)})"
     return (
-        candidates.where("(left_strips_x & right_strips_x) > 0 AND (left_strips_y & right_strips_y) > 0")
-        .drop("grid_cell", "left_strips_x", "left_strips_y", "right_strips_x", "right_strips_y")
+        candidates.where(share_bits(masks))
+        .drop("grid_cell", *masks, *masks.values())
         .transform(where_afterwards, f"({condition}) AND {overlap}")
         .drop("course", "own_cell")
     )
@@ -172,7 +176,7 @@ def _covered_strips(axis: str, fills_box: str) -> str:
     start = f"shiftleft(grid_{axis}, {_STRIP_BITS})"
     first, last = f"int(greatest(first_{axis} - {start}, 0))", f"int(least(last_{axis} - {start}, {_STRIPS - 1}))"
     continues = f"IF({fills_box} AND first_{axis} < {start}, shiftleft(1L, 63), 0L)"
-    return f"(shiftleft(2L, {last}) - shiftleft(1L, {first})) | {continues}"
+    return f"{bit_range(first, last)} | {continues}"
 
 
 def _fine_cells(box: Box) -> Box:

@@ -1,10 +1,13 @@
 """Pair route steps with past observations by time of day, kind of day and place."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from tailback.functions import clock
 from tailback.functions.incidents import IS_ROADWORK
-from tailback.functions.sql import literal, named, record
+from tailback.functions.numbers import bit_range
+from tailback.functions.sql import array_of, literal, named, record
 from tailback.operators.observations import Evidence
 from tailback.operators.proximity import as_lines, join_reaching, measure_lines
 from tailback.operators.rates import impute_delays
@@ -12,6 +15,11 @@ from tailback.operators.steps import STEP_KEY
 from tailback.operators.summary import SLOT_MINUTES
 from tailback.settings import DEFAULT_SETTINGS, TimeBand
 
+# A mask of days has a bit for each date, repeating after this many, and then one for each kind of day.
+_DATE_BITS = 61
+_EVERY_DAY = 2**63 - 1
+_MINUTE_BITS = 60
+
 
 def band_limits(minute: str, band: TimeBand) -> dict[str, str]:
     """``first_minute`` and ``last_minute`` of the band around ``minute``, all counted from the epoch."""
@@ -50,12 +58,14 @@ def join_time_of_day(
     slot_minutes: int = SLOT_MINUTES,
     known_until: str | None = None,
     any_date: bool = False,
+    only_minutes: Collection[int] | None = None,
 ) -> DataFrame:
     """Pairs in reach whose observation's time of day comes up from ``first_minute`` to ``last_minute``.
 
     ``met_minute`` is the minute, counted from the epoch like those two, at which it does. The slot of the day and
     the kind of day are part of the join key, so a step is only ever compared with observations of about its time.
-    Steps that stand for ``any_date`` meet both kinds of day.
+    Steps that stand for ``any_date`` meet both kinds of day. Within a slot, masks of minutes and days dismiss most
+    candidates. A window with gaps lists its ``only_minutes``, counted from ``first_minute``; others may be skipped.
 
     ``condition`` has to include ``fits_day``: roadwork that is too old for every step, which in a long history
     is nearly all of it, is dropped before the shuffle. ``known_until`` names a step's own latest date, if any.
@@ -66,20 +76,34 @@ def join_time_of_day(
     next_differs = f"{clock.is_weekday('observed_date')} <> {clock.is_weekday('date_add(observed_date, 1)')}"
     lasts = "true" if known_until else f"observed_date <=> {latest_date} OR {next_differs}"
     circles = _by_kind_of_day(evidence.circles(lines), "observed_date", f"{IS_ROADWORK} AND ({lasts})", "seen_for_both")
-    circles = circles.selectExpr("*", f"{clock.part_of_day('request_time', 60 * slot_minutes)} AS slot")
+    seen_minute = f"{clock.minute_of_day('request_time')} % {slot_minutes}"
+    circles = circles.selectExpr(
+        "*",
+        f"{clock.part_of_day('request_time', 60 * slot_minutes)} AS slot",
+        f"shiftleft(1L, int({seen_minute} * {_MINUTE_BITS} DIV {slot_minutes})) AS seen_minutes",
+        f"{_days_counted(latest_date)} AS seen_days",
+    )
 
+    one_day = f"{_date_bit(first_day, latest_date)} | {_kind_bit(first_day)}"
+    many_days = f"{any_date or bool(known_until)} OR {last_day} > {first_day}"
+    lines = lines.selectExpr("*", f"IF({many_days}, {_EVERY_DAY}, {one_day}) AS driven_days")
     lines = _by_kind_of_day(lines, first_day, f"{any_date} OR {last_day} > {first_day}", "driven_on_both")
     slot_numbers = f"sequence(floor(first_minute / {slot_minutes}), floor(last_minute / {slot_minutes}))"
     lines = lines.selectExpr("*", f"explode({slot_numbers}) AS slot_no").selectExpr(
-        "*", f"int(pmod(slot_no, {clock.MINUTES_PER_DAY // slot_minutes})) AS slot"
+        "*",
+        f"int(pmod(slot_no, {clock.MINUTES_PER_DAY // slot_minutes})) AS slot",
+        f"{_minutes_in_slot(slot_minutes, only_minutes)} AS driven_minutes",
     )
+    if only_minutes is not None:
+        lines = lines.where("driven_minutes > 0")
     steps = measure_lines(lines, since=f"min(least(date_sub({first_day}, 1), {known_until or 'NULL'}, {latest_date}))")
     circles = circles.where(f"NOT {IS_ROADWORK} OR request_time >= {clock.midnight(literal(steps.facts['since']))}")
 
-    met_minute = f"slot_no * {slot_minutes} + {clock.minute_of_day('request_time')} % {slot_minutes}"
+    met_minute = f"slot_no * {slot_minutes} + {seen_minute}"
     in_window = f"{met_minute} >= first_minute AND {met_minute} <= last_minute"
     condition = f"{in_window} AND NOT (seen_for_both AND driven_on_both) AND {condition}"
-    pairs = join_reaching(steps, circles, "2 * slot + int(on_weekday)", condition, shape.far_reaching, shape.rows)
+    key, masks = "2 * slot + int(on_weekday)", {"seen_minutes": "driven_minutes", "seen_days": "driven_days"}
+    pairs = join_reaching(steps, circles, key, condition, shape.far_reaching, shape.rows, masks)
     pairs = pairs.selectExpr("*", f"{met_minute} AS met_minute")
     return pairs.drop("slot_no", "slot", "on_weekday", "seen_for_both", "driven_on_both", "first_minute", "last_minute")
 
@@ -132,3 +156,31 @@ def _by_kind_of_day(rows: DataFrame, day: str, either_kind: str, mark: str) -> D
     own = record(on_weekday=clock.is_weekday(day), **{mark: "false"})
     both = ", ".join(record(on_weekday=str(kind), **{mark: str(not kind)}) for kind in (True, False))
     return rows.selectExpr("*", f"inline(IF({either_kind}, array({both}), array({own})))")
+
+
+def _minutes_in_slot(slot_minutes: int, only_minutes: Collection[int] | None) -> str:
+    """A mask of the minutes of ``slot_no`` that lie in a step's window. In a long slot, neighbours share a bit."""
+    start = f"slot_no * {slot_minutes}"
+    if only_minutes is None:
+        ends = f"greatest(first_minute - {start}, 0)", f"least(last_minute - {start}, {slot_minutes - 1})"
+        return bit_range(*(f"{end} * {_MINUTE_BITS} DIV {slot_minutes}" for end in ends))
+    by_start = (
+        sum({1 << (n * _MINUTE_BITS // slot_minutes) for n in range(slot_minutes) if offset + n in only_minutes})
+        for offset in range(-slot_minutes, max(only_minutes) + 1)
+    )
+    return f"bigint(get({array_of(by_start)}, int({start} - first_minute + {slot_minutes})))"
+
+
+def _days_counted(latest_date: str) -> str:
+    """A mask that covers every day for which an observation ``fits_day``."""
+    own_and_next = " | ".join(_date_bit(day, latest_date) for day in ("observed_date", "date_add(observed_date, 1)"))
+    return f"IF({IS_ROADWORK}, {own_and_next}, {_kind_bit('observed_date')})"
+
+
+def _date_bit(day: str, latest_date: str) -> str:
+    """All dates after the latest share a bit, as the same roadwork counts on them."""
+    return f"shiftleft(1L, pmod(least(unix_date({day}), unix_date({latest_date}) + 1), {_DATE_BITS}))"
+
+
+def _kind_bit(day: str) -> str:
+    return f"shiftleft(1L, {_DATE_BITS} + int({clock.is_weekday(day)}))"

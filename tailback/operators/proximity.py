@@ -5,6 +5,7 @@ strictly below its own ``delay_length_m``. Bounding boxes find the candidates, a
 observation settles nearly all of them. Only the close calls are projected, which is what costs time.
 """
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -83,11 +84,13 @@ def join_reaching(
     condition: str = "true",
     far_reaching: bool | None = None,
     max_circles: int | None = None,
+    masks: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Each pair of a step and an observation that reaches it, with an equal ``key`` and meeting ``condition``.
 
     ``far_reaching`` says whether any observation ``IS_FAR_REACHING``; it costs a scan if not given. A low
-    ``max_circles`` can spare the scan that looks for crowded cells.
+    ``max_circles`` can spare the scan that looks for crowded cells. ``masks`` pairs an observation's bit masks with
+    the step's, as in ``join_overlapping``.
     """
     if far_reaching is None:
         far_reaching = not circles.where(IS_FAR_REACHING).isEmpty()
@@ -100,7 +103,7 @@ def join_reaching(
     circles = circles.selectExpr("*", f"explode({stands}) AS centre_lon").where(on_chart)
     observations = Side(circles, _REACH_BOX, far_reaching, max_rows=max_circles)
     return (
-        join_overlapping(observations, lines, key, f"({condition}) AND {nearer_stand}")
+        join_overlapping(observations, lines, key, f"({condition}) AND {nearer_stand}", masks)
         .select("*", *named(**_flat_map()))
         .transform(where_afterwards, _reaches())
         .drop("line", *PATH_BOX, "centre_zone", "centre_lon", "half_width", *_flat_map())

@@ -1,14 +1,15 @@
 """Choosing between routes and departure times."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tailback.functions import clock
 from tailback.functions.paths import segments
-from tailback.functions.sql import array_of, literal, named
+from tailback.functions.sql import array_of, evaluated_once, literal, named
 from tailback.operators.advisories import likely, route_totals, with_totals
-from tailback.operators.matching import fits_day, join_time_of_day, match_lines, with_band
+from tailback.operators.matching import band_limits, fits_day, join_time_of_day, match_lines, with_band
 from tailback.operators.observations import Evidence
 from tailback.operators.ordered import OrderedGroups
 from tailback.operators.proximity import as_lines
@@ -23,6 +24,7 @@ DEPARTURE_SHIFTS_MIN = (-30, -20, -10, 0, 10, 20, 30)
 FIRST_OFFER = "alternative_no = 0 AND depart_time IS NOT NULL"
 
 _TRY = ["route_id", "shift_s"]
+_TRY_SLOT_MINUTES = 30
 
 
 def rank_alternatives(routes: DataFrame, evidence: Evidence) -> DataFrame:
@@ -47,11 +49,29 @@ def rank_alternatives(routes: DataFrame, evidence: Evidence) -> DataFrame:
 
 
 def try_departures(routes: DataFrame, evidence: Evidence, shifts_s: Sequence[int]) -> DataFrame:
-    """Each timed route's totals when its departure is moved by each ``shift_s`` of ``shifts_s``."""
+    """Each timed route's totals when its departure is moved by each ``shift_s`` of ``shifts_s``.
+
+    A step enters the join once, with the minutes of all its tries, and each pair then goes to the tries that it fits.
+    """
     routes = routes.where("depart_time IS NOT NULL")
+    band, latest_date = DEFAULT_SETTINGS.band, literal(evidence.latest_date)
+    earliest, latest = (clock.add_seconds("step_time", end(shifts_s)) for end in (min, max))
+    later = [(shift - min(shifts_s)) / 60 for shift in shifts_s]
+    minutes = {minute for by in later for minute in range(math.floor(by), math.ceil(by) + 2 * band.minutes + 1)}
+    first_minute = f"{clock.period_no(earliest, 60)} - {band.minutes}"
+    window = named(first_minute=first_minute, last_minute=f"{first_minute} + {max(minutes)}")
+    lines = checkpointed(as_lines(route_steps(routes)).select("*", *window))
+    on_any_try = fits_day(latest_date, earliest, latest)
+    pairs = join_time_of_day(lines, evidence, on_any_try, _TRY_SLOT_MINUTES, only_minutes=minutes)
+
     each_shift = f"explode({array_of(shifts_s)}) AS shift_s"
-    lines = _shifted(as_lines(route_steps(routes)).selectExpr("*", each_shift))
-    return with_totals(routes.selectExpr("*", each_shift), score_pairs(match_lines(lines, evidence), _TRY), _TRY)
+    first, last = band_limits("met_minute", band).values()
+    limits = evaluated_once(from_s=f"{first} * 60", to_s=f"{last} * 60 + 59")
+    pairs = impute_delays(pairs, evidence.rates).select("*", limits)
+    tries = _shifted(pairs.selectExpr("*", each_shift)).where(
+        f"unix_seconds(step_time) >= from_s AND unix_seconds(step_time) <= to_s AND {fits_day(latest_date)}"
+    )
+    return with_totals(routes.selectExpr("*", each_shift), score_pairs(tries, _TRY), _TRY)
 
 
 def best_departures(

@@ -37,3 +37,15 @@ def spoil(folder: Path, pattern: str) -> None:
     assert files
     for file in files:
         file.write_text("Deliberately not Parquet.")
+
+
+def row_counts(monkeypatch, module, function: str) -> list[int]:
+    """A list that gains, with each call of a module's function, the number of rows in its first argument."""
+    original, counts = getattr(module, function), []
+
+    def counting(first, *others, **options):
+        counts.append((first if isinstance(first, DataFrame) else first.rows).count())
+        return original(first, *others, **options)
+
+    monkeypatch.setattr(module, function, counting)
+    return counts

@@ -6,12 +6,13 @@ from dataclasses import replace
 
 import pytest
 
-from tailback.operators import grid_join, neighbours, observations, salting, sharing, sizing
+from tailback.operators import grid_join, matching, neighbours, observations, salting, sharing, sizing
 from tailback.operators.atlas import in_pages, pages_for
 from tailback.operators.matching import match_lines, match_steps
 from tailback.operators.observations import Evidence
 from tailback.operators.profiles import delay_profile
 from tailback.operators.proximity import as_lines
+from tailback.operators.route_choice import try_departures
 from tailback.operators.steps import route_steps
 from tailback.plans import (
     estimates,
@@ -30,7 +31,7 @@ from tailback.sources.dataset import Dataset
 from tailback.sources.requests import request_documents
 from tests.building import at, frame, observation, route, step, write_dataset
 from tests.comparing import assert_same_rows, connect, rows_of, sql_rows, tuples_of
-from tests.observing import configured, rows_per_task
+from tests.observing import configured, row_counts, rows_per_task
 
 
 @pytest.mark.parametrize(
@@ -165,3 +166,20 @@ def test_the_match_filters_at_the_scan_and_reads_no_text_but_the_id(spark, data_
     assert "GreaterThan(delay_length_m,0)" in scan and "Not(In(jam_type" in scan
     assert not any(column in scan for column in ("description", "starting", "ending", "road", "cause"))
     assert "Python" not in plan
+
+
+def test_a_step_enters_the_join_once_for_all_its_departures(spark, monkeypatch):
+    copies = row_counts(monkeypatch, matching, "join_reaching")
+    history = [
+        observation(at("2025-04-04 23:31"), "early", delay_time_s=10),
+        observation(at("2025-04-04 23:36"), "between-tries"),
+        observation(at("2025-04-04 23:52"), "after-odd-shift", delay_time_s=20),
+        observation(at("2025-04-04 23:59"), "hour-before"),
+        observation(at("2025-04-04 00:10"), "on-friday"),
+        observation(at("2025-04-05 00:10"), "on-saturday", delay_time_s=30),
+    ]
+    routes = frame(spark, [route(1, at("2025-04-04 23:50:40"), step(60, (10.0, 50.0)))], schemas.PLANNED_ROUTES)
+    expected = {-1800: 0, -1200: 10, -600: 0, 0: 0, 25: 20, 600: 0, 1200: 30, 1800: 0}
+    tries = try_departures(routes, Evidence.from_history(frame(spark, history, schemas.HISTORY)), list(expected))
+    assert dict(tuples_of(tries, "shift_s", "delay_s")) == expected
+    assert copies == [3]
