@@ -6,8 +6,9 @@ A page is one degree of the map at one hour of the day. The standard time band n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.functions.clock import hour_of_day
-from tailback.functions.sql import literal
+from tailback.functions.clock import hour_of_day, minute_of_day
+from tailback.functions.numbers import bit_range, share_bits
+from tailback.functions.sql import literal, named
 from tailback.operators.proximity import HALF_WIDTH, PATH_BOX
 
 # Observations that reach further than this go on a page for their hour that every route reads.
@@ -24,14 +25,7 @@ def in_pages(observations: DataFrame) -> DataFrame:
 
 def pages_for(lines: DataFrame, hour: str = hour_of_day("step_time")) -> DataFrame:
     """The pages, with repeats, that hold every observation that the prepared steps can match."""
-    margin = literal(MARGIN_DEGREES)
-    columns = f"sequence(floor({PATH_BOX.west} - {margin}), floor({PATH_BOX.east} + {margin}))"
-    rows = f"sequence(floor(greatest({PATH_BOX.south} - {margin}, -90)), floor(least({PATH_BOX.north} + {margin}, 90)))"
-    return (
-        lines.where("step_time IS NOT NULL")
-        .selectExpr(f"{hour} AS hour", f"explode({columns}) AS x", f"explode({rows}) AS y")
-        .selectExpr(f"explode(array({_page('x', 'y', 'hour')}, {_page('0', _ANYWHERE, 'hour')})) AS page")
-    )
+    return _with_pages(lines.where("step_time IS NOT NULL"), hour).select("page")
 
 
 def near_lines(observations: DataFrame, lines: DataFrame) -> DataFrame:
@@ -40,6 +34,33 @@ def near_lines(observations: DataFrame, lines: DataFrame) -> DataFrame:
     return observations.join(wanted.hint("broadcast"), F.expr(f"{_own_page('0')} = wanted"), "left_semi")
 
 
+def near_windows(observations: DataFrame, lines: DataFrame, seen_days: str, driven_days: str) -> DataFrame:
+    """The observations that prepared steps could match from ``first_minute`` to ``last_minute``.
+
+    Each page notes the minutes and the mask of ``driven_days`` of its steps. An observation's minute has to be among
+    the former, and its ``seen_days`` must share a bit with the latter.
+    """
+    hours = lines.selectExpr("*", "explode(sequence(floor(first_minute / 60), floor(last_minute / 60))) AS hour_no")
+    minutes = bit_range("greatest(first_minute - hour_no * 60, 0)", "least(last_minute - hour_no * 60, 59)")
+    wanted = (
+        _with_pages(hours, "pmod(hour_no, 24)")
+        .groupBy(*named(wanted="page"))
+        .agg(*named(wanted_minutes=f"bit_or({minutes})", wanted_days=f"bit_or({driven_days})"))
+    )
+    masks = {f"shiftleft(1L, {minute_of_day('request_time')} % 60)": "wanted_minutes", seen_days: "wanted_days"}
+    on_page = f"{_own_page(hour_of_day('request_time'))} = wanted"
+    return observations.join(wanted.hint("broadcast"), F.expr(f"{on_page} AND {share_bits(masks)}"), "left_semi")
+
+
+def _with_pages(lines: DataFrame, hour: str) -> DataFrame:
+    margin = literal(MARGIN_DEGREES)
+    columns = f"sequence(floor({PATH_BOX.west} - {margin}), floor({PATH_BOX.east} + {margin}))"
+    rows = f"sequence(floor(greatest({PATH_BOX.south} - {margin}, -90)), floor(least({PATH_BOX.north} + {margin}, 90)))"
+    places = lines.selectExpr("*", f"{hour} AS hour", f"explode({columns}) AS x", f"explode({rows}) AS y")
+    pages = f"array({_page('x', 'y', 'hour')}, {_page('0', _ANYWHERE, 'hour')})"
+    return places.selectExpr("*", f"explode({pages}) AS page")
+
+
 def _own_page(hour: str) -> str:
     return f"""IF(
         {HALF_WIDTH} <= {literal(MARGIN_DEGREES)} AND abs(longitude) < 180 AND abs(latitude) < 90,

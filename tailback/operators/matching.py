@@ -1,6 +1,7 @@
 """Pair route steps with past observations by time of day, kind of day and place."""
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +9,7 @@ from tailback.functions import clock
 from tailback.functions.incidents import IS_ROADWORK
 from tailback.functions.numbers import bit_range
 from tailback.functions.sql import array_of, literal, named, record
+from tailback.operators.atlas import near_windows
 from tailback.operators.observations import Evidence
 from tailback.operators.proximity import as_lines, join_reaching, measure_lines
 from tailback.operators.rates import impute_delays
@@ -72,6 +74,14 @@ def join_time_of_day(
     """
     latest_date, shape = literal(evidence.latest_date), evidence.shape
     first_day, last_day = (clock.utc_date(f"timestamp_seconds({end}_minute * 60)") for end in ("first", "last"))
+    one_day = f"{_date_bit(first_day, latest_date)} | {_kind_bit(first_day)}"
+    many_days = f"{any_date or bool(known_until)} OR {last_day} > {first_day}"
+    lines = lines.selectExpr("*", f"IF({many_days}, {_EVERY_DAY}, {one_day}) AS driven_days")
+    if evidence.with_srid is not None:
+        # Choosing a zone is dear, so it is done only for observations that some step comes by in time.
+        nearby = near_windows(evidence.observations, lines, _days_counted(latest_date), "driven_days")
+        evidence = replace(evidence, observations=nearby)
+
     # Roadwork counts on its own date and the next, and on any date if nothing later is known.
     next_differs = f"{clock.is_weekday('observed_date')} <> {clock.is_weekday('date_add(observed_date, 1)')}"
     lasts = "true" if known_until else f"observed_date <=> {latest_date} OR {next_differs}"
@@ -84,9 +94,6 @@ def join_time_of_day(
         f"{_days_counted(latest_date)} AS seen_days",
     )
 
-    one_day = f"{_date_bit(first_day, latest_date)} | {_kind_bit(first_day)}"
-    many_days = f"{any_date or bool(known_until)} OR {last_day} > {first_day}"
-    lines = lines.selectExpr("*", f"IF({many_days}, {_EVERY_DAY}, {one_day}) AS driven_days")
     lines = _by_kind_of_day(lines, first_day, f"{any_date} OR {last_day} > {first_day}", "driven_on_both")
     slot_numbers = f"sequence(floor(first_minute / {slot_minutes}), floor(last_minute / {slot_minutes}))"
     lines = lines.selectExpr("*", f"explode({slot_numbers}) AS slot_no").selectExpr(

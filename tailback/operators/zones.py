@@ -10,7 +10,7 @@ from tailback.functions.sql import evaluated_once, named
 from tailback.operators.atlas import near_lines
 from tailback.operators.observations import Evidence, as_rate_lookup, observations_of
 from tailback.operators.salting import join_evenly
-from tailback.operators.summary import SHAPE_FACTS, Shape
+from tailback.operators.summary import COMBINED_SHAPE, SHAPE_FACTS, Shape
 from tailback.workspace import checkpointed
 
 MAX_BROADCAST_CELLS = 2_000_000
@@ -80,11 +80,22 @@ def in_cached_zones(evidence: Evidence, lookup: DataFrame, catalog: DataFrame) -
     return replace(evidence, with_srid=with_srid)
 
 
+def surveyed_cells(history: DataFrame, catalog: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """What ``cached_evidence`` has to know of each map cell, added to the survey of any ``earlier`` history."""
+    cells = _cells_of(history, catalog)
+    if earlier is not None:
+        cells = cells.unionByName(earlier).groupBy(*_CELL).agg(*named(srid="min(srid)", **COMBINED_SHAPE))
+    return checkpointed(cells)
+
+
 def cached_evidence(
-    history: DataFrame, rates: DataFrame, lookup: DataFrame, catalog: DataFrame
+    history: DataFrame, rates: DataFrame, lookup: DataFrame, catalog: DataFrame, cells: DataFrame | None = None
 ) -> tuple[Evidence, DataFrame]:
-    """Evidence that takes its rates and zones from the stored caches, and the ``extended_lookup``, from one scan."""
-    cells = checkpointed(_cells_of(history, catalog))
+    """Evidence that takes its rates and zones from the stored caches, and the ``extended_lookup``.
+
+    That needs one scan, or none if the ``surveyed_cells`` of all of ``history`` are given.
+    """
+    cells = surveyed_cells(history, catalog) if cells is None else cells
     evidence = Evidence.of(history, as_rate_lookup(rates), Shape.of(cells))
     return in_cached_zones(evidence, lookup, catalog), _with_unseen(lookup, cells)
 

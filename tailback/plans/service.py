@@ -36,6 +36,8 @@ class DelayService:
         self.rejected_requests = AppendTable(spark, f"{folder}/rejected_requests", documents.REJECTED_REQUESTS)
         details = "response string, received_at timestamp, reason string, body string"
         self._answers = AppendTable(spark, f"{folder}/answers", f"{_ANSWERS}, {details}")
+        self._cells: DataFrame | None = None
+        self._surveyed_loads: set[str] = set()
 
     def start_from(self, history: DataFrame | None, rates: DataFrame | None, lookup: DataFrame | None) -> None:
         """Take over copies of existing tables, unless the service has its own by now."""
@@ -69,7 +71,7 @@ class DelayService:
         history = self.store.history()
         rates = refresh_rates(self.rates, lambda: history, now)
         lookup = self.lookup.read()
-        evidence, extended = zones.cached_evidence(history, rates, lookup, self.catalog)
+        evidence, extended = zones.cached_evidence(history, rates, lookup, self.catalog, self._surveyed_cells())
 
         self._send_latest_answers()
         parsed = checkpointed(documents.parse_requests(self._answers.unseen(requests, "request_id")))
@@ -84,6 +86,13 @@ class DelayService:
             self._send_latest_answers()
         self.lookup.publish(extended, run_date.isoformat())
 
+    def _surveyed_cells(self) -> DataFrame:
+        """The map cells of all history. Loads never change, so only those that earlier runs haven't seen are read."""
+        loads = self.store.loads()
+        added = self.store.history_of(loads - self._surveyed_loads)
+        self._cells, self._surveyed_loads = zones.surveyed_cells(added, self.catalog, self._cells), loads
+        return self._cells
+
     def _send_latest_answers(self) -> None:
         """Responses and quarantine are copied from the stored answers, so a stop can neither lose nor double them."""
         if loads := self._answers.loads():

@@ -30,6 +30,14 @@ class FeedStore:
         """The 13 history columns and ``request_date`` of the rows stored now."""
         return self._history.read().drop("file_id")
 
+    def loads(self) -> set[str]:
+        """The labels of history's loads."""
+        return self._history.labels()
+
+    def history_of(self, loads: set[str]) -> DataFrame:
+        """The part of ``history`` that came with those ``loads``."""
+        return self._history.read_load(*sorted(loads)).drop("file_id")
+
     def seed(self, history: DataFrame) -> None:
         """Start from a copy of an existing history, unless that was done before."""
         self.append(history.selectExpr("*", "bigint(NULL) AS file_id"), "seed", tie_breaker="spark_partition_id()")

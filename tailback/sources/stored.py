@@ -78,9 +78,13 @@ class AppendTable(_StoredTable):
         """The rows stored now; later loads don't show in the result. A missing table is empty."""
         return self._read([self.folder.path] if self.loads() else [])
 
-    def read_load(self, label: str) -> DataFrame:
-        """The rows of one load."""
-        return self._read([self.folder.child(f"load={label}")])
+    def labels(self) -> set[str]:
+        """The labels of the stored loads."""
+        return {path.rpartition("/load=")[2] for path in self.folder.matches("load=*")}
+
+    def read_load(self, *labels: str) -> DataFrame:
+        """The rows of one load, or of several."""
+        return self._read([self.folder.child(f"load={label}") for label in labels])
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """Those of ``rows`` whose numeric ``key`` the table doesn't hold yet.

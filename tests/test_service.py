@@ -5,10 +5,12 @@ from datetime import date
 import pytest
 
 from tailback.cli import main
+from tailback.operators import zones
 from tailback.plans.service import DelayService, operate_delay_service
 from tailback.sources.stored import AppendTable
 from tests.building import at, feed_file, item, observation, snapshot, system, write_dataset
 from tests.comparing import tuples_of
+from tests.observing import row_counts
 
 MONDAY, TUESDAY = at("2025-04-07 08:00"), at("2025-04-08 08:00")
 STORED_AT = at("2025-04-07 23:30")
@@ -76,3 +78,17 @@ def test_files_and_requests_handed_in_after_their_day_are_not_lost(spark, tmp_pa
 
 def test_without_feed_files_there_is_no_run(spark, tmp_path):
     assert operate_delay_service(spark, write_dataset(tmp_path, **{**TABLES, "feed_files": []})).isEmpty()
+
+
+def test_history_is_surveyed_once_and_zoned_only_where_and_when_requests_come_by(spark, tmp_path, monkeypatch):
+    surveyed, zoned = (row_counts(monkeypatch, zones, name) for name in ("_cells_of", "with_cached_zone"))
+    unmet = [
+        observation(at("2025-03-31 08:30"), "later"),
+        observation(at("2025-03-30 08:00"), "on-sunday"),
+        observation(at("2025-03-31 08:00"), "finished", jam_type=7),
+        observation(at("2025-03-31 08:00"), "elsewhere", longitude=7.0),
+    ]
+    folder = write_dataset(tmp_path, **{**TABLES, "incident_history": TABLES["incident_history"] + unmet})
+    answers = tuples_of(operate_delay_service(spark, folder), "request_id", "delay_s", "history_rows", "lookup_cells")
+    assert answers == [(1, 600, 6, 0), (2, None, 6, 0), (3, 360, 7, 3), (4, 0, 7, 3)]
+    assert (surveyed, zoned) == ([6, 1], [2, 3])
