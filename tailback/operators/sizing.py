@@ -28,14 +28,15 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
 
 def pruned_to(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose ``column``, a date or period, occurs in ``rows``.
+    """The stored rows whose ``column``, a date, period or page, occurs in ``rows``.
 
-    A few values become a filter, which lets the scan skip the files of all others.
+    A few values become a filter, which lets the scan skip the files of all others. More are broadcast, as calendar
+    and map bound their number, so the stored rows are never shuffled.
     """
     wanted = rows.select(column).distinct()
     values = [value for (value,) in wanted.take(MAX_LOOKUP_ROWS + 1)]
     if len(values) > MAX_LOOKUP_ROWS:
-        return stored.join(wanted, column, "left_semi")
+        return stored.join(wanted.hint("broadcast"), column, "left_semi")
     return stored.where(one_of(column, values) if values else "false")
 
 

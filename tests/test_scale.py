@@ -31,7 +31,7 @@ from tailback.sources.dataset import Dataset
 from tailback.sources.requests import request_documents
 from tests.building import at, frame, observation, route, step, write_dataset
 from tests.comparing import assert_same_rows, connect, rows_of, sql_rows, tuples_of
-from tests.observing import configured, row_counts, rows_per_task
+from tests.observing import configured, plan_of, row_counts, rows_per_task
 
 
 @pytest.mark.parametrize(
@@ -183,3 +183,30 @@ def test_a_step_enters_the_join_once_for_all_its_departures(spark, monkeypatch):
     tries = try_departures(routes, Evidence.from_history(frame(spark, history, schemas.HISTORY)), list(expected))
     assert dict(tuples_of(tries, "shift_s", "delay_s")) == expected
     assert copies == [3]
+
+
+def test_picking_very_many_pages_shuffles_no_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_LOOKUP_ROWS", 2)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        picked = sizing.pruned_to(spark.range(100).toDF("page"), spark.range(0, 9, 3).toDF("page"), "page")
+        assert "BroadcastHashJoin" in plan_of(picked)
+        assert tuples_of(picked, "page") == [(0,), (3,), (6,)]
+
+
+@pytest.mark.parametrize("max_keys", [0, 100])
+def test_history_that_shares_only_a_cell_and_a_slot_with_the_steps_is_not_shuffled(spark, monkeypatch, max_keys):
+    monkeypatch.setattr(grid_join, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(grid_join, "MAX_BROADCAST_KEYS", max_keys)
+    monkeypatch.setattr(salting, "MAX_PAIRS_PER_SHARE", 1)
+    shuffled = row_counts(monkeypatch, grid_join, "join_evenly")
+    now, here = at("2025-04-01 08:01"), {"longitude": 10.03, "latitude": 50.03}
+    history = [
+        observation(now, "met", **here),
+        observation(at("2025-04-01 08:04"), "later", **here),
+        observation(at("2025-04-02 08:01"), "not-begun", jam_type=7, **here),
+        observation(now, "across-town", longitude=10.1, latitude=50.1),
+    ]
+    steps = route_steps(frame(spark, [route(1, now, step(60, (10.03, 50.03)))], schemas.PLANNED_ROUTES))
+    pairs = match_steps(steps, Evidence.from_history(frame(spark, history, schemas.HISTORY)))
+    assert tuples_of(pairs, "jam_id") == [("met",)]
+    assert shuffled == [1]
