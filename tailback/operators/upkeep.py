@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tailback import codes
 from tailback.functions.incidents import OBSERVED_DATE, ON_MAP
 from tailback.functions.sql import decode, literal, named, one_of
-from tailback.operators.sizing import pruned_to
+from tailback.operators.sizing import MAX_GROUP_ROWS, pruned_to
 from tailback.sources.schemas import HISTORY_COLUMNS
+from tailback.workspace import checkpointed
+
+MAX_BROADCAST_HASHES = 4_000_000
 
 DEFECTS = {
     "missing_id": "coalesce(jam_id, '') = ''",
@@ -37,12 +40,34 @@ def with_labels(history: DataFrame, types: DataFrame) -> DataFrame:
 
 def quality_report(history: DataFrame) -> DataFrame:
     """Each date's repeated rows and its rows with each of the ``DEFECTS``."""
-    counts = {name: f"sum(IF({defect}, count, 0))" for name, defect in DEFECTS.items()}
+    counts = {"observations": "1", "repeated_rows": "0"} | {name: f"IF({has}, 1, 0)" for name, has in DEFECTS.items()}
+    rows = history.select(*named(request_date=OBSERVED_DATE, **counts))
+    repeats = _repeated_rows(history).select(*named(request_date=OBSERVED_DATE, repeated_rows="count - 1"))
+    return (
+        rows.unionByName(repeats, allowMissingColumns=True)
+        .groupBy("request_date")
+        .agg(*named(**{name: f"sum({name})" for name in counts}))
+    )
+
+
+def _repeated_rows(history: DataFrame) -> DataFrame:
+    """Each row that occurs more than once, with its ``count``.
+
+    Only rows that share a hash are compared in full. They are dealt out by their number, so that no task holds
+    the text of a whole file split, and by their partition, so that no task gets all of a flood of copies.
+    """
+    hashed = history.selectExpr(*HISTORY_COLUMNS, f"xxhash64({', '.join(HISTORY_COLUMNS)}) AS row_hash")
+    shared = checkpointed(hashed.groupBy("row_hash").count().where("count > 1"))
+    hashes, rows = shared.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+    shared = shared.select("row_hash")
+    alike = hashed.join(shared.hint("broadcast") if hashes <= MAX_BROADCAST_HASHES else shared, "row_hash", "left_semi")
+    tasks = max(history.sparkSession.sparkContext.defaultParallelism, rows // MAX_GROUP_ROWS + 1)
     return (
-        history.groupBy(*HISTORY_COLUMNS)
+        alike.selectExpr("*", "spark_partition_id() AS source")
+        .repartition(tasks, "row_hash", "source")
+        .groupBy(*HISTORY_COLUMNS)
         .count()
-        .groupBy(*named(request_date=OBSERVED_DATE))
-        .agg(*named(observations="sum(count)", repeated_rows="sum(count - 1)", **counts))
+        .where("count > 1")
     )
 
 

@@ -14,6 +14,7 @@ from tailback.operators.profiles import delay_profile
 from tailback.operators.proximity import as_lines
 from tailback.operators.route_choice import try_departures
 from tailback.operators.steps import route_steps
+from tailback.operators.upkeep import quality_report
 from tailback.plans import (
     estimates,
     estimates_sql,
@@ -210,3 +211,22 @@ def test_history_that_shares_only_a_cell_and_a_slot_with_the_steps_is_not_shuffl
     pairs = match_steps(steps, Evidence.from_history(frame(spark, history, schemas.HISTORY)))
     assert tuples_of(pairs, "jam_id") == [("met",)]
     assert shuffled == [1]
+
+
+def test_the_quality_report_groups_the_text_of_possible_repeats_only(spark, monkeypatch):
+    now = at("2025-04-01")
+    distinct = [observation(now, f"A{number}") for number in range(50)]
+    # A hash skips nulls, so these two different rows have the same one.
+    lookalikes = [observation(now, starting="High Street"), observation(now, ending="High Street")]
+    copies = [observation(now, longitude=zero) for zero in (0.0, 0.0, -0.0)]
+    history = frame(spark, distinct + lookalikes + copies, schemas.HISTORY)
+    group_by, grouped = type(history).groupBy, []
+
+    def counting(rows, *keys):
+        if "description" in map(str, keys):
+            grouped.append(rows.count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(history), "groupBy", counting)
+    assert tuples_of(quality_report(history), "observations", "repeated_rows", "missing_road") == [(55, 2, 55)]
+    assert grouped == [5]
