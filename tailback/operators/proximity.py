@@ -2,26 +2,39 @@
 
 An observation *reaches* a step if its planar distance to the step's path, in the observation's UTM zone, is
 strictly below its own ``delay_length_m``. Bounding boxes find the candidates, and a flat map around the
-observation settles nearly all of them. Only the close calls are projected, which is what costs time.
+observation settles nearly all of them, most by the path's *chord*, the straight line between its ends. Only the close
+calls are projected, which is what costs time.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from tailback.functions.geodesy import SPHERE_RADIUS_M, central_meridian, covering_zone
+from tailback.functions.geodesy import (
+    SEMI_MAJOR_M,
+    SEMI_MINOR_M,
+    SPHERE_RADIUS_M,
+    UTM_SCALE,
+    central_meridian,
+    covering_zone,
+)
 from tailback.functions.incidents import ON_MAP
+from tailback.functions.numbers import clamp
 from tailback.functions.paths import distance_from_origin, utm_distance
-from tailback.functions.sql import evaluated_once, literal, named, record, where_afterwards
+from tailback.functions.sql import evaluated_once, literal, record
 from tailback.operators.grid_join import FINE_DEGREES, Box, Side, join_overlapping
 
-# No degree of latitude is shorter than the first in any UTM zone; the second is within 0.5% of every one.
+# No degree of latitude is shorter than the first in any UTM zone, and no degree of a flat map longer than the second.
 _MIN_METRES_PER_DEGREE = 110_000
-_METRES_PER_DEGREE = 111_150
-# Within 4 degrees of a zone's meridian, the flat map's scale is within 1% of the zone's.
+_MAX_METRES_PER_DEGREE = 112_000
+# A degree of the equator as it is drawn at a zone's meridian, and the ellipsoid's squared eccentricity.
+_EQUATOR_METRES = UTM_SCALE * math.radians(SEMI_MAJOR_M)
+_SQUARED_ECCENTRICITY = 1 - (SEMI_MINOR_M / SEMI_MAJOR_M) ** 2
+# Within 4 degrees of a zone's meridian, the flat map's scale is within 0.02% of the zone's at the observation.
 _FLAT_MAX_DEGREES_OFF = 4
-_FLAT_SCALE_ERROR = 0.01
+_FLAT_SCALE_ERROR = 0.0002
 _FLAT_MAX_EXTENT_M = 100_000
 # A line that is straight in UTM bows out of its ends' box by less than this times its squared span in degrees.
 _BOW = 0.005
@@ -29,6 +42,8 @@ _BOW = 0.005
 _LAST_LONGITUDE = 190
 
 _STEP_BYTES = "160 + 32 * size(line)"
+_START = "get(line, 0)"
+_CHORD_EAST, _CHORD_NORTH = (f"(get(line, size(line) - 1).{axis} - {_START}.{axis})" for axis in ("lon", "lat"))
 
 _HALF_HEIGHT = f"(delay_length_m / {_MIN_METRES_PER_DEGREE})"
 HALF_WIDTH = f"least({_HALF_HEIGHT} / cos(radians(least(abs(latitude) + {_HALF_HEIGHT}, 90))), 180)"
@@ -49,20 +64,35 @@ def as_circles(observations: DataFrame, zone: str = covering_zone("longitude"))
 
 
 def as_lines(steps: DataFrame) -> DataFrame:
-    """Prepare steps, whose paths hold only usable vertices, for ``join_reaching``. Those without any are dropped."""
+    """Prepare steps, whose paths hold only usable vertices, for ``join_reaching``. Those without any are dropped.
+
+    No point of a path lies further than ``stray_degrees`` from its chord, nor the other way round.
+    """
     counted_on = f"transform(path, v -> {record(lon='IF(v.lon < 0, v.lon + 360, v.lon)', lat='v.lat')})"
     crosses = f"""array_max(path.lon) - array_min(path.lon) > 180
         AND forall(path, v -> v.lon >= 0 OR v.lon + 360 < {_LAST_LONGITUDE - 1})"""
-    corners = evaluated_once(
-        west="array_min(line.lon)", south="array_min(line.lat)", east="array_max(line.lon)", north="array_max(line.lat)"
-    )
+    heading = f"atan2({_CHORD_NORTH}, {_CHORD_EAST})"
+    outline = {
+        "west": "array_min(line.lon)",
+        "south": "array_min(line.lat)",
+        "east": "array_max(line.lon)",
+        "north": "array_max(line.lat)",
+        "middle_lon": f"{_START}.lon + {_CHORD_EAST} / 2",
+        "middle_lat": f"{_START}.lat + {_CHORD_NORTH} / 2",
+        "eastward": f"cos({heading})",
+        "northward": f"sin({heading})",
+        "half_chord": f"hypot({_CHORD_EAST}, {_CHORD_NORTH}) / 2",
+    }
+    aside = "abs((v.lon - middle_lon) * northward - (v.lat - middle_lat) * eastward)"
+    beyond = "greatest(abs((v.lon - middle_lon) * eastward + (v.lat - middle_lat) * northward) - half_chord, 0)"
     bow = f"{literal(_BOW)} * (pow(east - west, 2) + pow(north - south, 2))"
     return (
         steps.where("size(path) > 0")
         .selectExpr("* EXCEPT (path)", f"IF({crosses}, {counted_on}, path) AS line")
-        .select("*", corners)
+        .select("*", evaluated_once(**outline))
         .selectExpr(
-            "* EXCEPT (west, south, east, north)",
+            f"* EXCEPT ({', '.join(outline)})",
+            f"array_max(transform(line, v -> {aside} + {beyond})) AS stray_degrees",
             f"greatest(west - {bow}, -180) AS path_west",
             f"south - {bow} AS path_south",
             f"least(east + {bow}, {_LAST_LONGITUDE}) AS path_east",
@@ -104,9 +134,9 @@ def join_reaching(
     observations = Side(circles, _REACH_BOX, far_reaching, max_rows=max_circles)
     return (
         join_overlapping(observations, lines, key, f"({condition}) AND {nearer_stand}", masks)
-        .select("*", *named(**_flat_map()))
-        .transform(where_afterwards, _reaches())
-        .drop("line", *PATH_BOX, "centre_zone", "centre_lon", "half_width", *_flat_map())
+        .select("*", evaluated_once(**_flat_scales()))
+        .where(_reaches())
+        .drop("line", "stray_degrees", *PATH_BOX, "centre_zone", "centre_lon", "half_width", *_flat_scales())
     )
 
 
@@ -125,28 +155,50 @@ def _pieces() -> str:
 
 
 def _reaches() -> str:
-    """The test itself, from the cheapest way to settle it to the dearest."""
-    x, y = "(v.lon - centre_lon) * lon_metres", f"(v.lat - latitude) * {_METRES_PER_DEGREE}"
-    vertex_inside = f"exists(line, v -> sqrt({x} * {x} + {y} * {y}) + flat_error_m < delay_length_m)"
+    """The test itself, from the cheapest way to settle it to the dearest.
+
+    It rests on the ``_flat_scales``, which keeps it out of the join. As a plain filter it is compiled,
+    except for the loops over vertices.
+    """
+    x, y = "(v.lon - centre_lon) * lon_metres", "(v.lat - latitude) * lat_metres"
+    chord, error = _chord_distance(), _flat_error()
     flat = distance_from_origin(f"transform(line, v -> {record(x=x, y=y)})")
     exact = utm_distance("longitude", "latitude", "line", "centre_zone")
-    settled = f"IF(abs(flat - delay_length_m) > flat_error_m, flat, {exact})"
-    return f"{vertex_inside} OR exists(array({flat}), flat -> {settled} < delay_length_m)"
+    settled = f"IF(abs(flat - delay_length_m) > {error}, flat, {exact})"
+    return f"""IF(
+        abs({chord} - delay_length_m) > stray_degrees * {_MAX_METRES_PER_DEGREE} + {error},
+        {chord} < delay_length_m, exists(array({flat}), flat -> {settled} < delay_length_m))"""
+
 
+def _chord_distance() -> str:
+    """Metres from an observation to a path's chord on the flat map."""
+    x, y = f"(({_START}.lon - centre_lon) * lon_metres)", f"(({_START}.lat - latitude) * lat_metres)"
+    east, north = f"({_CHORD_EAST} * lon_metres)", f"({_CHORD_NORTH} * lat_metres)"
+    along = clamp(f"-({x} * {east} + {y} * {north}) / greatest(pow({east}, 2) + pow({north}, 2), 1e-30)", 0, 1)
+    return f"sqrt(pow({x} + {along} * {east}, 2) + pow({y} + {along} * {north}, 2))"
 
-def _flat_map() -> dict[str, str]:
-    """The scale of the flat map around an observation, and its largest error; null where it is of no use.
+
+def _flat_scales() -> dict[str, str]:
+    """The metres of its zone that a degree of longitude and of latitude measure at an observation."""
+    squeeze = f"(1 - {literal(_SQUARED_ECCENTRICITY)} * pow(sin(radians(latitude)), 2))"
+    off_meridian = f"radians(longitude - {central_meridian('centre_zone')}) * cos(radians(latitude))"
+    metres = f"{literal(_EQUATOR_METRES)} * (1 + pow({off_meridian}, 2) / 2) / sqrt({squeeze})"
+    return {
+        "lon_metres": f"{metres} * cos(radians(latitude))",
+        "lat_metres": f"{metres} * {literal(1 - _SQUARED_ECCENTRICITY)} / {squeeze}",
+    }
+
+
+def _flat_error() -> str:
+    """The largest error in metres of the flat map around an observation; null where that map is of no use.
 
     Besides its error of scale, it ignores that meridians converge, which tells with the extent squared.
     """
     across = "greatest(path_east - centre_lon, centre_lon - path_west) * lon_metres"
-    along = f"greatest(path_north - latitude, latitude - path_south) * {_METRES_PER_DEGREE}"
+    along = "greatest(path_north - latitude, latitude - path_south) * lat_metres"
     curvature = f"(1 + abs(tan(radians(latitude)))) / {literal(SPHERE_RADIUS_M)}"
     near_meridian = f"abs(longitude - {central_meridian('centre_zone')}) <= {_FLAT_MAX_DEGREES_OFF}"
-    return {
-        "lon_metres": f"{_METRES_PER_DEGREE} * cos(radians(latitude))",
-        "extent_m": f"{across} + {along}",
-        "flat_error_m": f"""IF(
-            {near_meridian} AND extent_m < {_FLAT_MAX_EXTENT_M},
-            {literal(_FLAT_SCALE_ERROR)} * delay_length_m + extent_m * extent_m * {curvature}, NULL)""",
-    }
+    extent = f"({across} + {along})"
+    return f"""IF(
+        {near_meridian} AND {extent} < {_FLAT_MAX_EXTENT_M},
+        {literal(_FLAT_SCALE_ERROR)} * delay_length_m + pow({extent}, 2) * {curvature}, NULL)"""

@@ -88,11 +88,14 @@ def _with_costs(links: DataFrame, profile: DataFrame, history: DataFrame) -> Dat
     """Charge each link the mean delay of the map cells that it enters. Roadwork counts only if ongoing."""
     slots_per_hour = 60 // SLOT_MINUTES
     expected = f"IF({IS_ROADWORK}, IF(ongoing, 1, 0), n_days / days_of_kind) * delay_s / {slots_per_hour}"
+    periods = {f"delay_{period}": period for period in range(_PERIODS)}
     cell_delays = (
         profile.selectExpr("*", f"{clock.is_weekday('last_date')} AS is_weekday")
         .join(days_by_kind(history), "is_weekday")
         .groupBy("cell_x", "cell_y", *named(period=_period("is_weekday", f"slot DIV {slots_per_hour}")))
         .agg(*named(delay_s=f"greatest(sum({expected}), 0)"))
+        .groupBy("cell_x", "cell_y")
+        .agg(*named(**{name: f"max(IF(period = {period}, delay_s, 0))" for name, period in periods.items()}))
     )
     link_delays = (
         links.selectExpr("link_id", "posexplode(path) AS (vertex_no, v)")
@@ -101,12 +104,10 @@ def _with_costs(links: DataFrame, profile: DataFrame, history: DataFrame) -> Dat
         .agg(*named(entered_at="min(vertex_no)"))
         .where("entered_at > 0")
         .join(cell_delays, ["cell_x", "cell_y"])
-        .groupBy("link_id", "period")
-        .agg(*named(delay_s="ceil(sum(delay_s))"))
         .groupBy("link_id")
-        .agg(*named(delays="map_from_entries(collect_list(struct(period, delay_s)))"))
+        .agg(*named(**{name: f"sum({name})" for name in periods}))
     )
-    costs = f"transform(sequence(0, {_PERIODS - 1}), period -> duration_s + coalesce(delays[period], 0))"
+    costs = f"array({', '.join(f'duration_s + coalesce(ceil({name}), 0)' for name in periods)})"
     return links.join(link_delays, "link_id", "left").selectExpr("link_id", "head", "tail", f"{costs} AS costs")
 
 

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import pytest
 
-from tailback.operators import grid_join, matching, neighbours, observations, salting, sharing, sizing
+from tailback.operators import grid_join, matching, neighbours, observations, proximity, salting, sharing, sizing
 from tailback.operators.atlas import in_pages, pages_for
 from tailback.operators.matching import match_lines, match_steps
 from tailback.operators.observations import Evidence
@@ -230,3 +230,17 @@ def test_the_quality_report_groups_the_text_of_possible_repeats_only(spark, monk
     monkeypatch.setattr(type(history), "groupBy", counting)
     assert tuples_of(quality_report(history), "observations", "repeated_rows", "missing_road") == [(55, 2, 55)]
     assert grouped == [5]
+
+
+def test_clear_hits_and_misses_are_settled_without_walking_the_path_and_bends_still_count(spark, monkeypatch):
+    def reaching(path, **places):
+        now = at("2025-04-01 08:02")
+        history = [observation(now, name, longitude=lon, latitude=lat) for name, (lon, lat) in places.items()]
+        steps = route_steps(frame(spark, [route(1, now, step(60, *path))], schemas.PLANNED_ROUTES))
+        return tuples_of(match_steps(steps, Evidence.from_history(frame(spark, history, schemas.HISTORY))), "jam_id")
+
+    places = {"corner": (10.1, 50.0), "middle": (10.05, 50.05)}
+    assert reaching([(10.0, 50.0), (10.1, 50.0), (10.1, 50.1)], **places) == [("corner",)]
+    assert reaching([(10.0, 50.0), (10.1, 50.0), (10.0, 50.0)], **places) == [("corner",)]
+    monkeypatch.setattr(proximity, "distance_from_origin", lambda track: "double(raise_error('walked the path'))")
+    assert reaching([(10.0, 50.0), (10.02, 50.021), (10.1, 50.1)], **places) == [("middle",)]
