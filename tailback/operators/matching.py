@@ -16,6 +16,7 @@ from tailback.operators.rates import impute_delays
 from tailback.operators.steps import STEP_KEY
 from tailback.operators.summary import SLOT_MINUTES
 from tailback.settings import DEFAULT_SETTINGS, TimeBand
+from tailback.workspace import checkpointed
 
 # A mask of days has a bit for each date, repeating after this many, and then one for each kind of day.
 _DATE_BITS = 61
@@ -131,9 +132,9 @@ def match_steps(steps: DataFrame, evidence: Evidence, band: TimeBand = DEFAULT_S
     """One row per step and observation that fit in time, day and place, with the columns of both.
 
     ``steps`` needs ``step_time`` and ``path``. A pair counts ``copies`` times, and an observation may
-    match several steps.
+    match several steps. The join reads the steps up to three times, so they are prepared once beforehand.
     """
-    return match_lines(as_lines(steps), evidence, band)
+    return match_lines(checkpointed(as_lines(steps)), evidence, band)
 
 
 def unmatched_steps(steps: DataFrame, evidence: Evidence) -> DataFrame:

@@ -32,7 +32,7 @@ from tailback.sources.dataset import Dataset
 from tailback.sources.requests import request_documents
 from tests.building import at, frame, observation, route, step, write_dataset
 from tests.comparing import assert_same_rows, connect, rows_of, sql_rows, tuples_of
-from tests.observing import configured, plan_of, row_counts, rows_per_task
+from tests.observing import configured, plan_of, row_counts, rows_per_task, spoil
 
 
 @pytest.mark.parametrize(
@@ -244,3 +244,12 @@ def test_clear_hits_and_misses_are_settled_without_walking_the_path_and_bends_st
     assert reaching([(10.0, 50.0), (10.1, 50.0), (10.0, 50.0)], **places) == [("corner",)]
     monkeypatch.setattr(proximity, "distance_from_origin", lambda track: "double(raise_error('walked the path'))")
     assert reaching([(10.0, 50.0), (10.02, 50.021), (10.1, 50.1)], **places) == [("middle",)]
+
+
+def test_routes_are_unpacked_once_for_a_match(spark, tmp_path):
+    now = at("2025-04-01 08:02")
+    tables = {"planned_routes": [route(1, now, step(60, (10.0, 50.0)))], "incident_history": [observation(now)]}
+    data = Dataset(spark, write_dataset(tmp_path, **tables))
+    pairs = match_steps(route_steps(data.routes()), Evidence.from_history(data.history()))
+    spoil(tmp_path, "planned_routes.parquet")
+    assert tuples_of(pairs, "route_id", "jam_id") == [(1, "A")]
