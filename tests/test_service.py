@@ -90,5 +90,6 @@ def test_history_is_surveyed_once_and_zoned_only_where_and_when_requests_come_by
     ]
     folder = write_dataset(tmp_path, **{**TABLES, "incident_history": TABLES["incident_history"] + unmet})
     answers = tuples_of(operate_delay_service(spark, folder), "request_id", "delay_s", "history_rows", "lookup_cells")
-    assert answers == [(1, 600, 6, 0), (2, None, 6, 0), (3, 360, 7, 3), (4, 0, 7, 3)]
+    # On Tuesday the rate is rebuilt as 800 / 6000: 100 + 134 + 300 / 5.
+    assert answers == [(1, 600, 6, 0), (2, None, 6, 0), (3, 294, 7, 3), (4, 0, 7, 3)]
     assert (surveyed, zoned) == ([6, 1], [2, 3])
