@@ -183,7 +183,7 @@ def test_a_step_enters_the_join_once_for_all_its_departures(spark, monkeypatch):
     expected = {-1800: 0, -1200: 10, -600: 0, 0: 0, 25: 20, 600: 0, 1200: 30, 1800: 0}
     tries = try_departures(routes, Evidence.from_history(frame(spark, history, schemas.HISTORY)), list(expected))
     assert dict(tuples_of(tries, "shift_s", "delay_s")) == expected
-    assert copies == [3]
+    assert copies == [3 * 2], "three slots on both kinds of day"
 
 
 def test_picking_very_many_pages_shuffles_no_stored_rows(spark, monkeypatch):
